@@ -128,7 +128,7 @@ def stats_with_cents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(orders: DataFrame, product: str, output: str | None) -> DataFrame:
     spark = orders.sparkSession
-    table = stats_table(spark, f"{output or new_folder(spark, 'backfill')}/order_stats", product)
+    table = stats_table(spark, output or new_folder(spark, "backfill"), product)
     table.replace_partitions(minute_stats(orders, product))
     return table.read()
 

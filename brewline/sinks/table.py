@@ -65,6 +65,27 @@ class Table:
         """The stored rows of the partitions that ``rows`` fall in. No other file is opened."""
         return self.read().where(self._partition_key().isin(self._partition_keys(rows)))
 
+    def check_layout(self) -> None:
+        """Refuse a folder that holds no table or one with other columns than those declared.
+
+        Rewriting a table under the wrong schema would silently drop its other columns.
+        """
+        stored = self.spark.read.parquet(literal_glob(self.path)).schema
+        differing = {
+            name
+            for name in {*stored.names, *self.schema.names}
+            if name not in stored.names
+            or name not in self.schema.names
+            or (name not in self.partition_by and stored[name].dataType != self.schema[name].dataType)
+        }
+        if differing:
+            raise ValueError(f"{self.path} differs from its declared layout in {sorted(differing)}")
+
+    def leftovers(self) -> list[str]:
+        """Hidden folders that crashed runs left behind. No reader sees them; an operator may delete
+        them after ``recover``, while nothing writes."""
+        return self.fs.glob(self._staging, "*")
+
     def partition_folders(self) -> list[str]:
         return self.fs.glob(self.path, self._folder_pattern())
 

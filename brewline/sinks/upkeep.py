@@ -4,6 +4,8 @@ Each of these rewrites only the partitions that need it and can be run again wit
 the job that appends to the table first.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from brewline.operators.joins import join_null_safe
 from brewline.sinks.table import FILE_SLOT, Table
 from brewline.workspace import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # The fields of a web order that identify a person or a card.
 PERSONAL_FIELDS = (
     "name",
@@ -86,3 +90,5 @@ def erase_customers(table: Table, requests: DataFrame) -> None:
         if "erased" in table.schema.names:
             changes["erased"] = F.col("erased") | is_erased
         table.replace_partitions(affected.join(emails, matches, "left").withColumns(changes))
+    for folder in table.leftovers():
+        log.warning("%s is left from a crashed run and may hold erased data; delete it", folder)

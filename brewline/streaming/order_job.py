@@ -59,7 +59,7 @@ class OrderJob:
         self.folder = folder
         self.settings = settings
         self.archive = OrderArchive(spark, channel, folder, strict=settings.strict)
-        self.stats = stats_table(spark, f"{folder}/order_stats", channel.product)
+        self.stats = stats_table(spark, folder, channel.product)
         self.progress = ProgressLog(spark, channel, folder, settings.watermark_delay)
 
     def start(self, until_caught_up: bool = False) -> QueryGroup:
@@ -108,8 +108,9 @@ class OrderJob:
         return to_batches(closed, self.stats.append, checkpoint, State.PER_WINDOW)
 
 
-def stats_table(spark: SparkSession, path: str, product: str) -> Table:
-    return Table(spark, path, window_stats_layout(product), [product])
+def stats_table(spark: SparkSession, folder: str, product: str) -> Table:
+    """The statistics table of the job in ``folder``."""
+    return Table(spark, f"{folder}/order_stats", window_stats_layout(product), [product])
 
 
 def deployment_folder(spark: SparkSession, output: str, fresh_start: bool = False) -> str:

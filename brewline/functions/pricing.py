@@ -10,20 +10,14 @@ MENU = {"pour": 2.50, "latte": 4.50, "mocha": 5.00}
 
 def menu_price(product: str) -> Column:
     """The price of a cup, or null for a product that is not on the menu."""
-    return F.coalesce(*[F.when(F.col(product) == name, price) for name, price in MENU.items()])
-
-
-def price_or_zero(price: Column) -> Column:
-    return F.coalesce(price.cast("double"), F.lit(0.0))
-
-
-def total_at(price: Column, quantity: str) -> Column:
-    """Price times quantity: 0 without a price, and null with a price but no quantity."""
-    return F.when(price.isNull(), 0.0).otherwise((price * F.col(quantity)).cast("double"))
+    prices = " ".join(f"WHEN '{name}' THEN {price}D" for name, price in MENU.items())
+    return F.expr(f"CASE {product} {prices} END")
 
 
 def menu_total(product: str, quantity: str) -> Column:
-    return total_at(menu_price(product), quantity)
+    """Price times quantity, null without a quantity; 0 for a product that is not on the menu."""
+    totals = " ".join(f"WHEN '{name}' THEN {price}D * {quantity}" for name, price in MENU.items())
+    return F.expr(f"CASE {product} {totals} ELSE 0 END")
 
 
 def web_total() -> Column:

@@ -11,42 +11,40 @@ from pyspark.sql import functions as F
 
 def total_stats(amount: str = "total_amount") -> list[Column]:
     """The four statistics as aggregates. Null amounts are skipped."""
-    low, high = F.min(amount), F.max(amount)
-    return _named_stats(low, high, F.sum(amount), F.stddev_pop(amount))
+    return _named_stats(*(f"{name}({amount})" for name in ("min", "max", "sum", "stddev_pop")))
 
 
-def summarize(amount: str | Column = "total_amount") -> list[Column]:
+def summarize(amount: str = "total_amount") -> list[Column]:
     """Aggregates that reduce amounts in whole cents to a mergeable summary."""
-    exact = F.coalesce(amount).cast("decimal(14,2)")
-    return [
-        F.count("*").alias("orders"),
-        F.count(exact).alias("amounts"),
-        F.min(exact).alias("least"),
-        F.max(exact).alias("greatest"),
-        F.sum(exact).cast("decimal(34,2)").alias("amount_sum"),
-        F.sum(exact * exact).alias("square_sum"),
-    ]
+    exact = f"CAST({amount} AS decimal(14,2))"
+    return _columns(
+        orders="count(*)",
+        amounts=f"count({amount})",
+        least=f"min({exact})",
+        greatest=f"max({exact})",
+        amount_sum=f"CAST(sum({exact}) AS decimal(34,2))",
+        square_sum=f"sum({exact} * {exact})",
+    )
 
 
 def merge_summaries() -> list[Column]:
     """Aggregates that combine summaries into one of the same layout."""
-    return [
-        F.sum("orders").alias("orders"),
-        F.sum("amounts").alias("amounts"),
-        F.min("least").alias("least"),
-        F.max("greatest").alias("greatest"),
-        F.sum("amount_sum").cast("decimal(34,2)").alias("amount_sum"),
-        F.sum("square_sum").alias("square_sum"),
-    ]
+    return _columns(
+        orders="sum(orders)",
+        amounts="sum(amounts)",
+        least="min(least)",
+        greatest="max(greatest)",
+        amount_sum="CAST(sum(amount_sum) AS decimal(34,2))",
+        square_sum="sum(square_sum)",
+    )
 
 
 def stats_from_summary() -> list[Column]:
     """The four statistics of a row that holds a summary."""
-    count = F.col("amounts")
-    cents = whole(F.col("amount_sum") * 100)
-    square_cents = whole(F.col("square_sum") * 10_000)
-    deviation = deviation_from_sums(count, cents, square_cents) / 100
-    return _named_stats(F.col("least"), F.col("greatest"), F.col("amount_sum"), deviation)
+    cents = "CAST(amount_sum * 100 AS decimal(38,0))"
+    square_cents = "CAST(square_sum * 10000 AS decimal(38,0))"
+    deviation = f"try_divide(sqrt(amounts * {square_cents} - {cents} * {cents}), amounts * 100)"
+    return _named_stats("least", "greatest", "amount_sum", deviation)
 
 
 def whole(number: Column) -> Column:
@@ -75,10 +73,14 @@ def is_outlier(
     return distance * distance > deviations**2 * scaled_variance(count, total, squares)
 
 
-def _named_stats(low: Column, high: Column, total: Column, deviation: Column) -> list[Column]:
-    return [
-        low.cast("double").alias("min_total_amount"),
-        high.cast("double").alias("max_total_amount"),
-        total.cast("double").alias("sum_total_amount"),
-        F.when(low == high, 0.0).otherwise(deviation).alias("stddev_total_amount"),
-    ]
+def _named_stats(low: str, high: str, total: str, deviation: str) -> list[Column]:
+    return _columns(
+        min_total_amount=f"double({low})",
+        max_total_amount=f"double({high})",
+        sum_total_amount=f"double({total})",
+        stddev_total_amount=f"if({low} = {high}, 0, {deviation})",
+    )
+
+
+def _columns(**expressions: str) -> list[Column]:
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

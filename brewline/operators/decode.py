@@ -11,10 +11,7 @@ Names match exactly, other fields are ignored, and of a repeated name the last c
 payload is parsed once, in the JVM. The functions work on batches and streams alike.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from brewline.schemas import DOUBLE, INT, TEXT, TIME, layout
@@ -22,17 +19,12 @@ from brewline.schemas import DOUBLE, INT, TEXT, TIME, layout
 EMPTY, NOT_OBJECT, BAD_FIELD = "empty", "not_object", "bad_field"
 
 _TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+_ISO_TIME_FORM = r"\A([0-9-]{10})[T ]([0-9:.]+)Z?\z"
 _QUOTED_NUMBER_FORM = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "__damage",
-}
-
-
-class _Field(NamedTuple):
-    sent: Column
-    value: Column
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '__damage')"""
 
 
 def parse_objects(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
@@ -43,16 +35,16 @@ def parse_objects(messages: DataFrame, shape: StructType | MapType) -> DataFrame
     """
     if isinstance(shape, StructType):
         shape = layout(shape, __end=TEXT)
-    framed = F.concat(F.lit('{"__body":['), "payload", F.lit(',{"__end":""}]}'))
-    frame = F.from_json(framed, layout(__body=ArrayType(shape), __damage=TEXT), _STANDARD_JSON)
-    body = F.col("frame.__body")
-    is_one_object = (
-        F.col("frame.__damage").isNull()
-        & (F.array_size(body) == 2)
-        & F.get(body, 1)["__end"].isNotNull()
-    )
-    parsed = messages.select("*", _computed_once(frame=frame))
-    return parsed.withColumn("fields", F.when(is_one_object, F.get(body, 0))).drop("frame")
+    framed = """concat('{"__body":[', payload, ',{"__end":""}]}')"""
+    frame_type = layout(__body=ArrayType(shape), __damage=TEXT).simpleString()
+    frame = f"from_json({framed}, '{frame_type}', {_STANDARD_JSON})"
+    fields = """
+        CASE WHEN frame.__damage IS NULL
+              AND array_size(frame.__body) = 2
+              AND get(frame.__body, 1)['__end'] IS NOT NULL
+        THEN get(frame.__body, 0) END AS fields"""
+    parsed = messages.selectExpr("*", _computed_once({"frame": frame}))
+    return parsed.selectExpr("* EXCEPT (frame)", fields)
 
 
 def decode_messages(
@@ -70,33 +62,31 @@ def decode_messages(
     the verdict. ``keep_cents`` gives total_amount as sent, as a double. ``repair`` also accepts
     ISO-style times and numbers in quotes.
     """
-    wanted = [
-        field
+    wanted = {
+        field.name: field.dataType
         for field in schema
         if field.dataType != TEXT or text_fields is None or field.name in text_fields
-    ]
-    wire = layout(**{f.name: VariantType() if f.dataType == INT else TEXT for f in wanted})
-    typed = {f.name: _typed(f.name, f.dataType, repair) for f in wanted if f.dataType != TEXT}
-    converted = parse_objects(messages, wire).select(
-        "*", _computed_once(**{name: field.value for name, field in typed.items()})
-    )
-
-    bad_field = F.coalesce(
-        *[F.when(field.sent & F.col(name).isNull(), name) for name, field in typed.items()]
-    )
-    is_blank = F.coalesce(F.btrim("payload", F.lit(" \t\r\n")) == "", F.lit(True))
-    reason = F.when(F.col("fields").isNull(), F.when(is_blank, EMPTY).otherwise(NOT_OBJECT))
-    reason = reason.when(bad_field.isNotNull(), BAD_FIELD)
-
-    values = {f.name: F.col(f.name if f.name in typed else f"fields.{f.name}") for f in wanted}
-    values["event_time"] = F.date_trunc("millisecond", "event_time")
+    }
+    # A variant remembers whether a value came as a number or in quotes.
+    wire = layout(**{name: VariantType() if kind == INT else TEXT for name, kind in wanted.items()})
+    typed = {name: _typed(name, kind, repair) for name, kind in wanted.items() if kind != TEXT}
+    converted = parse_objects(messages, wire).selectExpr("*", _computed_once(typed))
+
+    misfits = [f"WHEN {name} IS NULL AND {_sent(name, wanted[name])} THEN '{name}'" for name in typed]
+    bad_field = f"CASE {' '.join(misfits)} END"
+    reason = rf"""
+        CASE WHEN fields IS NOT NULL THEN nvl2({bad_field}, '{BAD_FIELD}', NULL)
+             WHEN btrim(payload, ' \t\r\n') <> '' THEN '{NOT_OBJECT}'
+             ELSE '{EMPTY}' END"""
+
+    values = {name: name if name in typed else f"fields.{name}" for name in wanted}
+    values["event_time"] = "date_trunc('millisecond', event_time)"
     if keep_cents and "total_amount" in values:
-        values["total_amount"] = F.try_variant_get("fields.total_amount", "$", "double")
-    return converted.select(
-        *messages.columns,
-        *[value.alias(name) for name, value in values.items()],
-        reason.alias("reason"),
-        bad_field.alias("bad_field"),
+        values["total_amount"] = "try_variant_get(fields.total_amount, '$', 'double')"
+    values |= {"reason": reason, "bad_field": bad_field}
+    return converted.selectExpr(
+        f"* EXCEPT (fields, {', '.join(typed)})",
+        *[f"{value} AS {name}" for name, value in values.items()],
     )
 
 
@@ -105,17 +95,16 @@ def readable(decoded: DataFrame, strict: bool = False) -> DataFrame:
 
     The error gives the message's position but not its payload, which may hold card data.
     """
-    passes = F.col("reason").isNull()
+    passes = "reason IS NULL"
     if strict:
         place = [name for name in ("source_partition", "log_position") if name in decoded.columns]
-        details = F.to_json(F.struct(*place, "reason", "bad_field"))
-        failure = F.raise_error(F.concat(F.lit("unreadable message "), details))
-        passes = F.when(passes, True).otherwise(failure)
+        details = f"to_json(struct({', '.join([*place, 'reason', 'bad_field'])}))"
+        passes = f"if({passes}, true, raise_error('unreadable message ' || {details}))"
     return decoded.where(passes).drop("payload", "reason", "bad_field")
 
 
 def unreadable(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNotNull())
+    return decoded.where("reason IS NOT NULL")
 
 
 def with_cents(schema: StructType) -> StructType:
@@ -123,36 +112,43 @@ def with_cents(schema: StructType) -> StructType:
     return layout(schema, total_amount=DOUBLE)
 
 
-def _typed(name: str, kind: DataType, repair: bool) -> _Field:
-    raw = F.col(f"fields.{name}")
+def _sent(name: str, kind: DataType) -> str:
+    """SQL for whether the payload gives the field a value other than null."""
+    is_present = f"fields.{name} IS NOT NULL"
+    return f"{is_present} AND NOT is_variant_null(fields.{name})" if kind == INT else is_present
+
+
+def _typed(name: str, kind: DataType, repair: bool) -> str:
+    """SQL for the field in its declared type; null if it does not fit."""
     if kind == TIME:
-        return _Field(raw.isNotNull(), _timestamp(raw, repair))
+        return _timestamp(f"fields.{name}", repair)
     if kind == INT:
-        return _Field(raw.isNotNull() & ~F.is_variant_null(raw), _whole_number(raw, repair))
+        return _whole_number(f"fields.{name}", repair)
     raise TypeError(f"{name}: payloads cannot carry {kind.simpleString()} fields")
 
 
-def _timestamp(text: Column, repair: bool) -> Column:
+def _timestamp(text: str, repair: bool) -> str:
     if repair:
-        text = F.regexp_replace(text, r"\A([0-9-]{10})[T ]([0-9:.]+)Z?\z", "$1 $2")
-    return F.when(text.rlike(_TIME_FORM), text.try_cast("timestamp"))
+        text = f"regexp_replace({text}, r'{_ISO_TIME_FORM}', '$1 $2')"
+    return f"CASE WHEN {text} RLIKE r'{_TIME_FORM}' THEN try_cast({text} AS timestamp) END"
 
 
-def _whole_number(value: Column, repair: bool) -> Column:
+def _whole_number(value: str, repair: bool) -> str:
     # Of all JSON values, only a number starts with a minus or a digit.
-    is_number = F.left(F.to_json(value), F.lit(1)).between("-", "9")
-    number = F.when(is_number, F.try_variant_get(value, "$", "int"))
+    is_number = f"contains('-0123456789', left(to_json({value}), 1))"
+    cases = f"WHEN {is_number} THEN try_variant_get({value}, '$', 'int')"
     if repair:
-        text = F.try_variant_get(value, "$", "string")
-        whole_part = F.substring_index(text, ".", 1).try_cast("int")
-        number = number.when(text.rlike(_QUOTED_NUMBER_FORM), whole_part)
-    return number
+        text = f"try_variant_get({value}, '$', 'string')"
+        whole_part = f"try_cast(substring_index({text}, '.', 1) AS int)"
+        cases += f" WHEN {text} RLIKE r'{_QUOTED_NUMBER_FORM}' THEN {whole_part}"
+    return f"CASE {cases} END"
 
 
-def _computed_once(**columns: Column) -> Column:
-    """The columns as a one-row generator.
+def _computed_once(columns: dict[str, str]) -> str:
+    """SQL for the columns as a one-row generator.
 
     The optimizer copies a projection's expressions into every filter that it pushes through it,
     which would parse each payload many times. Filters stop at a generator.
     """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    named = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    return f"inline(array(struct({named})))"

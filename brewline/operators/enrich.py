@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from brewline.functions.clock import date_parts
 from brewline.functions.identity import account_token, card_last4
-from brewline.functions.pricing import menu_price, price_or_zero, web_total
-from brewline.schemas import ENRICHED_WEB_ORDER
+from brewline.functions.pricing import menu_price, web_total
 
 
 def enrich_web_orders(orders: DataFrame) -> DataFrame:
@@ -14,11 +13,8 @@ def enrich_web_orders(orders: DataFrame) -> DataFrame:
 
     Other columns pass through; ``ENRICHED_WEB_ORDER`` gives the order in which they are stored.
     """
-    parts = {
-        name: part.cast(ENRICHED_WEB_ORDER[name].dataType)
-        for name, part in date_parts("event_time").items()
-    }
-    prices = {"unit_price": price_or_zero(menu_price("coffee")), "total_amount": web_total()}
+    parts = {name: part.cast("string") for name, part in date_parts("event_time").items()}
+    prices = {"unit_price": F.zeroifnull(menu_price("coffee")), "total_amount": web_total()}
     return orders.withColumns(prices | parts)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.clock import minute_start
-from brewline.functions.pricing import price_or_zero, total_at
 from brewline.operators.joins import lookup
 from brewline.operators.ordered import with_earlier_max
 
@@ -84,7 +83,9 @@ def _merge_along_time(orders: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _with_amounts(priced: DataFrame) -> DataFrame:
+    """The product is taken in decimals, so the total is exact to the cent."""
     price = F.col("price")
+    total = F.when(price.isNull(), 0).otherwise(price * F.col("num_ordered"))
     return priced.withColumns(
-        {"unit_price": price_or_zero(price), "total_amount": total_at(price, "num_ordered")}
+        {"unit_price": F.zeroifnull(price).cast("double"), "total_amount": total.cast("double")}
     )

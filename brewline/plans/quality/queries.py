@@ -16,7 +16,8 @@ def validate_web_orders(spark: SparkSession, data_dir: str, output: str | None =
     orders = read_table(spark, data_dir, "web_orders")
     checked = quality.with_broken_rules(orders)
     passes = F.col("reasons") == ""
-    Table(spark, f"{output}/clean", orders.schema).append(checked.where(passes))
+    clean = Table(spark, f"{output}/clean", orders.schema, cluster_writes=False)
+    clean.append(checked.where(passes))
     quarantine = Table(spark, f"{output}/quarantine", checked.schema)
     quarantine.append(checked.where(~passes))
     return quarantine.read().select(

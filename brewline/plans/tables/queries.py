@@ -156,7 +156,10 @@ def mask_payment_data(
 ) -> DataFrame:
     """A copy of all orders for analysts, without personal or card data in clear."""
     masked = mask_channels(*_both_channels(spark, data_dir), secret)
-    return _stored(masked, output, "masked_orders", ("channel",)).read()
+    path = f"{output or new_folder(spark, 'masking')}/masked_orders"
+    table = Table(spark, path, masked.schema, ["channel"], cluster_writes=False)
+    table.replace_partitions(masked)
+    return table.read()
 
 
 def erase_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

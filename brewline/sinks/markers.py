@@ -3,12 +3,13 @@
 A partition is marked a fixed delay after it was created. The marker stays when more rows come.
 """
 
-from datetime import UTC, datetime, timedelta
+import time
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from brewline.functions.clock import HOUR, at
+from brewline.functions.clock import HOUR
 from brewline.functions.paths import SUCCESS_MARKER
 from brewline.operators.joins import join_null_safe
 from brewline.sinks.table import Table
@@ -16,22 +17,45 @@ from brewline.sinks.table import Table
 MARKER_DELAY = HOUR
 
 
-def mark_due_partitions(
-    table: Table, delay: timedelta = MARKER_DELAY, now: datetime | None = None
-) -> int:
-    """Mark the partitions whose oldest file is at least ``delay`` old; returns how many.
+class MarkerKeeper:
+    """Marks a table's partitions once their oldest file is ``delay`` old.
 
-    Only unmarked folders are listed, so the cost follows the recent writes and not the table.
+    It lists only unmarked folders, and only when one can be due: a partition that is created
+    after one look cannot be due until ``delay`` after it.
     """
-    files = table.files(_unmarked_folders(table))
-    deadline = at((now or datetime.now(UTC)) - delay)
-    return _mark(table, files.where(F.col("modified_at") <= deadline))
+
+    def __init__(self, table: Table, delay: timedelta = MARKER_DELAY):
+        self._table = table
+        self._delay = delay.total_seconds()
+        self._next_look = 0.0
+
+    def mark_due(self, now: float | None = None) -> int:
+        """Mark what is due at ``now``, in seconds since the epoch; returns how many that is."""
+        now = time.time() if now is None else now
+        if now < self._next_look:
+            return 0
+        due_at = {folder: created + self._delay for folder, created in self._creation_times()}
+        due = [folder for folder, moment in due_at.items() if moment <= now]
+        _put_markers(self._table, due)
+        waiting = [moment for moment in due_at.values() if moment > now]
+        self._next_look = min([now + self._delay, *waiting])
+        return len(due)
+
+    def _creation_times(self) -> list[Row]:
+        folders = _unmarked_folders(self._table)
+        if not folders:
+            return []
+        oldest_file = F.min("modified_at").cast("double")
+        return self._table.files(folders).groupBy("folder").agg(oldest_file).collect()
 
 
 def mark_partitions(table: Table, partitions: DataFrame) -> int:
     """Mark the partitions whose values are the rows of ``partitions``; returns how many."""
     files = table.files(_unmarked_folders(table))
-    return _mark(table, join_null_safe(files, partitions, table.partition_by, "left_semi"))
+    due = join_null_safe(files, partitions, table.partition_by, "left_semi")
+    folders = [folder for (folder,) in due.select("folder").distinct().collect()]
+    _put_markers(table, folders)
+    return len(folders)
 
 
 def partitions_with_marker(table: Table) -> DataFrame:
@@ -43,8 +67,6 @@ def _unmarked_folders(table: Table) -> list[str]:
     return sorted(set(table.partition_folders()) - set(table.marked_folders()))
 
 
-def _mark(table: Table, files: DataFrame) -> int:
-    folders = files.select("folder").distinct().collect()
-    for (folder,) in folders:
+def _put_markers(table: Table, folders: list[str]) -> None:
+    for folder in folders:
         table.fs.touch(f"{folder}/{SUCCESS_MARKER}")
-    return len(folders)

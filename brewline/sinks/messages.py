@@ -26,7 +26,7 @@ class MessageFolder:
         if shards:
             self.table = Table(spark, path, layout(_RECORD, shard_no=INT), ["shard_no"])
         else:
-            self.table = Table(spark, path, _RECORD)
+            self.table = Table(spark, path, _RECORD, cluster_writes=False)
 
     def publish(self, messages: DataFrame, change: str | None = None) -> None:
         records = as_records(messages)

@@ -14,6 +14,7 @@ A table has one writer at a time, except that appends may run side by side.
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,18 +33,30 @@ FILE_SLOT = "file_slot"
 
 PARALLEL_APPENDS = 8
 
-_APPEND, _REPLACE = "append", "replace"
+_APPEND, _REPLACE, _REPLACE_BY_SLOT = "append", "replace", "replace-by-slot"
 
 
 class Table:
+    """The table at ``path``.
+
+    Rows are normally shuffled into few, well-sized files per partition. ``cluster_writes=False``
+    saves that shuffle where every task already holds many rows of just one partition.
+    """
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        cluster_writes: bool = True,
     ):
         self.spark = configure(spark)
         self.path = path.rstrip("/")
         self.schema = layout(schema)
         self.partition_by = tuple(partition_by)
         self.fs = FileSystem(spark, self.path)
+        self._cluster_writes = cluster_writes
         self._staging = f"{self.path}/_staging"
         self._pending = f"{self.path}/_changes/pending"
         self._done = f"{self.path}/_changes/done"
@@ -53,17 +66,17 @@ class Table:
 
         If a replacement was interrupted, its partitions are read from its hidden copy.
         """
-        rows = self._scan(self.path)
+        rows = self._scan(self.path, self.schema)
         for _, action, staged in self._unfinished():
-            if action == _REPLACE:
-                newer = self._scan(staged)
-                replaced = self._partition_key().isin(self._partition_keys(newer))
+            if action != _APPEND:
+                newer = self._scan(staged, self.schema)
+                replaced = self._partition_key.isin(self._partition_keys(newer))
                 rows = rows.where(~replaced).unionByName(newer)
         return rows
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in. No other file is opened."""
-        return self.read().where(self._partition_key().isin(self._partition_keys(rows)))
+        return self.read().where(self._partition_key.isin(self._partition_keys(rows)))
 
     def check_layout(self) -> None:
         """Refuse a folder that holds no table or one with other columns than those declared.
@@ -101,7 +114,8 @@ class Table:
             path=TEXT, modificationTime=TIME, length=BIGINT, content=BinaryType(), **partitions
         )
         if folders is None:
-            folders = [self.path] if self.fs.exists(self.path) else []
+            has_files = self.partition_folders() if self.partition_by else self.fs.exists(self.path)
+            folders = [self.path] if has_files else []
         if folders:
             reader = self.spark.read.format("binaryFile").schema(listing)
             found = reader.load([literal_glob(folder) for folder in folders], basePath=self.path)
@@ -120,7 +134,7 @@ class Table:
         if change and self.has_applied(change):
             return
         staged = self.fs.own_folder(self._staging, _APPEND)
-        writer = self._clustered(self._conformed(rows)).write
+        writer = self._clustered(_conformed(rows, self.schema)).write
         writer.partitionBy(*self.partition_by).parquet(staged.path)
         self._commit(change, _APPEND, staged)
 
@@ -147,10 +161,10 @@ class Table:
             return
         if change and self.has_applied(change):
             return
-        staged = self.fs.own_folder(self._staging, _REPLACE)
-        slot = [FILE_SLOT] if FILE_SLOT in rows.columns else []
-        self._conformed(rows, *slot).write.parquet(staged.path)
-        self._commit(change, _REPLACE, staged)
+        action = _REPLACE_BY_SLOT if FILE_SLOT in rows.columns else _REPLACE
+        staged = self.fs.own_folder(self._staging, action)
+        _conformed(rows, self._staged_layout(action)).write.parquet(staged.path)
+        self._commit(change, action, staged)
 
     def has_applied(self, change: str) -> bool:
         """Whether the table holds this change. One that was decided but cut short is finished."""
@@ -173,7 +187,7 @@ class Table:
         if action == _APPEND:
             self._move_in(staged)
         else:
-            self._overwrite_from(staged)
+            self._overwrite(self._scan(staged, self._staged_layout(action)))
         self.fs.make_folder(self._done)
         self.fs.rename(f"{self._pending}/{change}", f"{self._done}/{change}")
 
@@ -186,15 +200,18 @@ class Table:
 
     def _move_in(self, staged: str) -> None:
         depth = len(self.partition_by) + 1
-        for source in self.fs.glob(staged, "*/" * (depth - 1) + "part-*"):
-            target = "/".join([self.path, *source.split("/")[-depth:]])
+        sources = self.fs.glob(staged, "*/" * (depth - 1) + "part-*")
+        moves = {source: "/".join([self.path, *source.split("/")[-depth:]]) for source in sources}
+        for folder in set(map(parent_of, moves.values())):
+            self.fs.make_folder(folder)
+        for source, target in moves.items():
+            # An object store copies and then deletes, so after a crash a file may be in both places.
             if not self.fs.exists(target):
-                self.fs.make_folder(parent_of(target))
                 self.fs.rename(source, target)
 
-    def _overwrite_from(self, staged: str) -> None:
+    def _overwrite(self, rows: DataFrame) -> None:
         marked = self.marked_folders()
-        writer = self._clustered(self.spark.read.parquet(literal_glob(staged))).write
+        writer = self._clustered(rows).write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
         for folder in marked:
@@ -208,22 +225,21 @@ class Table:
         if FILE_SLOT in rows.columns:
             tasks = shuffle_width(self.spark)
             return rows.repartition(tasks, *self.partition_by, FILE_SLOT).drop(FILE_SLOT)
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self._cluster_writes else rows
 
-    def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
-        return rows.select(*self.schema.names, *extra).to(
-            layout(self.schema, **{name: rows.schema[name].dataType for name in extra})
-        )
+    def _staged_layout(self, action: str) -> StructType:
+        slot = {FILE_SLOT: BIGINT} if action == _REPLACE_BY_SLOT else {}
+        return layout(self.schema, **slot)
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _scan(self, folder: str, schema: StructType) -> DataFrame:
         if not self.fs.exists(folder):
-            return _no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(literal_glob(folder))
-        return rows.select(self.schema.names)
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(literal_glob(folder)).to(schema)
 
     def _folder_pattern(self) -> str:
         return "/".join(f"{name}=*" for name in self.partition_by)
 
+    @cached_property
     def _partition_key(self) -> Column:
         """One text per partition. Empty and null values share a folder, and so a key."""
         values = [empty_as_null(F.col(name).cast("string")) for name in self.partition_by]
@@ -232,10 +248,15 @@ class Table:
     def _partition_keys(self, rows: DataFrame) -> list[str]:
         """One entry per folder, which is less than Spark itself holds to plan a scan."""
         partitions = rows.select(*self.partition_by).distinct()
-        return [key for (key,) in partitions.select(self._partition_key()).collect()]
+        return [key for (key,) in partitions.select(self._partition_key).collect()]
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns of ``rows``, in the declared order and types."""
+    if missing := set(schema.names) - set(rows.columns):
+        raise ValueError(f"the rows lack the columns {sorted(missing)}")
+    return rows.to(schema)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(
-        [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    )
+    return spark.range(0).drop("id").to(schema)

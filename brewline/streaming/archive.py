@@ -1,16 +1,18 @@
 """The order table and its quarantine. Every message ends up in exactly one of the two."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brewline.channels import Channel
 from brewline.operators.decode import BAD_FIELD, readable, unreadable
 from brewline.schemas import DAY_PARTITIONS, INT, MESSAGE, MESSAGE_KEY, QUARANTINED_MESSAGE, layout
 from brewline.sinks.table import Table
-from brewline.streaming.runner import Output, to_batches
+from brewline.streaming.runner import BatchHandler, Output, to_batches
 
 
 class OrderArchive:
@@ -39,22 +41,12 @@ class OrderArchive:
         repaired = layout(_extended(channel, (*MESSAGE_KEY, "arrived_at")), repair_no=INT)
         self.repaired = Table(spark, f"{folder}/repaired", repaired, ["repair_no"])
 
-    def output(self, messages: DataFrame) -> Output:
-        return to_batches(messages, self.store, f"{self.folder}/checkpoints/orders")
-
-    def store(self, messages: DataFrame, change: str) -> None:
-        """File one micro-batch. It is read and parsed once for both tables."""
+    def output(self, messages: DataFrame, then: BatchHandler | None = None) -> Output:
+        """File a stream of messages. ``then`` gets each decoded micro-batch once it is stored."""
         payload_if_needed = F.when(F.col("reason").isNotNull(), F.col("payload"))
         decoded = self.channel.decode(messages).withColumn("payload", payload_if_needed)
-        if self.strict:
-            self.orders.append(readable(decoded, strict=True), change)
-            return
-        decoded.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.quarantine.append(unreadable(decoded), change)
-            self.orders.append(readable(decoded), change)
-        finally:
-            decoded.unpersist()
+        store = partial(self._store, then=then)
+        return to_batches(decoded, store, f"{self.folder}/checkpoints/orders")
 
     def replay_repairable(self) -> None:
         """Add to the order table the quarantined messages whose only faults are ISO-style times or
@@ -79,9 +71,21 @@ class OrderArchive:
         done = self.repaired.read().select(*MESSAGE_KEY)
         return self.quarantine.read().join(done, list(MESSAGE_KEY), "left_anti")
 
+    def _store(self, decoded: DataFrame, change: str, then: BatchHandler | None) -> None:
+        """Keeping the micro-batch lets all tables share one read and one parse of it."""
+        decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not self.strict:
+                self.quarantine.append(unreadable(decoded), change)
+            self.orders.append(readable(decoded, self.strict), change)
+            if then:
+                then(decoded, change)
+        finally:
+            decoded.unpersist()
+
     def _add_repaired(self, lot: int) -> None:
         self.orders.append(self.repaired.read().where(F.col("repair_no") == lot), f"repair-{lot}")
 
 
-def _extended(channel: Channel, message_columns: Sequence[str]):
+def _extended(channel: Channel, message_columns: Sequence[str]) -> StructType:
     return layout(channel.table_schema, **{name: MESSAGE[name].dataType for name in message_columns})

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from brewline.operators.decode import readable
 from brewline.operators.joins import join_null_safe
 from brewline.operators.windows import minute_stats, watermarked
 from brewline.schemas import window_stats_layout
-from brewline.sinks.markers import MARKER_DELAY, mark_due_partitions
+from brewline.sinks.markers import MARKER_DELAY, MarkerKeeper
 from brewline.sinks.table import Table
 from brewline.streaming.archive import OrderArchive
 from brewline.streaming.progress import ProgressLog
@@ -61,6 +61,9 @@ class OrderJob:
         self.archive = OrderArchive(spark, channel, folder, strict=settings.strict)
         self.stats = stats_table(spark, folder, channel.product)
         self.progress = ProgressLog(spark, channel, folder, settings.watermark_delay)
+        self._marker_keepers = [
+            MarkerKeeper(table, settings.marker_delay) for table in (self.archive.orders, self.stats)
+        ]
 
     def start(self, until_caught_up: bool = False) -> QueryGroup:
         """Start all outputs and return at once. Success markers are then up to the caller."""
@@ -73,7 +76,6 @@ class OrderJob:
     def run(self, until_caught_up: bool = False) -> dict[str, dict]:
         """Run until stopped, failed or caught up, placing markers and logging status on the way."""
         running = self.start(until_caught_up)
-        log.info("job in %s started: %s", self.folder, running.status())
 
         def upkeep() -> None:
             self.mark_partitions()
@@ -83,10 +85,9 @@ class OrderJob:
         upkeep()
         return running.status()
 
-    def mark_partitions(self, now: datetime | None = None) -> int:
+    def mark_partitions(self, now: float | None = None) -> int:
         """Put a success marker into the due partitions of both tables; returns how many."""
-        tables = (self.archive.orders, self.stats)
-        return sum(mark_due_partitions(table, self.settings.marker_delay, now) for table in tables)
+        return sum(keeper.mark_due(now) for keeper in self._marker_keepers)
 
     def stats_with_stored_orders(self) -> DataFrame:
         """The statistics table, with the order table's row count for each minute and product."""

@@ -6,12 +6,12 @@ without an event time at all. These counts are of single messages.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from brewline.channels import Channel
-from brewline.functions.clock import WATERMARK_DELAY, minute_end
+from brewline.functions.clock import WATERMARK_DELAY, interval_text
 from brewline.schemas import BIGINT, TIME, layout
 from brewline.sinks.table import Table
 from brewline.streaming.runner import Output, to_batches
@@ -26,6 +26,11 @@ PROGRESS = layout(
     watermark_time=TIME,
 )
 
+# The latest watermark as a SQL literal, which is how one delivery hands it to the next.
+_WATERMARK_AS_SQL = """
+    coalesce('timestamp_micros(' || unix_micros(max(watermark_time)) || ')', 'timestamp(NULL)')
+    AS watermark"""
+
 
 class ProgressLog:
     """The table ``progress`` in ``folder``. A delivery is dated by its last arrival."""
@@ -33,43 +38,34 @@ class ProgressLog:
     def __init__(
         self, spark: SparkSession, channel: Channel, folder: str, delay: timedelta = WATERMARK_DELAY
     ):
-        self.table = Table(spark, f"{folder}/progress", PROGRESS)
+        self.table = Table(spark, f"{folder}/progress", PROGRESS, cluster_writes=False)
         self._channel = channel
         self._checkpoint = f"{folder}/checkpoints/progress"
         self._delay = delay
-        self._watermark: Column | None = None
+        self._watermark: str | None = None
 
     def output(self, messages: DataFrame) -> Output:
-        return to_batches(messages, self.record, self._checkpoint)
+        decoded = self._channel.decode(messages, text_fields=(self._channel.product,))
+        event_time = "if(reason IS NULL, event_time, NULL) AS event_time"
+        verdicts = decoded.selectExpr("arrived_at", event_time, "reason")
+        return to_batches(verdicts, self._record, self._checkpoint)
 
-    def record(self, messages: DataFrame, change: str) -> None:
+    def _record(self, verdicts: DataFrame, change: str) -> None:
         known, self._watermark = self._watermark, None
         if self.table.has_applied(change):
             return
-        before = self._stored_watermark() if known is None else known
-        is_order = F.col("reason").isNull()
-        event_time = F.when(is_order, F.col("event_time"))
-        late = F.count_if(minute_end(event_time) <= before)
-        status = self._channel.decode(messages, text_fields=(self._channel.product,)).agg(
-            F.to_date(F.max("arrived_at")).alias("delivery_date"),
-            F.count("*").alias("messages"),
-            F.count_if(~is_order).alias("unreadable"),
-            F.count_if(is_order & event_time.isNull()).alias("no_event_time"),
-            late.alias("late_orders"),
-            (F.count(event_time) - late).alias("counted_orders"),
-            F.greatest(before, F.max(event_time) - self._delay).alias("watermark_time"),
+        before = known or self.table.read().selectExpr(_WATERMARK_AS_SQL).first().watermark
+        late = f"count_if(date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= {before})"
+        delay = f"INTERVAL {interval_text(self._delay)}"
+        status = verdicts.selectExpr(
+            "to_date(max(arrived_at)) AS delivery_date",
+            "count(*) AS messages",
+            "count(reason) AS unreadable",
+            "count(*) - count(reason) - count(event_time) AS no_event_time",
+            f"{late} AS late_orders",
+            f"count(event_time) - {late} AS counted_orders",
+            f"greatest({before}, max(event_time) - {delay}) AS watermark_time",
         )
         written = Observation()
-        self.table.append(status.observe(written, _watermark_micros()), change)
-        self._watermark = _timestamp(written.get["micros"])
-
-    def _stored_watermark(self) -> Column:
-        return _timestamp(self.table.read().agg(_watermark_micros()).first().micros)
-
-
-def _watermark_micros() -> Column:
-    return F.unix_micros(F.max("watermark_time")).alias("micros")
-
-
-def _timestamp(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+        self.table.append(status.observe(written, F.expr(_WATERMARK_AS_SQL)), change)
+        self._watermark = written.get["watermark"]

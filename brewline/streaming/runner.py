@@ -149,14 +149,14 @@ class QueryGroup:
     def wait(
         self, upkeep: Callable[[], None] | None = None, interval: timedelta = timedelta(minutes=1)
     ) -> None:
-        """Block until the job ends, calling ``upkeep`` at intervals. Raises the first failure."""
-        next_upkeep = time.monotonic() + interval.total_seconds()
+        """Block until the job ends, calling ``upkeep`` now and at intervals. Raises any failure."""
+        next_upkeep = time.monotonic()
         try:
             while running := self._running():
-                running[0].awaitTermination(self.POLL_SECONDS)
                 if upkeep and time.monotonic() >= next_upkeep:
                     upkeep()
                     next_upkeep = time.monotonic() + interval.total_seconds()
+                running[0].awaitTermination(self.POLL_SECONDS)
         finally:
             self.stop()
 

@@ -88,7 +88,8 @@ def fit_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
         raise ValueError(f"the sink has {len(schema)} columns, the query {len(rows.columns)}")
     for given, declared in zip(rows.schema, schema):
         if not _widens(given.dataType, declared.dataType):
-            raise ValueError(f"{given.simpleString()} does not fit {declared.simpleString()}")
+            found, wanted = given.dataType.simpleString(), declared.dataType.simpleString()
+            raise ValueError(f"sink column {declared.name}: {found} does not fit {wanted}")
     return rows.toDF(*schema.names).to(schema)
 
 

@@ -8,7 +8,7 @@ from brewline.schemas import BIGINT, layout
 from brewline.sinks.table import Table
 from brewline.sources.logs import with_topic_position
 from brewline.streaming.archive import OrderArchive
-from brewline.streaming.runner import Output, to_batches
+from brewline.streaming.runner import Output
 
 _POSITIONS = layout(topic_partition=BIGINT, next_offset=BIGINT)
 
@@ -31,7 +31,6 @@ class Takeover:
         self.archive = OrderArchive(spark, channel, folder, message_columns=position)
         self._starts = Table(spark, f"{folder}/start_offsets", _POSITIONS)
         self._reached = Table(spark, f"{folder}/next_offsets", _POSITIONS)
-        self._checkpoint = f"{folder}/checkpoints/orders"
 
     def output(self, messages: DataFrame, starts: DataFrame) -> Output:
         """A partition that ``starts`` does not name is read from its earliest message."""
@@ -39,14 +38,13 @@ class Takeover:
         # Spark broadcasts the stored starts if their files are small enough and shuffles if not.
         placed = with_topic_position(messages).join(self._starts.read(), "topic_partition", "left")
         is_unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-        return to_batches(placed.where(is_unread), self._store, self._checkpoint)
+        return self.archive.output(placed.where(is_unread), then=self._record_offsets)
 
     def next_offsets(self) -> DataFrame:
         """Per partition, the first offset that has not been stored."""
         positions = self._starts.read().unionByName(self._reached.read())
         return positions.groupBy("topic_partition").agg(F.max("next_offset").alias("next_offset"))
 
-    def _store(self, messages: DataFrame, change: str) -> None:
-        self.archive.store(messages, change)
+    def _record_offsets(self, messages: DataFrame, change: str) -> None:
         reached = (F.max("msg_offset") + 1).alias("next_offset")
         self._reached.append(messages.groupBy("topic_partition").agg(reached), change)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,6 +48,26 @@ def messages(spark: SparkSession, payloads) -> DataFrame:
     return frame(spark, MESSAGE, message_rows(payloads))
 
 
+class Inbox:
+    """A stream that a test feeds one delivery at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType = MESSAGE):
+        self._path = Path(folder, "inbox")
+        self._path.mkdir(parents=True)
+        self._schema = to_arrow_schema(schema)
+        self._sent = 0
+        self.stream = spark.readStream.schema(schema).parquet(str(self._path))
+
+    def send_rows(self, new_rows: list[dict]) -> None:
+        draft = self._path / ".draft"
+        pq.write_table(pa.Table.from_pylist(new_rows, self._schema), draft)
+        draft.rename(self._path / f"{self._sent}.parquet")
+        self._sent += len(new_rows)
+
+    def send(self, *payloads) -> None:
+        self.send_rows(message_rows(payloads, self._sent))
+
+
 def as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     """The result with zone-less UTC times and without nullability marks."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from brewline.functions.clock import HOUR, at, hour_start
 from brewline.functions.pricing import MENU
 
-# A coffee's own count at an hour of day gets half the weight once it rests on this many orders.
-OWN_PATTERN_ORDERS = 200
-# The same for the difference between weekends and working days.
+# The difference between weekends and working days is half believed once it rests on this many
+# orders.
 DAY_KIND_ORDERS = 200
 
+_SAME_HOUR = ("coffee", "hour_of_day")
+
 
 def forecast_hourly_orders(
     orders: DataFrame, learn_from: datetime, forecast_from: datetime, forecast_to: datetime
@@ -20,8 +21,9 @@ def forecast_hourly_orders(
     """Actual, baseline and forecast orders per menu coffee and hour of the forecast period.
 
     The baseline is the coffee's mean at that hour of day. The forecast improves on it in two ways:
-    where a coffee has few orders it leans on the daily shape of all coffees together, and it is
-    scaled for weekends and working days. It uses only the hours before ``forecast_from``.
+    one-off bursts are kept out of the mean, and it is scaled for weekends and working days. Each
+    coffee has its own rush hour, so the coffees share only that scale. Nothing from
+    ``forecast_from`` on is used.
 
     The orders are counted in one pass; the model works on one row per coffee and hour.
     """
@@ -32,34 +34,33 @@ def forecast_hourly_orders(
             "seen": F.when(F.col("hour_start") < at(forecast_from), F.col("actual_orders")),
         }
     )
+    median = F.median("seen").over(Window.partitionBy(*_SAME_HOUR))
+    # Twice the usual count, plus three deviations of the chance in counting rare events.
+    burst = 2 * median + 3 * F.sqrt(median + 1)
+    hours = hours.withColumn("usual", F.when(F.col("seen") > burst, burst).otherwise(F.col("seen")))
 
-    def mean(*keys: str) -> Column:
-        return F.avg("seen").over(Window.partitionBy(*keys))
-
-    def trust(orders_for_half: int, *keys: str) -> Column:
-        evidence = F.zeroifnull(F.sum("seen").over(Window.partitionBy(*keys)))
-        return evidence / (evidence + orders_for_half)
-
-    own = mean("coffee", "hour_of_day")
-    shared = F.zeroifnull(mean("coffee") * F.try_divide(mean("hour_of_day"), mean()))
-    pattern = shared + trust(OWN_PATTERN_ORDERS, "coffee", "hour_of_day") * (own - shared)
-    day_effect = F.zeroifnull(F.try_divide(mean("weekend"), mean()) - 1)
-    forecast = pattern * (1 + trust(DAY_KIND_ORDERS, "weekend") * day_effect)
+    evidence = F.zeroifnull(F.sum("usual").over(Window.partitionBy("weekend")))
+    day_effect = F.zeroifnull(F.try_divide(_mean("usual", "weekend"), _mean("usual")) - 1)
+    day_scale = 1 + day_effect * evidence / (evidence + DAY_KIND_ORDERS)
     return hours.select(
         "coffee",
         "hour_start",
         "actual_orders",
-        own.alias("baseline_orders"),
-        forecast.alias("forecast_orders"),
+        _mean("seen", *_SAME_HOUR).alias("baseline_orders"),
+        (_mean("usual", *_SAME_HOUR) * day_scale).alias("forecast_orders"),
     ).where(F.col("hour_start") >= at(forecast_from))
 
 
+def _mean(count: str, *keys: str) -> Column:
+    return F.avg(count).over(Window.partitionBy(*keys))
+
+
 def _hourly_counts(orders: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """A row for every menu coffee and hour of the period, with 0 where there was no order."""
     every_hour = (
         orders.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.sequence(at(start), at(end - HOUR), F.lit(HOUR))).alias("hour_start"))
-        .select(F.explode(F.lit(list(MENU))).alias("coffee"), "hour_start", F.lit(0).alias("orders"))
+        .withColumns({"coffee": F.explode(F.lit(list(MENU))), "orders": F.lit(0)})
     )
     time = F.col("event_time")
     placed = orders.where(F.col("coffee").isin(*MENU) & (time >= at(start)) & (time < at(end)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from brewline.operators.decode import decode_messages, with_cents
-from brewline.operators.enrich import enrich_web_orders
+from brewline.operators.enrich import cap_event_time, enrich_web_orders
 from brewline.schemas import ENRICHED_WEB_ORDER, SHOP_ORDER, WEB_ORDER
 
 
@@ -18,10 +18,14 @@ class Channel:
     product: str
     enrich: Callable[[DataFrame], DataFrame] | None = None
     keep_cents: bool = False
+    # Date no order later than its arrival; see ``cap_event_time``.
+    cap_clock: bool = False
 
     def decode(self, messages: DataFrame, **options) -> DataFrame:
         """Decode messages as ``decode_messages`` does, and add the channel's derived columns."""
         decoded = decode_messages(messages, self.wire_schema, keep_cents=self.keep_cents, **options)
+        if self.cap_clock:
+            decoded = cap_event_time(decoded)
         return self.enrich(decoded) if self.enrich else decoded
 
 

@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     else:
-        options.run(build_session(f"brewline {options.command}"), options)
+        options.run(build_session(f"brewline {options.command}", options.web_ui), options)
 
 
 def _topic_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,10 +64,18 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the small files of a stopped job's order and statistics tables."""
-    channel = CHANNELS[options.channel]
-    upkeep.compact(_existing_archive(spark, channel, options.job_folder).orders)
-    upkeep.compact(stats_table(spark, options.job_folder, channel.product))
+    """Rewrite the small files of a stopped job's tables."""
+    archive = _existing_archive(spark, CHANNELS[options.channel], options.job_folder)
+    stats = stats_table(spark, archive.folder, archive.channel.product)
+    for table in (archive.orders, archive.quarantine, stats):
+        upkeep.compact(table)
+
+
+def _recount(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring late and repaired orders into the closed minutes of a stopped job's statistics."""
+    archive = _existing_archive(spark, CHANNELS[options.channel], options.job_folder)
+    stats = stats_table(spark, archive.folder, archive.channel.product)
+    upkeep.recount_stats(stats, archive.orders.read())
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,9 +84,9 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Carry out the erasure requests on a stopped web job's order table."""
-    orders = _existing_archive(spark, WEB, options.job_folder).orders
-    upkeep.erase_customers(orders, read_table(spark, options.data, "erasure_requests"))
+    """Carry out the erasure requests on a stopped web job's orders and quarantine."""
+    requests = read_table(spark, options.data, "erasure_requests")
+    _existing_archive(spark, WEB, options.job_folder).erase(requests)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,6 +119,7 @@ def _run_job(
         strict=options.strict,
         record_progress=options.record_progress,
     )
+    channel = replace(channel, cap_clock=options.cap_clock)
     status = OrderJob(messages, channel, folder, settings).run(options.until_caught_up)
     print(json.dumps({"job_folder": folder, "outputs": status}))
 
@@ -141,6 +151,7 @@ def _seconds(value: str) -> timedelta:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brewline")
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web pages meanwhile")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run) -> argparse.ArgumentParser:
@@ -170,15 +181,16 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = command("compact", _compact)
     repair = command("repair", _repair)
+    recount = command("recount", _recount)
     erase = command("erase", _erase)
-    for task in (compact, repair, erase):
+    for task in (compact, repair, recount, erase):
         task.add_argument("job_folder", type=_text)
-    for task in (compact, repair):
+    for task in (compact, repair, recount):
         task.add_argument("--channel", required=True, choices=CHANNELS)
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("--save-to", help="a new folder for the whole result; else a sample is shown")
+    query.add_argument("--save-to", help="a new folder for the result; else a sample is shown")
     for reads_tables in (publish, erase, query):
         reads_tables.add_argument("--data", required=True, help="folder of the input tables")
     commands.add_parser("list", help="Show the named queries.")
@@ -190,6 +202,7 @@ def _add_job_options(job: argparse.ArgumentParser, output_required: bool) -> Non
     job.add_argument("--output", required=output_required, type=_text, help="where the tables go")
     job.add_argument("--fresh-start", action="store_true", help="new checkpoint and new tables")
     job.add_argument("--strict", action="store_true", help="stop at an unreadable message")
+    job.add_argument("--cap-clock", action="store_true", help="date no order after its arrival")
     job.add_argument("--record-progress", action="store_true", help="keep counts per delivery")
     job.add_argument("--until-caught-up", action="store_true", help="stop when nothing is left")
     job.add_argument("--replay", metavar="DATA", help="read the log stored in this folder instead")

@@ -2,11 +2,12 @@
 
 import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
-# File systems on which a renamed folder appears all at once. Object stores copy file by file.
-ATOMIC_RENAME_SCHEMES = frozenset({"file", "hdfs", "viewfs"})
+PARALLEL_MOVES = 32
 
 
 def literal_glob(path: str) -> str:
@@ -35,7 +36,8 @@ class FileSystem:
 
     @property
     def renames_atomically(self) -> bool:
-        return self.scheme in ATOMIC_RENAME_SCHEMES
+        """Whether a renamed folder appears all at once. Object stores copy file by file."""
+        return self.scheme in ("file", "hdfs", "viewfs")
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -45,14 +47,34 @@ class FileSystem:
             raise OSError(f"could not create {path}")
 
     def glob(self, folder: str, pattern: str) -> list[str]:
-        """Sorted full paths below ``folder`` that match ``pattern``."""
+        """Sorted paths that match ``pattern`` below ``folder``, each starting with ``folder``."""
+        return [f"{folder}/{name}" for name in self.names(folder, pattern)]
+
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The same paths, relative to ``folder``."""
         found = self._fs.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))
-        return sorted(status.getPath().toString() for status in found or ())
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in found or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def rename(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def move_files(self, targets: Mapping[str, str]) -> None:
+        """Move each file to its target, several at a time. After a crash, it can be called again.
+
+        An object store copies and then deletes, so a file may be in both places by then.
+        """
+
+        def move(source: str) -> None:
+            if not self.exists(targets[source]):
+                self.rename(source, targets[source])
+
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(self.make_folder, set(map(parent_of, targets.values()))))
+            list(pool.map(move, targets))
+
     def touch(self, path: str) -> None:
         """Create an empty file, leaving an existing one as it is."""
         self._fs.createNewFile(self._path(path))

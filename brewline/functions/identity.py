@@ -7,16 +7,28 @@ from pyspark.sql import functions as F
 
 CARD_DIGITS = 16
 
+_EMAIL_FIELD = r"""(["'])email\1\s*:\s*\1(.*?)(?:(?<!\\)\1|$)"""
+
 
 def empty_as_null(text: str | Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def normal_email(email: str = "email") -> Column:
+def normal_email(email: str | Column = "email") -> Column:
     """The address without surrounding spaces and with ASCII letters lowered; null if empty."""
     return empty_as_null(F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase))
 
 
+def emails_in(payload: str = "payload") -> Column:
+    """The values of all email fields in JSON that may be cut off, nested or single-quoted."""
+    found = F.regexp_extract_all(payload, F.lit(_EMAIL_FIELD), 2)
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.get_json_object(F.format_string('["%s"]', text), "$[0]"), text)
+
+    return F.transform(found, unescaped)
+
+
 def card_number(card: str = "ccnum") -> Column:
     """The digits of a card however it is punctuated; null unless there are exactly sixteen."""
     digits = F.regexp_replace(card, "[^0-9]+", "")

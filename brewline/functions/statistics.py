@@ -8,6 +8,8 @@ summaries merge in any order to the same answer and the deviation suffers no can
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Number = Column | str
+
 
 def total_stats(amount: str = "total_amount") -> list[Column]:
     """The four statistics as aggregates. Null amounts are skipped."""
@@ -47,22 +49,23 @@ def stats_from_summary() -> list[Column]:
     return _named_stats("least", "greatest", "amount_sum", deviation)
 
 
-def whole(number: Column) -> Column:
+def whole(number: Number) -> Column:
     """A whole number with 38 digits of room, for arithmetic that must be exact."""
-    return number.cast("decimal(38,0)")
+    return (F.col(number) if isinstance(number, str) else number).cast("decimal(38,0)")
 
 
-def scaled_variance(count: Column, total: Column, squares: Column) -> Column:
+def scaled_variance(count: Number, total: Number, squares: Number) -> Column:
     """The population variance of whole numbers times their count squared, exactly."""
-    return whole(count) * whole(squares) - whole(total) * whole(total)
+    exact_total = whole(total)
+    return whole(count) * whole(squares) - exact_total * exact_total
 
 
-def deviation_from_sums(count: Column, total: Column, squares: Column) -> Column:
+def deviation_from_sums(count: Number, total: Number, squares: Number) -> Column:
     return F.try_divide(F.sqrt(scaled_variance(count, total, squares)), count)
 
 
 def is_outlier(
-    value: Column, count: Column, total: Column, squares: Column, deviations: int
+    value: Number, count: Number, total: Number, squares: Number, deviations: int
 ) -> Column:
     """Whether a whole number lies more than so many deviations from a mean.
 

@@ -72,7 +72,9 @@ def decode_messages(
     typed = {name: _typed(name, kind, repair) for name, kind in wanted.items() if kind != TEXT}
     converted = parse_objects(messages, wire).selectExpr("*", _computed_once(typed))
 
-    misfits = [f"WHEN {name} IS NULL AND {_sent(name, wanted[name])} THEN '{name}'" for name in typed]
+    misfits = [
+        f"WHEN {name} IS NULL AND {_sent(name, wanted[name])} THEN '{name}'" for name in typed
+    ]
     bad_field = f"CASE {' '.join(misfits)} END"
     reason = rf"""
         CASE WHEN fields IS NOT NULL THEN nvl2({bad_field}, '{BAD_FIELD}', NULL)

@@ -1,4 +1,4 @@
-"""Row-by-row reshaping of orders: pricing, one layout for both channels, and masking."""
+"""Row-by-row reshaping of orders: pricing, dating, one layout for both channels, and masking."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,16 @@ def enrich_web_orders(orders: DataFrame) -> DataFrame:
     return orders.withColumns(prices | parts)
 
 
+def cap_event_time(orders: DataFrame) -> DataFrame:
+    """Date an order no later than the millisecond of its ``arrived_at``.
+
+    A producer whose clock runs ahead pushes the watermark ahead, which makes everyone else's orders
+    late. A single order dated next year would leave the statistics empty until then.
+    """
+    capped = "if(event_time > arrived_at, date_trunc('millisecond', arrived_at), event_time)"
+    return orders.withColumn("event_time", F.expr(capped))
+
+
 def unify_channels(shop: DataFrame, web: DataFrame) -> DataFrame:
     """The orders of both channels in one layout, dated by event time. Nothing is merged."""
     shop_rows = shop.select(

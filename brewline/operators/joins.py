@@ -1,8 +1,6 @@
 """Join helpers."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +13,15 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
+    same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, side: DataFrame, *keys: str) -> DataFrame:
-    """Left-join ``rows``, in which a key may be very frequent, to a side with one row per key.
+def lookup(rows: DataFrame, side: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be very frequent or null, to a side with one row per key.
 
     The side is written first. Spark then broadcasts it if its real size is below the session's
     threshold, without shuffling ``rows`` at all. Beyond that size both sides are plain shuffles,
     the only shape in which adaptive execution splits the partition of a hot key.
     """
-    return rows.join(materialize(side, "lookup"), list(keys), "left")
+    return join_null_safe(rows, materialize(side, "lookup"), keys, how)

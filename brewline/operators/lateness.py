@@ -1,71 +1,65 @@
-"""What a watermark costs: which orders miss their minute, and by how much."""
+"""What waiting too briefly costs: the orders that miss their minute or their partition's marker."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.clock import HOUR, MINUTE, WATERMARK_DELAY, hour_start, minute_end, minute_start
-from brewline.operators.joins import join_null_safe
+from brewline.functions.clock import WATERMARK_DELAY, minute_end
+from brewline.functions.identity import empty_as_null
+from brewline.operators.joins import lookup
 from brewline.operators.ordered import with_earlier_max
+from brewline.schemas import DAY_PARTITIONS
 
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A quantile's rank is off by at most one part in this many.
 DELAY_ACCURACY = 10_000
 
 
-def with_newest_before(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``newest_before``: the greatest event_time of the orders that arrived strictly earlier.
-
-    The orders are first reduced to one row per arrival instant, so a bulk load that arrives all
-    at once is a single row of the running maximum.
-    """
-    instants = orders.groupBy("arrived_at").agg(F.max("event_time").alias("newest"))
-    running = with_earlier_max(
-        instants, [], "arrived_at", minute_start("arrived_at"), F.col("newest"), "newest_before"
-    )
-    return rows.join(running.drop("newest"), "arrived_at")
-
-
 def late_orders(orders: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
     """The orders whose minute had closed on arrival, if the watermark moves with every arrival.
 
-    Adds ``window_end`` and the ``watermark_time`` that the order met.
+    Adds ``window_end`` and the ``watermark_time`` that the order met. Lateness is decided on the
+    two time columns alone; the other columns are only looked up for the instants found late.
     """
-    timed = orders.where(F.col("event_time").isNotNull())
-    judged = with_newest_before(timed, timed).withColumns(
-        {"window_end": minute_end(), "watermark_time": F.col("newest_before") - delay}
+    timed = _timed(orders)
+    missed = (
+        _by_instant(timed)
+        .withColumn("watermark_time", F.col("newest_before") - delay)
+        .where("window_end <= watermark_time")
+        .select("arrived_at", "window_end", "watermark_time")
     )
-    return judged.where(F.col("window_end") <= F.col("watermark_time")).drop("newest_before")
+    return lookup(timed, missed, "arrived_at", "window_end", how="inner")
 
 
 def delay_sweep(orders: DataFrame, product: str, delays_seconds: Sequence[int]) -> DataFrame:
-    """Per candidate delay: the orders, revenue and minute-product pairs that would lose out.
-
-    An order's lateness is worked out once; each delay is then only a pair of aggregates.
-    """
-    timed = orders.where(F.col("event_time").isNotNull())
-    judged = with_newest_before(timed, timed).withColumn("window_end", minute_end())
-    losses, outcomes = [], []
-    for place, delay in enumerate(delays_seconds):
-        is_late = F.col("window_end") + timedelta(seconds=delay) <= F.col("newest_before")
-        late, lost = f"late_{place}", f"lost_{place}"
-        losses += [
-            F.count_if(is_late).alias(late),
-            F.sum(F.when(is_late, F.col("total_amount"))).alias(lost),
-        ]
-        outcomes.append(
-            F.struct(
-                F.lit(delay).alias("delay_seconds"),
-                F.zeroifnull(F.sum(late)).alias("late_orders"),
-                F.try_divide(F.sum(late), F.sum("orders")).alias("late_share"),
-                F.zeroifnull(F.sum(lost)).cast("double").alias("late_revenue"),
-                F.count_if(F.col(late) > 0).alias("affected_windows"),
-            )
-        )
-    windows = judged.groupBy("window_end", product).agg(F.count("*").alias("orders"), *losses)
-    return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    """Per candidate watermark delay: the orders, revenue and minute-product pairs that lose out."""
+    sizes = F.count("*").alias("orders"), F.sum("total_amount").alias("revenue")
+    is_late = {
+        delay: f"window_end + INTERVAL {delay:d} SECONDS <= newest_before"
+        for delay in delays_seconds
+    }
+    instants = _by_instant(_timed(orders), [product], sizes)
+    losses = _losses(instants, ["window_end", product], is_late)
+    return losses.withColumnsRenamed({"delay": "delay_seconds", "affected": "affected_windows"})
+
+
+def marker_delay_sweep(orders: DataFrame, delays_hours: Sequence[int]) -> DataFrame:
+    """Per candidate marker delay: the orders and revenue that reach a day partition only after it
+    is marked as ready, and the number of partitions to which that happens."""
+    filed = orders.select(
+        *[empty_as_null(name).alias(name) for name in DAY_PARTITIONS],
+        "arrived_at",
+        F.lit(1).alias("orders"),
+        F.col("total_amount").alias("revenue"),
+    )
+    created = filed.groupBy(*DAY_PARTITIONS).agg(F.min("arrived_at").alias("created_at"))
+    is_late = {
+        delay: f"arrived_at > created_at + INTERVAL {delay:d} HOURS" for delay in delays_hours
+    }
+    losses = _losses(lookup(filed, created, *DAY_PARTITIONS), DAY_PARTITIONS, is_late)
+    return losses.withColumnsRenamed({"delay": "delay_hours", "affected": "affected_partitions"})
 
 
 def daily_delay_quantiles(orders: DataFrame, *keys: str) -> DataFrame:
@@ -73,7 +67,7 @@ def daily_delay_quantiles(orders: DataFrame, *keys: str) -> DataFrame:
     delay = F.expr("(unix_micros(arrived_at) - unix_micros(event_time)) div 1000")
     levels = list(DELAY_QUANTILES.values())
     days = (
-        orders.where(F.col("event_time").isNotNull())
+        orders.where("event_time IS NOT NULL")
         .select(*keys, F.to_date("arrived_at").alias("arrival_date"), delay.alias("delay"))
         .groupBy(*keys, "arrival_date")
         .agg(
@@ -87,114 +81,40 @@ def daily_delay_quantiles(orders: DataFrame, *keys: str) -> DataFrame:
     return days.withColumns(named).drop("quantiles")
 
 
-def final_watermark(orders: DataFrame, delay: timedelta = WATERMARK_DELAY) -> Column:
-    """Where the watermark stands after all of ``orders``, as a scalar subquery."""
-    return orders.agg(F.max("event_time") - delay).scalar()
-
-
-def sums_as_streamed(
-    orders: DataFrame, product: str, delay: timedelta = WATERMARK_DELAY
-) -> DataFrame:
-    """The minute sums that a stream writes when it gets one delivery per arrival date.
-
-    This gives the sums of the streamed table in one pass, where that table is not at hand.
-    """
-    delivered = (
-        orders.where(F.col("event_time").isNotNull())
-        .groupBy(
-            F.to_date("arrived_at").alias("delivery"), minute_start().alias("window_start"), product
-        )
-        .agg(F.sum("total_amount").alias("amount"))
-    )
-    # The window sees one row per calendar day.
-    earlier_days = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
-    watermarks = (
-        orders.groupBy(F.to_date("arrived_at").alias("delivery"))
-        .agg(F.max("event_time").alias("newest"))
-        .select("delivery", (F.max("newest").over(earlier_days) - delay).alias("closed_before"))
-    )
-    window_end = F.col("window_start") + MINUTE
-    in_time = F.col("closed_before").isNull() | (window_end > F.col("closed_before"))
-    return (
-        delivered.join(watermarks, "delivery")
-        .where(in_time & (window_end <= final_watermark(orders, delay)))
-        .groupBy("window_start", product)
-        .agg(F.sum("amount").cast("double").alias("sum_total_amount"))
-    )
+def _timed(orders: DataFrame) -> DataFrame:
+    return orders.where("event_time IS NOT NULL").withColumn("window_end", minute_end())
 
 
-def reconcile(
-    stats: DataFrame, orders: DataFrame, product: str, delay: timedelta = WATERMARK_DELAY
+def _by_instant(
+    timed: DataFrame, keys: Sequence[str] = (), aggregates: Sequence[Column] = ()
 ) -> DataFrame:
-    """The minutes in which a statistics table disagrees with the complete order table.
+    """One row per arrival instant, event minute and key, so that a bulk load is just a few rows.
 
-    ``status`` is ``open`` for a minute that has not closed yet, ``missing`` for one that closed
-    without the product, and ``differs`` where orders came too late to be counted.
+    ``newest_before`` is the greatest event_time of the orders that arrived strictly earlier.
     """
-    keys = ["window_start", product]
-    truth = (
-        orders.where(F.col("event_time").isNotNull())
-        .groupBy(minute_start().alias("window_start"), product)
-        .agg(F.count("*").alias("orders"), F.sum("total_amount").cast("double").alias("true_sum"))
-    )
-    written = stats.select(
-        *keys, F.col("sum_total_amount").alias("written_sum"), F.lit(True).alias("is_written")
-    )
-    # Sums of amounts with cents depend on their order in the last binary digits.
-    agrees = F.round("written_sum", 4).eqNullSafe(F.round("true_sum", 4))
-    status = (
-        F.when(F.col("window_start") + MINUTE > final_watermark(orders, delay), "open")
-        .when(F.col("is_written").isNull(), "missing")
-        .when(~agrees, "differs")
-    )
-    return (
-        join_null_safe(truth, written, keys, "left")
-        .select(*keys, status.alias("status"), "orders", "written_sum", "true_sum")
-        .where(F.col("status").isNotNull())
-    )
+    newest = F.max("event_time").alias("event_time")
+    instants = timed.groupBy("arrived_at", "window_end", *keys).agg(newest, *aggregates)
+    return with_earlier_max(instants, [], "arrived_at", "event_time", "newest_before", timed)
 
 
-def partition_watermarks(orders: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """Per hour with arrivals: which topic partition holds the watermark back, and by how much.
+def _losses(rows: DataFrame, groups: Sequence[str], is_late: Mapping[int, str]) -> DataFrame:
+    """What each delay loses of the ``orders`` and ``revenue`` of ``rows``, and in how many groups.
 
-    Orders are reduced to one row per partition and hour at once. Each such row then stands for
-    its partition until the partition's next active hour.
+    ``is_late`` has a SQL condition per delay. Rows are not multiplied; a delay is two aggregates.
     """
-    active = (
-        orders.where(F.col("event_time").isNotNull())
-        .groupBy("topic_partition", (hour_start("arrived_at") + HOUR).alias("hour_end"))
-        .agg(F.max("event_time").alias("newest"))
-    )
-    # Hours without any arrival are skipped by numbering the others; a year has 8,760.
-    in_order = Window.orderBy("hour_end")
-    whole_range = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hours = (
-        active.groupBy("hour_end")
-        .agg(F.max("newest").alias("newest"))
-        .select(
-            "hour_end",
-            F.row_number().over(in_order).alias("hour_no"),
-            F.count("*").over(whole_range).cast("int").alias("last_no"),
-            F.max("newest").over(in_order).alias("fastest"),
-        )
-    )
-    own_hours = Window.partitionBy("topic_partition").orderBy("hour_no")
-    stands_until = F.coalesce(F.lead("hour_no").over(own_hours) - 1, "last_no")
-    marks = active.join(hours, "hour_end").withColumns(
-        {"mark": F.max("newest").over(own_hours), "until": stands_until}
-    )
-    is_idle = F.col("at_no") > F.col("hour_no")
-    slowest = F.min(F.struct("mark", "topic_partition"))
-    return (
-        marks.withColumn("at_no", F.explode(F.sequence("hour_no", "until")))
-        .groupBy("at_no")
-        .agg(
-            F.max("hour_end").alias("hour_end"),
-            F.count("*").alias("known_partitions"),
-            F.count_if(is_idle).alias("idle_partitions"),
-            slowest["topic_partition"].alias("slowest_partition"),
-            (slowest["mark"] - delay).alias("slowest_watermark"),
-            (F.max("fastest") - delay).alias("fastest_watermark"),
+    sums, outcomes = [], []
+    for place, (delay, condition) in enumerate(is_late.items()):
+        sums += [
+            F.expr(f"sum(if({condition}, {name}, 0)) AS {name}_{place}")
+            for name in ("orders", "revenue")
+        ]
+        outcomes.append(
+            f"""struct({delay} AS delay,
+                       zeroifnull(sum(orders_{place})) AS late_orders,
+                       try_divide(sum(orders_{place}), sum(orders)) AS late_share,
+                       double(zeroifnull(sum(revenue_{place}))) AS late_revenue,
+                       count_if(orders_{place} > 0) AS affected)"""
         )
-        .drop("at_no")
-    )
+    per_group = rows.groupBy(*groups).agg(*sums, F.sum("orders").alias("orders"))
+    overall = per_group.selectExpr(f"array({', '.join(outcomes)}) AS outcomes")
+    return overall.select(F.inline("outcomes"))

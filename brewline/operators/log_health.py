@@ -4,25 +4,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, VariantType
 
-from brewline.functions.clock import hour_start, minute_start
+from brewline.functions.clock import hour_start
 from brewline.operators.decode import parse_objects
 from brewline.operators.joins import lookup
-from brewline.operators.ordered import with_earlier_max, with_previous
+from brewline.operators.ordered import time_blocks, with_earlier_max, with_previous
 from brewline.schemas import TEXT
 
-# A block of 2**20 offsets is what one task sorts at most, however large its partition is.
-OFFSET_BLOCK_BITS = 20
+# Offsets are sorted in blocks of 2**13, and those in turn in blocks of as many.
+OFFSET_BLOCK_BITS = 13
 
 # The JSON type of a value, by the first character of its text. Anything else is a number.
-_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+_JSON_TYPES = {
+    '"': "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 
 
 def offset_gaps(messages: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:
     """The runs of offsets that are missing between the messages of each topic partition."""
     offset = F.col("msg_offset")
     positions = messages.select("topic_partition", offset, "arrived_at")
-    block = F.shiftright(offset, block_bits)
-    paired = with_previous(positions, ["topic_partition"], "msg_offset", block, "arrived_at")
+    blocks = [F.shiftright(offset, bits) for bits in (2 * block_bits, block_bits)]
+    paired = with_previous(positions, ["topic_partition"], "msg_offset", blocks, "arrived_at")
     first_missing = F.col("previous.msg_offset") + 1
     return paired.where(offset > first_missing).select(
         "topic_partition",
@@ -40,39 +47,31 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     Commits and messages are laid on one timeline per partition, and a running maximum of the
     offsets gives the partition's end at each commit. No commit is paired with earlier messages.
     """
-    arrivals = messages.select(
+    reader, time = ["group_id", "topic_partition"], "committed_at"
+    positions = commits.groupBy(*reader, time).agg(F.max("next_offset").alias("next_offset"))
+    history = with_previous(positions, reader, time, time_blocks(time), "next_offset")
+    # A message stands just before its arrival, so that a commit of the same instant sees it.
+    arrivals = messages.selectExpr(
         "topic_partition",
-        F.col("arrived_at").alias("committed_at"),
-        (F.col("msg_offset") + 1).alias("end_now"),
+        f"arrived_at - INTERVAL 1 MICROSECOND AS {time}",
+        "msg_offset + 1 AS reached",
     )
-    asked = commits.select("topic_partition", "committed_at", F.lit(True).alias("is_commit"))
-    timeline = (
-        arrivals.unionByName(asked, allowMissingColumns=True)
-        .groupBy("topic_partition", "committed_at")
-        .agg(F.max("end_now").alias("end_now"), F.bool_or("is_commit").alias("is_commit"))
-    )
-    minute = minute_start("committed_at")
-    running = with_earlier_max(
-        timeline, ["topic_partition"], "committed_at", minute, F.col("end_now"), "end_before"
-    )
-    ends = running.where("is_commit").select(
-        "topic_partition", "committed_at", F.greatest("end_before", "end_now").alias("end_offset")
-    )
-
-    reader = ["group_id", "topic_partition"]
-    positions = commits.groupBy(*reader, "committed_at").agg(F.max("next_offset").alias("next_offset"))
-    history = with_previous(
-        positions, reader, "committed_at", hour_start("committed_at"), "next_offset"
+    instants = arrivals.groupBy("topic_partition", time).agg(F.max("reached").alias("reached"))
+    timeline = with_earlier_max(
+        history.unionByName(instants, allowMissingColumns=True),
+        ["topic_partition"],
+        time,
+        "reached",
+        "end_offset",
+        reduced_from=commits.unionByName(arrivals, allowMissingColumns=True),
     )
-    behind = F.col("end_offset") - F.col("next_offset")
-    went_back = F.col("next_offset") < F.col("previous.next_offset")
-    return history.join(ends, ["topic_partition", "committed_at"]).select(
+    return timeline.where("reached IS NULL").selectExpr(
         *reader,
-        "committed_at",
+        time,
         "next_offset",
         "end_offset",
-        F.when(behind < 0, 0).otherwise(behind).alias("offset_lag"),
-        F.coalesce(went_back, F.lit(False)).alias("rewound"),
+        "if(end_offset < next_offset, 0, end_offset - next_offset) AS offset_lag",
+        "coalesce(next_offset < previous.next_offset, false) AS rewound",
     )
 
 
@@ -141,7 +140,7 @@ def field_drift(messages: DataFrame, declared: StructType) -> DataFrame:
     )
     # A parsed map keeps both entries of a repeated name, and only the last of them counts.
     names = F.col("names")
-    backwards = F.when(F.array_size(F.array_distinct(names)) < F.array_size(names), F.reverse(names))
+    backwards = F.when(F.size(F.array_distinct(names)) < F.size(names), F.reverse(names))
     fields = objects.withColumn("backwards", backwards).select(
         "source_table",
         "arrived_at",

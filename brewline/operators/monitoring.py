@@ -1,11 +1,11 @@
-"""Watching the order flow minute by minute: silences, normal levels and departures from them.
+"""Watching the order flow minute by minute: silences, and departures from the recent level.
 
 Everything here first reduces the orders to one row per product and minute.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.clock import MINUTE, minute_start
@@ -22,7 +22,7 @@ def silences(orders: DataFrame, *keys: str, shortest: timedelta = 15 * MINUTE) -
     active = timed.select(*keys, minute_start().alias("minute")).distinct()
     start, end = F.col("previous.minute") + MINUTE, F.col("minute")
     return (
-        with_previous(active, keys, "minute", F.to_date("minute"))
+        with_previous(active, keys, "minute", [F.to_date("minute")])
         .where(start + shortest <= end)
         .select(
             *keys,
@@ -56,8 +56,9 @@ def revenue_anomalies(
     """
     if stretch < history:
         raise ValueError("a stretch must be at least as long as the history")
-    day = F.to_date("window_start")
-    numbered = with_earlier_sum(minutes, ["product"], ["window_start"], F.lit(1), "number", day)
+    # Counting revenues instead of rows lets the numbering share one shuffle with the rest.
+    one, days = F.expr("int(revenue IS NOT NULL)"), [F.to_date("window_start")]
+    numbered = with_earlier_sum(minutes, ["product"], ["window_start"], one, "number", days)
     home, reach = (F.floor((F.col("number") + ahead) / stretch) for ahead in (0, history))
     copies = numbered.withColumn("stretch", F.explode(F.sequence(home, reach)))
 
@@ -76,7 +77,7 @@ def revenue_anomalies(
         for name in ("total", "squares")
     }
     judged = running.withColumns(recent | {"size": F.least("number", F.lit(history))})
-    sums = F.col("size"), F.col("total"), F.col("squares")
+    sums = "size", "total", "squares"
     mean, deviation = F.try_divide("total", "size"), deviation_from_sums(*sums)
     return judged.where(
         (F.col("stretch") == home)
@@ -92,50 +93,3 @@ def revenue_anomalies(
         deviation.alias("baseline_stddev"),
         ((revenue - mean) / deviation).alias("z_score"),
     )
-
-
-def clipped_baselines(minutes: DataFrame, deviations: int = 3) -> DataFrame:
-    """Per product and hour of day: the revenue of a normal minute, once outliers are clipped away.
-
-    Clipping repeats until it drops nothing. However many orders there are, a group has at most 60
-    sums per calendar day, so it is clipped in place instead of by a cluster-wide pass each time.
-    """
-    groups = minutes.groupBy("product", F.hour("window_start").alias("hour_of_day")).agg(
-        F.collect_list("revenue").alias("sums")
-    )
-
-    def clip(state: Column, _: Column) -> Column:
-        kept = state["kept"]
-        sums = F.size(kept), state["total"], state["squares"]
-        inliers = F.filter(kept, lambda value: ~is_outlier(value, *sums, deviations))
-        after = F.transform(
-            F.array(inliers), lambda left: _clip_state(left, state["passes"] + 1, F.size(kept))
-        )
-        return F.when(F.size(kept) == state["size_before"], state).otherwise(after[0])
-
-    # Every pass but the last drops a sum and one always stays, so a pass per sum is enough.
-    start = _clip_state(F.col("sums"), F.lit(0), F.lit(-1))
-    clipped = groups.withColumn("final", F.aggregate("sums", start, clip))
-    size = F.size("final.kept").cast("bigint")
-    total = F.col("final.total")
-    return clipped.select(
-        "product",
-        "hour_of_day",
-        F.size("sums").cast("bigint").alias("all_minutes"),
-        size.alias("kept_minutes"),
-        (F.col("final.passes") - 1).alias("rounds"),
-        (total / size).alias("baseline_mean"),
-        deviation_from_sums(size, total, F.col("final.squares")).alias("baseline_stddev"),
-    )
-
-
-def _clip_state(kept: Column, passes: Column, size_before: Column) -> Column:
-    return F.struct(
-        kept.cast("array<bigint>").alias("kept"),
-        F.aggregate(kept, F.lit(0).cast("bigint"), lambda total, value: total + value).alias("total"),
-        F.aggregate(
-            kept, whole(F.lit(0)), lambda squares, value: squares + whole(value) * value
-        ).alias("squares"),
-        passes.alias("passes"),
-        size_before.alias("size_before"),
-    )

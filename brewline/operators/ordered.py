@@ -1,41 +1,57 @@
 """Running values over ordered rows, without ever sorting a whole group in one task.
 
 A plain window puts each group in a single task, and a topic partition or the whole order history
-is far too large for that. Here the order is cut into blocks: a window runs inside each block, and
-what the earlier blocks contribute is carried in from a table with one row per block.
+is far too large for that. Here the order is cut into blocks, and a window runs inside each block.
+What the earlier blocks contribute enters it as one extra first row, so the rows are shuffled once
+and never joined. That contribution is itself a running value, over one row per block.
+
+``blocks`` lists the cuts from coarse to fine, such as the hour and the second of a time. Each must
+rise with the order and hold a bounded number of the next.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from brewline.operators.joins import join_null_safe
 from brewline.workspace import materialize
 
-Aggregate = Callable[[Column], Column]
-
 # monotonically_increasing_id keeps the task's number above this many bits of row count.
 _ROW_BITS = 33
 
 
+def time_blocks(time: str) -> list[Column]:
+    """Blocks for times of any density: a second has at most a million different ones."""
+    return [F.date_trunc(unit, time) for unit in ("hour", "second")]
+
+
 def with_earlier_max(
-    rows: DataFrame, group: Sequence[str], order: str, block: Column, value: Column, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    time: str,
+    value: str,
+    name: str,
+    reduced_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among the earlier rows of the group, else null.
+    """Add ``name``: the greatest ``value`` among the group's rows of a strictly earlier ``time``.
 
-    ``order`` must be unique within a group, so aggregate first. ``block`` must rise with it and
-    hold a bounded number of its values, such as the minute of a time.
+    Rows of one instant stay in one task, so aggregate them first. ``reduced_from`` may give the
+    rows as they were before that, from which the blocks' maxima take no second large shuffle.
     """
-    blocked = rows.withColumns({"_block": block, "_value": value})
-    return _scan(blocked, group, [order], F.max, F.greatest, name)
+    earlier = Window.orderBy(F.unix_micros(time)).rangeBetween(Window.unboundedPreceding, -1)
+    blocks = time_blocks(time)
+    return _running(rows, group, blocks, earlier, F.max, F.col(value), name, reduced_from)
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: str, block: Column, *columns: str
+    rows: DataFrame, group: Sequence[str], order: str, blocks: Sequence[Column], *columns: str
 ) -> DataFrame:
-    """Add ``previous``: ``order`` and ``columns`` of the row before, null for a group's first."""
-    return with_earlier_max(rows, group, order, block, F.struct(order, *columns), "previous")
+    """Add ``previous``: ``order`` and ``columns`` of the row before, null for a group's first.
+
+    ``order`` must be unique within a group, and never null.
+    """
+    row = F.struct(order, *columns)
+    return _running(rows, group, blocks, _rows_before(order), F.max, row, "previous")
 
 
 def with_earlier_sum(
@@ -44,19 +60,20 @@ def with_earlier_sum(
     order: Sequence[str],
     value: Column,
     name: str,
-    block: Column | None = None,
+    blocks: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the group, 0 for the first.
 
-    Without ``block``, Spark's range partitioner cuts blocks of equal size, however the rows cluster.
+    ``order`` must be unique within a group, and never all null. Without ``blocks``, Spark's range
+    partitioner cuts blocks of equal size, however the rows cluster. It works from a sample, so its
+    cuts are written down before they are used twice.
     """
-    valued = rows.withColumn("_value", value)
-    if block is None:
-        ranged = valued.repartitionByRange(*group, *order)
-        blocked = materialize(ranged.withColumn("_block", F.spark_partition_id()), "ranges")
-    else:
-        blocked = valued.withColumn("_block", block)
-    return _scan(blocked, group, order, F.sum, _add, name)
+    if blocks is None:
+        ranged = rows.repartitionByRange(*group, *order)
+        rows = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+        blocks = [F.col("_range")]
+    summed = _running(rows, group, blocks, _rows_before(*order), F.sum, value, name)
+    return summed.withColumn(name, F.zeroifnull(name)).drop("_range")
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -69,36 +86,43 @@ def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> Data
     local = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
     blocked = materialize(local, "sorted").withColumn("_block", F.shiftright("_id", _ROW_BITS))
     sizes = blocked.groupBy("_block").agg(F.count("*").alias("_rows"))
-    first_number = F.zeroifnull(F.sum("_rows").over(_before(Window.orderBy("_block"))))
+    first_number = F.zeroifnull(F.sum("_rows").over(_rows_before("_block")))
     starts = sizes.select("_block", first_number.alias("_start"))
     number = F.col("_start") + F.col("_id").bitwiseAND(2**_ROW_BITS - 1)
     # One row per shuffle partition, so the broadcast is bounded by a setting and not by the data.
     return blocked.join(F.broadcast(starts), "_block").select(*rows.columns, number.alias(name))
 
 
-def _scan(
-    blocked: DataFrame,
+def _running(
+    rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
-    aggregate: Aggregate,
-    combine: Callable[[Column, Column], Column],
+    blocks: Sequence[Column],
+    earlier: WindowSpec,
+    aggregate: Callable[[str], Column],
+    value: Column,
     name: str,
+    reduced_from: DataFrame | None = None,
 ) -> DataFrame:
-    keys = [*group, "_block"]
-    value = F.col("_value")
-    totals = blocked.groupBy(*keys).agg(aggregate(value).alias("_value"))
-    earlier_blocks = _before(Window.partitionBy(*group).orderBy("_block"))
-    carried = totals.select(*keys, aggregate(value).over(earlier_blocks).alias("_carried"))
-    earlier_rows = _before(Window.partitionBy(*keys).orderBy(*order))
-    local = blocked.withColumn("_local", aggregate(value).over(earlier_rows))
-    result = combine(F.col("_carried"), F.col("_local"))
-    joined = join_null_safe(local, carried, keys).withColumn(name, result)
-    return joined.drop("_block", "_value", "_carried", "_local")
-
-
-def _before(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)
+    levels = [f"_block_{depth}" for depth in range(len(blocks))]
+    added = dict(zip(levels, blocks)) | {"_value": value}
+
+    def scan(inner: DataFrame, source: DataFrame, depth: int, frame: WindowSpec) -> DataFrame:
+        """``inner`` with its running value in ``_value``, in blocks of the first levels."""
+        keys = [*group, *levels[:depth]]
+        inner = inner.withColumn("_is_own", F.lit(True))
+        if depth:
+            totals = source.groupBy(*keys).agg(aggregate("_value").alias("_value"))
+            carried = scan(totals, totals, depth - 1, _rows_before(keys[-1]))
+            # A carried row has no order value, which sorts it before the block's own rows.
+            inner = inner.unionByName(carried, allowMissingColumns=True)
+        running = aggregate("_value").over(frame.partitionBy(*keys))
+        return inner.withColumn("_value", running).where("_is_own").drop("_is_own")
+
+    blocked = rows.withColumns(added)
+    source = blocked if reduced_from is None else reduced_from.withColumns(added)
+    scanned = scan(blocked, source, len(levels), earlier)
+    return scanned.drop(*levels).withColumnRenamed("_value", name)
+
+
+def _rows_before(*order: str) -> WindowSpec:
+    return Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewline.functions.clock import minute_start
 from brewline.operators.joins import lookup
 from brewline.operators.ordered import with_earlier_max
 
@@ -13,11 +12,11 @@ SHORT_HISTORY_ROWS = 500
 
 def check_price_list(prices: DataFrame) -> DataFrame:
     """One row per coffee with its ``lowest_price``, ``highest_price`` and whether they conflict."""
-    low, high = F.min("unit_price"), F.max("unit_price")
     return (
         prices.dropna(subset=["coffee", "unit_price"])
         .groupBy("coffee")
-        .agg(low.alias("lowest_price"), high.alias("highest_price"), (low != high).alias("conflict"))
+        .agg(F.min("unit_price").alias("lowest_price"), F.max("unit_price").alias("highest_price"))
+        .withColumn("conflict", F.expr("lowest_price <> highest_price"))
     )
 
 
@@ -28,7 +27,7 @@ def price_from_list(orders: DataFrame, checked: DataFrame) -> DataFrame:
     coffee, so no order is multiplied. Pass it as a stored table: Spark then broadcasts it by its
     real size, and every micro-batch of a stream sees the same prices.
     """
-    agreed = checked.where(~F.col("conflict")).select("coffee", F.col("lowest_price").alias("price"))
+    agreed = checked.where("NOT conflict").selectExpr("coffee", "lowest_price AS price")
     priced = orders.join(agreed, "coffee", "left").withColumn("listed", F.col("price").isNotNull())
     return _with_amounts(priced).select(*orders.columns, "listed", "unit_price", "total_amount")
 
@@ -75,9 +74,7 @@ def _merge_along_time(orders: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.max("change").alias("change"))
     )
-    carried = with_earlier_max(
-        timeline, ["coffee"], "event_time", minute_start(), F.col("change"), "earlier"
-    )
+    carried = with_earlier_max(timeline, ["coffee"], "event_time", "change", "earlier")
     in_force = carried.select(*keys, F.coalesce("change", "earlier").alias("change"))
     return lookup(orders, in_force, *keys)
 

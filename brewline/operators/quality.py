@@ -43,8 +43,8 @@ def audit_producer_fields(orders: DataFrame) -> DataFrame:
     Adds ``expected_total`` and the flags ``wrong_total``, ``wrong_partition``, ``wrong_received``.
     """
     expected = (menu_price("product") * F.col("number")).cast("bigint")
-    true_date = [part.cast("string") for part in date_parts("datereceived", DAY_PARTITIONS).values()]
-    misfiled = F.array(*true_date) != F.array(*DAY_PARTITIONS)
+    true_date = F.array(*date_parts("datereceived", DAY_PARTITIONS).values())
+    misfiled = true_date.cast("array<string>") != F.array(*DAY_PARTITIONS)
     days = F.datediff("event_time", "datereceived")
     audited = orders.withColumns(
         {
@@ -60,12 +60,15 @@ def audit_producer_fields(orders: DataFrame) -> DataFrame:
 def resent_orders(orders: DataFrame, order_id: str, fields: Sequence[str]) -> DataFrame:
     """Per id that came more than once: how often, and in how many ``versions`` of ``fields``.
 
-    A version travels through the shuffle as the SHA-256 of its content, not as the whole order.
+    A version travels through the shuffle as a 128-bit digest, not as the whole order. It only has
+    to differ from the digests of the same id.
     """
-    content = F.to_json(F.struct(*fields), {"timestampFormat": "G yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    # The hash skips nulls, so each field is followed by whether it is one.
+    content = [part for name in fields for part in (F.col(name), F.isnull(name))]
+    digest = F.xxhash64(*content), F.xxhash64(*reversed(content))
     versions = (
         orders.where(F.col(order_id).isNotNull())
-        .groupBy(F.col(order_id).alias("order_id"), F.unhex(F.sha2(content, 256)))
+        .groupBy(F.col(order_id).alias("order_id"), *digest)
         .agg(
             F.count("*").alias("copies"),
             F.min("arrived_at").alias("earliest"),

@@ -17,37 +17,43 @@ def daily_sales(orders: DataFrame) -> DataFrame:
         )
     )
     # The window sees one row per calendar day.
-    day_before = (
-        Window.partitionBy("country", "coffee").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
-    )
+    by_day = Window.partitionBy("country", "coffee").orderBy(F.unix_date("event_date"))
+    day_before = by_day.rangeBetween(-1, -1)
     return days.withColumn("previous_day_revenue", F.max("revenue").over(day_before))
 
 
 def top_accounts(orders: DataFrame, places: int = 10) -> DataFrame:
     """Each day's accounts with the most revenue, and their share of all revenue of that day.
 
-    Spark applies the limit on places inside every task before it shuffles by day, so a day's
-    accounts are never sorted in one place.
+    The day's own total is ranked along with its accounts, in place 0, so one scan gives both. Spark
+    applies the limit inside every task before it shuffles by day, so a day's accounts are never
+    sorted in one place.
     """
-    accounts = (
+    keys = ["event_date", "account"]
+    totals = (
         _dated(orders)
-        .groupBy("event_date", "account")
-        .agg(F.count("*").alias("orders"), F.zeroifnull(F.sum("total_amount")).alias("revenue"))
+        .groupingSets([keys, ["event_date"]], *keys)
+        .agg(
+            F.grouping("account").alias("whole_day"),
+            F.count("*").alias("orders"),
+            F.zeroifnull(F.sum("total_amount")).alias("revenue"),
+        )
     )
-    days = _dated(orders).groupBy("event_date").agg(F.sum("total_amount").alias("day_revenue"))
-    ranking = Window.partitionBy("event_date").orderBy(F.desc("revenue"), "account")
+    day = Window.partitionBy("event_date")
+    ranking = day.orderBy(F.desc("whole_day"), F.desc("revenue"), "account")
     return (
-        accounts.where(F.col("account").isNotNull())
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .join(days, "event_date")
-        .select(
+        totals.where("whole_day = 1 OR account IS NOT NULL")
+        .withColumn("row", F.row_number().over(ranking))
+        .where(F.col("row") <= places + 1)
+        .withColumn("day_revenue", F.first("revenue").over(day.orderBy("row")))
+        .where("whole_day = 0")
+        .selectExpr(
             "event_date",
-            "place",
+            "row - 1 AS place",
             "account",
             "orders",
             "revenue",
-            F.try_divide("revenue", "day_revenue").alias("revenue_share"),
+            "try_divide(revenue, day_revenue) AS revenue_share",
         )
     )
 

@@ -6,10 +6,8 @@ coffees and adds points up as whole numbers, which gives the same result in any
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.pricing import MENU
@@ -34,7 +32,7 @@ def account_profiles(orders: DataFrame) -> DataFrame:
         & F.col("num_ordered").between(*CUPS)
     )
     count = F.count("*")
-    shares = [(F.count_if(F.col("coffee") == name) / count).alias(f"{name}_share") for name in MENU]
+    shares = [F.expr(f"count_if(coffee = '{name}') / count(*) AS {name}_share") for name in MENU]
     return regular.groupBy("account").agg(
         count.alias("orders"), *shares, (F.sum("num_ordered") / count).alias("mean_cups")
     )
@@ -64,11 +62,11 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """
     if segments < len(SHARES):
         raise ValueError("there is at least one segment per coffee on the menu")
-    point = [*map(F.col, SHARES), F.col("mean_cups") / CUPS[1]]
-    points = profiles.withColumns(
-        {axis: F.rint(value * _GRID).cast("bigint") for axis, value in zip(_AXES, point)}
+    point = zip(_AXES, [*SHARES, f"mean_cups / {CUPS[1]}"])
+    points = profiles.selectExpr(
+        "*", *[f"bigint(rint({value} * {_GRID})) AS {axis}" for axis, value in point]
     )
-    segment = _place_of(F.array_max, F.array(*SHARES))
+    segment = _least_of({number: f"-{share}" for number, share in enumerate(SHARES)})
     clusters, _ = _measure(points, segment, segment)
 
     while clusters and len(clusters) < segments:
@@ -79,9 +77,9 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         )
         if scatter == 0:
             break
-        upper_half = (segment == widest) & (F.col(_AXES[axis]) > clusters[widest].centre[axis])
+        upper_half = f"{segment} = {widest} AND {_AXES[axis]} > {clusters[widest].centre[axis]}D"
         unused = min(set(range(segments)) - set(clusters))
-        segment = F.when(upper_half, unused).otherwise(segment)
+        segment = f"if({upper_half}, {unused}, {segment})"
         clusters, _ = _measure(points, segment, segment)
 
     accounts = sum(cluster.size for cluster in clusters.values())
@@ -91,21 +89,19 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         if moved <= SETTLED_SHARE * accounts:
             break
         segment, clusters = nearest, moved_clusters
-    return points.select(*profiles.columns, segment.cast("int").alias("segment"))
+    return points.selectExpr(*profiles.columns, f"{segment} AS segment")
 
 
-def _measure(
-    points: DataFrame, segment: Column, previous: Column
-) -> tuple[dict[int, _Cluster], int]:
-    """The clusters under ``segment``, and how many points ``previous`` puts elsewhere."""
+def _measure(points: DataFrame, segment: str, previous: str) -> tuple[dict[int, _Cluster], int]:
+    """The clusters under the rule ``segment``, and how many points ``previous`` puts elsewhere."""
     rows = (
-        points.withColumns({"segment": segment, "previous": previous})
+        points.selectExpr(*_AXES, f"{segment} AS segment", f"{previous} AS previous")
         .groupBy("segment")
         .agg(
-            F.count("*").alias("size"),
-            F.array(*[F.sum(axis) for axis in _AXES]).alias("sums"),
-            F.array(*[F.sum(F.col(axis) * F.col(axis)) for axis in _AXES]).alias("squares"),
-            F.count_if(F.col("segment") != F.col("previous")).alias("moved"),
+            F.expr("count(*) AS size"),
+            F.expr(f"array({', '.join(f'sum({axis})' for axis in _AXES)}) AS sums"),
+            F.expr(f"array({', '.join(f'sum({axis} * {axis})' for axis in _AXES)}) AS squares"),
+            F.expr("count_if(segment <> previous) AS moved"),
         )
         .collect()
     )
@@ -113,15 +109,17 @@ def _measure(
     return clusters, sum(row.moved for row in rows)
 
 
-def _nearest(clusters: dict[int, _Cluster]) -> Column:
-    numbers = sorted(clusters)
-    distances = []
-    for number in numbers:
-        offsets = [F.col(axis) - value for axis, value in zip(_AXES, clusters[number].centre)]
-        distances.append(reduce(add, [offset * offset for offset in offsets]))
-    return F.lit(numbers)[_place_of(F.array_min, F.array(*distances))]
+def _nearest(clusters: dict[int, _Cluster]) -> str:
+    """SQL for the number of the cluster whose centre is nearest."""
+    return _least_of(
+        {
+            number: " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, cluster.centre))
+            for number, cluster in sorted(clusters.items())
+        }
+    )
 
 
-def _place_of(pick, values: Column) -> Column:
-    """Where in ``values`` the picked one first stands, counted from 0."""
-    return (F.array_position(values, pick(values)) - 1).cast("int")
+def _least_of(scores: dict[int, str]) -> str:
+    """SQL for the number with the least score; ties go to the smallest number."""
+    pairs = [f"struct({score} AS score, {number} AS number)" for number, score in scores.items()]
+    return f"array_min(array({', '.join(pairs)})).number"

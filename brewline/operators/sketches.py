@@ -1,4 +1,4 @@
-"""Estimates from summaries of a fixed size, for questions whose exact answer needs a full shuffle."""
+"""Estimates from summaries of a fixed size, where the exact answer would need a full shuffle."""
 
 from collections.abc import Sequence
 

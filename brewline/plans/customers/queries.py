@@ -19,7 +19,7 @@ def approx_accounts_per_hour(
     hourly = hourly.withColumn("month", F.trunc("window_start", "month"))
     path = f"{output or new_folder(spark, 'sketches')}/hourly_accounts"
     table = Table(spark, path, hourly.schema, ["month"])
-    table.replace_partitions(hourly)
+    table.overwrite(hourly)
     hours, days = (sketches.estimate_accounts(table.read(), grain) for grain in ("hour", "day"))
     return hours.unionByName(days)
 
@@ -41,7 +41,9 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.with_segments(materialize(profiles, "account-profiles"))
 
 
-def stream_card_velocity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_card_velocity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alerts on cards that pay for five or more different web orders within one minute."""
     alerts = card_velocity(stream_table(spark, data_dir, "web_orders"))
     return drain(alerts, output or new_folder(spark, "card-velocity"), State.PER_ORDER)

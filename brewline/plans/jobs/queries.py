@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brewline.channels import SHOP, WEB, Channel
 from brewline.functions.clock import at
 from brewline.schemas import DAY_PARTITIONS, window_stats_layout
+from brewline.sinks import upkeep
 from brewline.sources.logs import read_log, stream_log, with_topic_position
 from brewline.sources.replay import Replay
 from brewline.sources.tables import read_table, stream_table
@@ -58,6 +59,13 @@ def topic_order_archive(spark: SparkSession, data_dir: str, output: str | None =
     return _run_archive(stream_log(spark, data_dir, "topic_messages"), SHOP, output)
 
 
+def shard_order_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, joined_at: datetime = JOINED_AT
+) -> DataFrame:
+    """The order table of the shop job on the sharded stream, from when the job joined it."""
+    return _run_archive(stream_log(spark, data_dir, "shard_records", joined_at), SHOP, output)
+
+
 def web_order_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The web job's order table: every readable record, priced and dated."""
     return _run_archive(stream_log(spark, data_dir, "web_records"), WEB, output)
@@ -77,6 +85,16 @@ def topic_job_restart(
     return job.stats_with_stored_orders()
 
 
+def recount_job_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The shop job's statistics, recounted after repaired messages have joined its order table."""
+    messages = stream_log(spark, data_dir, "topic_messages")
+    job = OrderJob(messages, SHOP, output or new_folder(spark, "recounted-job"))
+    job.run(until_caught_up=True)
+    job.archive.replay_repairable()
+    upkeep.recount_stats(job.stats, job.archive.orders.read())
+    return job.stats_with_stored_orders()
+
+
 def web_archive_crash_recovery(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -141,7 +159,7 @@ def sql_on_named_tables(
     output: str | None = None,
     statement: str = HOURLY_PRODUCT_STATS,
 ) -> DataFrame:
-    """The sink ``hourly_stats``, filled from the source ``shop_order_stream`` by a SQL statement."""
+    """The sink ``hourly_stats``, filled by SQL from the source ``shop_order_stream``."""
     job = SqlJob(spark, output or new_folder(spark, "sql-job"))
     job.declare_source("shop_order_stream", stream_table(spark, data_dir, "shop_orders"))
     sink = job.declare_sink("hourly_stats", window_stats_layout("product"), ["product"])

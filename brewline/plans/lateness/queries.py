@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.channels import SHOP
-from brewline.operators import lateness
+from brewline.operators import lateness, partition_clocks, reconciliation
 from brewline.operators.decode import readable
 from brewline.operators.enrich import enrich_web_orders
 from brewline.sources.tables import read_table
 
 CANDIDATE_DELAYS_SECONDS = (0, 5, 15, 60, 300, 3600, 86400)
+CANDIDATE_MARKER_HOURS = (1, 6, 24, 48, 72, 168)
 
 
 def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web orders that a 5-second watermark, moved with every arrival, would leave out."""
     late = lateness.late_orders(enrich_web_orders(read_table(spark, data_dir, "web_orders")))
-    return late.select(
-        "myuuid", "event_time", "arrived_at", "coffee", "total_amount", "window_end", "watermark_time"
-    )
+    order = ["myuuid", "event_time", "arrived_at", "coffee", "total_amount"]
+    return late.select(*order, "window_end", "watermark_time")
 
 
 def watermark_delay_sweep(
@@ -30,6 +30,21 @@ def watermark_delay_sweep(
     return lateness.delay_sweep(orders, "coffee", delays_seconds)
 
 
+def marker_delay_sweep(
+    spark: SparkSession, data_dir: str, delays_hours: Sequence[int] = CANDIDATE_MARKER_HOURS
+) -> DataFrame:
+    """What a reader who trusts the success marker would miss, per channel and candidate delay."""
+    channels = {
+        "shop": read_table(spark, data_dir, "shop_orders"),
+        "web": enrich_web_orders(read_table(spark, data_dir, "web_orders")),
+    }
+    shop, web = (
+        lateness.marker_delay_sweep(orders, delays_hours).select(F.lit(name).alias("channel"), "*")
+        for name, orders in channels.items()
+    )
+    return shop.unionByName(web)
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of how long orders take to arrive, per channel, to size the watermark."""
     shop, web = (
@@ -42,12 +57,21 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, the topic partition that holds the watermark back, and the fastest one's lead."""
-    decoded = SHOP.decode(read_table(spark, data_dir, "topic_messages"), text_fields=())
-    return lateness.partition_watermarks(readable(decoded))
+    """Hour by hour, the topic partition that holds the watermark back, and the fastest's lead."""
+    hours = partition_clocks.partition_watermarks(_topic_orders(spark, data_dir), "hour")
+    return hours.withColumnRenamed("period_end", "hour_end")
+
+
+def watermark_policy_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each topic partition loses if the watermark follows the fastest one, or the slowest."""
+    return partition_clocks.policy_losses(_topic_orders(spark, data_dir), "minute")
 
 
 def reconcile_stats_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that need a correction when shop statistics are streamed in daily deliveries."""
     orders = read_table(spark, data_dir, "shop_orders")
-    return lateness.reconcile(lateness.sums_as_streamed(orders, "product"), orders, "product")
+    return reconciliation.reconcile_daily_deliveries(orders, "product")
+
+
+def _topic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readable(SHOP.decode(read_table(spark, data_dir, "topic_messages"), text_fields=()))

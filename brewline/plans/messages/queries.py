@@ -10,10 +10,11 @@ from brewline.channels import SHOP
 from brewline.operators import log_health
 from brewline.operators.decode import decode_messages, unreadable
 from brewline.schemas import QUARANTINED_MESSAGE
+from brewline.sinks import upkeep
 from brewline.sinks.table import Table
 from brewline.sources.logs import LOGS, read_log, stream_log, with_topic_position
 from brewline.sources.tables import read_table
-from brewline.streaming.archive import OrderArchive
+from brewline.streaming.archive import OrderArchive, quarantine_table
 from brewline.streaming.runner import to_batches
 from brewline.workspace import new_folder
 
@@ -22,16 +23,16 @@ def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Every unreadable message of the three streams, with its position and the reason."""
-    output = output or new_folder(spark, "quarantine")
-    rejected = _union(
-        unreadable(
-            decode_messages(stream_log(spark, data_dir, name), log.order_schema, text_fields=())
-        ).select(QUARANTINED_MESSAGE.names)
-        for name, log in LOGS.items()
-    )
-    table = Table(spark, f"{output}/quarantine", QUARANTINED_MESSAGE)
-    to_batches(rejected, table.append, f"{output}/checkpoints/quarantine").catch_up()
-    return table.read().withColumn("log_position", F.col("log_position").cast("bigint"))
+    return _numbered(_quarantine(spark, data_dir, LOGS, output).read())
+
+
+def erase_quarantined_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The web quarantine after removing the payloads of customers who asked for erasure."""
+    quarantine = _quarantine(spark, data_dir, ["web_records"], output)
+    upkeep.erase_quarantined(quarantine, read_table(spark, data_dir, "erasure_requests"))
+    return _numbered(quarantine.read())
 
 
 def replay_repaired_messages(
@@ -87,5 +88,24 @@ def shard_load_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.shard_load(records)
 
 
+def _quarantine(
+    spark: SparkSession, data_dir: str, logs: Iterable[str], output: str | None
+) -> Table:
+    output = output or new_folder(spark, "quarantine")
+    decoded = (
+        decode_messages(stream_log(spark, data_dir, name), LOGS[name].order_schema, text_fields=())
+        for name in logs
+    )
+    rejected = _union(unreadable(part).select(QUARANTINED_MESSAGE.names) for part in decoded)
+    table = quarantine_table(spark, output)
+    to_batches(rejected, table.append, f"{output}/checkpoints/quarantine").catch_up()
+    return table
+
+
+def _numbered(messages: DataFrame) -> DataFrame:
+    """Unlike those of a live sharded stream, the positions of a stored log fit 64 bits."""
+    return messages.withColumn("log_position", F.col("log_position").cast("bigint"))
+
+
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

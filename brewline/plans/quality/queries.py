@@ -11,16 +11,17 @@ from brewline.workspace import new_folder
 
 
 def validate_web_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The web orders that break their format's value ranges; the others go to a clean table."""
-    output = output or new_folder(spark, "validation")
-    orders = read_table(spark, data_dir, "web_orders")
-    checked = quality.with_broken_rules(orders)
-    passes = F.col("reasons") == ""
-    clean = Table(spark, f"{output}/clean", orders.schema, cluster_writes=False)
-    clean.append(checked.where(passes))
-    quarantine = Table(spark, f"{output}/quarantine", checked.schema)
-    quarantine.append(checked.where(~passes))
-    return quarantine.read().select(
+    """The web orders that break their format's value ranges; the others go to a clean table.
+
+    One pass writes both tables: ``validated/outcome=clean`` and ``validated/outcome=quarantine``.
+    """
+    checked = quality.with_broken_rules(read_table(spark, data_dir, "web_orders"))
+    judged = checked.withColumn("outcome", F.expr("if(reasons = '', 'clean', 'quarantine')"))
+    path = f"{output or new_folder(spark, 'validation')}/validated"
+    tables = Table(spark, path, judged.schema, ["outcome"], cluster_writes=False)
+    tables.overwrite(judged)
+    quarantine = tables.read().where("outcome = 'quarantine'")
+    return quarantine.select(
         "myuuid", "event_time", "arrived_at", "coffee", "num_ordered", "reasons"
     )
 
@@ -43,10 +44,11 @@ def audit_producer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids of each channel that came more than once, as retries or in several versions."""
+    channels = (("shop", "uuid", SHOP_ORDER), ("web", "myuuid", WEB_ORDER))
     shop, web = (
         quality.resent_orders(
             read_table(spark, data_dir, f"{channel}_orders"), order_id, schema.names
         ).select(F.lit(channel).alias("channel"), "*")
-        for channel, order_id, schema in (("shop", "uuid", SHOP_ORDER), ("web", "myuuid", WEB_ORDER))
+        for channel, order_id, schema in channels
     )
     return shop.unionByName(web)

@@ -6,8 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.operators import forecast, monitoring, prices, sales
+from brewline.operators import baselines, forecast, monitoring, prices, sales
 from brewline.operators.enrich import enrich_web_orders, unify_channels
+from brewline.sinks.table import Table
 from brewline.sources.tables import read_table, stream_table
 from brewline.streaming.runner import drain
 from brewline.workspace import materialize, new_folder
@@ -24,13 +25,20 @@ _ORDER_COLUMNS = ("myuuid", "event_time", "coffee", "num_ordered")
 def stream_price_from_list(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The web order stream priced from the price list. Conflicting entries are logged, not used."""
+    """The web order stream priced from the price list.
+
+    Coffees with conflicting prices stay unpriced. Each start adds them to ``price_conflicts``.
+    """
+    output = output or new_folder(spark, "priced")
     checked = prices.check_price_list(read_table(spark, data_dir, "price_list"))
     checked = materialize(checked, "checked-prices")
-    for coffee, low, high, _ in checked.where("conflict").toLocalIterator():
-        log.warning("price list gives %r prices from %s to %s; it stays unpriced", coffee, low, high)
+    conflicts = checked.where("conflict").drop("conflict").withColumn("checked_at", F.now())
+    if not conflicts.isEmpty():
+        report = Table(spark, f"{output}/price_conflicts", conflicts.schema, cluster_writes=False)
+        report.append(conflicts)
+        log.warning("the price list gives some coffees several prices; see %s", report.path)
     orders = stream_table(spark, data_dir, "web_orders").select(*_ORDER_COLUMNS)
-    return drain(prices.price_from_list(orders, checked), output or new_folder(spark, "priced"))
+    return drain(prices.price_from_list(orders, checked), output)
 
 
 def reprice_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +72,7 @@ def minute_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_revenue_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal shop revenue of a minute, per product and hour of day, free of outliers."""
     minutes = monitoring.minute_revenue(read_table(spark, data_dir, "shop_orders"))
-    return monitoring.clipped_baselines(minutes)
+    return baselines.clipped_baselines(minutes)
 
 
 def forecast_hourly_orders(

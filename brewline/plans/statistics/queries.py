@@ -8,6 +8,7 @@ from brewline.functions.clock import MINUTE
 from brewline.functions.pricing import web_total
 from brewline.functions.statistics import total_stats
 from brewline.operators.decode import readable
+from brewline.operators.enrich import cap_event_time
 from brewline.operators.windows import (
     minute_stats,
     minute_summaries,
@@ -55,13 +56,15 @@ def rollup_stats_hour_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stats_late_drop(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Coffee statistics from daily deliveries: a minute is written once, later orders are dropped."""
-    output = output or new_folder(spark, "late-drop")
-    orders = read_table(spark, data_dir, "web_orders").select(*_WEB_COLUMNS, "arrived_at")
-    replay = Replay.by_arrival_date(orders, f"{output}/replay")
-    stats = per_window(watermarked(_priced(replay.stream())), "coffee", *_stats_and_count())
-    replay.play(to_files(stats, output, State.PER_WINDOW).start)
-    return read_files(stats, output)
+    """Coffee statistics from daily deliveries: a minute is written once, late orders dropped."""
+    return _closed_daily(read_table(spark, data_dir, "web_orders"), output)
+
+
+def stream_stats_capped_clock(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Coffee statistics from daily deliveries in which no fast clock can close a minute early."""
+    return _closed_daily(cap_event_time(read_table(spark, data_dir, "web_orders")), output)
 
 
 def stream_stats_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,8 +81,8 @@ def stream_stats_deduplicated(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Minute statistics by coffee in which a producer's retries count once."""
-    orders = watermarked(stream_table(spark, data_dir, "web_orders").select("myuuid", *_WEB_COLUMNS))
-    once = without_retries(orders, "myuuid", "coffee", "num_ordered")
+    orders = stream_table(spark, data_dir, "web_orders").select("myuuid", *_WEB_COLUMNS)
+    once = without_retries(watermarked(orders), "myuuid", "coffee", "num_ordered")
     stats = per_window(_priced(once), "coffee", *_stats_and_count())
     return drain(stats, output or new_folder(spark, "deduplicated"), State.PER_ORDER)
 
@@ -96,7 +99,9 @@ def stream_stats_both_channels(
     return drain(stats, output or new_folder(spark, "both-channels"), State.PER_WINDOW)
 
 
-def stream_sliding_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_sliding_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Product statistics over the last five minutes, refreshed every minute."""
     orders = watermarked(stream_table(spark, data_dir, "shop_orders").select(*_SHOP_COLUMNS))
     stats = per_window(orders, "product", *_stats_and_count(), size=5 * MINUTE, slide=MINUTE)
@@ -129,10 +134,19 @@ def stats_with_cents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backfill(orders: DataFrame, product: str, output: str | None) -> DataFrame:
     spark = orders.sparkSession
     table = stats_table(spark, output or new_folder(spark, "backfill"), product)
-    table.replace_partitions(minute_stats(orders, product))
+    table.overwrite(minute_stats(orders, product))
     return table.read()
 
 
+def _closed_daily(web_orders: DataFrame, output: str | None) -> DataFrame:
+    output = output or new_folder(web_orders.sparkSession, "closed-minutes")
+    orders = web_orders.select(*_WEB_COLUMNS, "arrived_at")
+    replay = Replay.by_arrival_date(orders, f"{output}/replay")
+    stats = per_window(watermarked(_priced(replay.stream())), "coffee", *_stats_and_count())
+    replay.play(to_files(stats, output, State.PER_WINDOW).start)
+    return read_files(stats, output)
+
+
 def _priced(web_orders: DataFrame) -> DataFrame:
     return web_orders.withColumn("total_amount", web_total())
 

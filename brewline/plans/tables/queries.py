@@ -77,7 +77,7 @@ def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_order_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Content and file counts per partition of an order table that was loaded daily and compacted."""
+    """Content and file counts per partition of an order table, loaded daily and then compacted."""
     path = f"{output or new_folder(spark, 'compaction')}/orders"
     table = Table(spark, path, SHOP_ORDER, DAY_PARTITIONS)
     with scratch_folder(spark, "daily-loads") as scratch:
@@ -158,7 +158,7 @@ def mask_payment_data(
     masked = mask_channels(*_both_channels(spark, data_dir), secret)
     path = f"{output or new_folder(spark, 'masking')}/masked_orders"
     table = Table(spark, path, masked.schema, ["channel"], cluster_writes=False)
-    table.replace_partitions(masked)
+    table.overwrite(masked)
     return table.read()
 
 
@@ -190,7 +190,7 @@ def _stored(
 ) -> Table:
     spark = rows.sparkSession
     table = Table(spark, f"{output or new_folder(spark, name)}/{name}", rows.schema, partition_by)
-    table.replace_partitions(rows)
+    table.overwrite(rows)
     return table
 
 

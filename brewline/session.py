@@ -1,6 +1,5 @@
 """Session settings that the library depends on."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,7 +15,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_OVERRIDE_LOCK = threading.RLock()
+# In force only while the library writes a table.
+WRITE_SETTINGS = {
+    # The default, INT96, has no statistics, so readers could not skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that meets no more partitions than this writes them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -26,9 +31,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(app_name: str) -> SparkSession:
+def build_session(app_name: str, web_ui: bool = False) -> SparkSession:
     """A session for the command line; master and resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui)
+    return configure(builder.getOrCreate())
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def core_count(spark: SparkSession) -> int:
@@ -42,19 +52,19 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block.
+    """Change settings for the length of a block. Those that have the value already are left alone.
 
     A streaming query copies the session when it starts, so this gives one query its own settings.
     """
-    with _OVERRIDE_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
+    current = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: value for key, value in current.items() if value != settings[key]}
+    try:
+        for key in before:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

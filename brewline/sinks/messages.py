@@ -1,4 +1,4 @@
-"""A folder that stands in for a topic or a sharded stream: UTF-8 ``key`` and ``value`` in Parquet."""
+"""A folder that stands in for a topic or a sharded stream: UTF-8 keys and values in Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -2,45 +2,59 @@
 
 The tables are plain ``column=value`` folders. Spark's streaming file sink would tie them to its
 own log: other engines would see the files of failed tasks, and nothing else could add to them,
-compact them or erase from them. So every write here takes three steps instead:
+compact them or erase from them.
+
+A backfill simply overwrites its partitions, and running it again mends any failure. Repeating an
+append would double rows, and an interrupted rewrite would lose its own input, so those two take
+three steps:
 
 1. Spark writes the rows to a hidden folder. A failure up to here leaves nothing to be seen.
-2. A one-line record, named after the change, says that the change is decided.
+2. A small record, named after the change, says that the change is decided.
 3. The rows are put in place and the record is marked done. This step can be redone.
 
 A table has one writer at a time, except that appends may run side by side.
 """
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from brewline.filesystem import FileSystem, OwnFolder, literal_glob, name_of, parent_of
+from brewline.filesystem import FileSystem, literal_glob, name_of, parent_of
 from brewline.functions.identity import empty_as_null
 from brewline.functions.paths import SUCCESS_MARKER, folder_name
 from brewline.schemas import BIGINT, TEXT, TIME, layout
-from brewline.session import configure, shuffle_width
+from brewline.session import WRITE_SETTINGS, configure, overridden, shuffle_width
 
-# Optional column of the rows given to ``replace_partitions``: rows of one partition that agree
-# in it go to the same file.
+# Optional column of the rows to write: rows of one partition that agree in it go to the same file.
 FILE_SLOT = "file_slot"
 
 PARALLEL_APPENDS = 8
 
-_APPEND, _REPLACE, _REPLACE_BY_SLOT = "append", "replace", "replace-by-slot"
+# Creating a file takes a while whatever its size, so even small partitions are worth a task each.
+_TASK_PER_PARTITION = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
+
+class _Change(NamedTuple):
+    """A decided write: its hidden folder, and the existing partitions that it replaces."""
+
+    name: str
+    staged: str
+    replaced: list[str]
 
 
 class Table:
     """The table at ``path``.
 
     Rows are normally shuffled into few, well-sized files per partition. ``cluster_writes=False``
-    saves that shuffle where every task already holds many rows of just one partition.
+    saves that shuffle where every task already holds many rows of just a few partitions.
     """
 
     def __init__(
@@ -57,6 +71,8 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.fs = FileSystem(spark, self.path)
         self._cluster_writes = cluster_writes
+        self._settings = WRITE_SETTINGS | (_TASK_PER_PARTITION if partition_by else {})
+        self._folders = "/".join(f"{name}=*" for name in partition_by)
         self._staging = f"{self.path}/_staging"
         self._pending = f"{self.path}/_changes/pending"
         self._done = f"{self.path}/_changes/done"
@@ -66,46 +82,44 @@ class Table:
 
         If a replacement was interrupted, its partitions are read from its hidden copy.
         """
-        rows = self._scan(self.path, self.schema)
-        for _, action, staged in self._unfinished():
-            if action != _APPEND:
-                newer = self._scan(staged, self.schema)
-                replaced = self._partition_key.isin(self._partition_keys(newer))
-                rows = rows.where(~replaced).unionByName(newer)
+        if not self.fs.exists(self.path):
+            return _no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(literal_glob(self.path)).to(self.schema)
+        for change in self._unfinished():
+            if change.replaced:
+                newer = self._replacement_rows(change)
+                rows = rows.where(~self._in_partitions_of(newer)).unionByName(newer)
         return rows
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in. No other file is opened."""
-        return self.read().where(self._partition_key.isin(self._partition_keys(rows)))
+        return self.read().where(self._in_partitions_of(rows))
 
     def check_layout(self) -> None:
         """Refuse a folder that holds no table or one with other columns than those declared.
 
         Rewriting a table under the wrong schema would silently drop its other columns.
         """
-        stored = self.spark.read.parquet(literal_glob(self.path)).schema
-        differing = {
-            name
-            for name in {*stored.names, *self.schema.names}
-            if name not in stored.names
-            or name not in self.schema.names
-            or (name not in self.partition_by and stored[name].dataType != self.schema[name].dataType)
-        }
-        if differing:
-            raise ValueError(f"{self.path} differs from its declared layout in {sorted(differing)}")
+        stored, declared = (
+            {(f.name, None if f.name in self.partition_by else f.dataType) for f in schema}
+            for schema in (self.spark.read.parquet(literal_glob(self.path)).schema, self.schema)
+        )
+        if differing := sorted({name for name, _ in stored ^ declared}):
+            raise ValueError(f"{self.path} differs from its declared layout in {differing}")
 
     def leftovers(self) -> list[str]:
-        """Hidden folders that crashed runs left behind. No reader sees them; an operator may delete
-        them after ``recover``, while nothing writes."""
+        """Hidden folders that crashed runs left behind.
+
+        No reader sees them; an operator may delete them after ``recover``, while nothing writes.
+        """
         return self.fs.glob(self._staging, "*")
 
     def partition_folders(self) -> list[str]:
-        return self.fs.glob(self.path, self._folder_pattern())
+        return self.fs.glob(self.path, self._folders)
 
     def marked_folders(self) -> list[str]:
         """The partition folders that hold a success marker."""
-        markers = self.fs.glob(self.path, f"{self._folder_pattern()}/{SUCCESS_MARKER}")
-        return [parent_of(marker) for marker in markers]
+        return list(map(parent_of, self.fs.glob(self.path, f"{self._folders}/{SUCCESS_MARKER}")))
 
     def files(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The data files of the table or of some of its folders, with their partition values."""
@@ -129,18 +143,32 @@ class Table:
             F.col("modificationTime").alias("modified_at"),
         )
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall in, in one write.
+
+        Other partitions keep their files. For rows that come from this very table, use
+        ``replace_partitions``.
+        """
+        self._require_partitions()
+        self.recover()
+        self._overwrite(self._prepared(rows))
+
+    def replace_partitions(self, rows: DataFrame, change: str | None = None) -> None:
+        """Overwrite partitions so that an interruption loses nothing, at the cost of a copy.
+
+        Of several calls with the same ``change``, only the first has an effect.
+        """
+        self._require_partitions()
+        self.recover()
+        self._stage_and_commit(rows, change, replace=True)
+
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         """Add rows. Of several calls with the same ``change``, only the first adds any."""
-        if change and self.has_applied(change):
-            return
-        staged = self.fs.own_folder(self._staging, _APPEND)
-        writer = self._clustered(_conformed(rows, self.schema)).write
-        writer.partitionBy(*self.partition_by).parquet(staged.path)
-        self._commit(change, _APPEND, staged)
+        self._stage_and_commit(rows, change, replace=False)
 
     def append_all(self, loads: Mapping[str, DataFrame]) -> None:
         """Run several appends side by side, each as a change of the name it is listed under."""
-        with ThreadPoolExecutor(PARALLEL_APPENDS) as pool:
+        with overridden(self.spark, self._settings), ThreadPoolExecutor(PARALLEL_APPENDS) as pool:
             appends = [
                 pool.submit(inheritable_thread_target(self.spark)(self.append), rows, change)
                 for change, rows in loads.items()
@@ -148,114 +176,96 @@ class Table:
         for append in appends:
             append.result()
 
-    def replace_partitions(self, rows: DataFrame, change: str | None = None) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in.
-
-        Other partitions keep their files. ``rows`` may be derived from this very table.
-        """
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions to replace")
-        self.recover()
-        if not self.partition_folders():
-            self.append(rows, change)
-            return
-        if change and self.has_applied(change):
-            return
-        action = _REPLACE_BY_SLOT if FILE_SLOT in rows.columns else _REPLACE
-        staged = self.fs.own_folder(self._staging, action)
-        _conformed(rows, self._staged_layout(action)).write.parquet(staged.path)
-        self._commit(change, action, staged)
-
     def has_applied(self, change: str) -> bool:
         """Whether the table holds this change. One that was decided but cut short is finished."""
         if self.fs.exists(f"{self._pending}/{change}"):
-            self._finish(*self._record(change))
+            self._finish(self._recorded(change))
         return self.fs.exists(f"{self._done}/{change}")
 
     def recover(self) -> None:
         """Finish every change that was decided but cut short."""
-        for record in self._unfinished():
-            self._finish(*record)
+        for change in self._unfinished():
+            self._finish(change)
 
-    def _commit(self, change: str | None, action: str, staged: OwnFolder) -> None:
-        change = change or uuid.uuid4().hex
-        self.fs.create_text(f"{self._pending}/{change}", f"{action} {name_of(staged.path)}")
-        self._finish(change, action, staged.path)
+    def _stage_and_commit(self, rows: DataFrame, name: str | None, replace: bool) -> None:
+        if name and self.has_applied(name):
+            return
+        staged = self.fs.own_folder(self._staging, "rows")
+        with overridden(rows.sparkSession, self._settings):
+            self._prepared(rows).write.partitionBy(*self.partition_by).parquet(staged.path)
+        replaced = []
+        if replace:
+            old, new = (self.fs.names(root, self._folders) for root in (self.path, staged.path))
+            replaced = sorted({*old} & {*new})
+        self._commit(_Change(name or uuid.uuid4().hex, name_of(staged.path), replaced))
         staged.remove()
 
-    def _finish(self, change: str, action: str, staged: str) -> None:
-        if action == _APPEND:
-            self._move_in(staged)
-        else:
-            self._overwrite(self._scan(staged, self._staged_layout(action)))
+    def _commit(self, change: _Change) -> None:
+        self.fs.create_text(f"{self._pending}/{change.name}", json.dumps(change._asdict()))
+        self._finish(change)
+
+    def _finish(self, change: _Change) -> None:
+        """Overwrite the partitions that are replaced, and move in the files of all others."""
+        if change.replaced:
+            self._overwrite(self._replacement_rows(change))
+        staged, replaced = f"{self._staging}/{change.staged}", set(change.replaced)
+        files = self.fs.names(staged, f"{self._folders}/part-*".lstrip("/"))
+        added = [file for file in files if parent_of(file) not in replaced]
+        self.fs.move_files({f"{staged}/{file}": f"{self.path}/{file}" for file in added})
         self.fs.make_folder(self._done)
-        self.fs.rename(f"{self._pending}/{change}", f"{self._done}/{change}")
-
-    def _record(self, change: str) -> tuple[str, str, str]:
-        action, folder = self.fs.read_text(f"{self._pending}/{change}").split()
-        return change, action, f"{self._staging}/{folder}"
-
-    def _unfinished(self) -> list[tuple[str, str, str]]:
-        return [self._record(name_of(path)) for path in self.fs.glob(self._pending, "[!.]*")]
-
-    def _move_in(self, staged: str) -> None:
-        depth = len(self.partition_by) + 1
-        sources = self.fs.glob(staged, "*/" * (depth - 1) + "part-*")
-        moves = {source: "/".join([self.path, *source.split("/")[-depth:]]) for source in sources}
-        for folder in set(map(parent_of, moves.values())):
-            self.fs.make_folder(folder)
-        for source, target in moves.items():
-            # An object store copies and then deletes, so after a crash a file may be in both places.
-            if not self.fs.exists(target):
-                self.fs.rename(source, target)
+        self.fs.rename(f"{self._pending}/{change.name}", f"{self._done}/{change.name}")
+
+    def _recorded(self, name: str) -> _Change:
+        return _Change(**json.loads(self.fs.read_text(f"{self._pending}/{name}")))
+
+    def _unfinished(self) -> list[_Change]:
+        return [self._recorded(name) for name in self.fs.names(self._pending, "[!.]*")]
+
+    def _replacement_rows(self, change: _Change) -> DataFrame:
+        staged = f"{self._staging}/{change.staged}"
+        folders = [literal_glob(f"{staged}/{folder}") for folder in change.replaced]
+        reader = self.spark.read.schema(self.schema).option("basePath", staged)
+        return reader.parquet(*folders).to(self.schema)
 
     def _overwrite(self, rows: DataFrame) -> None:
         marked = self.marked_folders()
-        writer = self._clustered(rows).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        with overridden(rows.sparkSession, self._settings):
+            writer.partitionBy(*self.partition_by).parquet(self.path)
         for folder in marked:
             self.fs.touch(f"{folder}/{SUCCESS_MARKER}")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files of a good size.
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        """The declared columns, with each partition's rows together so that it gets few files.
 
         Rebalancing merges small partitions into one task and splits a large one over many.
         """
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"the rows lack the columns {sorted(missing)}")
+        rows = rows.withColumns(self._partition_values)
         if FILE_SLOT in rows.columns:
             tasks = shuffle_width(self.spark)
-            return rows.repartition(tasks, *self.partition_by, FILE_SLOT).drop(FILE_SLOT)
+            return rows.repartition(tasks, *self.partition_by, FILE_SLOT).to(self.schema)
+        rows = rows.to(self.schema)
         return rows.hint("rebalance", *self.partition_by) if self._cluster_writes else rows
 
-    def _staged_layout(self, action: str) -> StructType:
-        slot = {FILE_SLOT: BIGINT} if action == _REPLACE_BY_SLOT else {}
-        return layout(self.schema, **slot)
-
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        if not self.fs.exists(folder):
-            return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(literal_glob(folder)).to(schema)
+    @cached_property
+    def _partition_values(self) -> dict[str, Column]:
+        """The values as a folder name keeps them: empty text and null share a folder."""
+        return {
+            name: empty_as_null(name) if self.schema[name].dataType == TEXT else F.col(name)
+            for name in self.partition_by
+        }
 
-    def _folder_pattern(self) -> str:
-        return "/".join(f"{name}=*" for name in self.partition_by)
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        """A filter with one entry per folder, which is less than Spark holds to plan any scan."""
+        key = F.to_json(F.array(*[v.cast("string") for v in self._partition_values.values()]))
+        partitions = rows.select(*self.partition_by).distinct().select(key)
+        return key.isin([found for (found,) in partitions.collect()])
 
-    @cached_property
-    def _partition_key(self) -> Column:
-        """One text per partition. Empty and null values share a folder, and so a key."""
-        values = [empty_as_null(F.col(name).cast("string")) for name in self.partition_by]
-        return F.to_json(F.array(*values))
-
-    def _partition_keys(self, rows: DataFrame) -> list[str]:
-        """One entry per folder, which is less than Spark itself holds to plan a scan."""
-        partitions = rows.select(*self.partition_by).distinct()
-        return [key for (key,) in partitions.select(self._partition_key).collect()]
-
-
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns of ``rows``, in the declared order and types."""
-    if missing := set(schema.names) - set(rows.columns):
-        raise ValueError(f"the rows lack the columns {sorted(missing)}")
-    return rows.to(schema)
+    def _require_partitions(self) -> None:
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions to replace")
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rewriting parts of a stored table: compaction, late backlogs and erasure.
+"""Rewriting parts of a stored table: compaction, late backlogs, recounts and erasure.
 
 Each of these rewrites only the partitions that need it and can be run again without harm. Stop
 the job that appends to the table first.
@@ -9,9 +9,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.identity import normal_email
+from brewline.functions.identity import emails_in, normal_email
 from brewline.operators.file_listing import TARGET_FILE_BYTES
 from brewline.operators.joins import join_null_safe
+from brewline.operators.windows import minute_stats
+from brewline.schemas import MESSAGE_KEY
 from brewline.sinks.table import FILE_SLOT, Table
 from brewline.workspace import materialize, scratch_folder
 
@@ -52,12 +54,13 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     keys = list(table.partition_by)
     needed = F.greatest(F.ceil(F.col("size_bytes") / target_bytes), F.lit(1))
     sizes = partition_sizes(table).withColumn("needed", needed)
-    plan = sizes.where(F.col("needed") < F.col("files")).select(*keys, "needed")
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = table.read_partitions_of(plan).withColumn("origin", origin)
-    # One row per partition folder: bounded by the listing that the scan holds anyway.
-    planned = join_null_safe(rows, F.broadcast(plan), keys)
-    table.replace_partitions(planned.withColumn(FILE_SLOT, F.pmod("origin", "needed")))
+    with scratch_folder(table.spark, "compaction") as scratch:
+        # Once written, the plan is broadcast if it really is small, and shuffled if not.
+        plan = materialize(sizes.where("needed < files").select(*keys, "needed"), "plan", scratch)
+        rows = table.read_partitions_of(plan).withColumn("origin", origin)
+        planned = join_null_safe(rows, plan, keys)
+        table.replace_partitions(planned.withColumn(FILE_SLOT, F.pmod("origin", "needed")))
 
 
 def absorb_backlog(table: Table, backlog: DataFrame, name: str) -> None:
@@ -71,6 +74,17 @@ def absorb_backlog(table: Table, backlog: DataFrame, name: str) -> None:
         table.replace_partitions(table.read_partitions_of(new_rows).unionByName(new_rows), name)
 
 
+def recount_stats(stats: Table, orders: DataFrame) -> None:
+    """Recount a job's statistics from its order table, which also has the late and repaired orders.
+
+    Minutes after the last one in ``stats`` may still be open, so they are left to the job.
+    """
+    (product,) = stats.partition_by
+    stats.recover()
+    is_closed = F.col("window_end") <= stats.read().agg(F.max("window_end")).scalar()
+    stats.replace_partitions(minute_stats(orders, product).where(is_closed))
+
+
 def erase_customers(table: Table, requests: DataFrame) -> None:
     """Null the personal fields of the web orders whose email appears in ``requests``.
 
@@ -79,16 +93,42 @@ def erase_customers(table: Table, requests: DataFrame) -> None:
     """
     table.recover()
     with scratch_folder(table.spark, "erasure") as scratch:
-        emails = requests.select(normal_email().alias("requested")).dropna().distinct()
-        # Once written, the list is broadcast if it really is small. If not, the join is a plain
-        # shuffle on both sides, the only shape in which Spark splits the partition of a hot email.
-        emails = materialize(emails, "emails", scratch)
+        emails = _requested_emails(requests, scratch)
         matches = normal_email() == F.col("requested")
         affected = table.read_partitions_of(table.read().join(emails, matches, "left_semi"))
-        is_erased = F.col("requested").isNotNull()
-        changes = {name: F.when(~is_erased, F.col(name)) for name in PERSONAL_FIELDS}
+        changes = {name: F.expr(f"if(requested IS NULL, {name}, NULL)") for name in PERSONAL_FIELDS}
         if "erased" in table.schema.names:
-            changes["erased"] = F.col("erased") | is_erased
+            changes["erased"] = F.expr("erased OR requested IS NOT NULL")
         table.replace_partitions(affected.join(emails, matches, "left").withColumns(changes))
+    _warn_of_leftovers(table)
+
+
+def erase_quarantined(quarantine: Table, requests: DataFrame) -> None:
+    """Null the quarantined payloads that give an email which appears in ``requests``.
+
+    A damaged payload cannot be edited field by field, so all of it goes. Its row stays, and with
+    it the record that the message came and why it was set aside.
+    """
+    quarantine.recover()
+    key = [*MESSAGE_KEY, *quarantine.partition_by]
+    with scratch_folder(quarantine.spark, "erasure") as scratch:
+        emails = _requested_emails(requests, scratch)
+        mentions = quarantine.read().select(*key, F.explode(emails_in()).alias("email"))
+        hits = mentions.join(emails, normal_email() == F.col("requested"), "left_semi")
+        hits = materialize(hits.selectExpr(*key, "true AS is_hit").distinct(), "hits", scratch)
+        affected = quarantine.read_partitions_of(hits).join(hits, key, "left")
+        kept = F.expr("if(is_hit, NULL, payload)")
+        quarantine.replace_partitions(affected.withColumn("payload", kept))
+    _warn_of_leftovers(quarantine)
+
+
+def _requested_emails(requests: DataFrame, scratch: str) -> DataFrame:
+    """Once written, the list is broadcast if it really is small. If not, a join with it is a plain
+    shuffle on both sides, the only shape in which Spark splits the partition of a hot email."""
+    emails = requests.select(normal_email().alias("requested")).dropna().distinct()
+    return materialize(emails, "emails", scratch)
+
+
+def _warn_of_leftovers(table: Table) -> None:
     for folder in table.leftovers():
         log.warning("%s is left from a crashed run and may hold erased data; delete it", folder)

@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.filesystem import FileSystem
+from brewline.filesystem import FileSystem, name_of
 from brewline.functions.clock import at
+from brewline.session import WRITE_SETTINGS, overridden
 from brewline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, Trigger
 
 
 class Replay:
     """``rows`` cut by the value of ``delivery``, a whole number that also orders the deliveries.
 
-    Rows for which it is null are never delivered. ``folder`` must not be in use yet.
+    Rows for which it is null are never delivered. A replay that finds its cut in ``folder``
+    already goes on with the deliveries that are still waiting there.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, folder: str):
@@ -29,10 +31,15 @@ class Replay:
         self._schema = rows.schema
         self._files = FileSystem(self._spark, folder)
         self._inbox = f"{folder}/inbox"
-        held = f"{folder}/held"
-        numbered = rows.withColumn("delivery", delivery.cast("int")).dropna(subset="delivery")
-        numbered.write.partitionBy("delivery").parquet(held)
-        self._files.make_folder(self._inbox)
+        note = f"{folder}/held-in"
+        if not self._files.exists(note):
+            held = self._files.own_folder(folder, "held").path
+            numbered = rows.withColumn("delivery", delivery.cast("int")).dropna(subset="delivery")
+            with overridden(self._spark, WRITE_SETTINGS):
+                numbered.write.partitionBy("delivery").parquet(held)
+            self._files.make_folder(self._inbox)
+            self._files.create_text(note, name_of(held))
+        held = f"{folder}/{self._files.read_text(note)}"
         self._waiting = deque(sorted(self._files.glob(held, "delivery=*"), key=_number))
 
     @classmethod

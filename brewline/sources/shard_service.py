@@ -54,7 +54,7 @@ class ShardService:
         Arrival times are approximate and need not rise with the sequence. So the service is asked
         where ``end_ms`` lies, and the next span begins at the very record where this one stops.
         """
-        following = next(self._pages_from(shard_id, end_ms), None)
+        following = next(self._pages_from(shard_id, end_ms, page_size=1), None)
         stop = int(following[0]["SequenceNumber"]) if following else None
 
         def is_past(record: dict) -> bool:
@@ -62,7 +62,7 @@ class ShardService:
                 return record["ApproximateArrivalTimestamp"] >= _moment(end_ms)
             return int(record["SequenceNumber"]) >= stop
 
-        for page in self._pages_from(shard_id, start_ms):
+        for page in self._pages_from(shard_id, start_ms, RECORDS_PER_READ):
             cut = next((place for place, record in enumerate(page) if is_past(record)), None)
             if cut != 0:
                 yield page[:cut]
@@ -70,11 +70,12 @@ class ShardService:
                 return
 
     def put(self, records: Iterable[tuple[str, bytes]]) -> None:
-        """Write keyed records in requests of the allowed size, resending those that are refused."""
+        """Write keyed records in requests of the allowed size, resending any that are refused."""
         request, size = [], 0
         for key, data in records:
             record_size = len(key.encode()) + len(data)
-            if request and (len(request) == RECORDS_PER_WRITE or size + record_size > BYTES_PER_WRITE):
+            is_full = len(request) == RECORDS_PER_WRITE or size + record_size > BYTES_PER_WRITE
+            if request and is_full:
                 self._put_all(request)
                 request, size = [], 0
             request.append({"PartitionKey": key, "Data": data})
@@ -85,19 +86,19 @@ class ShardService:
     def _put_all(self, records: list[dict]) -> None:
         for seconds in BACKOFF_SECONDS:
             results = self._call("put_records", StreamName=self._stream, Records=records)["Records"]
-            records = [record for record, result in zip(records, results) if result.get("ErrorCode")]
+            records = [sent for sent, result in zip(records, results) if result.get("ErrorCode")]
             if not records:
                 return
             self._pause(seconds)
         raise RuntimeError(f"{self._stream} keeps refusing {len(records)} records")
 
-    def _pages_from(self, shard_id: str, start_ms: int) -> Iterator[list[dict]]:
-        """Non-empty pages up to the shard's end, if it was split or merged, or its newest record."""
+    def _pages_from(self, shard_id: str, start_ms: int, page_size: int) -> Iterator[list[dict]]:
+        """Non-empty pages up to the shard's newest record, or its end after a split or merge."""
         position = {"ShardIteratorType": "AT_TIMESTAMP", "Timestamp": _moment(start_ms)}
         iterator = self._iterator(shard_id, position)
         while iterator:
             try:
-                page = self._call("get_records", ShardIterator=iterator, Limit=RECORDS_PER_READ)
+                page = self._call("get_records", ShardIterator=iterator, Limit=page_size)
             except Exception as error:
                 if _error_code(error) != ITERATOR_EXPIRED:
                     raise
@@ -115,8 +116,8 @@ class ShardService:
             self._pause(1 / READ_CALLS_PER_SECOND)
 
     def _iterator(self, shard_id: str, position: dict) -> str:
-        found = self._call("get_shard_iterator", StreamName=self._stream, ShardId=shard_id, **position)
-        return found["ShardIterator"]
+        shard = {"StreamName": self._stream, "ShardId": shard_id}
+        return self._call("get_shard_iterator", **shard, **position)["ShardIterator"]
 
     def _call(self, operation: str, **arguments) -> dict:
         request = getattr(self._client, operation)

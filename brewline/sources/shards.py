@@ -2,7 +2,7 @@
 
 The service cannot say where a shard ends without being read, so the stream's offset is a point in
 time. A micro-batch is a span of arrival time; executors read it shard by shard, and can read it
-again after a failure. Shards are listed anew for every micro-batch, which follows splits and merges.
+again after a failure. Listing the shards anew for every micro-batch follows splits and merges.
 """
 
 import time
@@ -70,7 +70,7 @@ class ShardReader(DataSourceStreamReader):
         service = self._source.service()
         first, last = start["until_ms"], end["until_ms"]
         if last < first:
-            raise RuntimeError("the clock is behind the checkpoint; reading on would repeat records")
+            raise RuntimeError("the clock is behind the checkpoint; records would be repeated")
         if first < self._source.now_ms() - service.retention_ms():
             raise RuntimeError("unread records have expired from the stream; make a fresh start")
         step = int(self._source.options["task_span_ms"])
@@ -87,7 +87,8 @@ class ShardReader(DataSourceStreamReader):
                 field.name: pa.array([record[name] for record in page], field.type)
                 for name, field in _RECORD_FIELDS.items()
             }
-            yield pa.record_batch({"source_partition": pa.repeat(span.shard_id, len(page))} | columns)
+            shard = pa.repeat(span.shard_id, len(page))
+            yield pa.record_batch({"source_partition": shard} | columns)
 
     def commit(self, end: dict) -> None:
         """The service keeps no reading positions; they are in Spark's checkpoint."""
@@ -107,7 +108,8 @@ class ShardedStream:
             raise ValueError("a stream name is required")
 
     def options(self) -> dict[str, str]:
-        options = {"stream": self.name, "task_span_ms": str(self.task_span // timedelta(milliseconds=1))}
+        span_ms = self.task_span // timedelta(milliseconds=1)
+        options = {"stream": self.name, "task_span_ms": str(span_ms)}
         return options | ({"region": self.region} if self.region else {})
 
     def stream(self, spark: SparkSession, start_ms: int) -> DataFrame:

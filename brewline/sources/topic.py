@@ -3,7 +3,6 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,9 @@ ROLE_LOGIN = {
 # The offset that tells the connector to start a partition at its earliest message.
 EARLIEST = -2
 
+# Bounds what one task reads, and loses with its executor, when a job starts on a long backlog.
+MESSAGES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -32,8 +34,6 @@ class Topic:
     name: str = "orders"
     group: str = "source-group"
 
-    connector: ClassVar[str] = "kafka"
-
     def __post_init__(self):
         if not (self.brokers and self.brokers.strip()):
             raise ValueError("a broker address is required")
@@ -48,16 +48,14 @@ class Topic:
         ``starts`` must give an offset, or ``EARLIEST``, for every partition. Busy partitions are
         split into offset ranges, so that all cores parse even if one partition has all the load.
         """
-        offsets = json.dumps({self.name: dict(starts)}) if starts else "earliest"
-        reader = configure(spark).readStream.format(self.connector)
-        records = reader.options(
-            **self.connection_options(),
-            **{"kafka.group.id": self.group},
-            subscribe=self.name,
-            startingOffsets=offsets,
-            minPartitions=core_count(spark),
-        ).load()
-        return records.select(
+        options = self.connection_options() | {
+            "kafka.group.id": self.group,
+            "subscribe": self.name,
+            "startingOffsets": json.dumps({self.name: dict(starts)}) if starts else "earliest",
+            "minPartitions": str(core_count(spark)),
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+        }
+        return self.records(configure(spark), options).select(
             F.col("topic").alias("source_table"),
             F.col("partition").cast("string").alias("source_partition"),
             F.col("offset").cast("string").alias("log_position"),
@@ -65,7 +63,11 @@ class Topic:
             F.col("value").cast("string").alias("payload"),
         )
 
+    def records(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        """The connector's own rows."""
+        return spark.readStream.format("kafka").options(**options).load()
+
     def publish(self, messages: DataFrame) -> None:
         """Send a batch of ``key`` and ``payload`` rows, each at least once."""
-        writer = as_records(messages).write.format(self.connector).mode("append")
+        writer = as_records(messages).write.format("kafka").mode("append")
         writer.options(**self.connection_options(), topic=self.name).save()

@@ -75,8 +75,8 @@ def card_velocity(orders: DataFrame, min_orders: int = 5) -> DataFrame:
     hammered card into one state row. So every id and account is a state key of its own, spread
     over all tasks, and only first sightings are counted.
     """
-    cards = watermarked(orders.select("event_time", "myuuid", "account", card_number().alias("card")))
-    usable = where_after_watermark(cards, F.col("card").isNotNull() & F.col("myuuid").isNotNull())
+    cards = orders.select("event_time", "myuuid", "account", card_number().alias("card"))
+    usable = where_after_watermark(watermarked(cards), F.isnotnull("card") & F.isnotnull("myuuid"))
     sightings = usable.select(
         F.window("event_time", "1 minute").alias("window"),
         "card",

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from brewline.channels import Channel
 from brewline.operators.decode import BAD_FIELD, readable, unreadable
 from brewline.schemas import DAY_PARTITIONS, INT, MESSAGE, MESSAGE_KEY, QUARANTINED_MESSAGE, layout
+from brewline.sinks import upkeep
 from brewline.sinks.table import Table
 from brewline.streaming.runner import BatchHandler, Output, to_batches
 
@@ -37,7 +38,7 @@ class OrderArchive:
         self.orders = Table(
             spark, f"{folder}/orders", _extended(channel, message_columns), DAY_PARTITIONS
         )
-        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE)
+        self.quarantine = quarantine_table(spark, folder)
         repaired = layout(_extended(channel, (*MESSAGE_KEY, "arrived_at")), repair_no=INT)
         self.repaired = Table(spark, f"{folder}/repaired", repaired, ["repair_no"])
 
@@ -71,6 +72,13 @@ class OrderArchive:
         done = self.repaired.read().select(*MESSAGE_KEY)
         return self.quarantine.read().join(done, list(MESSAGE_KEY), "left_anti")
 
+    def erase(self, requests: DataFrame) -> None:
+        """Remove the web customers in ``requests`` from all three tables. Stop the job first."""
+        upkeep.erase_quarantined(self.quarantine, requests)
+        for table in (self.repaired, self.orders):
+            if table.partition_folders():
+                upkeep.erase_customers(table, requests)
+
     def _store(self, decoded: DataFrame, change: str, then: BatchHandler | None) -> None:
         """Keeping the micro-batch lets all tables share one read and one parse of it."""
         decoded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -87,5 +95,10 @@ class OrderArchive:
         self.orders.append(self.repaired.read().where(F.col("repair_no") == lot), f"repair-{lot}")
 
 
-def _extended(channel: Channel, message_columns: Sequence[str]) -> StructType:
-    return layout(channel.table_schema, **{name: MESSAGE[name].dataType for name in message_columns})
+def quarantine_table(spark: SparkSession, folder: str) -> Table:
+    """Partitioned by reason, so that a repair opens only the messages that it might mend."""
+    return Table(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE, ["reason"])
+
+
+def _extended(channel: Channel, columns: Sequence[str]) -> StructType:
+    return layout(channel.table_schema, **{name: MESSAGE[name].dataType for name in columns})

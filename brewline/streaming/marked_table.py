@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewline.functions.identity import empty_as_null
-from brewline.operators.joins import join_null_safe
+from brewline.operators.joins import join_null_safe, lookup
 from brewline.schemas import DAY_PARTITIONS, TEXT, TIME, layout
 from brewline.sinks.markers import MARKER_DELAY, mark_partitions, partitions_with_marker
 from brewline.sinks.table import Table
@@ -49,8 +49,7 @@ class ArrivalMarkedTable:
     def report(self) -> DataFrame:
         """Per partition: when it was due, whether it is marked, and how many orders came later."""
         keys = list(DAY_PARTITIONS)
-        # One row per partition folder: bounded by the listing that the scan holds anyway.
-        scheduled = join_null_safe(self.orders.read(), F.broadcast(self._schedule()), keys)
+        scheduled = lookup(self.orders.read(), self._schedule(), *keys)
         counts = scheduled.groupBy(*keys, "created_at", "due_at").agg(
             F.count("*").alias("orders"),
             F.count_if(F.col("arrived_at") > F.col("due_at")).alias("orders_after_due"),

@@ -31,7 +31,7 @@ class JobSettings:
     marker_delay: timedelta = MARKER_DELAY
     # Stop at an unreadable message instead of setting it aside.
     strict: bool = False
-    # Keep a table of per-delivery counts. This reads the source once more.
+    # Keep a table of what each delivery read, could not use and counted.
     record_progress: bool = False
 
 
@@ -61,15 +61,16 @@ class OrderJob:
         self.archive = OrderArchive(spark, channel, folder, strict=settings.strict)
         self.stats = stats_table(spark, folder, channel.product)
         self.progress = ProgressLog(spark, channel, folder, settings.watermark_delay)
-        self._marker_keepers = [
-            MarkerKeeper(table, settings.marker_delay) for table in (self.archive.orders, self.stats)
-        ]
+        marked = (self.archive.orders, self.stats)
+        self._marker_keepers = [MarkerKeeper(table, settings.marker_delay) for table in marked]
 
     def start(self, until_caught_up: bool = False) -> QueryGroup:
         """Start all outputs and return at once. Success markers are then up to the caller."""
-        outputs = {"orders": self.archive.output(self.messages), "order_stats": self._stats_output()}
-        if self.settings.record_progress:
-            outputs["progress"] = self.progress.output(self.messages)
+        record = self.progress.record if self.settings.record_progress else None
+        outputs = {
+            "orders": self.archive.output(self.messages, then=record),
+            "order_stats": self._stats_output(),
+        }
         trigger = UNTIL_CAUGHT_UP if until_caught_up else every(self.settings.checkpoint_interval)
         return QueryGroup(outputs, trigger)
 
@@ -103,8 +104,9 @@ class OrderJob:
     def _stats_output(self) -> Output:
         product = self.channel.product
         decoded = self.channel.decode(self.messages, text_fields=(product,))
-        orders = readable(decoded, self.settings.strict).select("event_time", product, "total_amount")
-        closed = minute_stats(watermarked(orders, self.settings.watermark_delay), product)
+        orders = readable(decoded, self.settings.strict)
+        totals = orders.select("event_time", product, "total_amount")
+        closed = minute_stats(watermarked(totals, self.settings.watermark_delay), product)
         checkpoint = f"{self.folder}/checkpoints/order_stats"
         return to_batches(closed, self.stats.append, checkpoint, State.PER_WINDOW)
 

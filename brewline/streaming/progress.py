@@ -45,19 +45,21 @@ class ProgressLog:
         self._watermark: str | None = None
 
     def output(self, messages: DataFrame) -> Output:
+        """Follow a stream on its own. A job that decodes it anyway calls ``record`` instead."""
         decoded = self._channel.decode(messages, text_fields=(self._channel.product,))
-        event_time = "if(reason IS NULL, event_time, NULL) AS event_time"
-        verdicts = decoded.selectExpr("arrived_at", event_time, "reason")
-        return to_batches(verdicts, self._record, self._checkpoint)
+        verdicts = decoded.select("arrived_at", "event_time", "reason")
+        return to_batches(verdicts, self.record, self._checkpoint)
 
-    def _record(self, verdicts: DataFrame, change: str) -> None:
+    def record(self, decoded: DataFrame, change: str) -> None:
+        """Add the status row for one decoded delivery."""
         known, self._watermark = self._watermark, None
         if self.table.has_applied(change):
             return
         before = known or self.table.read().selectExpr(_WATERMARK_AS_SQL).first().watermark
         late = f"count_if(date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= {before})"
         delay = f"INTERVAL {interval_text(self._delay)}"
-        status = verdicts.selectExpr(
+        timed = decoded.withColumn("event_time", F.expr("if(reason IS NULL, event_time, NULL)"))
+        status = timed.selectExpr(
             "to_date(max(arrived_at)) AS delivery_date",
             "count(*) AS messages",
             "count(reason) AS unreadable",

@@ -11,7 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brewline.filesystem import FileSystem
 from brewline.functions.clock import interval_text
-from brewline.session import core_count, overridden, shuffle_width
+from brewline.session import (
+    WRITE_SETTINGS,
+    core_count,
+    is_single_machine,
+    overridden,
+    shuffle_width,
+)
 
 Trigger = Mapping[str, object]
 BatchHandler = Callable[[DataFrame, str], None]
@@ -35,15 +41,21 @@ class State(Enum):
     PER_ORDER = auto()
 
 
+def _state_partitions(spark: SparkSession, state: State) -> int:
+    """The number is fixed for the life of a checkpoint, so a cluster, which may grow, keeps its
+    own. One machine takes no more than it can use, as each commits a file per micro-batch."""
+    if not is_single_machine(spark):
+        return shuffle_width(spark)
+    # Windows are reduced to a few small rows before the shuffle.
+    return core_count(spark) if state is State.PER_ORDER else max(2, core_count(spark) // 4)
+
+
 def _query_settings(spark: SparkSession, checkpoint: str, state: State) -> dict[str, str]:
-    settings = {}
-    if state is State.PER_WINDOW:
-        # One small row per open window and product, already reduced before the shuffle. Every
-        # state partition commits a file per micro-batch, so more of them would only add latency.
-        settings["spark.sql.shuffle.partitions"] = str(min(64, max(2, core_count(spark) // 4)))
+    settings = dict(WRITE_SETTINGS)
+    if state is not State.NONE:
+        settings["spark.sql.shuffle.partitions"] = str(_state_partitions(spark, state))
     if state is State.PER_ORDER:
         settings |= {
-            "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
             "spark.sql.streaming.stateStore.providerClass": (
                 f"{_STREAMING}.state.RocksDBStateStoreProvider"
             ),

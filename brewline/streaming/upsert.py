@@ -4,7 +4,6 @@ A delivery rewrites only the day partitions that it touches, under the delivery'
 delivery that is repeated after a failure changes nothing.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
@@ -15,6 +14,7 @@ from brewline.operators.windows import minute_summaries
 from brewline.schemas import BIGINT, TEXT, TIME, WEB_ORDER, layout
 from brewline.sinks.table import Table
 from brewline.streaming.runner import Output, to_batches
+from brewline.workspace import materialize, scratch_folder
 
 
 class RevisedStats:
@@ -93,34 +93,33 @@ class CurrentOrders:
         self.without_id.append(orders.where(F.col("myuuid").isNull()), change)
         if self.table.has_applied(change):
             return
-        versions = orders.where(F.col("myuuid").isNotNull()).withColumns(
-            {
-                "first_arrived_at": F.col("arrived_at"),
-                "last_arrived_at": F.col("arrived_at"),
-                "times_received": F.lit(1),
-            }
+        versions = orders.where("myuuid IS NOT NULL").selectExpr(
+            *WEB_ORDER.names,
+            "arrived_at AS first_arrived_at",
+            "arrived_at AS last_arrived_at",
+            "1L AS times_received",
         )
-        # Collapsing comes first: an id that is resent a million times enters the join once.
-        filed = (
-            self._collapse(versions, "myuuid")
-            .join(self.table.read().select("myuuid", "filed_on"), "myuuid", "left")
-            .withColumn("filed_on", F.coalesce("filed_on", F.to_date("first_arrived_at")))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        try:
-            touched = self.table.read_partitions_of(filed).unionByName(filed)
-            self.table.replace_partitions(self._collapse(touched, "myuuid", "filed_on"), change)
-        finally:
-            filed.unpersist()
-
-    def _collapse(self, versions: DataFrame, *keys: str) -> DataFrame:
-        others = [name for name in WEB_ORDER.names if name not in (*keys, *self._PRECEDENCE)]
-        return (
-            versions.groupBy(*keys)
-            .agg(
-                F.max(F.struct(*self._PRECEDENCE, *others)).alias("current"),
-                F.min("first_arrived_at").alias("first_arrived_at"),
-                F.sum("times_received").alias("times_received"),
-            )
-            .select(*keys, "current.*", "first_arrived_at", "times_received")
+        touched = self._touched_rows(versions).unionByName(versions, allowMissingColumns=True)
+        self.table.replace_partitions(self._collapse(touched), change)
+
+    def _touched_rows(self, versions: DataFrame) -> DataFrame:
+        """The stored rows of the days on which the ids of ``versions`` are filed, or will be.
+
+        Only ids take part in the search, and a small delivery's are broadcast.
+        """
+        with scratch_folder(self.table.spark, "upsert") as scratch:
+            first_day = F.to_date(F.min("first_arrived_at")).alias("filed_on")
+            ids = materialize(versions.groupBy("myuuid").agg(first_day), "ids", scratch)
+            known = self.table.read().select(ids.columns).join(ids, "myuuid", "left_semi")
+            return self.table.read_partitions_of(known.unionByName(ids))
+
+    def _collapse(self, versions: DataFrame) -> DataFrame:
+        """Tasks collapse their own rows first, so an id sent a million times is shuffled as few."""
+        others = [name for name in WEB_ORDER.names if name not in ("myuuid", *self._PRECEDENCE)]
+        collapsed = versions.groupBy("myuuid").agg(
+            F.max(F.struct(*self._PRECEDENCE, *others)).alias("current"),
+            F.coalesce(F.max("filed_on"), F.to_date(F.min("first_arrived_at"))).alias("filed_on"),
+            F.min("first_arrived_at").alias("first_arrived_at"),
+            F.sum("times_received").alias("times_received"),
         )
+        return collapsed.select("*", "current.*")

@@ -4,14 +4,14 @@ Intermediate results are written there as Parquet, so losing an executor never l
 the planner learns their real size before it chooses between a broadcast and a shuffle.
 """
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewline.filesystem import FileSystem, OwnFolder
+from brewline.filesystem import FileSystem, OwnFolder, literal_glob
+from brewline.session import is_single_machine
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.match(r"local\b", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="brewline-"))
         root = context.getCheckpointDir()
@@ -51,4 +51,4 @@ def materialize(rows: DataFrame, label: str, within: str | None = None) -> DataF
     spark = rows.sparkSession
     path = f"{within}/{label}" if within else new_folder(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_glob(path))

@@ -17,6 +17,7 @@ from tests.support import time
 INT_MAX = 2**31 - 1
 MIB = 2**20
 SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
 
 ODD_PRODUCTS = [None, "", " ", "latte ", "Latte", "a/b=c%20d", "café ☕", "{x}*?", "..", "007"]
 
@@ -77,9 +78,21 @@ ODD_TIMES = [
     "",
     1735725600,
 ]
-ODD_NUMBERS = [0, -0.5, 22.5, -22.5, 1e-7, 1e22, INT_MAX + 0.5, INT_MAX + 1, -INT_MAX - 1, "5", "", True, [], {}]
+ODD_NUMBERS = [
+    *(0, -0.5, 22.5, -22.5, 1e-7, 1e22, INT_MAX + 0.5, INT_MAX + 1, -INT_MAX - 1),
+    *("5", "", True, [], {}),
+]
+# Unreadable, and with or without the email of a customer who asks for erasure.
+PAYLOADS_WITH_EMAILS = [
+    '{"email": "Gone@example.test", "name": "cut',
+    '{"email" : " gone@example.test',
+    "{'email': 'gone@example.test'}",
+    '[{"email": "stays@example.test"}, {"email": "\\u00c9@x.test"}]',
+    '{"email": "not.gone@example.test", "event_time": "gone@example.test"}',
+    '{"email": "", "event_time": 5}',
+]
 
-# Event time and arrival: on minute ends, on the watermark, and on the times the jobs start and stop.
+# Event time and arrival: on minute ends, on the watermark, and where the jobs start and stop.
 EDGE_TIMES = [
     ("2024-12-23 08:00:29", "2024-12-23 08:00:29.999999"),
     ("2024-12-23 08:00:29", "2024-12-23 08:00:30"),
@@ -132,7 +145,8 @@ def write_empty_tables(source: Path, target: Path) -> str:
 
 
 def _payloads(product: str, quantity: str) -> list[tuple]:
-    usual = {"event_time": "2025-01-01 10:00:00", product: "latte", quantity: 2, "total_amount": 9.0}
+    usual = {"event_time": "2025-01-01 10:00:00", product: "latte", quantity: 2}
+    usual["total_amount"] = 9.0
     changes = [
         *({"event_time": value} for value in ODD_TIMES),
         *({quantity: value} for value in ODD_NUMBERS),
@@ -142,9 +156,9 @@ def _payloads(product: str, quantity: str) -> list[tuple]:
     ]
     noon = time("12:00:00")
     return [
-        *((json.dumps(usual | {"event_time": event}), time(arrival)) for event, arrival in EDGE_TIMES),
+        *((json.dumps(usual | {"event_time": event}), time(at)) for event, at in EDGE_TIMES),
         *((json.dumps(usual | change), noon) for change in changes),
-        *((payload, noon) for payload in ODD_PAYLOADS),
+        *((payload, noon) for payload in ODD_PAYLOADS + PAYLOADS_WITH_EMAILS),
         ("{}", time("2024-12-20 00:00:00")),
         ("ping", time("2025-01-09 00:00:00")),
     ]
@@ -211,7 +225,7 @@ def _shop_orders() -> list[dict]:
         {"r_year": "due", "arrived_at": time("2025-01-06 10:00:06")},
         {"r_year": "not due", "arrived_at": time("2025-01-06 09:00:06.000001")},
         *(
-            {"product": name, "total_amount": total, "event_time": time("03:00:00") + 60 * n * SECOND}
+            {"product": name, "total_amount": total, "event_time": time("03:00:00") + n * MINUTE}
             for name, totals in (("limit", on_the_limit), ("layered", layered))
             for n, total in enumerate(totals)
         ),
@@ -238,7 +252,8 @@ def _web_orders() -> list[dict]:
         "ccsecurecode": "007",
     }
     cards = ["0000 1111 2222 3333", "0000-1111-2222-3333\n", "0000-1111-2222-333", "", None]
-    emails = ["Gone@Example.test", " gone@example.test ", "\tgone@example.test", "É@x.test", "é@x.test"]
+    emails = ["Gone@Example.test", " gone@example.test ", "\tgone@example.test"]
+    emails += ["É@x.test", "é@x.test"]
     last_closed_minute = {"event_time": time("2025-01-06 10:30:00"), "ccnum": "5555.5555.5555.5555"}
     changes = [
         {},
@@ -265,9 +280,9 @@ def _web_orders() -> list[dict]:
         {"event_time": time("2025-01-06 10:31:05"), "ccnum": None, "myuuid": None},
         {"event_time": time("2024-11-01 00:00:00"), "num_ordered": 0},
         *(
-            {"account": f"chain{(n + step) * 37 % 101:03d}", "ccnum": f"{n:016d}", "myuuid": f"c{n}"}
+            {"account": f"chain{link * 37 % 101:03d}", "ccnum": f"{n:016d}", "myuuid": f"c{n}"}
             for n in range(60)
-            for step in (0, 1)
+            for link in (n, n + 1)
         ),
     ]
     return [usual | change for change in changes]
@@ -283,7 +298,7 @@ def _group_offsets() -> list[dict]:
         ("source-group", 99, 5, "2024-12-24 00:00:00"),
     ]
     return [
-        {"group_id": group, "topic_partition": part, "next_offset": offset, "committed_at": time(at)}
+        dict(group_id=group, topic_partition=part, next_offset=offset, committed_at=time(at))
         for group, part, offset, at in commits
     ]
 
@@ -313,8 +328,8 @@ def _erasure_requests() -> list[dict]:
 
 
 def _price_changes() -> list[dict]:
-    changes = [("latte", "10:00:00", "4.15"), ("latte", "10:00:00", "4.05"), ("", "00:00:00", "0.00")]
+    changes = [("latte", "10:00", "4.15"), ("latte", "10:00", "4.05"), ("", "00:00", "0.00")]
     return [
-        {"change_id": 1000 + n, "coffee": coffee, "valid_from": time(at), "unit_price": Decimal(price)}
+        dict(change_id=1000 + n, coffee=coffee, valid_from=time(at), unit_price=Decimal(price))
         for n, (coffee, at, price) in enumerate(changes)
     ]

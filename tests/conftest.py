@@ -10,6 +10,8 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 # "awkward" and "empty" are built by the tests; any other name is a folder in TEST_DATA_DIR.
 DEFAULT_DATA_SETS = "awkward,sf0.01"
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--data-sets", default=DEFAULT_DATA_SETS, help="comma-separated table sets")
@@ -30,6 +32,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The inputs are too small for optimising compilation or call-site capture to pay off.
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,4 +1,4 @@
-"""An in-memory sharded stream with the real one's bad habits. Its records are made up for the tests.
+"""An in-memory sharded stream with the real one's bad habits, and records made up for the tests.
 
 It throttles, lets iterators expire, returns empty pages before the end, lists shards a page at a
 time, has arrival times that do not rise with the sequence, and splits a shard at second 45.
@@ -18,6 +18,9 @@ SHARDS = {
     "parent": (9 * 10**54, 0, [5, 10, 20, 22, 21, 30, 40]),
 }
 
+# Every third and every fifth read is refused.
+REFUSALS = {3: "ProvisionedThroughputExceededException", 5: "ExpiredIteratorException"}
+
 
 class Refusal(Exception):
     def __init__(self, code: str):
@@ -37,9 +40,9 @@ class FakeClient:
         assert (StreamName is None) != (NextToken is None)
         names = [name for name, (_, opened, _) in SHARDS.items() if opened <= self.now]
         place = int(NextToken or 0)
-        first = str(SHARDS[names[place]][0])
+        numbers = {"StartingSequenceNumber": str(SHARDS[names[place]][0])}
         return {
-            "Shards": [{"ShardId": names[place], "SequenceNumberRange": {"StartingSequenceNumber": first}}],
+            "Shards": [{"ShardId": names[place], "SequenceNumberRange": numbers}],
             "NextToken": str(place + 1) if place + 1 < len(names) else None,
         }
 
@@ -54,7 +57,7 @@ class FakeClient:
 
     def get_records(self, ShardIterator, Limit):
         self.calls += 1
-        for every, code in ((3, "ProvisionedThroughputExceededException"), (5, "ExpiredIteratorException")):
+        for every, code in REFUSALS.items():
             if self.calls % every == 0:
                 self.refusals.add(code)
                 raise Refusal(code)
@@ -69,7 +72,7 @@ class FakeClient:
                 "Data": f"{shard} {n}".encode(),
             }
             for n, second in enumerate(arrivals)
-            if int(place) <= n < int(place) + 2 and second <= self.now
+            if int(place) <= n < int(place) + min(2, Limit) and second <= self.now
         ]
         is_closed = shard == "parent" and self.now >= 45 and not page
         following = None if is_closed else f"{shard} {int(place) + len(page)}"

@@ -86,7 +86,8 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, sorted with nulls first and fractions compared last."""
     table = as_arrow(result)
-    places = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    is_fraction = [pa.types.is_floating(kind) for kind in table.schema.types]
+    places = sorted(range(table.num_columns), key=lambda place: is_fraction[place])
     found = [tuple(record.values()) for record in table.to_pylist()]
     return sorted(found, key=lambda row: [(row[i] is not None, row[i]) for i in places])
 

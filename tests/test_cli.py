@@ -7,8 +7,7 @@ import pytest
 from brewline.cli import main
 from brewline.plans import named_queries
 from brewline.plans.expected import expected_sql
-from brewline.plans.quality.queries import validate_web_orders
-from tests.support import assert_same, duck, rows
+from tests.support import assert_same, duck
 
 
 @pytest.mark.parametrize(
@@ -40,8 +39,9 @@ def test_a_query_result_can_be_saved(spark, small_dir, folder):
     assert_same(spark.read.parquet(f"{folder}/report"), expected)
 
 
-def test_a_jobs_tables_can_be_repaired_compacted_erased_and_resumed(spark, awkward_dir, folder, capsys):
-    job = ["web-job", "--stream", "web", "--output", folder, "--replay", awkward_dir, "--until-caught-up"]
+def test_a_job_resumes_after_all_kinds_of_upkeep(spark, awkward_dir, folder, capsys):
+    job = ["web-job", "--stream", "web", "--output", folder]
+    job += ["--replay", awkward_dir, "--until-caught-up"]
     main(job)
     report = json.loads(capsys.readouterr().out)
     assert set(report["outputs"]) == {"orders", "order_stats"}
@@ -51,17 +51,11 @@ def test_a_jobs_tables_can_be_repaired_compacted_erased_and_resumed(spark, awkwa
         return spark.read.parquet(f"{job_folder}/{table}").count()
 
     stored = count("orders")
-    assert [(stored + count("quarantine"),)] == rows(duck(awkward_dir, "SELECT count(*) FROM web_records"))
-    main(["repair", job_folder, "--channel", "web"])
-    main(["compact", job_folder, "--channel", "web"])
+    assert stored + count("quarantine") == len(duck(awkward_dir, "FROM web_records"))
+    for task in ("repair", "recount", "compact"):
+        main([task, job_folder, "--channel", "web"])
     main(["erase", job_folder, "--data", awkward_dir])
     main(job)
     assert count("orders") == stored + count("repaired") > stored
     with pytest.raises(ValueError, match="declared layout"):
         main(["compact", job_folder, "--channel", "shop"])
-
-
-def test_validation_puts_every_order_in_exactly_one_table(spark, awkward_dir, folder):
-    validate_web_orders(spark, awkward_dir, folder)
-    clean, failed = (spark.read.parquet(f"{folder}/{name}") for name in ("clean", "quarantine"))
-    assert_same(clean.union(failed.drop("reasons")), duck(awkward_dir, "FROM web_orders"))

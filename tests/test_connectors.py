@@ -1,16 +1,17 @@
-"""The live connectors, against an in-memory stand-in. Addresses and records are made up for the tests."""
+"""The live connectors, against stand-ins. Addresses and records are made up for the tests."""
 
 from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from brewline.schemas import MESSAGE
 from brewline.sources.shard_service import ShardService
 from brewline.sources.shards import ShardedStream, ShardReader, ShardSource
-from brewline.sources.topic import Topic
+from brewline.sources.topic import EARLIEST, Topic
 from brewline.streaming.runner import drain
 from tests.fake_shards import FakeClient, FakeSource, FakeStream, Refusal
-from tests.support import frame, rows
+from tests.support import frame, rows, time
 
 
 @pytest.mark.parametrize(
@@ -36,6 +37,25 @@ def test_a_connector_refuses_to_exist_without_its_address(connector, missing):
         connector(missing)
 
 
+@pytest.mark.parametrize(
+    "starts, offsets", [(None, "earliest"), ({0: 7, 1: EARLIEST}, '{"orders": {"0": 7, "1": -2}}')]
+)
+def test_a_topic_is_read_as_its_group_from_the_given_start(spark, monkeypatch, starts, offsets):
+    asked = {}
+
+    def connector(_topic, _spark, options):
+        asked.update(options)
+        columns = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
+        return frame(spark, columns, [("é".encode(), "orders", 1, 9, time("10:00:00"))])
+
+    monkeypatch.setattr(Topic, "records", connector)
+    messages = Topic("a.test:9098").stream(spark, starts)
+    assert rows(messages) == [("orders", "1", "9", time("10:00:00"), "é")]
+    assert messages.columns == MESSAGE.names
+    assert (asked["kafka.group.id"], asked["startingOffsets"]) == ("source-group", offsets)
+    assert asked["kafka.security.protocol"] == "SASL_SSL"
+
+
 def service(client: FakeClient) -> ShardService:
     return ShardService(client, "orders", pause=lambda seconds: None)
 

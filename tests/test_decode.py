@@ -56,7 +56,8 @@ def test_what_counts_as_an_object_agrees_with_pythons_parser(spark):
         except (TypeError, ValueError):
             return False
 
-    whole = json.dumps({"name": 'a "b"\n', "number": -1.5, "tel": [1, {"x": None}], "more": {"y": True}})
+    nested = {"tel": [1, {"x": None}], "more": {"y": True}}
+    whole = json.dumps({"name": 'a "b"\n', "number": -1.5} | nested)
     chance = random.Random(7)
     payloads = list(ODD_PAYLOADS)
     for _ in range(5_000):
@@ -76,16 +77,17 @@ def test_leaving_out_text_fields_does_not_change_the_verdict(spark):
 
 
 def test_repair_takes_iso_times_and_quoted_numbers_and_nothing_else(spark):
+    iso_time = "2025-01-01T10:00:00.5Z"
     payloads = [
-        {"event_time": "2025-01-01T10:00:00.5Z", "number": "-007.9", "name": "2025-01-01T10:00:00Z"},
+        {"event_time": iso_time, "number": "-007.9", "name": iso_time},
         {"number": "two"},
         {"number": "1e3"},
         {"number": "2147483648"},
         {"event_time": "2025-01-01T10:00:00+01:00"},
     ]
     mended, *others = decoded(spark, payloads, repair=True)
-    assert (mended["reason"], mended["event_time"], mended["number"]) == (None, time("10:00:00.5"), -7)
-    assert mended["name"] == "2025-01-01T10:00:00Z"
+    assert (mended["event_time"], mended["number"]) == (time("10:00:00.5"), -7)
+    assert (mended["reason"], mended["name"]) == (None, iso_time)
     assert [row["reason"] for row in others] == ["bad_field"] * 4
 
 

@@ -38,7 +38,8 @@ def test_delay_quantiles_have_the_right_rank(spark, data_dir):
                       (epoch_us(arrived_at) - epoch_us(event_time)) // 1000 AS delay
                FROM (SELECT 'shop' AS channel, * FROM shop_orders
                      UNION ALL BY NAME SELECT 'web' AS channel, * FROM web_orders))
-           SELECT channel, arrival_date, count(*) AS orders, count(*) FILTER (delay > 5000) AS over_5s,
+           SELECT channel, arrival_date, count(*) AS orders,
+                  count(*) FILTER (delay > 5000) AS over_5s,
                   max(delay) AS max_delay_ms, list(delay) AS sample
            FROM delays WHERE delay IS NOT NULL GROUP BY 1, 2""",
     )
@@ -87,7 +88,9 @@ def test_account_estimates_are_close_by_hour_and_day(spark, data_dir):
 
 def test_large_account_estimates_do_not_change_with_repeats_or_order(spark):
     orders = spark.range(300_000).selectExpr(
-        "timestamp_seconds(id % 3 * 3600) AS event_time", "'pour' AS coffee", "string(id div 2) AS account"
+        "timestamp_seconds(id % 3 * 3600) AS event_time",
+        "'pour' AS coffee",
+        "string(id div 2) AS account",
     )
     once, twice = (
         rows(sketches.estimate_accounts(sketches.hourly_account_sketches(version), "day"))[0][-1]
@@ -105,7 +108,8 @@ def test_heavy_keys_hold_all_frequent_values_and_no_rare_one(spark, data_dir):
     )
     counts = {(field, value): (count, total) for field, value, count, total in rows(exact)}
     found = rows(customers.approx_heavy_keys(spark, data_dir))
-    assert {key for key, (n, total) in counts.items() if n >= 0.01 * total} <= {row[:2] for row in found}
+    frequent = {key for key, (count, total) in counts.items() if count >= 0.01 * total}
+    assert frequent <= {row[:2] for row in found}
     for field, value, estimate, field_rows in found:
         count, total = counts[field, value]
         assert field_rows == total and count >= 0.005 * total
@@ -122,7 +126,8 @@ def test_heavy_values_are_found_among_more_values_than_a_summary_holds(spark):
 
 
 def scatter(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    groups = [points[labels == label] for label in set(labels)]
+    return sum(group.var(axis=0).sum() * len(group) for group in groups)
 
 
 def test_segments_are_settled_and_tighter_than_favourite_coffees(spark, data_dir):
@@ -155,8 +160,10 @@ def test_segments_do_not_depend_on_partitioning(spark, small_dir):
 
 
 def test_accounts_that_all_order_alike_form_one_segment(spark):
-    orders = frame(spark, "account string, coffee string, num_ordered int", [(a, "mocha", 2) for a in "abc"])
-    assert rows(segments.with_segments(segments.account_profiles(orders)).select("segment")) == [(2,)] * 3
+    alike = [(account, "mocha", 2) for account in "abc"]
+    orders = frame(spark, "account string, coffee string, num_ordered int", alike)
+    segmented = segments.with_segments(segments.account_profiles(orders))
+    assert rows(segmented.select("segment")) == [(2,)] * 3
 
 
 def test_the_forecast_holds_up_on_days_it_has_not_seen(spark, data_dir):
@@ -167,7 +174,8 @@ def test_the_forecast_holds_up_on_days_it_has_not_seen(spark, data_dir):
                FROM range(TIMESTAMP '2024-12-23', TIMESTAMP '2025-01-06', INTERVAL 1 HOUR)
            ), counts AS (
                SELECT coffee, hour_start, count(event_time) AS actual_orders
-               FROM hours LEFT JOIN (SELECT *, date_trunc('hour', event_time) AS hour_start FROM web_orders)
+               FROM hours
+               LEFT JOIN (SELECT *, date_trunc('hour', event_time) AS hour_start FROM web_orders)
                USING (coffee, hour_start) GROUP BY 1, 2)
            SELECT *, avg(actual_orders) FILTER (hour_start < '2025-01-03')
                          OVER (PARTITION BY coffee, hour(hour_start)) AS baseline_orders
@@ -178,7 +186,8 @@ def test_the_forecast_holds_up_on_days_it_has_not_seen(spark, data_dir):
     table = result.to_pandas()
     assert len(table) == 216 and table["forecast_orders"].between(0, np.inf, inclusive="left").all()
     baseline_error, forecast_error = (
-        ((table[name] - table["actual_orders"]) ** 2).sum() for name in ("baseline_orders", "forecast_orders")
+        ((table[name] - table["actual_orders"]) ** 2).sum()
+        for name in ("baseline_orders", "forecast_orders")
     )
     assert forecast_error <= 1.25 * baseline_error
 

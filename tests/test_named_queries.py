@@ -4,7 +4,7 @@ import pytest
 
 from brewline.plans import named_queries
 from brewline.plans.expected import expected_sql, has_expected_sql
-from tests.support import assert_same, duck, plan_of
+from tests.support import assert_same, duck, plan_of, rows
 
 QUERIES = named_queries()
 
@@ -17,3 +17,21 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert not spark.streams.active
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert unscalable not in plan_of(result)
+
+
+def test_validation_puts_every_order_in_exactly_one_table(spark, awkward_dir, folder):
+    for _ in range(2):
+        QUERIES["validate_web_orders"](spark, awkward_dir, folder)
+    clean, failed = (
+        spark.read.parquet(f"{folder}/validated/outcome={name}") for name in ("clean", "quarantine")
+    )
+    assert_same(clean.union(failed).drop("reasons"), duck(awkward_dir, "FROM web_orders"))
+    assert rows(clean.select("reasons").distinct()) == [("",)]
+
+
+def test_pricing_reports_the_coffees_with_conflicting_prices(spark, awkward_dir, folder, caplog):
+    QUERIES["stream_price_from_list"](spark, awkward_dir, folder)
+    conflicting = "SELECT coffee FROM price_list GROUP BY 1 HAVING count(DISTINCT unit_price) > 1"
+    reported = spark.read.parquet(f"{folder}/price_conflicts").select("coffee")
+    assert_same(reported, duck(awkward_dir, f"{conflicting} AND coffee IS NOT NULL"))
+    assert f"{folder}/price_conflicts" in caplog.text

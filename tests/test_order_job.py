@@ -1,18 +1,22 @@
 """The job as it runs, stops, fails and resumes."""
 
 import time as clock
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from brewline.channels import SHOP, SHOP_WITH_CENTS
+from brewline.channels import SHOP, SHOP_WITH_CENTS, WEB
+from brewline.sinks.upkeep import recount_stats
 from brewline.streaming.archive import OrderArchive
 from brewline.streaming.drill import crash_during_next_write
 from brewline.streaming.order_job import JobSettings, OrderJob, deployment_folder
 from brewline.streaming.takeover import Takeover
-from tests.support import Inbox, data_files, frame, rows, time
+from tests.support import Inbox, data_files, frame, message_rows, rows, time
 
 QUICKLY = timedelta(milliseconds=200)
 
@@ -54,6 +58,29 @@ def test_open_minutes_and_progress_carry_over_restarts(inbox, folder):
     assert [data_files(table.path) for table in tables] == before
 
 
+@pytest.mark.parametrize("cap_clock, counted", [(False, []), (True, [(time("12:00:00"), 3)])])
+def test_an_order_from_next_year_silences_only_an_uncapped_job(inbox, folder, cap_clock, counted):
+    job = OrderJob(inbox.stream, replace(SHOP, cap_clock=cap_clock), folder)
+    inbox.send(order("12:00:00", 1) | {"event_time": "2026-01-01 12:00:00"})
+    job.run(until_caught_up=True)
+    later = message_rows([order("12:00:30", 2), order("12:01:05", 4)], first_position=1)
+    inbox.send_rows([message | {"arrived_at": time("12:01:06")} for message in later])
+    job.run(until_caught_up=True)
+    assert sums(job) == counted
+
+
+def test_a_recount_adds_late_orders_and_leaves_open_minutes_to_the_job(inbox, folder):
+    job = OrderJob(inbox.stream, SHOP, folder)
+    for delivery in ([order("10:00:10", 1), order("10:01:05", 2)], [order("10:00:20", 4)]):
+        inbox.send(*delivery)
+        job.run(until_caught_up=True)
+    assert sums(job) == [(time("10:00:00"), 1)]
+    recount_stats(job.stats, job.archive.orders.read())
+    inbox.send(order("10:02:05", 8))
+    job.run(until_caught_up=True)
+    assert sums(job) == [(time("10:00:00"), 5), (time("10:01:00"), 2)]
+
+
 def test_a_live_job_reports_its_status_marks_both_tables_and_stops_as_one(spark, inbox, folder):
     job = OrderJob(inbox.stream, SHOP_WITH_CENTS, folder, JobSettings(checkpoint_interval=QUICKLY))
     running = job.start()
@@ -124,6 +151,22 @@ def test_repairs_reach_the_order_table_once_even_after_a_failure(spark, inbox, f
     assert rows(archive.still_quarantined().select("log_position")) == [("3",), ("4",)]
 
 
+def test_erasure_reaches_orders_repairs_and_quarantine(spark, inbox, folder):
+    # The customers are made up for the test.
+    gone, stays = {"email": "private@x.test", "name": "Private"}, {"email": "other@x.test"}
+    archive = OrderArchive(spark, WEB, f"{folder}/job")
+    inbox.send(gone, gone | {"num_ordered": "2"}, str(gone), stays, str(stays))
+    archive.output(inbox.stream).catch_up()
+    archive.replay_repairable()
+
+    archive.erase(frame(spark, "email string", [("PRIVATE@x.test",)]))
+    archive.replay_repairable()
+    for path in Path(archive.folder).rglob("*.parquet"):
+        assert "private" not in str(pq.ParquetFile(path).read().to_pylist()).lower()
+    assert rows(archive.orders.read().select("email")) == [(None,), (None,), ("other@x.test",)]
+    assert rows(archive.quarantine.read().select("payload")) == [(None,), (None,), (str(stays),)]
+
+
 def test_a_takeover_starts_at_the_commit_and_records_how_far_it_came(spark, inbox, folder):
     positions = "topic_partition bigint, next_offset bigint"
     takeover = Takeover(spark, SHOP, folder)

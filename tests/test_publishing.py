@@ -33,7 +33,8 @@ def test_topic_messages_are_counted_in_order_and_readable(spark, data_dir):
     for message, order in zip(published, orders):
         sent = json.loads(message["payload"])
         assert list(sent.items()) == shop_payload(order)
-        assert all(message[name] == sent[name] for name in ("uuid", "event_time", *MADE_BY_PRODUCER))
+        for name in ("uuid", "event_time", *MADE_BY_PRODUCER):
+            assert message[name] == sent[name]
     assert unreadable(SHOP.decode(result.select("payload"))).isEmpty()
 
 
@@ -53,8 +54,8 @@ def test_replayed_web_orders_decode_to_what_was_stored(spark, data_dir):
     result = queries.replay_web_orders_as_messages(spark, data_dir)
     stored = duck(
         data_dir,
-        """SELECT coalesce(myuuid, '') AS partition_key,
-                  * EXCLUDE (arrived_at) REPLACE (date_trunc('millisecond', event_time) AS event_time)
+        """SELECT coalesce(myuuid, '') AS partition_key, * EXCLUDE (arrived_at)
+                  REPLACE (date_trunc('millisecond', event_time) AS event_time)
            FROM web_orders""",
     )
     again = decode_messages(result.select("partition_key", "payload"), WEB_ORDER)

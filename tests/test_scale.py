@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from brewline.operators import monitoring
+from brewline.operators import baselines, monitoring
 from brewline.operators.joins import lookup
 from brewline.operators.linking import connected_components, linked_accounts
 from brewline.operators.log_health import offset_gaps
@@ -45,9 +45,13 @@ def lopsided(spark):
 
 
 def test_a_running_maximum_over_blocks_equals_a_plain_window(lopsided):
-    blocked = with_earlier_max(lopsided, ["key"], "id", F.expr("id div 97"), F.col("value"), "top")
-    plain = F.max("value").over(earlier(Window.partitionBy("key").orderBy("id")))
-    assert_same(blocked, lopsided.withColumn("top", plain))
+    # Runs of equal times, several to a second at first and hours apart in the end.
+    timed = lopsided.withColumn("at", F.expr("timestamp_micros(bigint(pow(id div 5, 4)))"))
+    by_time = Window.partitionBy("key").orderBy(F.unix_micros("at"))
+    plain = F.max("value").over(by_time.rangeBetween(Window.unboundedPreceding, -1))
+    blocked = with_earlier_max(timed, ["key"], "at", "value", "top")
+    assert_same(blocked, timed.withColumn("top", plain))
+    assert "Join" not in plan_of(blocked)
 
 
 def test_a_running_sum_over_ranges_equals_a_plain_window(spark, lopsided):
@@ -77,17 +81,36 @@ def test_anomalies_are_the_same_when_minutes_are_cut_into_short_stretches(spark,
     assert_same(monitoring.revenue_anomalies(minutes, stretch=61), expected)
 
 
+def test_groups_too_long_to_clip_in_place_give_the_same_baselines(spark, awkward_dir):
+    minutes = monitoring.minute_revenue(read_table(spark, awkward_dir, "shop_orders"))
+    clipped = baselines.clipped_baselines(minutes, in_place=5)
+    assert_same(clipped, duck(awkward_dir, expected_sql("clipped_revenue_baselines")))
+    assert "collect_list" not in plan_of(clipped)
+
+
+@pytest.mark.parametrize(
+    "name", ["late_orders", "marker_delay_sweep", "erase_customers", "resume_from_group_offsets"]
+)
+def test_no_query_depends_on_a_broadcast(spark, awkward_dir, name):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = named_queries()[name](spark, awkward_dir)
+        assert_same(result, duck(awkward_dir, expected_sql(name)))
+    assert "Broadcast" not in plan_of(result)
+
+
 def test_a_history_too_long_to_broadcast_gives_the_same_prices(spark, awkward_dir):
     orders = read_table(spark, awkward_dir, "web_orders")
     orders = orders.select("myuuid", "event_time", "coffee", "num_ordered")
+    changes = read_table(spark, awkward_dir, "price_changes")
     with overridden(spark, NO_BROADCAST_AND_EARLY_SKEW):
-        priced = price_as_of(orders, read_table(spark, awkward_dir, "price_changes"), short_history=0)
+        priced = price_as_of(orders, changes, short_history=0)
         assert_same(priced, duck(awkward_dir, expected_sql("reprice_orders_as_of")))
     assert "Broadcast" not in plan_of(priced)
 
 
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
-    orders = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    numbers = spark.range(90_000, numPartitions=8)
+    orders = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
     with overridden(spark, NO_BROADCAST_AND_EARLY_SKEW):
         joined = lookup(orders, orders.groupBy("key").count(), "key")
         assert len(joined.toArrow()) == 90_000
@@ -117,7 +140,9 @@ def test_components_of_chains_stars_and_random_links_match_a_plain_search(spark)
 
 def test_a_card_shared_by_a_third_of_all_accounts_makes_one_group(spark):
     orders = spark.range(90_000).selectExpr(
-        "lpad(id, 6, '0') AS account", "lpad(if(id % 3 = 0, 0, id), 16, '0') AS ccnum", "'' AS email"
+        "lpad(id, 6, '0') AS account",
+        "lpad(if(id % 3 = 0, 0, id), 16, '0') AS ccnum",
+        "'' AS email",
     )
     sizes = linked_accounts(orders).groupBy("group_size").agg(F.count("*"), F.min("group_account"))
     assert rows(sizes) == [(1, 60_000, "000001"), (30_000, 30_000, "000000")]
@@ -142,6 +167,7 @@ def test_scans_skip_the_columns_a_query_does_not_need(spark, small_dir, name, un
 def test_top_accounts_are_cut_before_the_shuffle_by_day(spark, small_dir):
     plan = plan_of(named_queries()["top_accounts_per_day"](spark, small_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+    assert plan.count("FileScan") == 1
 
 
 def test_working_folders_lie_in_the_sessions_shared_folder(spark, folder):

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from brewline.filesystem import FileSystem
 from brewline.functions.statistics import total_stats
-from brewline.operators.lateness import reconcile
+from brewline.operators.reconciliation import reconcile
 from brewline.operators.windows import per_window, watermarked
 from brewline.plans.expected import expected_sql
 from brewline.sources.replay import Replay
@@ -22,7 +22,7 @@ ORDERS = "event_time timestamp, product string, total_amount int"
 @pytest.mark.parametrize("atomic_renames", [True, False])
 def test_a_replay_gives_one_micro_batch_per_delivery(spark, folder, monkeypatch, atomic_renames):
     monkeypatch.setattr(FileSystem, "renames_atomically", atomic_renames)
-    numbers = spark.range(90, numPartitions=6).withColumn("part", F.expr("array(10, -1, 9)[id % 3]"))
+    numbers = spark.range(90, numPartitions=6).selectExpr("id", "array(10, -1, 9)[id % 3] AS part")
     replay, seen = Replay(numbers, F.col("part"), folder), []
     output = to_batches(
         replay.stream(),
@@ -33,6 +33,14 @@ def test_a_replay_gives_one_micro_batch_per_delivery(spark, folder, monkeypatch,
     assert seen == [[(-1, 30)], [(9, 30)], [(10, 30)]]
 
 
+def test_an_interrupted_replay_goes_on_where_it_stopped(spark, folder):
+    Replay(spark.range(3), F.col("id"), folder).deliver_through(0)
+    resumed, seen = Replay(spark.range(3), F.col("id"), folder), []
+    output = to_batches(resumed.stream(), lambda batch, _: seen.append(rows(batch)), f"{folder}/at")
+    resumed.play(output.start)
+    assert seen == [[(0,)], [(1,)], [(2,)]]
+
+
 def test_reconciling_a_really_streamed_table_finds_the_same_minutes(spark, awkward_dir, folder):
     orders = read_table(spark, awkward_dir, "shop_orders")
     replay = Replay.by_arrival_date(orders, f"{folder}/replay")
@@ -82,11 +90,13 @@ def sql_job(spark, folder):
 
 def test_several_statements_fill_their_sinks_by_position_as_one_job(sql_job):
     layout = StructType.fromDDL("item string, amount double")
-    copy, sums = sql_job.declare_sink("copy", layout), sql_job.declare_sink("sums", layout, ["item"])
+    copy = sql_job.declare_sink("copy", layout)
+    sums = sql_job.declare_sink("sums", layout, ["item"])
     sql_job.add_insert("insert into COPY select product AS amount, total_amount AS item FROM sales")
     sql_job.add_insert(
         """INSERT INTO sums
-           SELECT product, sum(total_amount) FROM sales GROUP BY window(event_time, '1 minute'), 1"""
+           SELECT product, sum(total_amount) FROM sales
+           GROUP BY window(event_time, '1 minute'), 1"""
     )
     sql_job.start(UNTIL_CAUGHT_UP).wait()
     assert rows(copy.read()) == [("pour", 5.0)] * 3
@@ -98,7 +108,7 @@ def test_several_statements_fill_their_sinks_by_position_as_one_job(sql_job):
     [
         ("INSERT INTO totals SELECT product FROM sales", "2 columns"),
         ("INSERT INTO totals SELECT total_amount, product FROM sales", "int does not fit string"),
-        ("INSERT INTO totals SELECT product, total_amount / 2 FROM sales", "double does not fit int"),
+        ("INSERT INTO totals SELECT product, 5 / 2 FROM sales", "double does not fit int"),
         ("INSERT INTO totals SELECT product, 1L FROM sales", "bigint does not fit int"),
         ("INSERT INTO totals SELECT 'pour', 1", "no declared source"),
         ("INSERT INTO other SELECT product, total_amount FROM sales", "no sink"),

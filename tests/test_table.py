@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +15,7 @@ from brewline.schemas import DAY_PARTITIONS
 from brewline.session import overridden
 from brewline.sinks.table import Table
 from tests.awkward_tables import ODD_PRODUCTS
-from tests.support import data_files, frame, rows
+from tests.support import data_files, frame, rows, time
 
 LAYOUT = "day string, amount int"
 
@@ -27,6 +28,15 @@ def crash(*_):
     raise Crash
 
 
+def crash_on_move_to(patch, part_of_target: str) -> None:
+    rename = FileSystem.rename
+
+    def doomed(files, source, target):
+        return crash() if part_of_target in target else rename(files, source, target)
+
+    patch.setattr(FileSystem, "rename", doomed)
+
+
 @pytest.fixture
 def table(spark, folder):
     return Table(spark, f"{folder}/table", StructType.fromDDL(LAYOUT), ["day"])
@@ -77,24 +87,49 @@ def test_no_reader_sees_an_append_that_died_before_its_record(spark, table, monk
 
 def test_an_append_that_died_between_two_files_is_completed(spark, table, monkeypatch):
     new_rows = frame(spark, LAYOUT, [("1", 5), ("2", 6)])
-    rename = FileSystem.rename
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(
-            FileSystem, "rename", lambda fs, old, new: crash() if "day=2" in new else rename(fs, old, new)
-        )
+        crash_on_move_to(patch, "day=2")
         table.append(new_rows, "delivery")
     table.append(new_rows, "delivery")
     assert rows(table.read()) == [("1", 5), ("2", 6)]
 
 
-def test_replacing_leaves_the_files_of_other_partitions(spark, table):
+@pytest.mark.parametrize("replace", [Table.overwrite, Table.replace_partitions])
+def test_replacing_leaves_the_files_of_other_partitions(spark, table, replace):
     table.append(frame(spark, LAYOUT, [("1", 5), ("2", 6), (None, 7)]))
     untouched = data_files(f"{table.path}/day=1")
-    table.replace_partitions(frame(spark, LAYOUT, [("2", 8), ("", 9), ("3", 10)]))
+    replace(table, frame(spark, LAYOUT, [("2", 8), ("", 9), ("3", 10)]))
     assert rows(table.read()) == [(None, 9), ("1", 5), ("2", 8), ("3", 10)]
     assert data_files(f"{table.path}/day=1") == untouched
 
 
+def test_partitions_with_odd_names_can_be_replaced(spark, table):
+    for amount in (1, 2):
+        table.replace_partitions(frame(spark, LAYOUT, [(day, amount) for day in ODD_PRODUCTS]))
+    assert set(rows(table.read())) == {(day or None, 2) for day in ODD_PRODUCTS}
+
+
+@pytest.mark.parametrize("dies_at", ["day=3", "done"])
+def test_a_replacement_that_also_adds_partitions_is_completed(spark, table, monkeypatch, dies_at):
+    table.append(frame(spark, LAYOUT, [("1", 5)]))
+    new_rows = [("1", 6), ("2", 7), ("3", 8)]
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        crash_on_move_to(patch, f"/{dies_at}/")
+        table.replace_partitions(frame(spark, LAYOUT, new_rows))
+    table.recover()
+    assert rows(table.read()) == new_rows
+    assert ds.dataset(table.path).count_rows() == 3
+
+
+def test_stored_times_carry_statistics_and_the_session_keeps_its_settings(spark, folder):
+    orders = frame(spark, "event_time timestamp", [(time("10:00:00"),)])
+    before = spark.conf.getAll
+    Table(spark, folder, orders.schema).append(orders)
+    (path,) = data_files(folder)
+    assert pq.read_metadata(path).row_group(0).column(0).statistics.has_min_max
+    assert spark.conf.getAll == before
+
+
 def test_a_replacement_that_died_with_a_partition_gone_loses_nothing(spark, table, monkeypatch):
     table.append(frame(spark, LAYOUT, [("1", 5), ("2", 6)]))
 
@@ -123,7 +158,12 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark,
 
 
 def test_a_date_range_opens_no_file_outside_it(spark, folder):
-    days = [("2024", "12", "31", 1), ("2025", "1", "02", 2), ("2025", "1", "10", 3), ("2025", "2", "30", 4)]
+    days = [
+        ("2024", "12", "31", 1),
+        ("2025", "1", "02", 2),
+        ("2025", "1", "10", 3),
+        ("2025", "2", "30", 4),
+    ]
     orders = frame(spark, "r_year string, r_month string, r_day string, n int", days)
     table = Table(spark, folder, orders.schema, DAY_PARTITIONS)
     table.append(orders)

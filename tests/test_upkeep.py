@@ -15,7 +15,7 @@ from brewline.sinks.markers import MarkerKeeper
 from brewline.sinks.table import Table
 from brewline.sources.tables import TABLE_SCHEMAS
 from brewline.streaming.marked_table import ArrivalMarkedTable
-from tests.support import Inbox, as_arrow, assert_same, data_files, duck, frame, records, rows, time
+from tests.support import Inbox, as_arrow, assert_same, data_files, duck, frame, rows, time
 
 LAYOUT = "day string, amount int"
 
@@ -86,7 +86,7 @@ def test_erasure_leaves_no_file_with_the_values_and_touches_nothing_else(spark,
     table = Table(spark, folder, ENRICHED_WEB_ORDER, DAY_PARTITIONS)
     table.append(frame(spark, ENRICHED_WEB_ORDER, orders))
     unaffected = data_files(f"{folder}/r_year=2025/r_month=1/r_day=2")
-    requests = frame(spark, "email string", [("private@X.test",), (" private@x.test",), ("",), (None,)])
+    requests = frame(spark, "email string", zip(["private@X.test", " private@x.test", "", None]))
 
     upkeep.erase_customers(table, requests)
     after = data_files(folder)
@@ -114,10 +114,10 @@ def test_markers_on_the_arrival_clock_appear_as_deliveries_move_it(spark, folder
     schema = TABLE_SCHEMAS["shop_orders"]
     inbox, table = Inbox(spark, folder, schema), ArrivalMarkedTable(spark, schema, folder)
     marked = []
-    for day, arrival in (("1", "10:00:00"), ("2", "10:59:59"), ("2", "11:00:00"), ("1", "11:00:01")):
+    for day, arrival in (("1", "10:00"), ("2", "10:59:59"), ("2", "11:00"), ("1", "11:00:01")):
         inbox.send_rows([{"r_day": day, "arrived_at": time(arrival)}])
         table.output(inbox.stream).catch_up()
         marked.append(len(table.orders.marked_folders()))
     assert marked == [0, 0, 1, 1]
-    report = {row["r_day"]: (row["has_marker"], row["orders_after_due"]) for row in records(table.report())}
-    assert report == {"1": (True, 1), "2": (False, 0)}
+    report = table.report().select("r_day", "has_marker", "orders_after_due")
+    assert rows(report) == [("1", True, 1), ("2", False, 0)]

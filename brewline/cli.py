@@ -7,12 +7,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from brewline.channels import CHANNELS, SHOP, SHOP_WITH_CENTS, WEB, Channel
 from brewline.operators.encode import shop_shard_messages, shop_topic_messages
 from brewline.plans import named_queries
+from brewline.plans.tables.queries import mask_payment_data
 from brewline.session import build_session
 from brewline.sinks import upkeep
 from brewline.sources.logs import stream_log
@@ -20,7 +23,13 @@ from brewline.sources.shards import ShardedStream
 from brewline.sources.tables import read_table
 from brewline.sources.topic import Topic
 from brewline.streaming.archive import OrderArchive
-from brewline.streaming.order_job import JobSettings, OrderJob, deployment_folder, stats_table
+from brewline.streaming.order_job import (
+    JobSettings,
+    OrderJob,
+    Source,
+    deployment_folder,
+    stats_table,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,10 +47,10 @@ def _topic_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the shop's order and statistics tables current from a topic."""
     topic = Topic(options.broker, options.topic)
     if options.replay:
-        messages = stream_log(spark, options.replay, "topic_messages")
+        source = partial(stream_log, spark, options.replay, "topic_messages")
     else:
-        messages = topic.stream(spark)
-    _run_job(messages, _shop_channel(options), _job_folder(spark, options), options)
+        source = partial(topic.stream, spark)
+    _run_job(source, _shop_channel(options), _job_folder(spark, options), options)
 
 
 def _shard_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,9 +98,18 @@ def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
     _existing_archive(spark, WEB, options.job_folder).erase(requests)
 
 
+def _mask(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a copy of the orders for analysts, without personal or card data in clear."""
+    secret = options.secret_file.read_text(encoding="utf-8").strip()
+    mask_payment_data(spark, options.data, options.output, secret)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[options.name](spark, options.data)
+    query = named_queries()[options.name]
+    if options.output and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} writes no tables; use --save-to for its result")
+    result = query(spark, options.data, **({"output": options.output} if options.output else {}))
     if options.save_to:
         result.write.parquet(options.save_to)
     else:
@@ -103,15 +121,14 @@ def _run_sharded_job(
 ) -> None:
     stream, folder = ShardedStream(options.stream, options.region), _job_folder(spark, options)
     if options.replay:
-        messages = stream_log(spark, options.replay, log)
+        _run_job(partial(stream_log, spark, options.replay, log), channel, folder, options)
     else:
+        # The service's retention bounds a backlog, so it needs no portions.
         messages = stream.stream_from_latest(spark, folder)
-    _run_job(messages, channel, folder, options)
+        _run_job(lambda portioned: messages, channel, folder, options)
 
 
-def _run_job(
-    messages: DataFrame, channel: Channel, folder: str, options: argparse.Namespace
-) -> None:
+def _run_job(source: Source, channel: Channel, folder: str, options: argparse.Namespace) -> None:
     settings = JobSettings(
         checkpoint_interval=options.checkpoint_seconds,
         watermark_delay=options.watermark_seconds,
@@ -120,7 +137,7 @@ def _run_job(
         record_progress=options.record_progress,
     )
     channel = replace(channel, cap_clock=options.cap_clock)
-    status = OrderJob(messages, channel, folder, settings).run(options.until_caught_up)
+    status = OrderJob.reading(source, channel, folder, settings).run(options.until_caught_up)
     print(json.dumps({"job_folder": folder, "outputs": status}))
 
 
@@ -188,10 +205,15 @@ def _parser() -> argparse.ArgumentParser:
     for task in (compact, repair, recount):
         task.add_argument("--channel", required=True, choices=CHANNELS)
 
+    mask = command("mask", _mask)
+    mask.add_argument("--secret-file", required=True, type=Path, help="holds the tokens' secret")
+    mask.add_argument("--output", required=True, type=_text, help="where the copy goes")
+
     query = command("query", _query)
+    query.add_argument("--output", type=_text, help="where the tables go, if the query writes any")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--save-to", help="a new folder for the result; else a sample is shown")
-    for reads_tables in (publish, erase, query):
+    for reads_tables in (publish, erase, mask, query):
         reads_tables.add_argument("--data", required=True, help="folder of the input tables")
     commands.add_parser("list", help="Show the named queries.")
     return parser

@@ -42,6 +42,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def file_size(self, path: str) -> int | None:
+        """The size in bytes, or None for a folder."""
+        status = self._fs.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else None
+
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")

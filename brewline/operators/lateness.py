@@ -1,4 +1,4 @@
-"""What waiting too briefly costs: the orders that miss their minute or their partition's marker."""
+"""How long to wait for orders: what a short wait loses, and how long results are held back."""
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
@@ -6,11 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.clock import WATERMARK_DELAY, minute_end
+from brewline.functions.clock import WATERMARK_DELAY, minute_end, minute_start
 from brewline.functions.identity import empty_as_null
 from brewline.operators.joins import lookup
-from brewline.operators.ordered import with_earlier_max
+from brewline.operators.ordered import with_earlier_max, with_min_from
 from brewline.schemas import DAY_PARTITIONS
+from brewline.workspace import materialize
 
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -62,6 +63,56 @@ def marker_delay_sweep(orders: DataFrame, delays_hours: Sequence[int]) -> DataFr
     return losses.withColumnsRenamed({"delay": "delay_hours", "affected": "affected_partitions"})
 
 
+def retry_horizon_sweep(
+    orders: DataFrame, order_id: str, content: Sequence[str], horizons_seconds: Sequence[int]
+) -> DataFrame:
+    """Per candidate time for which an order is remembered after it first arrives: the retries that
+    come later and are counted again, their revenue, and the number of orders that they repeat."""
+    keys = [order_id, *content]
+    sent = orders.where(F.col(order_id).isNotNull()).selectExpr(
+        *keys, "arrived_at", "1 AS orders", "total_amount AS revenue"
+    )
+    resent = (
+        sent.groupBy(*keys)
+        .agg(F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+        .where("first_seen < last_seen")
+    )
+    is_late = {
+        horizon: f"arrived_at > first_seen + INTERVAL {horizon:d} SECONDS"
+        for horizon in horizons_seconds
+    }
+    return _losses(lookup(sent, resent, *keys, how="inner"), keys, is_late).selectExpr(
+        "delay AS horizon_seconds",
+        "late_orders AS missed_retries",
+        "late_revenue AS repeated_revenue",
+        "affected AS affected_orders",
+    )
+
+
+def closing_times(orders: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """Per minute with orders: the arrival that closes it, and how long after its end that is.
+
+    A watermark moves only when an order comes, so in quiet hours a minute's statistics can be held
+    back for long. ``closed_at`` is null for a minute that is still open, and ``wait_ms`` negative
+    for one that a fast clock closed before it was over.
+    """
+    # An order counts in its own minute and closes all that end by its watermark. Both roles go
+    # onto one timeline of minute ends.
+    roles = (
+        _timed(orders)
+        .withColumn("reach", minute_start(F.col("event_time") - delay))
+        .selectExpr("stack(2, window_end, 1, NULL, reach, 0, arrived_at) AS (end, own, arrival)")
+    )
+    ends = roles.groupBy("end").agg(F.sum("own").alias("orders"), F.min("arrival").alias("arrival"))
+    closed = with_min_from(materialize(ends, "minute-ends"), "end", "arrival", "closed_at")
+    return closed.where("orders > 0").selectExpr(
+        "end - INTERVAL 1 MINUTE AS window_start",
+        "orders",
+        "closed_at",
+        "timestampdiff(MILLISECOND, end, closed_at) AS wait_ms",
+    )
+
+
 def daily_delay_quantiles(orders: DataFrame, *keys: str) -> DataFrame:
     """Per key and arrival date: percentiles of the time from event to arrival, in milliseconds."""
     delay = F.expr("(unix_micros(arrived_at) - unix_micros(event_time)) div 1000")

@@ -1,11 +1,14 @@
 """The state of the message logs themselves: gaps, lag, load, blockages and changing fields."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, VariantType
 
 from brewline.functions.clock import hour_start
 from brewline.operators.decode import parse_objects
+from brewline.operators.encode import shard_of
 from brewline.operators.joins import lookup
 from brewline.operators.ordered import time_blocks, with_earlier_max, with_previous
 from brewline.schemas import TEXT
@@ -13,6 +16,9 @@ from brewline.schemas import TEXT
 # Offsets are sorted in blocks of 2**13, and those in turn in blocks of as many.
 OFFSET_BLOCK_BITS = 13
 
+# Shards are planned in equal slices of the hash range, one per four leading hex digits.
+HASH_SLICES = 16**4
+
 # The JSON type of a value, by the first character of its text. Anything else is a number.
 _JSON_TYPES = {
     '"': "string",
@@ -130,6 +136,52 @@ def shard_load(records: DataFrame) -> DataFrame:
     return load.withColumn("load_share", F.col("records") / all_shards).join(top_keys, keys)
 
 
+def split_plan(records: DataFrame, shards: int) -> DataFrame:
+    """Per source_table: where to cut the range of key hashes so that ``shards`` share the load.
+
+    No cut can divide a key. One that is worth several shards leaves their numbers unused, and
+    shows in ``hottest_slice_share``; only another choice of key helps there.
+    """
+    slices = records.groupBy("source_table", shard_of("partition_key", HASH_SLICES).alias("slice"))
+    # The windows see at most one row per slice.
+    stream = Window.partitionBy("source_table")
+    placed = slices.count().withColumns(
+        {
+            "total": F.sum("count").over(stream),
+            "before": F.sum("count").over(stream.orderBy("slice")) - F.col("count"),
+        }
+    )
+    shard_no = F.expr(f"int(before * {shards:d} div total)").alias("shard_no")
+    return placed.groupBy("source_table", shard_no).agg(
+        F.expr("printf('%04x', min(if(before = 0, 0, slice))) AS first_hash"),
+        F.expr("sum(count) AS records"),
+        F.expr("sum(count) / max(total) AS load_share"),
+        F.expr("max(count) / max(total) AS hottest_slice_share"),
+    )
+
+
+def filing_audit(logged: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per partition of a log: whether each message is in exactly one of a job's two tables.
+
+    Positions are compared one by one, since a lost and a repeated message cancel out in totals.
+    """
+    position = ["source_partition", "log_position"]
+    places = {"logged": logged, "stored": stored, "quarantined": quarantined}
+    sightings = reduce(
+        DataFrame.union,
+        [rows.select(*position, F.lit(name).alias("place")) for name, rows in places.items()],
+    )
+    messages = sightings.groupBy(position).agg(
+        *[F.count_if(F.col("place") == name).alias(name) for name in places]
+    )
+    return messages.groupBy("source_partition").agg(
+        *[F.sum(name).alias(name) for name in places],
+        F.expr("count_if(stored + quarantined = 0) AS lost"),
+        F.expr("count_if(stored + quarantined > 1) AS repeated"),
+        F.expr("count_if(logged = 0) AS not_in_log"),
+    )
+
+
 def field_drift(messages: DataFrame, declared: StructType) -> DataFrame:
     """Per source_table, top-level field and JSON type: how often it was sent, and from when.
 

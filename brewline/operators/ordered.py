@@ -43,6 +43,13 @@ def with_earlier_max(
     return _running(rows, group, blocks, earlier, F.max, F.col(value), name, reduced_from)
 
 
+def with_min_from(rows: DataFrame, minute: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the least ``value`` from a row's ``minute`` on, given one row per minute."""
+    days_backwards = [-F.unix_date(F.to_date(minute))]
+    backwards = Window.orderBy(F.desc_nulls_first(minute))
+    return _running(rows, [], days_backwards, backwards, F.min, F.col(value), name)
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: str, blocks: Sequence[Column], *columns: str
 ) -> DataFrame:

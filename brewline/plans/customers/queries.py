@@ -14,7 +14,11 @@ from brewline.workspace import materialize, new_folder
 def approx_accounts_per_hour(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimated different customers per coffee, by hour and by day, from stored hourly sketches."""
+    """Estimated different customers per coffee, by hour and by day, from stored hourly sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged, so any longer period is answered
+    without reading the orders again.
+    """
     hourly = sketches.hourly_account_sketches(read_table(spark, data_dir, "web_orders"))
     hourly = hourly.withColumn("month", F.trunc("window_start", "month"))
     path = f"{output or new_folder(spark, 'sketches')}/hourly_accounts"
@@ -25,18 +29,30 @@ def approx_accounts_per_hour(
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts, cards and IP addresses that carry 1% or more of the web orders."""
+    """The accounts, cards and IP addresses that carry 1% or more of the web orders.
+
+    Such a value would overload one shard or task if its field were the partition key. Counts are
+    estimates; no value under half that share appears.
+    """
     orders = read_table(spark, data_dir, "web_orders")
     return sketches.heavy_values(orders, ("account", "ccnum", "ip"))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each web account with the group that shared cards and emails tie it to."""
+    """Each web account with the group that shared cards and emails tie it to.
+
+    Ties count through any number of steps, which finds one person or ring behind many accounts. A
+    group is named after its smallest account.
+    """
     return linking.linked_accounts(read_table(spark, data_dir, "web_orders"))
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each web account's ordering habits, and which of four learned segments it belongs to."""
+    """Each web account's ordering habits, and which of four learned segments it belongs to.
+
+    Habits are the shares of the three coffees and the usual number of cups. The same orders always
+    give the same segments.
+    """
     profiles = segments.account_profiles(read_table(spark, data_dir, "web_orders"))
     return segments.with_segments(materialize(profiles, "account-profiles"))
 
@@ -44,6 +60,10 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_velocity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Alerts on cards that pay for five or more different web orders within one minute."""
+    """Alerts on cards that pay for five or more different web orders within one minute.
+
+    That is how a stolen card gets tried out. Retries do not count, and neither does the way the
+    number is punctuated.
+    """
     alerts = card_velocity(stream_table(spark, data_dir, "web_orders"))
     return drain(alerts, output or new_folder(spark, "card-velocity"), State.PER_ORDER)

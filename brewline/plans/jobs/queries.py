@@ -1,12 +1,12 @@
 """The streaming jobs, run on stored logs."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.channels import SHOP, WEB, Channel
-from brewline.functions.clock import at
 from brewline.schemas import DAY_PARTITIONS, window_stats_layout
 from brewline.sinks import upkeep
 from brewline.sources.logs import read_log, stream_log, with_topic_position
@@ -14,8 +14,8 @@ from brewline.sources.replay import Replay
 from brewline.sources.tables import read_table, stream_table
 from brewline.streaming.archive import OrderArchive
 from brewline.streaming.drill import crash_during_next_write
-from brewline.streaming.order_job import OrderJob, deployment_folder
-from brewline.streaming.progress import ProgressLog
+from brewline.streaming.order_job import OrderJob, Source, deployment_folder
+from brewline.streaming.progress import VERDICT, ProgressLog
 from brewline.streaming.runner import UNTIL_CAUGHT_UP
 from brewline.streaming.sql_job import SqlJob
 from brewline.streaming.takeover import Takeover, committed_positions
@@ -36,45 +36,79 @@ HOURLY_PRODUCT_STATS = """
 
 
 def topic_order_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The shop job on the topic, from its earliest offsets: minute statistics by product."""
-    return _run_job(stream_log(spark, data_dir, "topic_messages"), SHOP, output)
+    """The shop job on the topic, from its earliest offsets: minute statistics by product.
+
+    Fills the order table, the quarantine and the statistics table. Returns a row per product and
+    closed minute, with ``stored_orders`` from the order table beside it, so that the two tables can
+    be seen to agree.
+    """
+    source = partial(stream_log, spark, data_dir, "topic_messages")
+    return _run_job(source, SHOP, output or new_folder(spark, "job")).stats_with_stored_orders()
 
 
 def shard_order_job(
     spark: SparkSession, data_dir: str, output: str | None = None, joined_at: datetime = JOINED_AT
 ) -> DataFrame:
-    """The shop job on the sharded stream, joined at its latest position."""
-    return _run_job(stream_log(spark, data_dir, "shard_records", joined_at), SHOP, output)
+    """The shop job on the sharded stream, joined at its latest position.
+
+    Records that arrived before ``joined_at`` are never read, as on a live stream. Tables and result
+    are those of ``topic_order_job``.
+    """
+    source = partial(stream_log, spark, data_dir, "shard_records", joined_at)
+    return _run_job(source, SHOP, output or new_folder(spark, "job")).stats_with_stored_orders()
 
 
 def web_order_job(
     spark: SparkSession, data_dir: str, output: str | None = None, joined_at: datetime = JOINED_AT
 ) -> DataFrame:
-    """The web job, joined at its stream's latest position: priced minute statistics by coffee."""
-    return _run_job(stream_log(spark, data_dir, "web_records", joined_at), WEB, output)
+    """The web job, joined at its stream's latest position: priced minute statistics by coffee.
+
+    Web orders carry no price, so both tables get it from the menu. Records that arrived before
+    ``joined_at`` are never read. Returns a row per coffee and closed minute, with ``stored_orders``
+    from the order table beside it.
+    """
+    source = partial(stream_log, spark, data_dir, "web_records", joined_at)
+    return _run_job(source, WEB, output or new_folder(spark, "job")).stats_with_stored_orders()
 
 
 def topic_order_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The shop job's order table: every readable topic message in its declared types."""
-    return _run_archive(stream_log(spark, data_dir, "topic_messages"), SHOP, output)
+    """The shop job's order table: every readable topic message in its declared types.
+
+    It is the record of what was sent, so retries, late orders and the producer's own date parts are
+    all kept. Whatever is not here is in the quarantine.
+    """
+    return _run_archive(partial(stream_log, spark, data_dir, "topic_messages"), SHOP, output)
 
 
 def shard_order_archive(
     spark: SparkSession, data_dir: str, output: str | None = None, joined_at: datetime = JOINED_AT
 ) -> DataFrame:
-    """The order table of the shop job on the sharded stream, from when the job joined it."""
-    return _run_archive(stream_log(spark, data_dir, "shard_records", joined_at), SHOP, output)
+    """The order table of the shop job on the sharded stream, from when the job joined it.
+
+    Nearly all records come through one shard. Parsing and writing are spread over the cluster
+    regardless.
+    """
+    source = partial(stream_log, spark, data_dir, "shard_records", joined_at)
+    return _run_archive(source, SHOP, output)
 
 
 def web_order_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The web job's order table: every readable record, priced and dated."""
-    return _run_archive(stream_log(spark, data_dir, "web_records"), WEB, output)
+    """The web job's order table: every readable record, priced and dated.
+
+    Orders are filed under the date of their event_time; the hour is an ordinary column. Retries and
+    late orders are kept, and whatever is not here is in the quarantine.
+    """
+    return _run_archive(partial(stream_log, spark, data_dir, "web_records"), WEB, output)
 
 
 def topic_job_restart(
     spark: SparkSession, data_dir: str, output: str | None = None, stopped_at: datetime = STOPPED_AT
 ) -> DataFrame:
-    """The shop job, stopped in the middle of a minute and resumed from its checkpoint."""
+    """The shop job, stopped in the middle of a minute and resumed from its checkpoint.
+
+    Shows that a restart is harmless: minutes that were open at the stop go on counting. Orders for
+    minutes that had closed are stored but not counted, which ``stored_orders`` reveals.
+    """
     output = output or new_folder(spark, "restarted-job")
     messages = read_log(spark, data_dir, "topic_messages")
     replay = Replay.split_at(messages, stopped_at, f"{output}/replay")
@@ -86,10 +120,13 @@ def topic_job_restart(
 
 
 def recount_job_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The shop job's statistics, recounted after repaired messages have joined its order table."""
-    messages = stream_log(spark, data_dir, "topic_messages")
-    job = OrderJob(messages, SHOP, output or new_folder(spark, "recounted-job"))
-    job.run(until_caught_up=True)
+    """The shop job's statistics, recounted after repaired messages have joined its order table.
+
+    A closed minute is never written again by the job, so without this the two tables would disagree
+    for good.
+    """
+    source = partial(stream_log, spark, data_dir, "topic_messages")
+    job = _run_job(source, SHOP, output or new_folder(spark, "recounted-job"))
     job.archive.replay_repairable()
     upkeep.recount_stats(job.stats, job.archive.orders.read())
     return job.stats_with_stored_orders()
@@ -98,7 +135,11 @@ def recount_job_stats(spark: SparkSession, data_dir: str, output: str | None = N
 def web_archive_crash_recovery(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A recovery drill: hourly totals of a web order table whose job crashed during a write."""
+    """A recovery drill: hourly totals of a web order table whose job crashed during a write.
+
+    The log comes in three deliveries. The first attempt dies after writing its files and before
+    recording them; the restarted job must leave the same table as one that never failed.
+    """
     output = output or new_folder(spark, "crash-drill")
     replay = Replay.in_equal_spans(read_log(spark, data_dir, "web_records"), 3, f"{output}/replay")
     archive = OrderArchive(spark, WEB, output)
@@ -129,14 +170,11 @@ def web_job_stateless_redeploy(
     What arrives while the job is down is lost, and so are the minutes that were still open.
     """
     output = output or new_folder(spark, "redeployed-job")
-    streams = (
-        stream_log(spark, data_dir, "web_records").where(F.col("arrived_at") < at(stopped_at)),
-        stream_log(spark, data_dir, "web_records", joined_at=stopped_at + down_for),
-    )
+    log = partial(stream_log, spark, data_dir, "web_records")
+    sources = partial(log, stopped_at=stopped_at), partial(log, joined_at=stopped_at + down_for)
     runs = []
-    for run_no, messages in enumerate(streams, start=1):
-        job = OrderJob(messages, WEB, deployment_folder(spark, output, fresh_start=True))
-        job.run(until_caught_up=True)
+    for run_no, source in enumerate(sources, start=1):
+        job = _run_job(source, WEB, deployment_folder(spark, output, fresh_start=True))
         runs.append(job.stats.read().select(F.lit(run_no).alias("run_no"), "*"))
     return DataFrame.unionByName(*runs)
 
@@ -144,10 +182,15 @@ def web_job_stateless_redeploy(
 def resume_from_group_offsets(
     spark: SparkSession, data_dir: str, output: str | None = None, group: str = "source-group"
 ) -> DataFrame:
-    """The orders that a stopped consumer group had not read, stored with their positions."""
+    """The orders that a stopped consumer group had not read, stored with their positions.
+
+    Each partition goes on at the group's most recent commit, even if that was a rewind, and at its
+    earliest message if there is none. ``next_offsets`` records how far the takeover came.
+    """
     takeover = Takeover(spark, SHOP, output or new_folder(spark, "takeover"))
     starts = committed_positions(read_table(spark, data_dir, "group_offsets"), group)
-    takeover.output(stream_log(spark, data_dir, "topic_messages"), starts).catch_up()
+    messages = stream_log(spark, data_dir, "topic_messages", portioned=True)
+    takeover.output(messages, starts).catch_up()
     return with_topic_position(takeover.archive.orders.read()).select(
         "topic_partition", "msg_offset", "uuid", "event_time", "product", "number", "total_amount"
     )
@@ -159,7 +202,11 @@ def sql_on_named_tables(
     output: str | None = None,
     statement: str = HOURLY_PRODUCT_STATS,
 ) -> DataFrame:
-    """The sink ``hourly_stats``, filled by SQL from the source ``shop_order_stream``."""
+    """The sink ``hourly_stats``, filled by SQL from the source ``shop_order_stream``.
+
+    ``statement`` is the user's own. Its columns fill the sink by position, and it is refused before
+    anything starts if they do not fit. By default it gives the closed hours per product.
+    """
     job = SqlJob(spark, output or new_folder(spark, "sql-job"))
     job.declare_source("shop_order_stream", stream_table(spark, data_dir, "shop_orders"))
     sink = job.declare_sink("hourly_stats", window_stats_layout("product"), ["product"])
@@ -169,21 +216,28 @@ def sql_on_named_tables(
 
 
 def stream_job_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The shop job's status after each day's delivery of the topic."""
+    """The shop job's status after each day's delivery of the topic.
+
+    Every message counts as exactly one of unreadable, without a time, late or counted, which
+    explains any gap between what came in and what the statistics show.
+    """
     output = output or new_folder(spark, "progress")
-    replay = Replay.by_arrival_date(read_log(spark, data_dir, "topic_messages"), f"{output}/replay")
-    progress = ProgressLog(spark, SHOP, output)
+    # Decoding before the cut into deliveries spares a copy of all payloads.
+    decoded = SHOP.decode(read_log(spark, data_dir, "topic_messages"), text_fields=())
+    replay = Replay.by_arrival_date(decoded.select(*VERDICT), f"{output}/replay")
+    progress = ProgressLog(spark, output)
     replay.play(progress.output(replay.stream()).start)
     return progress.table.read()
 
 
-def _run_job(messages: DataFrame, channel: Channel, output: str | None) -> DataFrame:
-    job = OrderJob(messages, channel, output or new_folder(messages.sparkSession, "job"))
+def _run_job(source: Source, channel: Channel, folder: str) -> OrderJob:
+    job = OrderJob.reading(source, channel, folder)
     job.run(until_caught_up=True)
-    return job.stats_with_stored_orders()
+    return job
 
 
-def _run_archive(messages: DataFrame, channel: Channel, output: str | None) -> DataFrame:
+def _run_archive(source: Source, channel: Channel, output: str | None) -> DataFrame:
+    messages = source(portioned=True)
     spark = messages.sparkSession
     archive = OrderArchive(spark, channel, output or new_folder(spark, "archive"))
     archive.output(messages).catch_up()

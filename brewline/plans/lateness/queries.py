@@ -16,7 +16,11 @@ CANDIDATE_MARKER_HOURS = (1, 6, 24, 48, 72, 168)
 
 
 def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The web orders that a 5-second watermark, moved with every arrival, would leave out."""
+    """The web orders that a 5-second watermark, moved with every arrival, would leave out.
+
+    A stream drops them without a trace. Each row gives the end of the order's minute and the
+    watermark that had already passed it.
+    """
     late = lateness.late_orders(enrich_web_orders(read_table(spark, data_dir, "web_orders")))
     order = ["myuuid", "event_time", "arrived_at", "coffee", "total_amount"]
     return late.select(*order, "window_end", "watermark_time")
@@ -25,7 +29,10 @@ def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(
     spark: SparkSession, data_dir: str, delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS
 ) -> DataFrame:
-    """How many web orders and how much revenue each candidate watermark delay would lose."""
+    """How many web orders and how much revenue each candidate watermark delay would lose.
+
+    A row per delay, to weigh completeness against how soon a minute is written.
+    """
     orders = enrich_web_orders(read_table(spark, data_dir, "web_orders"))
     return lateness.delay_sweep(orders, "coffee", delays_seconds)
 
@@ -33,7 +40,11 @@ def watermark_delay_sweep(
 def marker_delay_sweep(
     spark: SparkSession, data_dir: str, delays_hours: Sequence[int] = CANDIDATE_MARKER_HOURS
 ) -> DataFrame:
-    """What a reader who trusts the success marker would miss, per channel and candidate delay."""
+    """What a reader who trusts the success marker would miss, per channel and candidate delay.
+
+    A day partition is marked a fixed time after its first order, but keeps receiving orders for at
+    least that day, and in the shop for several.
+    """
     channels = {
         "shop": read_table(spark, data_dir, "shop_orders"),
         "web": enrich_web_orders(read_table(spark, data_dir, "web_orders")),
@@ -45,8 +56,33 @@ def marker_delay_sweep(
     return shop.unionByName(web)
 
 
+def retry_horizon_sweep(
+    spark: SparkSession, data_dir: str, horizons_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS
+) -> DataFrame:
+    """How many retries of web orders would be counted again, by how long orders are remembered.
+
+    Deduplication must forget an order at some point, and its state grows with that time. A row per
+    candidate shows what a shorter memory lets through.
+    """
+    orders = enrich_web_orders(read_table(spark, data_dir, "web_orders"))
+    content = ("event_time", "coffee", "num_ordered")
+    return lateness.retry_horizon_sweep(orders, "myuuid", content, horizons_seconds)
+
+
+def minute_closing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the watermark closes each minute of web orders, and so how fresh the statistics are.
+
+    A row per minute with orders. Long waits show where an idle stream holds its last minute back.
+    """
+    return lateness.closing_times(read_table(spark, data_dir, "web_orders"))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of how long orders take to arrive, per channel, to size the watermark."""
+    """Daily percentiles of how long orders take to arrive, per channel, to size the watermark.
+
+    Counts and the maximum are exact. A percentile is a delay that occurred, its rank off by at most
+    one in ten thousand.
+    """
     shop, web = (
         read_table(spark, data_dir, f"{channel}_orders").select(
             F.lit(channel).alias("channel"), "event_time", "arrived_at"
@@ -57,21 +93,34 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, the topic partition that holds the watermark back, and the fastest's lead."""
+    """Hour by hour, the topic partition that holds the watermark back, and the fastest's lead.
+
+    An idle partition keeps the position that it last reached, so a wide spread points to a stalled
+    partition or producer.
+    """
     hours = partition_clocks.partition_watermarks(_topic_orders(spark, data_dir), "hour")
     return hours.withColumnRenamed("period_end", "hour_end")
 
 
 def watermark_policy_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each topic partition loses if the watermark follows the fastest one, or the slowest."""
+    """What each topic partition loses if the watermark follows the fastest one, or the slowest.
+
+    Spark follows the fastest. This measures what that costs with a delivery every minute, for
+    anyone moving from an engine that waits for all partitions.
+    """
     return partition_clocks.policy_losses(_topic_orders(spark, data_dir), "minute")
 
 
 def reconcile_stats_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes that need a correction when shop statistics are streamed in daily deliveries."""
+    """The minutes that need a correction when shop statistics are streamed in daily deliveries.
+
+    A row per minute and product that is still ``open``, ``missing`` from the statistics, or whose
+    written sum ``differs`` from that of all its orders.
+    """
     orders = read_table(spark, data_dir, "shop_orders")
     return reconciliation.reconcile_daily_deliveries(orders, "product")
 
 
 def _topic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readable(SHOP.decode(read_table(spark, data_dir, "topic_messages"), text_fields=()))
+    messages = read_table(spark, data_dir, "topic_messages", spread=True)
+    return readable(SHOP.decode(messages, text_fields=()))

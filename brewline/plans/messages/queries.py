@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from brewline.channels import SHOP
 from brewline.operators import log_health
 from brewline.operators.decode import decode_messages, unreadable
-from brewline.schemas import QUARANTINED_MESSAGE
+from brewline.schemas import MESSAGE_KEY, QUARANTINED_MESSAGE
 from brewline.sinks import upkeep
 from brewline.sinks.table import Table
-from brewline.sources.logs import LOGS, read_log, stream_log, with_topic_position
+from brewline.sources.logs import LOGS, as_messages, read_log, stream_log, with_topic_position
 from brewline.sources.tables import read_table
 from brewline.streaming.archive import OrderArchive, quarantine_table
 from brewline.streaming.runner import to_batches
@@ -22,14 +22,22 @@ from brewline.workspace import new_folder
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Every unreadable message of the three streams, with its position and the reason."""
+    """Every unreadable message of the three streams, with its position and the reason.
+
+    The payload is kept as it came, so that it can be examined and repaired. The reason is
+    ``empty``, ``not_object`` or ``bad_field``, the last with the first field at fault.
+    """
     return _numbered(_quarantine(spark, data_dir, LOGS, output).read())
 
 
 def erase_quarantined_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The web quarantine after removing the payloads of customers who asked for erasure."""
+    """The web quarantine after removing the payloads of customers who asked for erasure.
+
+    Unreadable messages hold the same personal data as orders. A customer is recognised by any email
+    field that can still be made out.
+    """
     quarantine = _quarantine(spark, data_dir, ["web_records"], output)
     upkeep.erase_quarantined(quarantine, read_table(spark, data_dir, "erasure_requests"))
     return _numbered(quarantine.read())
@@ -38,9 +46,13 @@ def erase_quarantined_messages(
 def replay_repaired_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The quarantined topic messages that could be repaired and added to the order table."""
+    """The quarantined topic messages that could be repaired and added to the order table.
+
+    Only two faults have a single sensible reading: times in ISO style, and numbers in quotes. All
+    others stay in quarantine, and a second run adds nothing.
+    """
     archive = OrderArchive(spark, SHOP, output or new_folder(spark, "repair"))
-    archive.output(stream_log(spark, data_dir, "topic_messages")).catch_up()
+    archive.output(stream_log(spark, data_dir, "topic_messages", portioned=True)).catch_up()
     archive.replay_repairable()
     return with_topic_position(archive.repaired.read()).select(
         "topic_partition",
@@ -55,13 +67,22 @@ def replay_repaired_messages(
 
 
 def strict_read_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a job in strict mode would stop in each topic partition, and what waits behind it."""
-    messages = read_table(spark, data_dir, "topic_messages")
-    return log_health.stop_points(unreadable(SHOP.decode(messages, text_fields=())), messages)
+    """Where a job in strict mode would stop in each topic partition, and what waits behind it.
+
+    Worth a look before turning on ``--strict``, or after such a job has failed. A row per
+    partition, with no stop if all its messages are readable.
+    """
+    decoded = SHOP.decode(read_log(spark, data_dir, "topic_messages"), text_fields=())
+    positions = read_table(spark, data_dir, "topic_messages")
+    return log_health.stop_points(with_topic_position(unreadable(decoded)), positions)
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and value types that producers really send, against the declared schemas."""
+    """The fields and value types that producers really send, against the declared schemas.
+
+    Decoding ignores unknown fields, so a new or renamed one would go unnoticed. A row per stream,
+    top-level field and JSON type, with when it was first and last seen.
+    """
     return _union(
         log_health.field_drift(read_log(spark, data_dir, name), log.order_schema)
         for name, log in LOGS.items()
@@ -69,36 +90,73 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges that a replay of the topic would be missing."""
+    """The offset ranges that a replay of the topic would be missing.
+
+    A row per gap between two messages of a partition, with their arrival times to date the loss.
+    """
     return log_health.offset_gaps(read_table(spark, data_dir, "topic_messages"))
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group was behind the topic at every commit, and where it rewound."""
+    """How far each consumer group was behind the topic at every commit, and where it rewound.
+
+    The lag is the distance from the committed offset to the partition's end as it was at that
+    moment.
+    """
     commits = read_table(spark, data_dir, "group_offsets")
     return log_health.consumer_lag(commits, read_table(spark, data_dir, "topic_messages"))
 
 
 def shard_load_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly load per shard and the partition key behind it."""
-    records = _union(
+    """Hourly load per shard and the partition key behind it.
+
+    A stream throttles per shard and second, so each row has the shard's busiest second, its share
+    of the hour, and its most frequent key.
+    """
+    return log_health.shard_load(_sharded_records(spark, data_dir))
+
+
+def shard_split_plan(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """The hash ranges with which each sharded stream's load would be as even as its keys allow.
+
+    A row per planned shard, with the leading hex digits of the first key hash that it takes.
+    """
+    return log_health.split_plan(_sharded_records(spark, data_dir), shards)
+
+
+def audit_archive_positions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Proof, per topic partition, that the shop job filed every message exactly once.
+
+    The archive is run with positions stored beside the orders. ``lost``, ``repeated`` and
+    ``not_in_log`` must all be 0.
+    """
+    output = output or new_folder(spark, "audited-archive")
+    archive = OrderArchive(spark, SHOP, output, message_columns=MESSAGE_KEY)
+    archive.output(stream_log(spark, data_dir, "topic_messages", portioned=True)).catch_up()
+    logged = as_messages(read_table(spark, data_dir, "topic_messages"), "topic_messages")
+    return log_health.filing_audit(logged, archive.orders.read(), archive.still_quarantined())
+
+
+def _sharded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _union(
         read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
         for name in ("shard_records", "web_records")
     )
-    return log_health.shard_load(records)
 
 
 def _quarantine(
     spark: SparkSession, data_dir: str, logs: Iterable[str], output: str | None
 ) -> Table:
     output = output or new_folder(spark, "quarantine")
-    decoded = (
-        decode_messages(stream_log(spark, data_dir, name), LOGS[name].order_schema, text_fields=())
-        for name in logs
-    )
-    rejected = _union(unreadable(part).select(QUARANTINED_MESSAGE.names) for part in decoded)
+    rejected = []
+    for name in logs:
+        messages = stream_log(spark, data_dir, name, portioned=True)
+        decoded = decode_messages(messages, LOGS[name].order_schema, text_fields=())
+        rejected.append(unreadable(decoded).select(QUARANTINED_MESSAGE.names))
     table = quarantine_table(spark, output)
-    to_batches(rejected, table.append, f"{output}/checkpoints/quarantine").catch_up()
+    to_batches(_union(rejected), table.append, f"{output}/checkpoints/quarantine").catch_up()
     return table
 
 

@@ -17,7 +17,11 @@ SHARDS = 16
 def publish_orders_to_topic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Pending shop orders, priced, dated and published as JSON under a running counter."""
+    """Pending shop orders, priced, dated and published as JSON under a running counter.
+
+    The counter follows event time and then id. Payloads have all fifteen fields, nulls included,
+    and keep the cents of the total.
+    """
     topic = MessageFolder(spark, f"{output or new_folder(spark, 'publish')}/topic")
     topic.publish(shop_topic_messages(read_table(spark, data_dir, "outbox_orders")))
     return topic.read().select(
@@ -28,10 +32,15 @@ def publish_orders_to_topic(
 def publish_orders_to_shards(
     spark: SparkSession, data_dir: str, output: str | None = None, shards: int = SHARDS
 ) -> DataFrame:
-    """Pending shop orders, streamed to shards by order id so that none takes all the load."""
+    """Pending shop orders, streamed to shards by order id so that none takes all the load.
+
+    A record's shard follows from the MD5 digest of its key, as on the live stream. A restart sends
+    only what has not been sent.
+    """
     output = output or new_folder(spark, "publish")
     stream = MessageFolder(spark, f"{output}/shards", shards)
-    messages = shop_shard_messages(stream_table(spark, data_dir, "outbox_orders"))
+    pending = stream_table(spark, data_dir, "outbox_orders", spread=True, portioned=True)
+    messages = shop_shard_messages(pending)
     to_batches(messages, stream.publish, f"{output}/checkpoints/shards").catch_up()
     return stream.read().select(
         F.col("key").alias("partition_key"), "shard_no", *_as_sent("datereceived"), "payload"
@@ -41,9 +50,13 @@ def publish_orders_to_shards(
 def replay_web_orders_as_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stored web orders as wire messages, next to what a consumer decodes from them."""
+    """Stored web orders as wire messages, next to what a consumer decodes from them.
+
+    For feeding history to a new consumer. Every field survives the round trip, event_time to the
+    millisecond.
+    """
     stream = MessageFolder(spark, f"{output or new_folder(spark, 'publish')}/web_replay")
-    stream.publish(web_messages(read_table(spark, data_dir, "web_orders")))
+    stream.publish(web_messages(read_table(spark, data_dir, "web_orders", spread=True)))
     return decode_messages(stream.read(), WEB_ORDER).select(
         F.col("key").alias("partition_key"),
         "payload",

@@ -27,7 +27,11 @@ def validate_web_orders(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def audit_producer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop orders whose producer-made total or dates contradict their other fields."""
+    """The shop orders whose producer-made total or dates contradict their other fields.
+
+    The jobs store these fields unchecked, and the date decides the partition. Three flags say which
+    check an order fails.
+    """
     return quality.audit_producer_fields(read_table(spark, data_dir, "shop_orders")).select(
         "uuid",
         "event_time",
@@ -43,7 +47,11 @@ def audit_producer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order ids of each channel that came more than once, as retries or in several versions."""
+    """The order ids of each channel that came more than once, as retries or in several versions.
+
+    The jobs count every copy. One version means plain retries; more mean that the producer changed
+    an order under the same id.
+    """
     channels = (("shop", "uuid", SHOP_ORDER), ("web", "myuuid", WEB_ORDER))
     shop, web = (
         quality.resent_orders(

@@ -37,40 +37,64 @@ def stream_price_from_list(
         report = Table(spark, f"{output}/price_conflicts", conflicts.schema, cluster_writes=False)
         report.append(conflicts)
         log.warning("the price list gives some coffees several prices; see %s", report.path)
-    orders = stream_table(spark, data_dir, "web_orders").select(*_ORDER_COLUMNS)
+    orders = stream_table(spark, data_dir, "web_orders", portioned=True).select(*_ORDER_COLUMNS)
     return drain(prices.price_from_list(orders, checked), output)
 
 
 def reprice_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored web orders at the price that was in force when each was placed."""
+    """Stored web orders at the price that was in force when each was placed.
+
+    For backfills that span a change of prices. ``change_id`` names the entry used; without one,
+    both amounts are 0.
+    """
     orders = read_table(spark, data_dir, "web_orders").select(*_ORDER_COLUMNS)
     return prices.price_as_of(orders, read_table(spark, data_dir, "price_changes"))
 
 
 def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily web orders, cups, customers and revenue per country and coffee."""
+    """Daily web orders, cups, customers and revenue per country and coffee.
+
+    Customers are counted exactly, and each row has the revenue of the calendar day before for
+    comparison. Currency is ignored, as in the jobs.
+    """
     return sales.daily_sales(enrich_web_orders(read_table(spark, data_dir, "web_orders")))
 
 
 def top_accounts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten web accounts with the most revenue each day, with their share of it."""
+    """The ten web accounts with the most revenue each day, with their share of it.
+
+    Ties go to the smaller account. Orders without an account are not ranked but are part of the
+    day's revenue.
+    """
     return sales.top_accounts(enrich_web_orders(read_table(spark, data_dir, "web_orders")))
 
 
 def order_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of 15 minutes or more without an order for a product: perhaps a dead producer."""
+    """Stretches of 15 minutes or more without an order for a product: perhaps a dead producer.
+
+    A minute without orders leaves no row in the statistics, so nothing else shows these. A row per
+    channel, product and stretch.
+    """
     shop, web = (read_table(spark, data_dir, name) for name in ("shop_orders", "web_orders"))
     return monitoring.silences(unify_channels(shop, web), "channel", "product")
 
 
 def minute_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes whose shop revenue lies over three deviations from the product's last 60 minutes."""
+    """Minutes whose shop revenue lies over three deviations from the product's last 60 minutes.
+
+    Only minutes with orders make up that history, and it takes ten of them, not all equal, before a
+    minute is judged.
+    """
     minutes = monitoring.minute_revenue(read_table(spark, data_dir, "shop_orders"))
     return monitoring.revenue_anomalies(minutes)
 
 
 def clipped_revenue_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normal shop revenue of a minute, per product and hour of day, free of outliers."""
+    """The normal shop revenue of a minute, per product and hour of day, free of outliers.
+
+    A yardstick for alerts. Minutes more than three deviations from the mean are dropped again and
+    again, until none is left.
+    """
     minutes = monitoring.minute_revenue(read_table(spark, data_dir, "shop_orders"))
     return baselines.clipped_baselines(minutes)
 
@@ -82,6 +106,9 @@ def forecast_hourly_orders(
     forecast_from: datetime = FORECAST_FROM,
     span: timedelta = FORECAST_SPAN,
 ) -> DataFrame:
-    """Forecast hourly web orders for each menu coffee, next to what really came."""
+    """Forecast hourly web orders for each menu coffee, next to what really came.
+
+    The plain mean of the same hour on the learning days is given as a baseline to beat.
+    """
     orders = read_table(spark, data_dir, "web_orders")
     return forecast.forecast_hourly_orders(orders, learn_from, forecast_from, forecast_from + span)

@@ -36,19 +36,31 @@ _WEB_COLUMNS = ("event_time", "coffee", "num_ordered")
 def backfill_stats_by_product(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The shop's statistics table rebuilt in one batch, late orders and open minutes included."""
+    """The shop's statistics table rebuilt in one batch, late orders and open minutes included.
+
+    For seeding a new table or mending one. A row per product and minute; running it again replaces
+    the products' partitions instead of adding to them.
+    """
     return _backfill(read_table(spark, data_dir, "shop_orders"), "product", output)
 
 
 def backfill_stats_by_coffee(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The web statistics table rebuilt in one batch, pricing each order on the way."""
+    """The web statistics table rebuilt in one batch, pricing each order on the way.
+
+    Arrival plays no part, so nothing is late. Running it again replaces the coffees' partitions
+    instead of adding to them.
+    """
     return _backfill(_priced(read_table(spark, data_dir, "web_orders")), "coffee", output)
 
 
 def rollup_stats_hour_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Web statistics per hour and day, by coffee and overall, with the true deviation of each."""
+    """Web statistics per hour and day, by coffee and overall, with the true deviation of each.
+
+    Deviations cannot be averaged, so minutes are reduced to exact sums and the periods are built
+    from those.
+    """
     minutes = minute_summaries(_priced(read_table(spark, data_dir, "web_orders")), "coffee")
     return roll_up(minutes, "coffee", "all_coffees")
 
@@ -56,19 +68,31 @@ def rollup_stats_hour_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stats_late_drop(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Coffee statistics from daily deliveries: a minute is written once, late orders dropped."""
+    """Coffee statistics from daily deliveries: a minute is written once, late orders dropped.
+
+    This is the bargain of an append-only table: readers may rely on a row never changing, and
+    orders that come after the watermark has closed their minute are not in it.
+    """
     return _closed_daily(read_table(spark, data_dir, "web_orders"), output)
 
 
 def stream_stats_capped_clock(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Coffee statistics from daily deliveries in which no fast clock can close a minute early."""
+    """Coffee statistics from daily deliveries in which no fast clock can close a minute early.
+
+    As ``stream_stats_late_drop``, but an order that claims to be from the future counts in the
+    minute of its arrival.
+    """
     return _closed_daily(cap_event_time(read_table(spark, data_dir, "web_orders")), output)
 
 
 def stream_stats_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Product statistics from daily deliveries, revised whenever a late order comes."""
+    """Product statistics from daily deliveries, revised whenever a late order comes.
+
+    The opposite bargain to ``stream_stats_late_drop``: nothing is lost, and rows may change.
+    ``revisions`` says how many deliveries went into a row.
+    """
     output = output or new_folder(spark, "revised-stats")
     orders = read_table(spark, data_dir, "shop_orders").select(*_SHOP_COLUMNS, "arrived_at")
     replay = Replay.by_arrival_date(orders, f"{output}/replay")
@@ -80,7 +104,11 @@ def stream_stats_upsert(spark: SparkSession, data_dir: str, output: str | None =
 def stream_stats_deduplicated(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Minute statistics by coffee in which a producer's retries count once."""
+    """Minute statistics by coffee in which a producer's retries count once.
+
+    A retry has the same id, time, coffee and quantity. An amended quantity is another order, and
+    orders without an id all count.
+    """
     orders = stream_table(spark, data_dir, "web_orders").select("myuuid", *_WEB_COLUMNS)
     once = without_retries(watermarked(orders), "myuuid", "coffee", "num_ordered")
     stats = per_window(_priced(once), "coffee", *_stats_and_count())
@@ -90,7 +118,11 @@ def stream_stats_deduplicated(
 def stream_stats_both_channels(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Minute statistics over shop and web together, closed only when both have moved on."""
+    """Minute statistics over shop and web together, closed only when both have moved on.
+
+    One channel running ahead therefore cannot make the other's orders late. Each row also says how
+    many orders each channel gave.
+    """
     channels = {}
     for name, channel, log in (("shop", SHOP, "topic_messages"), ("web", WEB, "web_records")):
         decoded = channel.decode(stream_log(spark, data_dir, log), text_fields=(channel.product,))
@@ -102,7 +134,11 @@ def stream_stats_both_channels(
 def stream_sliding_stats(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Product statistics over the last five minutes, refreshed every minute."""
+    """Product statistics over the last five minutes, refreshed every minute.
+
+    Single minutes are too jumpy for a live view. Each order counts in five overlapping windows, and
+    a window appears once it has closed.
+    """
     orders = watermarked(stream_table(spark, data_dir, "shop_orders").select(*_SHOP_COLUMNS))
     stats = per_window(orders, "product", *_stats_and_count(), size=5 * MINUTE, slide=MINUTE)
     return drain(stats, output or new_folder(spark, "sliding"), State.PER_WINDOW)
@@ -111,14 +147,22 @@ def stream_sliding_stats(
 def stream_approx_total_quantiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Median, 90th and 99th percentile of shop totals per product and closed hour."""
+    """Median, 90th and 99th percentile of shop totals per product and closed hour.
+
+    A few huge orders distort mean and deviation but not these. Each is a total that occurred, its
+    rank off by at most a thousandth.
+    """
     orders = stream_table(spark, data_dir, "shop_orders").select(*_SHOP_COLUMNS)
     quantiles = hourly_total_quantiles(orders)
     return drain(quantiles, output or new_folder(spark, "quantiles"), State.PER_WINDOW)
 
 
 def stats_with_cents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute statistics of shop totals as sent, next to what is left once the cents are cut."""
+    """Minute statistics of shop totals as sent, next to what is left once the cents are cut.
+
+    The shop's table declares its total as a whole number. This shows per product and minute what
+    that costs, before deciding on ``--keep-cents``.
+    """
     messages = read_log(spark, data_dir, "topic_messages")
     orders = readable(SHOP_WITH_CENTS.decode(messages, text_fields=("product",)))
     whole = F.col("total_amount").cast("bigint")

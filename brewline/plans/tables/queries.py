@@ -28,7 +28,11 @@ DEMO_SECRET = "demo-secret"
 def backfill_enriched_orders(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The web job's order table, built from stored web orders in one batch."""
+    """The web job's order table, built from stored web orders in one batch.
+
+    Same columns, prices and day partitions as the job writes, so that history and live data read
+    alike.
+    """
     orders = enrich_web_orders(read_table(spark, data_dir, "web_orders"))
     return _stored(orders.select(ENRICHED_WEB_ORDER.names), output, "orders").read()
 
@@ -39,7 +43,11 @@ def read_orders_by_date(
     output: str | None = None,
     dates: tuple[date, date] = TURN_OF_YEAR,
 ) -> DataFrame:
-    """Daily product totals for a range of received dates, opening only those dates' folders."""
+    """Daily product totals for a range of received dates, opening only those dates' folders.
+
+    Partition values are unpadded text, so comparing them as text goes wrong across months and
+    years. They are read as a date instead; a folder that spells none is in no range.
+    """
     orders = read_table(spark, data_dir, "shop_orders").select(SHOP_ORDER.names)
     return (
         _stored(orders, output, "orders")
@@ -59,25 +67,40 @@ def read_orders_by_date(
 def stream_partition_markers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each order partition's success marker, and the orders that came after it was due."""
-    orders = stream_table(spark, data_dir, "shop_orders")
+    """Each order partition's success marker, and the orders that came after it was due.
+
+    Arrival time serves as the clock, so a replay leaves the markers that the live job would have:
+    one per partition, an hour after its first order.
+    """
+    orders = stream_table(spark, data_dir, "shop_orders", portioned=True)
     table = ArrivalMarkedTable(spark, orders.schema, output or new_folder(spark, "markers"))
     table.output(orders).catch_up()
     return table.report()
 
 
 def partition_markers_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sink folders are due a success marker, and which have changed since theirs."""
+    """Which sink folders are due a success marker, and which have changed since theirs.
+
+    Works from a file listing alone, for folders that no running job looks after any more.
+    """
     return file_listing.marker_status(read_table(spark, data_dir, "sink_files"))
 
 
 def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The small files of each sink folder, in batches that are worth rewriting as one file."""
+    """The small files of each sink folder, in batches that are worth rewriting as one file.
+
+    A commit every minute leaves many tiny files. Those under 32 MiB are taken in order of writing
+    and cut into batches of about 128 MiB.
+    """
     return file_listing.compaction_batches(read_table(spark, data_dir, "sink_files"))
 
 
 def compact_order_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Content and file counts per partition of an order table, loaded daily and then compacted."""
+    """Content and file counts per partition of an order table, loaded daily and then compacted.
+
+    Orders, ids and revenue are counted from the new files, to show that only the number of files
+    has changed.
+    """
     path = f"{output or new_folder(spark, 'compaction')}/orders"
     table = Table(spark, path, SHOP_ORDER, DAY_PARTITIONS)
     with scratch_folder(spark, "daily-loads") as scratch:
@@ -105,7 +128,11 @@ def rebuild_late_partitions(
     output: str | None = None,
     backlog_from: datetime = BACKLOG_FROM,
 ) -> DataFrame:
-    """Each web order partition before and after the backlog of a stop is worked in."""
+    """Each web order partition before and after the backlog of a stop is worked in.
+
+    Only the days that the backlog touches are rewritten, each with its old and new orders together.
+    All other files stay as they are.
+    """
     orders = enrich_web_orders(read_table(spark, data_dir, "web_orders"))
     is_backlog = F.col("arrived_at") >= at(backlog_from)
     path = f"{output or new_folder(spark, 'rebuild')}/orders"
@@ -128,7 +155,11 @@ def rebuild_late_partitions(
 
 
 def upsert_orders_by_id(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One current row per web order id after three deliveries: retries collapse, amendments win."""
+    """One current row per web order id after three deliveries: retries collapse, amendments win.
+
+    The version that arrived last is current, however the stream was cut. Orders without an id
+    cannot be merged and go to a side table.
+    """
     output = output or new_folder(spark, "current-orders")
     replay = Replay.in_equal_spans(read_table(spark, data_dir, "web_orders"), 3, f"{output}/replay")
     current = CurrentOrders(spark, output)
@@ -146,7 +177,11 @@ def upsert_orders_by_id(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def unify_order_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Shop and web orders in one table with one layout, filed by event date."""
+    """Shop and web orders in one table with one layout, filed by event date.
+
+    The two jobs file by different clocks, the shop by received date, so their own tables cannot be
+    compared day by day.
+    """
     unified = unify_channels(*_both_channels(spark, data_dir))
     return _stored(unified, output, "all_orders", ("event_date",)).read()
 
@@ -154,8 +189,12 @@ def unify_order_tables(spark: SparkSession, data_dir: str, output: str | None =
 def mask_payment_data(
     spark: SparkSession, data_dir: str, output: str | None = None, secret: str = DEMO_SECRET
 ) -> DataFrame:
-    """A copy of all orders for analysts, without personal or card data in clear."""
-    masked = mask_channels(*_both_channels(spark, data_dir), secret)
+    """A copy of all orders for analysts, without personal or card data in clear.
+
+    Accounts become tokens that can still be counted and joined, and cards keep their last four
+    digits. Whoever knows ``secret`` can test a guessed account against a token.
+    """
+    masked = mask_channels(*_both_channels(spark, data_dir, spread=True), secret)
     path = f"{output or new_folder(spark, 'masking')}/masked_orders"
     table = Table(spark, path, masked.schema, ["channel"], cluster_writes=False)
     table.overwrite(masked)
@@ -163,7 +202,11 @@ def mask_payment_data(
 
 
 def erase_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored web orders after removing the personal data of customers who asked for it."""
+    """The stored web orders after removing the personal data of customers who asked for it.
+
+    Customers are matched by email, ignoring ASCII case and surrounding spaces. Their orders stay,
+    so sales figures do not change, but no file of the table keeps the erased values.
+    """
     orders = read_table(spark, data_dir, "web_orders").withColumns(
         {"erased": F.lit(False), "event_date": F.to_date("event_time")}
     )
@@ -194,8 +237,9 @@ def _stored(
     return table
 
 
-def _both_channels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("shop_orders", "web_orders")]
+def _both_channels(spark: SparkSession, data_dir: str, spread: bool = False) -> list[DataFrame]:
+    names = ("shop_orders", "web_orders")
+    return [read_table(spark, data_dir, name, spread=spread) for name in names]
 
 
 def _file_counts(table: Table, name: str) -> DataFrame:

@@ -33,14 +33,23 @@ from brewline.functions.paths import SUCCESS_MARKER, folder_name
 from brewline.schemas import BIGINT, TEXT, TIME, layout
 from brewline.session import WRITE_SETTINGS, configure, overridden, shuffle_width
 
-# Optional column of the rows to write: rows of one partition that agree in it go to the same file.
-FILE_SLOT = "file_slot"
-
 PARALLEL_APPENDS = 8
 
+# With fewer shuffle buckets than this, several busy partitions would often share one.
+_LEAST_BUCKETS = 64
+
+# Rebalancing needs adaptive execution, which Spark turns off in the session of a stateful stream.
+_REBALANCING = {"spark.sql.adaptive.enabled": "true"}
+
 # Creating a file takes a while whatever its size, so even small partitions are worth a task each.
 _TASK_PER_PARTITION = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
+# Staged files have their final size, so copying must neither split nor merge them.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.openCostInBytes": "1g",
+}
+
 
 class _Change(NamedTuple):
     """A decided write: its hidden folder, and the existing partitions that it replaces."""
@@ -71,7 +80,9 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.fs = FileSystem(spark, self.path)
         self._cluster_writes = cluster_writes
-        self._settings = WRITE_SETTINGS | (_TASK_PER_PARTITION if partition_by else {})
+        self._settings = WRITE_SETTINGS | _REBALANCING
+        if partition_by:
+            self._settings |= _TASK_PER_PARTITION
         self._folders = "/".join(f"{name}=*" for name in partition_by)
         self._staging = f"{self.path}/_staging"
         self._pending = f"{self.path}/_changes/pending"
@@ -151,20 +162,23 @@ class Table:
         """
         self._require_partitions()
         self.recover()
-        self._overwrite(self._prepared(rows))
+        self._overwrite(rows, self._cluster_writes)
 
-    def replace_partitions(self, rows: DataFrame, change: str | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, change: str | None = None, *, arranged: bool = False
+    ) -> None:
         """Overwrite partitions so that an interruption loses nothing, at the cost of a copy.
 
-        Of several calls with the same ``change``, only the first has an effect.
+        Of several calls with the same ``change``, only the first has an effect. ``arranged`` says
+        that the rows already lie in the tasks that should write them.
         """
         self._require_partitions()
         self.recover()
-        self._stage_and_commit(rows, change, replace=True)
+        self._stage_and_commit(rows, change, self._cluster_writes and not arranged, replace=True)
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         """Add rows. Of several calls with the same ``change``, only the first adds any."""
-        self._stage_and_commit(rows, change, replace=False)
+        self._stage_and_commit(rows, change, self._cluster_writes, replace=False)
 
     def append_all(self, loads: Mapping[str, DataFrame]) -> None:
         """Run several appends side by side, each as a change of the name it is listed under."""
@@ -187,12 +201,13 @@ class Table:
         for change in self._unfinished():
             self._finish(change)
 
-    def _stage_and_commit(self, rows: DataFrame, name: str | None, replace: bool) -> None:
+    def _stage_and_commit(
+        self, rows: DataFrame, name: str | None, cluster: bool, replace: bool
+    ) -> None:
         if name and self.has_applied(name):
             return
         staged = self.fs.own_folder(self._staging, "rows")
-        with overridden(rows.sparkSession, self._settings):
-            self._prepared(rows).write.partitionBy(*self.partition_by).parquet(staged.path)
+        self._write(rows, staged.path, cluster, mode="errorifexists")
         replaced = []
         if replace:
             old, new = (self.fs.names(root, self._folders) for root in (self.path, staged.path))
@@ -207,7 +222,8 @@ class Table:
     def _finish(self, change: _Change) -> None:
         """Overwrite the partitions that are replaced, and move in the files of all others."""
         if change.replaced:
-            self._overwrite(self._replacement_rows(change))
+            with overridden(self.spark, _TASK_PER_FILE):
+                self._overwrite(self._replacement_rows(change))
         staged, replaced = f"{self._staging}/{change.staged}", set(change.replaced)
         files = self.fs.names(staged, f"{self._folders}/part-*".lstrip("/"))
         added = [file for file in files if parent_of(file) not in replaced]
@@ -227,27 +243,24 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", staged)
         return reader.parquet(*folders).to(self.schema)
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame, cluster: bool = False) -> None:
         marked = self.marked_folders()
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        with overridden(rows.sparkSession, self._settings):
-            writer.partitionBy(*self.partition_by).parquet(self.path)
+        self._write(rows, self.path, cluster, mode="overwrite")
         for folder in marked:
             self.fs.touch(f"{folder}/{SUCCESS_MARKER}")
 
-    def _prepared(self, rows: DataFrame) -> DataFrame:
-        """The declared columns, with each partition's rows together so that it gets few files.
-
-        Rebalancing merges small partitions into one task and splits a large one over many.
-        """
+    def _write(self, rows: DataFrame, path: str, cluster: bool, mode: str) -> None:
+        """Write the declared columns. ``cluster`` first brings each partition's rows together:
+        rebalancing merges small partitions into one task and splits a large one over many."""
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"the rows lack the columns {sorted(missing)}")
-        rows = rows.withColumns(self._partition_values)
-        if FILE_SLOT in rows.columns:
-            tasks = shuffle_width(self.spark)
-            return rows.repartition(tasks, *self.partition_by, FILE_SLOT).to(self.schema)
-        rows = rows.to(self.schema)
-        return rows.hint("rebalance", *self.partition_by) if self._cluster_writes else rows
+        rows = rows.to(self.schema).withColumns(self._partition_values)
+        with overridden(rows.sparkSession, self._settings):
+            if cluster:
+                buckets = max(shuffle_width(self.spark), _LEAST_BUCKETS if self.partition_by else 1)
+                rows = rows.hint("rebalance", buckets, *self.partition_by)
+            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*self.partition_by).parquet(path)
 
     @cached_property
     def _partition_values(self) -> dict[str, Column]:

@@ -6,7 +6,7 @@ the job that appends to the table first.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.identity import emails_in, normal_email
@@ -14,11 +14,15 @@ from brewline.operators.file_listing import TARGET_FILE_BYTES
 from brewline.operators.joins import join_null_safe
 from brewline.operators.windows import minute_stats
 from brewline.schemas import MESSAGE_KEY
-from brewline.sinks.table import FILE_SLOT, Table
+from brewline.sinks.table import Table
 from brewline.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# The most bytes of requested emails, with their table entries, that every executor is sent.
+BROADCAST_EMAIL_BYTES = 128 * 2**20
+_BYTES_PER_ENTRY = 64
+
 # The fields of a web order that identify a person or a card.
 PERSONAL_FIELDS = (
     "name",
@@ -47,20 +51,29 @@ def partition_sizes(table: Table) -> DataFrame:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the partitions that could do with fewer files of about ``target_bytes`` each.
 
-    A large partition is dealt out over its new files by where each row was stored, not by its
-    content, so the files come out even whatever the rows hold.
+    Every new file gets a task of its own. A large partition is dealt out over its files by where
+    each row was stored, not by its content, so they come out even whatever the rows hold.
     """
     table.recover()
     keys = list(table.partition_by)
-    needed = F.greatest(F.ceil(F.col("size_bytes") / target_bytes), F.lit(1))
-    sizes = partition_sizes(table).withColumn("needed", needed)
+    # The window sees one row per partition folder.
+    tasks_so_far = F.sum("needed").over(Window.orderBy(*keys))
+    plan = (
+        partition_sizes(table)
+        .withColumn("needed", F.expr(f"greatest(ceil(size_bytes / {target_bytes:d}), 1)"))
+        .where("needed < files")
+        .select(*keys, "needed", tasks_so_far.alias("end_task"))
+    )
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    task = F.expr("int(end_task - needed + pmod(origin, needed))")
     with scratch_folder(table.spark, "compaction") as scratch:
         # Once written, the plan is broadcast if it really is small, and shuffled if not.
-        plan = materialize(sizes.where("needed < files").select(*keys, "needed"), "plan", scratch)
-        rows = table.read_partitions_of(plan).withColumn("origin", origin)
-        planned = join_null_safe(rows, plan, keys)
-        table.replace_partitions(planned.withColumn(FILE_SLOT, F.pmod("origin", "needed")))
+        plan = materialize(plan, "plan", scratch)
+        (tasks,) = plan.agg(F.max("end_task")).first()
+        if tasks:
+            rows = table.read_partitions_of(plan).withColumn("origin", origin)
+            dealt = join_null_safe(rows, plan, keys).repartitionById(tasks, task)
+            table.replace_partitions(dealt, arranged=True)
 
 
 def absorb_backlog(table: Table, backlog: DataFrame, name: str) -> None:
@@ -85,21 +98,28 @@ def recount_stats(stats: Table, orders: DataFrame) -> None:
     stats.replace_partitions(minute_stats(orders, product).where(is_closed))
 
 
-def erase_customers(table: Table, requests: DataFrame) -> None:
+def erase_customers(
+    table: Table, requests: DataFrame, broadcast_bytes: int = BROADCAST_EMAIL_BYTES
+) -> None:
     """Null the personal fields of the web orders whose email appears in ``requests``.
 
-    A scan of the email column finds the partitions to rewrite. If the table has a column
-    ``erased``, it is set in those orders.
+    A scan of the email column finds the partitions to rewrite. If the emails can be broadcast,
+    those are rewritten without shuffling any order. If the table has a column ``erased``, it is
+    set in the erased orders.
     """
     table.recover()
+    changes = {name: F.expr(f"if(requested IS NULL, {name}, NULL)") for name in PERSONAL_FIELDS}
+    if "erased" in table.schema.names:
+        changes["erased"] = F.expr("erased OR requested IS NOT NULL")
+    matches = normal_email() == F.col("requested")
     with scratch_folder(table.spark, "erasure") as scratch:
         emails = _requested_emails(requests, scratch)
-        matches = normal_email() == F.col("requested")
+        (size,) = emails.agg(F.sum(F.octet_length("requested") + _BYTES_PER_ENTRY)).first()
+        if is_small := (size or 0) <= broadcast_bytes:
+            emails = F.broadcast(emails)
         affected = table.read_partitions_of(table.read().join(emails, matches, "left_semi"))
-        changes = {name: F.expr(f"if(requested IS NULL, {name}, NULL)") for name in PERSONAL_FIELDS}
-        if "erased" in table.schema.names:
-            changes["erased"] = F.expr("erased OR requested IS NOT NULL")
-        table.replace_partitions(affected.join(emails, matches, "left").withColumns(changes))
+        erased = affected.join(emails, matches, "left").withColumns(changes)
+        table.replace_partitions(erased, arranged=is_small)
     _warn_of_leftovers(table)
 
 
@@ -123,8 +143,8 @@ def erase_quarantined(quarantine: Table, requests: DataFrame) -> None:
 
 
 def _requested_emails(requests: DataFrame, scratch: str) -> DataFrame:
-    """Once written, the list is broadcast if it really is small. If not, a join with it is a plain
-    shuffle on both sides, the only shape in which Spark splits the partition of a hot email."""
+    """The list is written so that, if it is too large to broadcast, a join with it is a plain
+    shuffle on both sides: the only shape in which Spark splits the partition of a hot email."""
     emails = requests.select(normal_email().alias("requested")).dropna().distinct()
     return materialize(emails, "emails", scratch)
 

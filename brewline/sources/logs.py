@@ -49,17 +49,26 @@ def with_topic_position(messages: DataFrame) -> DataFrame:
 
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return as_messages(read_table(spark, data_dir, name), name)
+    return as_messages(read_table(spark, data_dir, name, spread=True), name)
 
 
 def stream_log(
-    spark: SparkSession, data_dir: str, name: str, joined_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    joined_at: datetime | None = None,
+    stopped_at: datetime | None = None,
+    *,
+    portioned: bool = False,
 ) -> DataFrame:
     """A log as a stream, from its beginning or from what was its latest position at ``joined_at``.
 
-    Tasks follow file splits and not shards, so a hot shard is spread over the cluster as it is.
+    It ends before ``stopped_at``, if that is given. Tasks follow file splits and not shards, so a
+    hot shard is spread over the cluster as it is. ``portioned`` is as for ``stream_table``.
     """
-    records = stream_table(spark, data_dir, name)
+    records = stream_table(spark, data_dir, name, spread=True, portioned=portioned)
     if joined_at is not None:
         records = records.where(F.col("arrived_at") >= at(joined_at))
+    if stopped_at is not None:
+        records = records.where(F.col("arrived_at") < at(stopped_at))
     return as_messages(records, name)

@@ -44,7 +44,10 @@ class Replay:
 
     @classmethod
     def by_arrival_date(cls, rows: DataFrame, folder: str) -> "Replay":
-        return cls(rows, F.unix_date(F.to_date("arrived_at")), folder)
+        """A delivery per date. Dates are brought together first, or each task would leave a
+        small file for every one of them."""
+        dated = rows.withColumn("_day", _arrival_day())
+        return cls(dated.hint("rebalance", "_day").drop("_day"), _arrival_day(), folder)
 
     @classmethod
     def split_at(cls, rows: DataFrame, moment: datetime, folder: str) -> "Replay":
@@ -99,5 +102,9 @@ class Replay:
         self._files.rename(folder, f"{self._inbox}/{_number(folder)}")
 
 
+def _arrival_day() -> Column:
+    return F.unix_date(F.to_date("arrived_at"))
+
+
 def _number(delivery_folder: str) -> int:
     return int(delivery_folder.rpartition("=")[2])

@@ -5,7 +5,14 @@ from pyspark.sql.types import DecimalType
 
 from brewline.filesystem import FileSystem, literal_glob
 from brewline.schemas import BIGINT, DAY_PARTITIONS, SHOP_ORDER, TEXT, TIME, WEB_ORDER, layout
-from brewline.session import configure
+from brewline.session import configure, core_count, shuffle_width
+
+# Sizes on disk: of a usual row group, and of what is worth a task of its own to parse.
+ROW_GROUP_BYTES = 128 * 2**20
+SPREAD_TASK_BYTES = 2**18
+
+# A portion of a backlog keeps the cluster busy with about this many waves of tasks.
+WAVES_PER_PORTION = 8
 
 _PRICE = DecimalType(6, 2)
 _SHARD_RECORD = layout(
@@ -34,16 +41,40 @@ TABLE_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    Pass ``spread`` if every row will take real work, such as parsing. A task reads whole row
+    groups, so a single file with few of them is then dealt out over the idle cores. Folders and
+    large files are never shuffled for this.
+    """
     reader = configure(spark).read.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(f"{literal_glob(data_dir)}/{name}.parquet")
+    rows = reader.parquet(f"{literal_glob(data_dir)}/{name}.parquet")
+    return _spread(rows, f"{data_dir}/{name}.parquet") if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream. What is there at the start forms one delivery."""
-    if not FileSystem(spark, data_dir).exists(f"{data_dir}/{name}.parquet"):
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False, portioned: bool = False
+) -> DataFrame:
+    """The same table as a stream. What is there at the start forms one delivery.
+
+    With ``portioned``, a large backlog comes in several deliveries instead, so that a failure
+    repeats only one of them. Use it only where no watermark could make their rows late.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
     reader = configure(spark).readStream.schema(TABLE_SCHEMAS[name])
+    if portioned:
+        portion = WAVES_PER_PORTION * shuffle_width(spark) * ROW_GROUP_BYTES
+        reader = reader.option("maxBytesPerTrigger", portion)
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    return reader.parquet(f"{literal_glob(data_dir)}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{literal_glob(data_dir)}/{{{name}.parquet}}")
+    return _spread(rows, path) if spread else rows
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    size = FileSystem(rows.sparkSession, path).file_size(path) or 0
+    row_groups = 1 + size // ROW_GROUP_BYTES
+    tasks = min(core_count(rows.sparkSession), size // SPREAD_TASK_BYTES)
+    return rows.repartition(tasks) if tasks >= 4 * row_groups else rows

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.session import configure, core_count
+from brewline.session import configure, core_count, shuffle_width
 from brewline.sinks.messages import as_records
+from brewline.sources.tables import WAVES_PER_PORTION
 
 # Brokers on this port take encrypted, role-based login with these client settings.
 SECURED_PORT = "9098"
@@ -42,11 +43,21 @@ class Topic:
         login = ROLE_LOGIN if self.brokers.endswith(SECURED_PORT) else {}
         return {"kafka.bootstrap.servers": self.brokers} | login
 
-    def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
+    def stream(
+        self,
+        spark: SparkSession,
+        starts: Mapping[int, int] | None = None,
+        *,
+        portioned: bool = False,
+    ) -> DataFrame:
         """The topic's messages from the earliest offsets, or from ``starts``.
 
         ``starts`` must give an offset, or ``EARLIEST``, for every partition. Busy partitions are
         split into offset ranges, so that all cores parse even if one partition has all the load.
+        With ``portioned``, a long backlog comes in several deliveries.
+
+        The connector assigns partitions itself and keeps its offsets in the checkpoint, so a job's
+        two outputs can name the same group without taking messages from each other.
         """
         options = self.connection_options() | {
             "kafka.group.id": self.group,
@@ -55,6 +66,9 @@ class Topic:
             "minPartitions": str(core_count(spark)),
             "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
+        if portioned:
+            tasks = WAVES_PER_PORTION * shuffle_width(spark)
+            options["maxOffsetsPerTrigger"] = str(tasks * MESSAGES_PER_TASK)
         return self.records(configure(spark), options).select(
             F.col("topic").alias("source_table"),
             F.col("partition").cast("string").alias("source_partition"),

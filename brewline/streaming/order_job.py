@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ from brewline.streaming.runner import UNTIL_CAUGHT_UP, Output, QueryGroup, State
 log = logging.getLogger(__name__)
 
 
+class Source(Protocol):
+    def __call__(self, *, portioned: bool) -> DataFrame:
+        """A stream of messages in the layout ``schemas.MESSAGE``."""
+
+
 @dataclass(frozen=True)
 class JobSettings:
     checkpoint_interval: timedelta = timedelta(seconds=60)
@@ -44,6 +50,10 @@ class OrderJob:
 
     Positions and open minutes are kept in ``folder/checkpoints``, so a job started on the same
     folder resumes without losing or repeating anything.
+
+    ``portioned`` may give the same stream in deliveries of a bounded size. Orders and quarantine
+    then work through a backlog step by step. The statistics always take it at once: they keep only
+    a few numbers per minute, and a cut could make orders late that were not.
     """
 
     def __init__(
@@ -52,23 +62,32 @@ class OrderJob:
         channel: Channel,
         folder: str,
         settings: JobSettings = JobSettings(),
+        portioned: DataFrame | None = None,
     ):
         spark = messages.sparkSession
         self.messages = messages
+        self.portioned = messages if portioned is None else portioned
         self.channel = channel
         self.folder = folder
         self.settings = settings
         self.archive = OrderArchive(spark, channel, folder, strict=settings.strict)
         self.stats = stats_table(spark, folder, channel.product)
-        self.progress = ProgressLog(spark, channel, folder, settings.watermark_delay)
+        self.progress = ProgressLog(spark, folder, settings.watermark_delay)
         marked = (self.archive.orders, self.stats)
         self._marker_keepers = [MarkerKeeper(table, settings.marker_delay) for table in marked]
 
+    @classmethod
+    def reading(
+        cls, source: Source, channel: Channel, folder: str, settings: JobSettings = JobSettings()
+    ) -> "OrderJob":
+        """A job on a source that can open its stream both whole and in portions."""
+        return cls(source(portioned=False), channel, folder, settings, source(portioned=True))
+
     def start(self, until_caught_up: bool = False) -> QueryGroup:
         """Start all outputs and return at once. Success markers are then up to the caller."""
         record = self.progress.record if self.settings.record_progress else None
         outputs = {
-            "orders": self.archive.output(self.messages, then=record),
+            "orders": self.archive.output(self.portioned, then=record),
             "order_stats": self._stats_output(),
         }
         trigger = UNTIL_CAUGHT_UP if until_caught_up else every(self.settings.checkpoint_interval)

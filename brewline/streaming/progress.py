@@ -6,16 +6,18 @@ without an event time at all. These counts are of single messages.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from brewline.channels import Channel
-from brewline.functions.clock import WATERMARK_DELAY, interval_text
+from brewline.functions.clock import WATERMARK_DELAY, minute_end
 from brewline.schemas import BIGINT, TIME, layout
 from brewline.sinks.table import Table
 from brewline.streaming.runner import Output, to_batches
 
+# All that the counts need of a decoded message.
+VERDICT = ("arrived_at", "event_time", "reason")
+
 PROGRESS = layout(
     delivery_date=DateType(),
     messages=BIGINT,
@@ -26,48 +28,50 @@ PROGRESS = layout(
     watermark_time=TIME,
 )
 
-# The latest watermark as a SQL literal, which is how one delivery hands it to the next.
-_WATERMARK_AS_SQL = """
-    coalesce('timestamp_micros(' || unix_micros(max(watermark_time)) || ')', 'timestamp(NULL)')
-    AS watermark"""
-
 
 class ProgressLog:
     """The table ``progress`` in ``folder``. A delivery is dated by its last arrival."""
 
-    def __init__(
-        self, spark: SparkSession, channel: Channel, folder: str, delay: timedelta = WATERMARK_DELAY
-    ):
+    def __init__(self, spark: SparkSession, folder: str, delay: timedelta = WATERMARK_DELAY):
         self.table = Table(spark, f"{folder}/progress", PROGRESS, cluster_writes=False)
-        self._channel = channel
         self._checkpoint = f"{folder}/checkpoints/progress"
         self._delay = delay
-        self._watermark: str | None = None
+        self._watermark: Column | None = None
 
-    def output(self, messages: DataFrame) -> Output:
-        """Follow a stream on its own. A job that decodes it anyway calls ``record`` instead."""
-        decoded = self._channel.decode(messages, text_fields=(self._channel.product,))
-        verdicts = decoded.select("arrived_at", "event_time", "reason")
-        return to_batches(verdicts, self.record, self._checkpoint)
+    def output(self, decoded: DataFrame) -> Output:
+        """Follow a stream on its own. A job that handles its deliveries anyway calls ``record``."""
+        return to_batches(decoded.select(*VERDICT), self.record, self._checkpoint)
 
     def record(self, decoded: DataFrame, change: str) -> None:
         """Add the status row for one decoded delivery."""
-        known, self._watermark = self._watermark, None
+        # After a failure, the watermark is read from the table instead of from memory.
+        remembered, self._watermark = self._watermark, None
         if self.table.has_applied(change):
             return
-        before = known or self.table.read().selectExpr(_WATERMARK_AS_SQL).first().watermark
-        late = f"count_if(date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= {before})"
-        delay = f"INTERVAL {interval_text(self._delay)}"
+        before = self._stored_watermark() if remembered is None else remembered
+        late = F.count_if(minute_end() <= before)
         timed = decoded.withColumn("event_time", F.expr("if(reason IS NULL, event_time, NULL)"))
-        status = timed.selectExpr(
-            "to_date(max(arrived_at)) AS delivery_date",
-            "count(*) AS messages",
-            "count(reason) AS unreadable",
-            "count(*) - count(reason) - count(event_time) AS no_event_time",
-            f"{late} AS late_orders",
-            f"count(event_time) - {late} AS counted_orders",
-            f"greatest({before}, max(event_time) - {delay}) AS watermark_time",
+        status = timed.agg(
+            F.expr("to_date(max(arrived_at)) AS delivery_date"),
+            F.expr("count(*) AS messages"),
+            F.expr("count(reason) AS unreadable"),
+            F.expr("count(*) - count(reason) - count(event_time) AS no_event_time"),
+            late.alias("late_orders"),
+            (F.count("event_time") - late).alias("counted_orders"),
+            F.greatest(before, F.max("event_time") - self._delay).alias("watermark_time"),
         )
         written = Observation()
-        self.table.append(status.observe(written, F.expr(_WATERMARK_AS_SQL)), change)
-        self._watermark = written.get["watermark"]
+        self.table.append(status.observe(written, _latest_watermark()), change)
+        self._watermark = _as_time(written.get["micros"])
+
+    def _stored_watermark(self) -> Column:
+        return _as_time(self.table.read().agg(_latest_watermark()).first().micros)
+
+
+def _latest_watermark() -> Column:
+    """In microseconds, which reach Python without passing through the machine's time zone."""
+    return F.unix_micros(F.max("watermark_time")).alias("micros")
+
+
+def _as_time(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

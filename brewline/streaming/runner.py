@@ -1,5 +1,6 @@
 """Starting streaming queries, alone or as a group that lives and dies together."""
 
+import threading
 import time
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ AS_SOON_AS_POSSIBLE = every(timedelta(0))
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# Queries start one at a time, or one might copy the settings that are meant for another.
+_STARTING = threading.Lock()
+
 
 class State(Enum):
     """What a query remembers between micro-batches, which decides how its state is laid out."""
@@ -82,7 +86,8 @@ class Output:
 
     def start(self, trigger: Trigger) -> StreamingQuery:
         writer = self.writer().option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with overridden(self.spark, _query_settings(self.spark, self.checkpoint, self.state)):
+        settings = _query_settings(self.spark, self.checkpoint, self.state)
+        with _STARTING, overridden(self.spark, settings):
             return writer.start()
 
     def catch_up(self) -> None:

@@ -43,15 +43,18 @@ class SqlJob:
         clock: str = "event_time",
         delay: timedelta = WATERMARK_DELAY,
     ) -> None:
+        """Name a stream for use in statements. Its windows close ``delay`` behind ``clock``."""
         stream.withWatermark(clock, interval_text(delay)).createOrReplaceTempView(name)
 
     def declare_sink(
         self,
         name: str,
-        schema: StructType,
+        schema: StructType | str,
         partition_by: Sequence[str] = (),
         path: str | None = None,
     ) -> Table:
+        """Name a Parquet table to insert into. ``schema`` may be a column list in SQL."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if name.lower() in self._sinks:
             raise ValueError(f"sink {name} is declared already")
         table = Table(self._spark, path or f"{self._folder}/{name}", schema, partition_by)

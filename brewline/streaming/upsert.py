@@ -47,13 +47,16 @@ class RevisedStats:
             {"revisions": F.lit(1), "window_date": F.to_date("window_start")}
         )
         days = orders.select(F.to_date("event_time").alias("window_date"))
+        # A day has at most 1,440 summaries per product, so one shuffle by day serves both the merge
+        # and the write.
         merged = (
             self.table.read_partitions_of(days)
             .unionByName(delivered)
+            .repartition("window_date")
             .groupBy("window_date", "window_start", "product")
             .agg(*merge_summaries(), F.sum("revisions").alias("revisions"))
         )
-        self.table.replace_partitions(merged, change)
+        self.table.replace_partitions(merged, change, arranged=True)
 
     def read(self) -> DataFrame:
         """``revisions`` counts the deliveries that brought one of a row's orders."""

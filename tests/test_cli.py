@@ -39,6 +39,24 @@ def test_a_query_result_can_be_saved(spark, small_dir, folder):
     assert_same(spark.read.parquet(f"{folder}/report"), expected)
 
 
+def test_a_query_writes_its_tables_where_it_is_told(spark, small_dir, folder):
+    main(["query", "backfill_stats_by_coffee", "--data", small_dir, "--output", folder])
+    expected = duck(small_dir, expected_sql("backfill_stats_by_coffee"))
+    assert_same(spark.read.parquet(f"{folder}/order_stats").select(expected.column_names), expected)
+    with pytest.raises(SystemExit, match="writes no tables"):
+        main(["query", "daily_sales_report", "--data", small_dir, "--output", folder])
+
+
+def test_masking_uses_the_secret_in_the_given_file(spark, small_dir, tmp_path):
+    # The secret is made up for the test.
+    (tmp_path / "secret").write_text("not-the-demo-one\n")
+    secret = ["--secret-file", f"{tmp_path}/secret"]
+    main(["mask", "--data", small_dir, "--output", str(tmp_path), *secret])
+    masked = spark.read.parquet(f"{tmp_path}/masked_orders/channel=web").select("account_token")
+    token = "sha256('not-the-demo-one:' || nullif(account, ''))"
+    assert_same(masked, duck(small_dir, f"SELECT {token} AS account_token FROM web_orders"))
+
+
 def test_a_job_resumes_after_all_kinds_of_upkeep(spark, awkward_dir, folder, capsys):
     job = ["web-job", "--stream", "web", "--output", folder]
     job += ["--replay", awkward_dir, "--until-caught-up"]

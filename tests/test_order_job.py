@@ -11,12 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from brewline.channels import SHOP, SHOP_WITH_CENTS, WEB
+from brewline.operators.log_health import filing_audit
 from brewline.sinks.upkeep import recount_stats
 from brewline.streaming.archive import OrderArchive
 from brewline.streaming.drill import crash_during_next_write
 from brewline.streaming.order_job import JobSettings, OrderJob, deployment_folder
 from brewline.streaming.takeover import Takeover
-from tests.support import Inbox, data_files, frame, message_rows, rows, time
+from tests.support import Inbox, data_files, frame, message_rows, messages, rows, time
 
 QUICKLY = timedelta(milliseconds=200)
 
@@ -98,6 +99,13 @@ def test_a_live_job_reports_its_status_marks_both_tables_and_stops_as_one(spark,
     assert not spark.streams.active
 
 
+def test_a_delivery_that_closes_many_minutes_leaves_one_file_per_product(inbox, folder):
+    inbox.send(*(order(f"10:{minute:02d}:10") for minute in range(30)))
+    job = OrderJob(inbox.stream, SHOP, folder)
+    job.run(until_caught_up=True)
+    assert (len(sums(job)), len(data_files(job.stats.path))) == (29, 1)
+
+
 def test_jobs_checkpoint_every_minute_by_default():
     assert JobSettings().checkpoint_interval == timedelta(seconds=60)
 
@@ -167,6 +175,13 @@ def test_erasure_reaches_orders_repairs_and_quarantine(spark, inbox, folder):
     assert rows(archive.quarantine.read().select("payload")) == [(None,), (None,), (str(stays),)]
 
 
+def test_an_audit_finds_a_lost_and_a_repeated_message_although_the_totals_agree(spark):
+    logged = messages(spark, [{}] * 4)
+    stored, quarantined = logged.where("log_position < 3"), logged.where("log_position = 0")
+    assert rows(filing_audit(logged, stored, quarantined)) == [("0", 4, 3, 1, 1, 1, 0)]
+    assert rows(filing_audit(stored, logged, logged.limit(0))) == [("0", 3, 4, 0, 0, 0, 1)]
+
+
 def test_a_takeover_starts_at_the_commit_and_records_how_far_it_came(spark, inbox, folder):
     positions = "topic_partition bigint, next_offset bigint"
     takeover = Takeover(spark, SHOP, folder)

@@ -1,6 +1,7 @@
 """The paths that only large or skewed data takes, forced on small data, and the shape of plans."""
 
 import random
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -16,6 +17,7 @@ from brewline.operators.prices import price_as_of
 from brewline.plans import named_queries
 from brewline.plans.expected import expected_sql
 from brewline.session import overridden
+from brewline.sinks import upkeep
 from brewline.sources.tables import read_table
 from brewline.workspace import new_folder
 from tests.support import assert_same, duck, frame, plan_of, rows
@@ -88,9 +90,7 @@ def test_groups_too_long_to_clip_in_place_give_the_same_baselines(spark, awkward
     assert "collect_list" not in plan_of(clipped)
 
 
-@pytest.mark.parametrize(
-    "name", ["late_orders", "marker_delay_sweep", "erase_customers", "resume_from_group_offsets"]
-)
+@pytest.mark.parametrize("name", ["late_orders", "marker_delay_sweep", "resume_from_group_offsets"])
 def test_no_query_depends_on_a_broadcast(spark, awkward_dir, name):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = named_queries()[name](spark, awkward_dir)
@@ -98,6 +98,14 @@ def test_no_query_depends_on_a_broadcast(spark, awkward_dir, name):
     assert "Broadcast" not in plan_of(result)
 
 
+def test_a_list_too_long_to_broadcast_erases_the_same_orders(spark, awkward_dir, monkeypatch):
+    without_broadcast = partial(upkeep.erase_customers, broadcast_bytes=0)
+    monkeypatch.setattr(upkeep, "erase_customers", without_broadcast)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        erased = named_queries()["erase_customers"](spark, awkward_dir)
+    assert_same(erased, duck(awkward_dir, expected_sql("erase_customers")))
+
+
 def test_a_history_too_long_to_broadcast_gives_the_same_prices(spark, awkward_dir):
     orders = read_table(spark, awkward_dir, "web_orders")
     orders = orders.select("myuuid", "event_time", "coffee", "num_ordered")
@@ -170,6 +178,22 @@ def test_top_accounts_are_cut_before_the_shuffle_by_day(spark, small_dir):
     assert plan.count("FileScan") == 1
 
 
+def test_only_a_sizeable_single_file_is_spread(spark, given_tables, awkward_dir, monkeypatch):
+    monkeypatch.setattr("brewline.sources.tables.core_count", lambda _: 8)
+    places = [given_tables / "sf0.1", given_tables / "sf0.001", awkward_dir]
+    tables = [read_table(spark, str(place), "web_records", spread=True) for place in places]
+    assert ["Exchange" in plan_of(table) for table in tables] == [True, False, False]
+
+
+def test_a_backlog_is_stored_in_portions_without_making_orders_late(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("brewline.sources.tables.ROW_GROUP_BYTES", 1)
+    result = named_queries()["topic_order_job"](spark, awkward_dir, str(tmp_path))
+    assert_same(result, duck(awkward_dir, expected_sql("topic_order_job")))
+    assert len(list(tmp_path.glob("checkpoints/orders/commits/[0-9]*"))) == 2
+
+
 def test_working_folders_lie_in_the_sessions_shared_folder(spark, folder):
     other = spark.newSession()
     other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -4,13 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brewline.channels import WEB
 from brewline.filesystem import FileSystem
 from brewline.functions.statistics import total_stats
+from brewline.operators.decode import decode_messages, readable
 from brewline.operators.reconciliation import reconcile
 from brewline.operators.windows import per_window, watermarked
 from brewline.plans.expected import expected_sql
+from brewline.plans.jobs.queries import JOINED_AT, web_order_job
+from brewline.schemas import DAY_PARTITIONS, ENRICHED_WEB_ORDER, WEB_ORDER, window_stats_layout
+from brewline.sources.logs import stream_log
 from brewline.sources.replay import Replay
 from brewline.sources.tables import read_table
+from brewline.streaming.archive import OrderArchive
 from brewline.streaming.runner import UNTIL_CAUGHT_UP, State, read_files, to_batches, to_files
 from brewline.streaming.sql_job import SqlJob
 from brewline.streaming.upsert import CurrentOrders, RevisedStats
@@ -103,6 +109,30 @@ def test_several_statements_fill_their_sinks_by_position_as_one_job(sql_job):
     assert rows(sums.read()) == [("pour", 10.0)]
 
 
+def test_the_whole_web_job_can_be_written_in_sql(spark, awkward_dir, folder):
+    job = SqlJob(spark, folder)
+    decoded = decode_messages(stream_log(spark, awkward_dir, "web_records", JOINED_AT), WEB_ORDER)
+    job.declare_source("web", readable(decoded))
+    orders = job.declare_sink("orders", ENRICHED_WEB_ORDER, DAY_PARTITIONS)
+    stats = job.declare_sink("stats", window_stats_layout("coffee"), ["coffee"])
+    price = "CASE coffee WHEN 'pour' THEN 2.5 WHEN 'latte' THEN 4.5 WHEN 'mocha' THEN 5 END"
+    total = f"nvl2({price}, {price} * num_ordered, 0)"
+    parts = [f"string({part}(event_time))" for part in ("year", "month", "day", "hour")]
+    columns = [*WEB_ORDER.names[:10], f"zeroifnull({price})", total, *WEB_ORDER.names[10:], *parts]
+    job.add_insert(f"INSERT INTO orders SELECT {', '.join(columns)} FROM web")
+    job.add_insert(
+        f"""INSERT INTO stats
+            SELECT window.start, window.end, coffee, min(due), max(due), sum(due), stddev_pop(due)
+            FROM (SELECT event_time, nullif(coffee, '') AS coffee, {total} AS due FROM web)
+            GROUP BY window(event_time, '1 minute'), coffee"""
+    )
+    job.start(UNTIL_CAUGHT_UP).wait()
+
+    built_in = web_order_job(spark, awkward_dir, f"{folder}/built-in")
+    assert_same(stats.read(), built_in.drop("stored_orders"))
+    assert_same(orders.read(), OrderArchive(spark, WEB, f"{folder}/built-in").orders.read())
+
+
 @pytest.mark.parametrize(
     "statement, complaint",
     [
@@ -116,6 +146,6 @@ def test_several_statements_fill_their_sinks_by_position_as_one_job(sql_job):
     ],
 )
 def test_a_statement_that_does_not_fit_is_refused(sql_job, statement, complaint):
-    sql_job.declare_sink("totals", StructType.fromDDL("product string, total int"))
+    sql_job.declare_sink("totals", "product string, total int")
     with pytest.raises(ValueError, match=complaint):
         sql_job.add_insert(statement)

@@ -44,7 +44,7 @@ def test_compaction_spreads_identical_rows_and_skips_what_is_compact(spark, tabl
     quiet = data_files(f"{table.path}/day=quiet")
     busy_bytes = sum(path.stat().st_size for path in data_files(f"{table.path}/day=busy"))
     upkeep.compact(table, target_bytes=busy_bytes // 4 + 1)
-    assert 2 <= len(data_files(f"{table.path}/day=busy")) <= 4
+    assert len(data_files(f"{table.path}/day=busy")) == 4
     assert data_files(f"{table.path}/day=quiet") == quiet
     assert rows(table.read().groupBy("day").count()) == [("busy", 12_000), ("quiet", 1)]
 

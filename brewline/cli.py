@@ -137,7 +137,10 @@ def _run_job(source: Source, channel: Channel, folder: str, options: argparse.Na
         record_progress=options.record_progress,
     )
     channel = replace(channel, cap_clock=options.cap_clock)
-    status = OrderJob.reading(source, channel, folder, settings).run(options.until_caught_up)
+    job = OrderJob.reading(source, channel, folder, settings)
+    if job.archive.orders.partition_folders():
+        job.archive.orders.check_layout()
+    status = job.run(options.until_caught_up)
     print(json.dumps({"job_folder": folder, "outputs": status}))
 
 

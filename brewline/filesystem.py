@@ -4,7 +4,9 @@ import re
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 PARALLEL_MOVES = 32
@@ -85,20 +87,19 @@ class FileSystem:
         self._fs.createNewFile(self._path(path))
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+            with closing(self._fs.open(self._path(path))) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if self.exists(path):
+                raise
+            raise FileNotFoundError(path) from error
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f"{parent_of(path)}/.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft))
-        try:
+        with closing(self._fs.create(self._path(draft))) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self.rename(draft, path)
 
     def own_folder(self, parent: str, label: str) -> "OwnFolder":

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brewline.functions.pricing import MENU
 from brewline.operators.quality import CUPS
+from brewline.workspace import materialize, scratch_folder
 
 SHARES = [f"{coffee}_share" for coffee in MENU]
 SEGMENTS = 4
@@ -57,16 +58,28 @@ class _Cluster:
 def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add ``segment`` to stored account profiles.
 
-    Each step is one scan of the profiles that brings back a few sums per segment. No step makes
-    the segments less compact than the grouping by favourite coffee that it starts from.
+    Most accounts have few orders and so share their point with many others. Learning works on the
+    distinct points, each weighted by its accounts.
     """
     if segments < len(SHARES):
         raise ValueError("there is at least one segment per coffee on the menu")
     point = zip(_AXES, [*SHARES, f"mean_cups / {CUPS[1]}"])
-    points = profiles.selectExpr(
+    placed = profiles.selectExpr(
         "*", *[f"bigint(rint({value} * {_GRID})) AS {axis}" for axis, value in point]
     )
-    segment = _least_of({number: f"-{share}" for number, share in enumerate(SHARES)})
+    with scratch_folder(profiles.sparkSession, "segments") as scratch:
+        points = placed.groupBy(_AXES).agg(F.count("*").alias("weight"))
+        segment = _learn(materialize(points, "points", scratch), segments)
+    return placed.selectExpr(*profiles.columns, f"{segment} AS segment")
+
+
+def _learn(points: DataFrame, segments: int) -> str:
+    """A rule, as SQL, that gives a point its segment.
+
+    Each step is one scan that brings back a few sums per segment. No step makes the segments less
+    compact than the grouping by favourite coffee that it starts from.
+    """
+    segment = _least_of({number: f"-{_AXES[number]}" for number in range(len(SHARES))})
     clusters, _ = _measure(points, segment, segment)
 
     while clusters and len(clusters) < segments:
@@ -89,19 +102,21 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         if moved <= SETTLED_SHARE * accounts:
             break
         segment, clusters = nearest, moved_clusters
-    return points.selectExpr(*profiles.columns, f"{segment} AS segment")
+    return segment
 
 
 def _measure(points: DataFrame, segment: str, previous: str) -> tuple[dict[int, _Cluster], int]:
     """The clusters under the rule ``segment``, and how many points ``previous`` puts elsewhere."""
+    sums = ", ".join(f"sum(weight * {axis})" for axis in _AXES)
+    squares = ", ".join(f"sum(weight * {axis} * {axis})" for axis in _AXES)
     rows = (
-        points.selectExpr(*_AXES, f"{segment} AS segment", f"{previous} AS previous")
+        points.selectExpr("*", f"{segment} AS segment", f"{previous} AS previous")
         .groupBy("segment")
         .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"array({', '.join(f'sum({axis})' for axis in _AXES)}) AS sums"),
-            F.expr(f"array({', '.join(f'sum({axis} * {axis})' for axis in _AXES)}) AS squares"),
-            F.expr("count_if(segment <> previous) AS moved"),
+            F.expr("sum(weight) AS size"),
+            F.expr(f"array({sums}) AS sums"),
+            F.expr(f"array({squares}) AS squares"),
+            F.expr("sum(if(segment = previous, 0, weight)) AS moved"),
         )
         .collect()
     )

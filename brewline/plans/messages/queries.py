@@ -15,7 +15,7 @@ from brewline.sinks.table import Table
 from brewline.sources.logs import LOGS, as_messages, read_log, stream_log, with_topic_position
 from brewline.sources.tables import read_table
 from brewline.streaming.archive import OrderArchive, quarantine_table
-from brewline.streaming.runner import to_batches
+from brewline.streaming.runner import to_table
 from brewline.workspace import new_folder
 
 
@@ -156,7 +156,7 @@ def _quarantine(
         decoded = decode_messages(messages, LOGS[name].order_schema, text_fields=())
         rejected.append(unreadable(decoded).select(QUARANTINED_MESSAGE.names))
     table = quarantine_table(spark, output)
-    to_batches(_union(rejected), table.append, f"{output}/checkpoints/quarantine").catch_up()
+    to_table(_union(rejected), table, f"{output}/checkpoints/quarantine").catch_up()
     return table
 
 

@@ -19,8 +19,6 @@ REQUIRED_SETTINGS = {
 WRITE_SETTINGS = {
     # The default, INT96, has no statistics, so readers could not skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task that meets no more partitions than this writes them without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -19,6 +19,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import cached_property
 from typing import NamedTuple
 
@@ -178,10 +179,12 @@ class Table:
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         """Add rows. Of several calls with the same ``change``, only the first adds any."""
+        self._finish_replacements()
         self._stage_and_commit(rows, change, self._cluster_writes, replace=False)
 
     def append_all(self, loads: Mapping[str, DataFrame]) -> None:
         """Run several appends side by side, each as a change of the name it is listed under."""
+        self._finish_replacements()
         with overridden(self.spark, self._settings), ThreadPoolExecutor(PARALLEL_APPENDS) as pool:
             appends = [
                 pool.submit(inheritable_thread_target(self.spark)(self.append), rows, change)
@@ -201,6 +204,12 @@ class Table:
         for change in self._unfinished():
             self._finish(change)
 
+    def _finish_replacements(self) -> None:
+        """Finished any later, an interrupted replacement would wipe out the rows added since."""
+        for change in self._unfinished():
+            if change.replaced:
+                self._finish(change)
+
     def _stage_and_commit(
         self, rows: DataFrame, name: str | None, cluster: bool, replace: bool
     ) -> None:
@@ -235,7 +244,12 @@ class Table:
         return _Change(**json.loads(self.fs.read_text(f"{self._pending}/{name}")))
 
     def _unfinished(self) -> list[_Change]:
-        return [self._recorded(name) for name in self.fs.names(self._pending, "[!.]*")]
+        changes = []
+        for name in self.fs.names(self._pending, "[!.]*"):
+            # A running job may finish its change between the listing and the reading.
+            with suppress(FileNotFoundError):
+                changes.append(self._recorded(name))
+        return changes
 
     def _replacement_rows(self, change: _Change) -> DataFrame:
         staged = f"{self._staging}/{change.staged}"
@@ -250,15 +264,12 @@ class Table:
             self.fs.touch(f"{folder}/{SUCCESS_MARKER}")
 
     def _write(self, rows: DataFrame, path: str, cluster: bool, mode: str) -> None:
-        """Write the declared columns. ``cluster`` first brings each partition's rows together:
-        rebalancing merges small partitions into one task and splits a large one over many."""
+        """Write the declared columns of ``rows``, in the declared order and types."""
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"the rows lack the columns {sorted(missing)}")
         rows = rows.to(self.schema).withColumns(self._partition_values)
         with overridden(rows.sparkSession, self._settings):
-            if cluster:
-                buckets = max(shuffle_width(self.spark), _LEAST_BUCKETS if self.partition_by else 1)
-                rows = rows.hint("rebalance", buckets, *self.partition_by)
+            rows = clustered(rows, *self.partition_by) if cluster else rows
             writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partition_by).parquet(path)
 
@@ -281,5 +292,14 @@ class Table:
             raise ValueError(f"{self.path} has no partitions to replace")
 
 
+def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring each partition's rows together, so that writing gives it few files of a good size.
+
+    Rebalancing merges small partitions into one task and splits a large one over many.
+    """
+    buckets = max(shuffle_width(rows.sparkSession), _LEAST_BUCKETS if partition_by else 1)
+    return rows.hint("rebalance", buckets, *partition_by)
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).drop("id").to(schema)

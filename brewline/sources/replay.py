@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brewline.filesystem import FileSystem, name_of
 from brewline.functions.clock import at
-from brewline.session import WRITE_SETTINGS, overridden
+from brewline.sinks.table import clustered
 from brewline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, Trigger
 
 
@@ -23,10 +23,11 @@ class Replay:
     """``rows`` cut by the value of ``delivery``, a whole number that also orders the deliveries.
 
     Rows for which it is null are never delivered. A replay that finds its cut in ``folder``
-    already goes on with the deliveries that are still waiting there.
+    already goes on with the deliveries that are still waiting there. If there are ``many``, each
+    one's rows are brought together first, or every task would leave a small file for all of them.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column, folder: str):
+    def __init__(self, rows: DataFrame, delivery: Column, folder: str, many: bool = False):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._files = FileSystem(self._spark, folder)
@@ -35,8 +36,8 @@ class Replay:
         if not self._files.exists(note):
             held = self._files.own_folder(folder, "held").path
             numbered = rows.withColumn("delivery", delivery.cast("int")).dropna(subset="delivery")
-            with overridden(self._spark, WRITE_SETTINGS):
-                numbered.write.partitionBy("delivery").parquet(held)
+            numbered = clustered(numbered, "delivery") if many else numbered
+            numbered.write.partitionBy("delivery").parquet(held)
             self._files.make_folder(self._inbox)
             self._files.create_text(note, name_of(held))
         held = f"{folder}/{self._files.read_text(note)}"
@@ -44,10 +45,7 @@ class Replay:
 
     @classmethod
     def by_arrival_date(cls, rows: DataFrame, folder: str) -> "Replay":
-        """A delivery per date. Dates are brought together first, or each task would leave a
-        small file for every one of them."""
-        dated = rows.withColumn("_day", _arrival_day())
-        return cls(dated.hint("rebalance", "_day").drop("_day"), _arrival_day(), folder)
+        return cls(rows, F.unix_date(F.to_date("arrived_at")), folder, many=True)
 
     @classmethod
     def split_at(cls, rows: DataFrame, moment: datetime, folder: str) -> "Replay":
@@ -102,9 +100,5 @@ class Replay:
         self._files.rename(folder, f"{self._inbox}/{_number(folder)}")
 
 
-def _arrival_day() -> Column:
-    return F.unix_date(F.to_date("arrived_at"))
-
-
 def _number(delivery_folder: str) -> int:
     return int(delivery_folder.rpartition("=")[2])

@@ -27,20 +27,27 @@ def where_after_watermark(stream: DataFrame, condition: Column) -> DataFrame:
 def without_retries(orders: DataFrame, order_id: str, *content: str) -> DataFrame:
     """Keep one of the rows of a watermarked stream that agree in id, event time and content.
 
-    Rows without an id cannot be recognised as retries and all stay. The key holds the event time,
-    so it leaves the state as soon as the watermark has passed it.
+    Rows without an id cannot be recognised as retries and all stay. An order is remembered until
+    its minute closes. Were it tied to its own time instead, every order just behind the watermark
+    would be dropped although its minute is still open. The result is for windows of whole minutes:
+    its event_time is the last instant of the order's minute.
     """
     has_id = F.col(order_id).isNotNull()
-    identified = where_after_watermark(orders, has_id)
-    anonymous = where_after_watermark(orders, ~has_id)
-    return identified.dropDuplicates([order_id, "event_time", *content]).unionByName(anonymous)
+    times = {"window": F.window("event_time", "1 minute"), "placed": F.unix_micros("event_time")}
+    identified, anonymous = (
+        where_after_watermark(orders, condition).withColumns(times).drop("event_time")
+        for condition in (has_id, ~has_id)
+    )
+    once = identified.dropDuplicates([*times, order_id, *content]).unionByName(anonymous)
+    return once.withColumn("event_time", F.window_time("window")).drop(*times)
 
 
 def stats_across_channels(channels: Mapping[str, DataFrame]) -> DataFrame:
     """Minute statistics over several streams of event_time, product and total_amount.
 
     Each stream has its own watermark, and a minute closes when the slowest has passed it. The
-    result has a ``<channel>_count`` column per stream.
+    result has a ``<channel>_count`` column per stream. Spark checkpoints only the combined
+    watermark, so after a restart minutes stay open until every stream has delivered again.
     """
     streams = [
         watermarked(orders.select("event_time", "product", F.col("total_amount").cast("double")))

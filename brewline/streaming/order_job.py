@@ -20,7 +20,7 @@ from brewline.sinks.markers import MARKER_DELAY, MarkerKeeper
 from brewline.sinks.table import Table
 from brewline.streaming.archive import OrderArchive
 from brewline.streaming.progress import ProgressLog
-from brewline.streaming.runner import UNTIL_CAUGHT_UP, Output, QueryGroup, State, every, to_batches
+from brewline.streaming.runner import UNTIL_CAUGHT_UP, Output, QueryGroup, State, every, to_table
 
 log = logging.getLogger(__name__)
 
@@ -127,7 +127,7 @@ class OrderJob:
         totals = orders.select("event_time", product, "total_amount")
         closed = minute_stats(watermarked(totals, self.settings.watermark_delay), product)
         checkpoint = f"{self.folder}/checkpoints/order_stats"
-        return to_batches(closed, self.stats.append, checkpoint, State.PER_WINDOW)
+        return to_table(closed, self.stats, checkpoint, State.PER_WINDOW)
 
 
 def stats_table(spark: SparkSession, folder: str, product: str) -> Table:

@@ -1,7 +1,8 @@
 """A status row per delivery: what was read, what could not be used, where the watermark stands.
 
 Spark's own progress report counts late rows after they were grouped and does not see orders
-without an event time at all. These counts are of single messages.
+without an event time at all. These counts are of single messages. ``late_orders`` is the most that
+the statistics can have lost: Spark admits late orders until it has written their minute.
 """
 
 from datetime import timedelta

@@ -19,6 +19,7 @@ from brewline.session import (
     overridden,
     shuffle_width,
 )
+from brewline.sinks.table import Table
 
 Trigger = Mapping[str, object]
 BatchHandler = Callable[[DataFrame, str], None]
@@ -118,12 +119,25 @@ def to_batches(
     return Output(spark, lambda: stream.writeStream.foreachBatch(on_batch), checkpoint, state)
 
 
+def to_table(stream: DataFrame, table: Table, checkpoint: str, state: State = State.NONE) -> Output:
+    """Append every micro-batch to ``table`` exactly once."""
+
+    def store(rows: DataFrame, change: str) -> None:
+        if state is not State.NONE and table.has_applied(change):
+            # The rows are stored already, but only running a micro-batch commits its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, change)
+
+    return to_batches(stream, store, checkpoint, state)
+
+
 def to_files(
     stream: DataFrame, folder: str, state: State = State.NONE, partition_by: Iterable[str] = ()
 ) -> Output:
     """Append a stream to ``<folder>/rows`` with Spark's own exactly-once Parquet sink.
 
-    This suits results that only Spark reads and nothing rewrites; see ``sinks.table`` for the rest.
+    This suits results that only Spark reads and nothing rewrites; see ``to_table`` for the rest.
     """
 
     def writer() -> DataStreamWriter:

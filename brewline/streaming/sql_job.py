@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 
 from brewline.functions.clock import WATERMARK_DELAY, interval_text
 from brewline.sinks.table import Table
-from brewline.streaming.runner import Output, QueryGroup, State, Trigger, every, to_batches
+from brewline.streaming.runner import Output, QueryGroup, State, Trigger, every, to_table
 
 _INSERT = re.compile(r"\s*INSERT\s+INTO\s+(\w+)\s+(.+)", re.IGNORECASE | re.DOTALL)
 _WHOLE_NUMBERS = [ByteType(), ShortType(), IntegerType(), LongType()]
@@ -79,7 +79,7 @@ class SqlJob:
         if not rows.isStreaming:
             raise ValueError(f"the statement for {name} reads no declared source")
         checkpoint = f"{self._folder}/checkpoints/{name}"
-        self._outputs[name] = to_batches(rows, sink.append, checkpoint, state)
+        self._outputs[name] = to_table(rows, sink, checkpoint, state)
 
     def start(self, trigger: Trigger = every(timedelta(seconds=60))) -> QueryGroup:
         return QueryGroup(self._outputs, trigger)

@@ -114,6 +114,13 @@ def data_files(folder: str) -> dict[Path, int]:
     }
 
 
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as a crash would between writing a micro-batch and recording that."""
+    last = max(checkpoint.glob("commits/[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -57,6 +57,14 @@ def test_masking_uses_the_secret_in_the_given_file(spark, small_dir, tmp_path):
     assert_same(masked, duck(small_dir, f"SELECT {token} AS account_token FROM web_orders"))
 
 
+def test_a_job_refuses_to_add_cents_to_a_table_of_whole_totals(spark, small_dir, folder):
+    job = ["topic-job", "--broker", "a.test:9098", "--output", folder]
+    job += ["--replay", small_dir, "--until-caught-up"]
+    main(job)
+    with pytest.raises(ValueError, match="total_amount"):
+        main([*job, "--keep-cents"])
+
+
 def test_a_job_resumes_after_all_kinds_of_upkeep(spark, awkward_dir, folder, capsys):
     job = ["web-job", "--stream", "web", "--output", folder]
     job += ["--replay", awkward_dir, "--until-caught-up"]

@@ -17,7 +17,16 @@ from brewline.streaming.archive import OrderArchive
 from brewline.streaming.drill import crash_during_next_write
 from brewline.streaming.order_job import JobSettings, OrderJob, deployment_folder
 from brewline.streaming.takeover import Takeover
-from tests.support import Inbox, data_files, frame, message_rows, messages, rows, time
+from tests.support import (
+    Inbox,
+    data_files,
+    forget_last_commit,
+    frame,
+    message_rows,
+    messages,
+    rows,
+    time,
+)
 
 QUICKLY = timedelta(milliseconds=200)
 
@@ -59,6 +68,20 @@ def test_open_minutes_and_progress_carry_over_restarts(inbox, folder):
     assert [data_files(table.path) for table in tables] == before
 
 
+def test_a_job_that_died_just_before_its_checkpoint_repeats_nothing(inbox, folder):
+    job = OrderJob(inbox.stream, SHOP, folder, JobSettings(record_progress=True))
+    inbox.send(order("10:00:10", 1), order("10:01:05", 2), "ping")
+    job.run(until_caught_up=True)
+    for checkpoint in Path(folder).glob("checkpoints/*"):
+        forget_last_commit(checkpoint)
+
+    inbox.send(order("10:01:30", 4), order("10:02:05", 8))
+    job.run(until_caught_up=True)
+    assert sums(job) == [(time("10:00:00"), 1), (time("10:01:00"), 6)]
+    tables = [job.archive.orders, job.archive.quarantine, job.progress.table]
+    assert [table.read().count() for table in tables] == [4, 1, 2]
+
+
 @pytest.mark.parametrize("cap_clock, counted", [(False, []), (True, [(time("12:00:00"), 3)])])
 def test_an_order_from_next_year_silences_only_an_uncapped_job(inbox, folder, cap_clock, counted):
     job = OrderJob(inbox.stream, replace(SHOP, cap_clock=cap_clock), folder)

@@ -1,5 +1,7 @@
 """Replays, merging tables and jobs written in SQL."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,11 +18,29 @@ from brewline.schemas import DAY_PARTITIONS, ENRICHED_WEB_ORDER, WEB_ORDER, wind
 from brewline.sources.logs import stream_log
 from brewline.sources.replay import Replay
 from brewline.sources.tables import read_table
+from brewline.streaming.aggregations import card_velocity, stats_across_channels, without_retries
 from brewline.streaming.archive import OrderArchive
-from brewline.streaming.runner import UNTIL_CAUGHT_UP, State, read_files, to_batches, to_files
+from brewline.streaming.runner import (
+    AS_SOON_AS_POSSIBLE,
+    UNTIL_CAUGHT_UP,
+    State,
+    drain,
+    read_files,
+    to_batches,
+    to_files,
+)
 from brewline.streaming.sql_job import SqlJob
 from brewline.streaming.upsert import CurrentOrders, RevisedStats
-from tests.support import Inbox, assert_same, data_files, duck, frame, rows, time
+from tests.support import (
+    Inbox,
+    assert_same,
+    data_files,
+    duck,
+    forget_last_commit,
+    frame,
+    rows,
+    time,
+)
 
 ORDERS = "event_time timestamp, product string, total_amount int"
 
@@ -56,6 +76,64 @@ def test_reconciling_a_really_streamed_table_finds_the_same_minutes(spark, awkwa
     assert_same(reconcile(read_files(stats, folder), orders, "product"), expected)
 
 
+def test_retries_are_recognised_across_a_crash_and_a_restart(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path), StructType.fromDDL(f"uuid string, {ORDERS}"))
+    once = without_retries(watermarked(inbox.stream), "uuid")
+    counts = per_window(once, "product", F.count("*").alias("orders"))
+    output = to_files(counts, str(tmp_path), State.PER_ORDER)
+
+    def deliver(*orders: tuple) -> None:
+        inbox.send_rows([{"uuid": uuid, "event_time": time(at)} for uuid, at in orders])
+        output.catch_up()
+
+    deliver(("a", "10:00:10"), ("b", "10:01:10"), (None, "10:01:10"))
+    forget_last_commit(Path(output.checkpoint))
+    deliver(("b", "10:01:10"), (None, "10:01:10"), ("c", "10:01:01"), ("d", "10:02:05"))
+    written = read_files(counts, str(tmp_path)).select("window_start", "orders")
+    assert rows(written) == [(time("10:00:00"), 1), (time("10:01:00"), 4)]
+
+
+def test_a_cards_orders_add_up_over_deliveries_until_the_minute_closes(spark, folder):
+    # The card number is made up for the test.
+    inbox = Inbox(spark, folder, WEB_ORDER)
+    deliveries = [("abc", "10:00:50"), ("cde", "10:00:01"), ("f", "10:01:05"), ("g", "10:00:02")]
+    for ids, at in deliveries:
+        order = {"ccnum": "0000-1111-2222-3333", "account": at, "event_time": time(at)}
+        inbox.send_rows([order | {"myuuid": order_id} for order_id in ids])
+        alerts = drain(card_velocity(inbox.stream), folder, State.PER_ORDER)
+    assert rows(alerts.select("window_start", "orders", "accounts")) == [(time("10:00:00"), 5, 2)]
+
+
+@pytest.fixture
+def two_channels(spark, folder):
+    inboxes = [Inbox(spark, f"{folder}/{name}", StructType.fromDDL(ORDERS)) for name in "ab"]
+    stats = stats_across_channels({name: inbox.stream for name, inbox in zip("ab", inboxes)})
+    return inboxes, stats.select("a_count", "b_count")
+
+
+def test_a_minute_stays_open_until_the_slower_channel_has_passed_it(two_channels, folder):
+    (inboxes, counts), written = two_channels, []
+    query = to_files(counts, folder, State.PER_WINDOW).start(AS_SOON_AS_POSSIBLE)
+    try:
+        for inbox in inboxes:
+            inbox.send_rows([{"event_time": time(at)} for at in ("10:00:10", "10:05:00")])
+            query.processAllAvailable()
+            written.append(rows(read_files(counts, folder)))
+    finally:
+        query.stop()
+    assert written == [[], [(1, 1)]]
+
+
+def test_restarts_between_the_channels_deliveries_lose_nothing(two_channels, folder):
+    inboxes, counts = two_channels
+    for inbox in inboxes:
+        inbox.send_rows([{"event_time": time(at)} for at in ("10:00:10", "10:05:00")])
+        drain(counts, folder, State.PER_WINDOW)
+    for inbox in inboxes:
+        inbox.send_rows([{"event_time": time("10:05:01")}])
+    assert rows(drain(counts, folder, State.PER_WINDOW)) == [(1, 1)]
+
+
 def test_revised_statistics_take_a_delivery_once_and_rewrite_only_its_days(spark, folder):
     stats = RevisedStats(spark, folder)
     yesterday = (time("2024-12-31 09:00:00"), "pour", 1)

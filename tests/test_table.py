@@ -94,6 +94,12 @@ def test_an_append_that_died_between_two_files_is_completed(spark, table, monkey
     assert rows(table.read()) == [("1", 5), ("2", 6)]
 
 
+def test_a_reader_is_not_upset_by_a_change_that_finishes_meanwhile(spark, table, monkeypatch):
+    table.append(frame(spark, LAYOUT, [("1", 5)]), "delivery")
+    monkeypatch.setattr(FileSystem, "names", lambda *_: ["delivery"])
+    assert rows(table.read()) == [("1", 5)]
+
+
 @pytest.mark.parametrize("replace", [Table.overwrite, Table.replace_partitions])
 def test_replacing_leaves_the_files_of_other_partitions(spark, table, replace):
     table.append(frame(spark, LAYOUT, [("1", 5), ("2", 6), (None, 7)]))
@@ -147,6 +153,16 @@ def test_a_replacement_that_died_with_a_partition_gone_loses_nothing(spark, tabl
     assert sorted(ds.dataset(table.path).to_table()["amount"].to_pylist()) == [5, 12]
 
 
+def test_rows_appended_after_an_interrupted_replacement_survive_recovery(spark, table, monkeypatch):
+    table.append(frame(spark, LAYOUT, [("1", 5)]))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "_overwrite", crash)
+        table.replace_partitions(frame(spark, LAYOUT, [("1", 6)]))
+    table.append(frame(spark, LAYOUT, [("1", 7)]))
+    table.recover()
+    assert rows(table.read()) == [("1", 6), ("1", 7)]
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, table):
     many = spark.range(200_000, numPartitions=8).selectExpr(
         "if(id % 1000 = 0, 'small', 'hot') AS day", "hash(id) AS amount"

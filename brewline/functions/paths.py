@@ -1,10 +1,14 @@
-"""Expressions over the paths in a file listing."""
+"""Expressions over the paths in a file listing, and over values that become folder names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# The longest name that common file systems take, and the characters that Spark writes as %XX.
+FOLDER_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]"""
+
 
 def file_name(path: str = "path") -> Column:
     return F.substring_index(path, "/", -1)
@@ -15,6 +19,12 @@ def folder_name(path: str = "path") -> Column:
     return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
 
 
+def is_unfit_for_folder(column: str) -> Column:
+    """Whether ``column=value`` is too long for a folder name or holds a NUL; null for null."""
+    size = F.octet_length(F.regexp_replace(column, _ESCAPED, "%XX"))
+    return (size > FOLDER_NAME_BYTES - len(f"{column}=")) | F.col(column).contains("\0")
+
+
 def is_data_file(path: str = "path") -> Column:
     """Readers skip names that start with a dot or an underscore."""
     return ~F.left(file_name(path), F.lit(1)).isin(".", "_")

@@ -12,11 +12,13 @@ payload is parsed once, in the JVM. The functions work on batches and streams al
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from brewline.functions.paths import is_unfit_for_folder
 from brewline.schemas import DOUBLE, INT, TEXT, TIME, layout
 
-EMPTY, NOT_OBJECT, BAD_FIELD = "empty", "not_object", "bad_field"
+EMPTY, NOT_OBJECT, BAD_FIELD, UNFILEABLE = "empty", "not_object", "bad_field", "unfileable"
 
 _TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 _ISO_TIME_FORM = r"\A([0-9-]{10})[T ]([0-9:.]+)Z?\z"
@@ -92,6 +94,17 @@ def decode_messages(
     )
 
 
+def reject_unfileable(decoded: DataFrame, *partition_columns: str) -> DataFrame:
+    """Give a reason also to orders whose value in one of these columns cannot name a folder.
+
+    Writing such an order fails on every attempt, so a single one would stop its job for good.
+    """
+    misfits = [F.when(is_unfit_for_folder(name), name) for name in partition_columns]
+    blamed = decoded.withColumn("bad_field", F.coalesce("bad_field", *misfits))
+    reason = F.coalesce("reason", F.when(F.isnotnull("bad_field"), UNFILEABLE))
+    return blamed.withColumn("reason", reason)
+
+
 def readable(decoded: DataFrame, strict: bool = False) -> DataFrame:
     """The readable messages. With ``strict``, any other fails the query instead of being skipped.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.filesystem import FileSystem, name_of
+from brewline.filesystem import FileSystem, literal_glob, name_of
 from brewline.functions.clock import at
 from brewline.sinks.table import clustered
 from brewline.streaming.runner import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, Trigger
@@ -62,12 +62,12 @@ class Replay:
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", "true").parquet(self._inbox)
+        return reader.option("recursiveFileLookup", "true").parquet(literal_glob(self._inbox))
 
     def batches(self) -> dict[int, DataFrame]:
         """The waiting deliveries by number, for batch jobs that need no stream."""
         reader = self._spark.read.schema(self._schema)
-        return {_number(folder): reader.parquet(folder) for folder in self._waiting}
+        return {_number(folder): reader.parquet(literal_glob(folder)) for folder in self._waiting}
 
     def deliver_through(self, number: int) -> None:
         """Hand over every waiting delivery up to the one with this number."""

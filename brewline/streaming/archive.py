@@ -45,7 +45,7 @@ class OrderArchive:
     def output(self, messages: DataFrame, then: BatchHandler | None = None) -> Output:
         """File a stream of messages. ``then`` gets each decoded micro-batch once it is stored."""
         payload_if_needed = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        decoded = self.channel.decode(messages).withColumn("payload", payload_if_needed)
+        decoded = self.channel.decode_to_file(messages).withColumn("payload", payload_if_needed)
         store = partial(self._store, then=then)
         return to_batches(decoded, store, f"{self.folder}/checkpoints/orders")
 
@@ -62,8 +62,8 @@ class OrderArchive:
             self._add_repaired(last)
         lot = (last or 0) + 1
         candidates = self.still_quarantined().where(F.col("reason") == BAD_FIELD)
-        mended = readable(self.channel.decode(candidates.select(MESSAGE.names), repair=True))
-        self.repaired.append(mended.withColumn("repair_no", F.lit(lot)))
+        mended = self.channel.decode_to_file(candidates.select(MESSAGE.names), repair=True)
+        self.repaired.append(readable(mended).withColumn("repair_no", F.lit(lot)))
         if self.repaired.fs.exists(f"{self.repaired.path}/repair_no={lot}"):
             self._add_repaired(lot)
 

@@ -122,7 +122,7 @@ class OrderJob:
 
     def _stats_output(self) -> Output:
         product = self.channel.product
-        decoded = self.channel.decode(self.messages, text_fields=(product,))
+        decoded = self.channel.decode_to_file(self.messages, text_fields=self.channel.filed_by)
         orders = readable(decoded, self.settings.strict)
         totals = orders.select("event_time", product, "total_amount")
         closed = minute_stats(watermarked(totals, self.settings.watermark_delay), product)

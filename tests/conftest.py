@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,9 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 DEFAULT_DATA_SETS = "awkward,sf0.01"
 
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Hadoop starts a process for every local file that it creates.
+    QUICK_START_JVM += " -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def pytest_addoption(parser):

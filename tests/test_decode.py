@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -105,6 +106,13 @@ def test_strict_reading_fails_with_the_position_but_not_the_payload(spark):
     assert "private text" not in str(failure.value)
 
 
+@pytest.mark.parametrize("channel", [SHOP, WEB])
+def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, capsys, channel):
+    channel.decode_to_file(messages(spark, [{}])).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_a_payload_is_parsed_once_however_many_filters_follow(spark):
     orders = readable(SHOP.decode(messages(spark, [{}]))).where("number > 1 AND product = 'pour'")
     assert plan_of(orders).count("from_json") == 1

@@ -129,6 +129,22 @@ def test_a_delivery_that_closes_many_minutes_leaves_one_file_per_product(inbox,
     assert (len(sums(job)), len(data_files(job.stats.path))) == (29, 1)
 
 
+def test_an_order_that_no_folder_can_be_named_after_is_set_aside(inbox, folder):
+    # The oversized and damaged values are made up for the test.
+    fitting = ["x" * 247, "/" * 82, "é" * 123]
+    products = [*fitting, "x" * 248, "/" * 83, "é" * 124, "a\0b"]
+    orders = [order("10:00:10") | {"product": product} for product in products]
+    inbox.send(*orders, order("10:00:10") | {"r_day": "1" * 999}, order("10:01:05"))
+    job = OrderJob(inbox.stream, SHOP, folder)
+    job.run(until_caught_up=True)
+    assert rows(job.stats.read().select("product")) == sorted(zip(fitting))
+    assert rows(job.archive.quarantine.read().groupBy("reason", "bad_field").count()) == [
+        ("unfileable", "product", 4),
+        ("unfileable", "r_day", 1),
+    ]
+    assert job.archive.orders.read().count() == 4
+
+
 def test_jobs_checkpoint_every_minute_by_default():
     assert JobSettings().checkpoint_interval == timedelta(seconds=60)
 

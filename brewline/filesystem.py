@@ -87,19 +87,25 @@ class FileSystem:
         self._fs.createNewFile(self._path(path))
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         try:
             with closing(self._fs.open(self._path(path))) as stream:
-                return bytes(stream.readAllBytes()).decode()
+                return bytes(stream.readAllBytes())
         except Py4JJavaError as error:
             if self.exists(path):
                 raise
             raise FileNotFoundError(path) from error
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f"{parent_of(path)}/.{uuid.uuid4().hex}.draft"
         with closing(self._fs.create(self._path(draft))) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         self.rename(draft, path)
 
     def own_folder(self, parent: str, label: str) -> "OwnFolder":

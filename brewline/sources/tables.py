@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     """
     reader = configure(spark).read.schema(TABLE_SCHEMAS[name])
     rows = reader.parquet(f"{literal_glob(data_dir)}/{name}.parquet")
-    return _spread(rows, f"{data_dir}/{name}.parquet") if spread else rows
+    return spread_file(rows, f"{data_dir}/{name}.parquet") if spread else rows
 
 
 def stream_table(
@@ -70,10 +70,11 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", portion)
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
     rows = reader.parquet(f"{literal_glob(data_dir)}/{{{name}.parquet}}")
-    return _spread(rows, path) if spread else rows
+    return spread_file(rows, path) if spread else rows
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread_file(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` of ``path``, dealt out over idle cores if it is one file of few row groups."""
     size = FileSystem(rows.sparkSession, path).file_size(path) or 0
     row_groups = 1 + size // ROW_GROUP_BYTES
     tasks = min(core_count(rows.sparkSession), size // SPREAD_TASK_BYTES)

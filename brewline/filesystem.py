@@ -41,6 +41,10 @@ class FileSystem:
         """Whether a renamed folder appears all at once. Object stores copy file by file."""
         return self.scheme in ("file", "hdfs", "viewfs")
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -1,101 +1,60 @@
 """The revenue of a normal minute, per product and hour of day, once outliers are clipped away.
 
 Clipping drops all minutes that lie too far from the mean of those that remain, and repeats until
-it drops nothing. A group has at most 60 minutes per calendar day however many orders there are,
-so it is normally clipped where it lies. Longer histories take a pass over the cluster each time.
+it drops nothing. What remains of a group is always a range of values, so a pass needs only the
+last pass's one row per group, and no group is ever gathered in one place.
 """
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brewline.functions.statistics import deviation_from_sums, is_outlier, whole
 from brewline.operators.joins import join_null_safe
 from brewline.workspace import materialize, scratch_folder
 
-# The most minutes of one group that a task holds at once: over four years without a gap.
-CLIPPED_IN_PLACE = 100_000
-
 _GROUP = ["product", "hour_of_day"]
+_SUMS = ("size", "total", "squares")
 
 
-def clipped_baselines(
-    minutes: DataFrame, deviations: int = 3, in_place: int = CLIPPED_IN_PLACE
-) -> DataFrame:
+def clipped_baselines(minutes: DataFrame, deviations: int = 3) -> DataFrame:
     """Mean and deviation of the kept minutes' ``revenue``, which must be a whole number."""
     sums = minutes.select("product", F.hour("window_start").alias("hour_of_day"), "revenue")
-    sums = materialize(sums, "minute-revenue")
-    all_fit = sums.groupBy(_GROUP).count().where(F.col("count") > in_place).isEmpty()
-    clipped = (_clip_in_place if all_fit else _clip_in_passes)(sums, deviations)
+    with scratch_folder(minutes.sparkSession, "clipping") as scratch:
+        passes = _passes(materialize(sums, "minutes", scratch), deviations, scratch)
+        clipped = passes.groupBy(_GROUP).agg(
+            F.max("size").alias("all_minutes"),
+            F.expr("int(count(*) - 1)").alias("rounds"),
+            F.min(F.struct(*_SUMS)).alias("final"),
+        )
+        clipped = materialize(clipped, "baselines").select("*", "final.*")
     return clipped.select(
         *_GROUP,
-        F.col("all_minutes").cast("bigint"),
-        F.col("size").cast("bigint").alias("kept_minutes"),
-        F.expr("int(passes - 1)").alias("rounds"),
+        "all_minutes",
+        F.col("size").alias("kept_minutes"),
+        "rounds",
         F.expr("total / size").alias("baseline_mean"),
-        deviation_from_sums("size", "total", "squares").alias("baseline_stddev"),
-    )
-
-
-def _clip_in_place(sums: DataFrame, deviations: int) -> DataFrame:
-    def clip(state: Column, _: Column) -> Column:
-        limits = state["size"], state["total"], state["squares"], deviations
-        inliers = F.filter(state["kept"], lambda value: ~is_outlier(value, *limits))
-        # A one-element array binds the inliers to a name, so that they are worked out once.
-        after = F.transform(
-            F.array(inliers), lambda kept: _state(kept, state["passes"] + 1, state["size"])
-        )
-        return F.when(state["size"] == state["size_before"], state).otherwise(after[0])
-
-    groups = sums.groupBy(_GROUP).agg(F.collect_list("revenue").alias("sums"))
-    # Every pass but the last drops a sum and one always stays, so a pass per sum is enough.
-    final = F.aggregate("sums", _state(F.col("sums"), F.lit(0), F.lit(-1)), clip)
-    clipped = groups.select(*_GROUP, F.size("sums").alias("all_minutes"), final.alias("final"))
-    return clipped.select("*", "final.*")
-
-
-def _state(kept: Column, passes: Column, size_before: Column) -> Column:
-    zero = F.expr("0L")
-    total = F.aggregate(kept, zero, lambda so_far, value: so_far + value)
-    squares = F.aggregate(kept, whole(zero), lambda so_far, value: so_far + whole(value) * value)
-    return F.struct(
-        kept.cast("array<bigint>").alias("kept"),
-        F.size(kept).alias("size"),
-        total.alias("total"),
-        squares.alias("squares"),
-        passes.alias("passes"),
-        size_before.alias("size_before"),
+        deviation_from_sums(*_SUMS).alias("baseline_stddev"),
     )
 
 
-def _clip_in_passes(kept: DataFrame, deviations: int) -> DataFrame:
-    """Each pass measures the groups that are left, and goes on with those that have an outlier."""
-    limits = "size", "total", "squares", deviations
-    with scratch_folder(kept.sparkSession, "clipping") as scratch:
-        history = []
-        for step in count():
-            measured = kept.groupBy(_GROUP).agg(
-                F.count("*").alias("size"),
-                F.sum("revenue").alias("total"),
-                F.sum(whole("revenue") * F.col("revenue")).alias("squares"),
-                F.min("revenue").alias("low"),
-                F.max("revenue").alias("high"),
-            )
-            history.append(materialize(measured, f"measured-{step}", scratch))
-            unsettled = history[-1].where(is_outlier("low", *limits) | is_outlier("high", *limits))
-            if unsettled.isEmpty():
-                break
-            inliers = join_null_safe(kept, unsettled, _GROUP).where(~is_outlier("revenue", *limits))
-            kept = materialize(inliers.select(kept.columns), f"kept-{step}", scratch)
-        clipped = (
-            reduce(DataFrame.union, history)
-            .groupBy(_GROUP)
-            .agg(
-                F.max("size").alias("all_minutes"),
-                F.count("*").alias("passes"),
-                F.min(F.struct("size", "total", "squares")).alias("final"),
-            )
+def _passes(minutes: DataFrame, deviations: int, scratch: str) -> DataFrame:
+    """A row per group and pass. Only the groups that still have an outlier enter the next pass."""
+    has_outlier = is_outlier("low", *_SUMS, deviations) | is_outlier("high", *_SUMS, deviations)
+    stays = F.expr("revenue BETWEEN low AND high") & ~is_outlier("revenue", *_SUMS, deviations)
+    kept, history = minutes, []
+    while True:
+        measured = kept.groupBy(_GROUP).agg(
+            F.count("*").alias("size"),
+            F.sum("revenue").alias("total"),
+            F.sum(whole("revenue") * F.col("revenue")).alias("squares"),
+            F.min("revenue").alias("low"),
+            F.max("revenue").alias("high"),
         )
-        return materialize(clipped, "baselines").select("*", "final.*")
+        unsettled = Observation()
+        measured = measured.observe(unsettled, F.count_if(has_outlier).alias("groups"))
+        history.append(materialize(measured, f"pass-{len(history)}", scratch))
+        if not unsettled.get["groups"]:
+            return reduce(DataFrame.union, history)
+        kept = join_null_safe(minutes, history[-1].where(has_outlier), _GROUP).where(stays)

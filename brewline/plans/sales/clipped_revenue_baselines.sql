@@ -6,7 +6,8 @@ WITH RECURSIVE passes AS (
     UNION ALL
     SELECT product, hour_of_day, all_minutes,
            list_filter(
-               kept, lambda x: (n * x - total) * (n * x - total) <= 9 * (n * squares - total * total)
+               kept,
+               lambda x: (n * x - total) * (n * x - total) <= 9 * (n * squares - total * total)
            ) AS inliers,
            rounds + 1
     FROM (

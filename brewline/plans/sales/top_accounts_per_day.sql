@@ -7,7 +7,7 @@ WITH accounts AS (
     GROUP BY 1, 2
 )
 SELECT event_date,
-       (row_number() OVER (PARTITION BY event_date ORDER BY revenue DESC, account))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY event_date ORDER BY revenue DESC, account))::INT AS place,
        account, orders, revenue, revenue / nullif(day_revenue, 0) AS revenue_share
 FROM accounts
 WHERE account IS NOT NULL

@@ -1,4 +1,7 @@
-"""The few file operations that DataFrames do not offer, on any Hadoop file system."""
+"""The few file operations that DataFrames do not offer, on any Hadoop file system.
+
+Only ``OwnFolder`` and ``OwnFiles`` can delete, and only what the running program has made itself.
+"""
 
 import re
 import uuid
@@ -25,6 +28,12 @@ def name_of(path: str) -> str:
     return path.rpartition("/")[2]
 
 
+def write_id_of(file: str) -> str | None:
+    """The random id that Spark puts into the names of all the files of one write."""
+    found = re.match(r"part-\d+-([0-9a-f-]{36})", name_of(file))
+    return found and found[1]
+
+
 class FileSystem:
     """The file system that holds ``location``, reached with the session's credentials."""
 
@@ -86,9 +95,9 @@ class FileSystem:
             list(pool.map(self.make_folder, set(map(parent_of, targets.values()))))
             list(pool.map(move, targets))
 
-    def touch(self, path: str) -> None:
-        """Create an empty file, leaving an existing one as it is."""
-        self._fs.createNewFile(self._path(path))
+    def touch(self, path: str) -> bool:
+        """Create an empty file, leaving an existing one as it is. Returns whether it is new."""
+        return self._fs.createNewFile(self._path(path))
 
     def read_text(self, path: str) -> str:
         return self.read_bytes(path).decode()
@@ -117,7 +126,7 @@ class FileSystem:
 
 
 class OwnFolder:
-    """A folder with a fresh random name. This is the only kind of path the library deletes."""
+    """A folder with a fresh random name."""
 
     def __init__(self, files: FileSystem, parent: str, label: str):
         self._files = files
@@ -129,3 +138,38 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._files._fs.delete(self._files._path(self._location), True)
+
+
+class OwnFiles:
+    """The data files and markers that this run has put into folders where others may lie too."""
+
+    def __init__(self, files: FileSystem):
+        self._files = files
+        self._write_ids: set[str] = set()
+        self._touched: set[str] = set()
+
+    def claim(self, write_id: str) -> None:
+        self._write_ids.add(write_id)
+
+    def touch(self, path: str) -> None:
+        if self._files.touch(path):
+            self._touched.add(path)
+
+    def remove(self, folder: str, pattern: str) -> bool:
+        """Remove the matching files if there are any and this run made them all, else none."""
+        paths = self._files.glob(folder, pattern)
+        if not all(path in self._touched or write_id_of(path) in self._write_ids for path in paths):
+            return False
+        for path in paths:
+            self._delete(path)
+        return bool(paths)
+
+    def remove_folder(self, folder: str) -> bool:
+        """Remove a folder if this run made all that it holds."""
+        if emptied := self.remove(folder, "*"):
+            self._delete(folder)
+        return emptied
+
+    def _delete(self, path: str) -> None:
+        if not self._files._fs.delete(self._files._path(path), False) and self._files.exists(path):
+            raise OSError(f"could not remove {path}")

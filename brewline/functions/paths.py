@@ -1,5 +1,7 @@
 """Expressions over the paths in a file listing, and over values that become folder names."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ SUCCESS_MARKER = "_SUCCESS"
 FOLDER_NAME_BYTES = 255
 _ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]"""
 
+# What a folder is named after in the place of null, and of a value that cannot be a name.
+NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+DIGEST_PREFIX = "__SHA256_"
+
 
 def file_name(path: str = "path") -> Column:
     return F.substring_index(path, "/", -1)
@@ -19,10 +25,24 @@ def folder_name(path: str = "path") -> Column:
     return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
 
 
-def is_unfit_for_folder(column: str) -> Column:
-    """Whether ``column=value`` is too long for a folder name or holds a NUL; null for null."""
-    size = F.octet_length(F.regexp_replace(column, _ESCAPED, "%XX"))
-    return (size > FOLDER_NAME_BYTES - len(f"{column}=")) | F.col(column).contains("\0")
+def folder_value(column: str) -> Column:
+    """The text under which a value is filed: itself, or its digest if it would not read back.
+
+    That is so if ``column=value`` is too long for a folder name, holds a NUL, or could be taken for
+    a digest or for null. Empty text and null share a folder.
+    """
+    value, room = F.col(column), FOLDER_NAME_BYTES - len(f"{column}=")
+    escaped = F.regexp_replace(value, _ESCAPED, "%XX")
+    is_long = (F.octet_length(value) > room // 3) & (F.octet_length(escaped) > room)
+    is_reserved = value.startswith(DIGEST_PREFIX) | (value == NULL_VALUE)
+    digest = F.concat(F.lit(DIGEST_PREFIX), F.sha2(value, 256))
+    return F.when(is_long | is_reserved | value.contains("\0"), digest).when(value != "", value)
+
+
+def partition_name(column: str, value: str | None) -> str:
+    """The name that Spark gives the folder of a value."""
+    escaped = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", value or NULL_VALUE)
+    return f"{column}={escaped}"
 
 
 def is_data_file(path: str = "path") -> Column:

@@ -17,13 +17,13 @@ def approx_accounts_per_hour(
     """Estimated different customers per coffee, by hour and by day, from stored hourly sketches.
 
     Distinct counts cannot be added up, but sketches can be merged, so any longer period is answered
-    without reading the orders again.
+    without reading the orders again. A run replaces the days that it has orders of, and no other.
     """
     hourly = sketches.hourly_account_sketches(read_table(spark, data_dir, "web_orders"))
-    hourly = hourly.withColumn("month", F.trunc("window_start", "month"))
+    hourly = hourly.withColumn("day", F.to_date("window_start"))
     path = f"{output or new_folder(spark, 'sketches')}/hourly_accounts"
-    table = Table(spark, path, hourly.schema, ["month"])
-    table.overwrite(hourly)
+    table = Table(spark, path, hourly.schema, ["day"])
+    table.replace_partitions(hourly)
     hours, days = (sketches.estimate_accounts(table.read(), grain) for grain in ("hour", "day"))
     return hours.unionByName(days)
 

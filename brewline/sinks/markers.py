@@ -6,12 +6,10 @@ A partition is marked a fixed delay after it was created. The marker stays when
 import time
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.clock import HOUR
-from brewline.functions.paths import SUCCESS_MARKER
-from brewline.operators.joins import join_null_safe
 from brewline.sinks.table import Table
 
 MARKER_DELAY = HOUR
@@ -36,12 +34,12 @@ class MarkerKeeper:
             return 0
         due_at = {folder: created + self._delay for folder, created in self._creation_times()}
         due = [folder for folder, moment in due_at.items() if moment <= now]
-        _put_markers(self._table, due)
+        self._table.mark(due)
         waiting = [moment for moment in due_at.values() if moment > now]
         self._next_look = min([now + self._delay, *waiting])
         return len(due)
 
-    def _creation_times(self) -> list[Row]:
+    def _creation_times(self) -> list[tuple[str, float]]:
         folders = _unmarked_folders(self._table)
         if not folders:
             return []
@@ -49,13 +47,28 @@ class MarkerKeeper:
         return self._table.files(folders).groupBy("folder").agg(oldest_file).collect()
 
 
-def mark_partitions(table: Table, partitions: DataFrame) -> int:
-    """Mark the partitions whose values are the rows of ``partitions``; returns how many."""
-    files = table.files(_unmarked_folders(table))
-    due = join_null_safe(files, partitions, table.partition_by, "left_semi")
-    folders = [folder for (folder,) in due.select("folder").distinct().collect()]
-    _put_markers(table, folders)
-    return len(folders)
+class ReplayMarkerKeeper(MarkerKeeper):
+    """For a replay, whose clock is not that of its files: a partition dates from the first look
+    that finds it, so there must be a look after every delivery."""
+
+    def __init__(self, table: Table, delay: timedelta = MARKER_DELAY):
+        super().__init__(table, delay)
+        self._first_seen: dict[str, float] = {}
+
+    def mark_due(self, now: float | None = None) -> int:
+        now = time.time() if now is None else now
+        unmarked = _unmarked_folders(self._table)
+        self._first_seen = {folder: self._first_seen.get(folder, now) for folder in unmarked}
+        return super().mark_due(now)
+
+    def _creation_times(self) -> list[tuple[str, float]]:
+        return list(self._first_seen.items())
+
+
+def mark_partitions(table: Table, partitions: DataFrame) -> None:
+    """Mark the stored partitions whose values are the rows of ``partitions``."""
+    folders = (f"{table.path}/{name}" for name in table.partitions_of(partitions))
+    table.mark(filter(table.fs.exists, folders))
 
 
 def partitions_with_marker(table: Table) -> DataFrame:
@@ -65,8 +78,3 @@ def partitions_with_marker(table: Table) -> DataFrame:
 
 def _unmarked_folders(table: Table) -> list[str]:
     return sorted(set(table.partition_folders()) - set(table.marked_folders()))
-
-
-def _put_markers(table: Table, folders: list[str]) -> None:
-    for folder in folders:
-        table.fs.touch(f"{folder}/{SUCCESS_MARKER}")

@@ -4,23 +4,26 @@ The tables are plain ``column=value`` folders. Spark's streaming file sink would
 own log: other engines would see the files of failed tasks, and nothing else could add to them,
 compact them or erase from them.
 
-A backfill simply overwrites its partitions, and running it again mends any failure. Repeating an
+A backfill simply overwrites the table, and running it again mends any failure. Repeating an
 append would double rows, and an interrupted rewrite would lose its own input, so those two take
-three steps:
+three steps, none of which looks at a partition that it does not change:
 
 1. Spark writes the rows to a hidden folder. A failure up to here leaves nothing to be seen.
 2. A small record, named after the change, says that the change is decided.
 3. The rows are put in place and the record is marked done. This step can be redone.
 
 A table has one writer at a time, except that appends may run side by side.
+
+A partition value that cannot name a folder is filed under its digest. The value itself is kept in
+a hidden list, from which ``read`` restores it.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -28,9 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from brewline.filesystem import FileSystem, literal_glob, name_of, parent_of
-from brewline.functions.identity import empty_as_null
-from brewline.functions.paths import SUCCESS_MARKER, folder_name
+from brewline.filesystem import FileSystem, OwnFiles, literal_glob, name_of, parent_of, write_id_of
+from brewline.functions.paths import (
+    DIGEST_PREFIX,
+    SUCCESS_MARKER,
+    folder_name,
+    folder_value,
+    partition_name,
+)
 from brewline.schemas import BIGINT, TEXT, TIME, layout
 from brewline.session import WRITE_SETTINGS, configure, overridden, shuffle_width
 
@@ -51,6 +59,8 @@ _TASK_PER_FILE = {
     "spark.sql.files.openCostInBytes": "1g",
 }
 
+_LONG_VALUES = layout(_digest=TEXT, _value=TEXT)
+
 
 class _Change(NamedTuple):
     """A decided write: its hidden folder, and the existing partitions that it replaces."""
@@ -58,6 +68,7 @@ class _Change(NamedTuple):
     name: str
     staged: str
     replaced: list[str]
+    write_id: str | None = None
 
 
 class Table:
@@ -85,27 +96,53 @@ class Table:
         if partition_by:
             self._settings |= _TASK_PER_PARTITION
         self._folders = "/".join(f"{name}=*" for name in partition_by)
+        self._data_files = f"{self._folders}/part-*".lstrip("/")
+        self._text_keys = [name for name in partition_by if self.schema[name].dataType == TEXT]
         self._staging = f"{self.path}/_staging"
+        self._dropped = f"{self.path}/_dropped"
         self._pending = f"{self.path}/_changes/pending"
         self._done = f"{self.path}/_changes/done"
+        self._long_values = f"{self.path}/_changes/long-values"
+        self._own = OwnFiles(self.fs)
 
-    def read(self) -> DataFrame:
-        """All rows, with the declared types: the partition value '02' stays the text '02'.
+    def read(self, partitions: Collection[str] | None = None, **of_file: Column) -> DataFrame:
+        """All rows, or those of some ``partitions``, with the declared types: '02' stays '02'.
 
-        If a replacement was interrupted, its partitions are read from its hidden copy.
+        No change is seen in part. An unfinished append is left out, and an unfinished replacement
+        is completed from its hidden copy. ``of_file`` adds columns made from Spark's ``_metadata``.
         """
-        if not self.fs.exists(self.path):
-            return _no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(literal_glob(self.path)).to(self.schema)
-        for change in self._unfinished():
+        unfinished, scans = self._unfinished(), []
+        for change in unfinished:
             if change.replaced:
-                newer = self._replacement_rows(change)
-                rows = rows.where(~self._in_partitions_of(newer)).unionByName(newer)
-        return rows
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in. No other file is opened."""
-        return self.read().where(self._in_partitions_of(rows))
+                waiting = self._waiting_files(change)
+                if partitions is not None:
+                    waiting = [file for file in waiting if parent_of(file) in partitions]
+                scans.append(self._scan(self._folder_of(change), waiting))
+                if not self.fs.exists(self._cleared_note(change)):
+                    wanted = self.partitions() if partitions is None else partitions
+                    partitions = {*wanted} - {*change.replaced}
+        stored = self._scan(self.path, partitions)
+        # An append may have ended or begun while the files were being listed.
+        for change in unfinished + self._unfinished():
+            if change.write_id and not change.replaced:
+                stored = stored.where(~F.col("_metadata.file_name").contains(change.write_id))
+        added = [column.alias(name) for name, column in of_file.items()]
+        selected = (scan.select(*self.schema.names, *added) for scan in [stored, *scans])
+        return self._with_long_values(reduce(DataFrame.union, selected))
+
+    def read_partitions_of(self, rows: DataFrame, **of_file: Column) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in. No other folder is listed."""
+        return self.read(self.partitions_of(rows), **of_file)
+
+    def partitions(self) -> list[str]:
+        """The names of the stored partitions, such as ``r_year=2025/r_month=1/r_day=2``."""
+        return self.fs.names(self.path, self._folders)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names for ``rows``: one per folder, which is less than Spark holds to plan a scan."""
+        values = [value.cast("string") for value in self._folder_values.values()]
+        found = rows.select(*self.partition_by).distinct().select(values).collect()
+        return {"/".join(map(partition_name, self.partition_by, row)) for row in found}
 
     def check_layout(self) -> None:
         """Refuse a folder that holds no table or one with other columns than those declared.
@@ -120,11 +157,11 @@ class Table:
             raise ValueError(f"{self.path} differs from its declared layout in {differing}")
 
     def leftovers(self) -> list[str]:
-        """Hidden folders that crashed runs left behind.
+        """Hidden folders: those that crashed runs left behind, and partitions that were set aside.
 
         No reader sees them; an operator may delete them after ``recover``, while nothing writes.
         """
-        return self.fs.glob(self._staging, "*")
+        return self.fs.glob(self._staging, "*") + self.fs.glob(self._dropped, "*")
 
     def partition_folders(self) -> list[str]:
         return self.fs.glob(self.path, self._folders)
@@ -133,6 +170,12 @@ class Table:
         """The partition folders that hold a success marker."""
         return list(map(parent_of, self.fs.glob(self.path, f"{self._folders}/{SUCCESS_MARKER}")))
 
+    def mark(self, folders: Iterable[str]) -> None:
+        """Put a success marker into each of these partition folders."""
+        for folder in folders:
+            partition = "/".join(folder.split("/")[-len(self.partition_by) :])
+            self._own.touch(f"{self.path}/{partition}/{SUCCESS_MARKER}")
+
     def files(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The data files of the table or of some of its folders, with their partition values."""
         partitions = {name: self.schema[name].dataType for name in self.partition_by}
@@ -147,28 +190,44 @@ class Table:
             found = reader.load([literal_glob(folder) for folder in folders], basePath=self.path)
         else:
             found = _no_rows(self.spark, listing)
-        return found.select(
+        described = found.select(
             *self.partition_by,
             folder_name().alias("folder"),
             "path",
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
+        return self._with_long_values(described)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in, in one write.
+        """Make ``rows`` the whole content of the table, in one write.
 
-        Other partitions keep their files. For rows that come from this very table, use
-        ``replace_partitions``.
+        Partitions that they do not fall in are dropped. For rows that come from this very table,
+        use ``replace_partitions``.
         """
         self._require_partitions()
         self.recover()
-        self._overwrite(rows, self._cluster_writes)
+        old_files, marked = self.fs.names(self.path, self._data_files), self.marked_folders()
+        self._write(rows, self.path, self._cluster_writes, mode="overwrite")
+        self.mark(marked)
+        still_there = {*old_files} & {*self._files_written(rows, self.path)}
+        self.drop_partitions(set(map(parent_of, still_there)))
+
+    def drop_partitions(self, partitions: Iterable[str]) -> None:
+        """Take partitions out of the table, with their markers.
+
+        Those that this run wrote are deleted. Any other is only set aside, see ``leftovers``.
+        """
+        aside = f"{self._dropped}/{uuid.uuid4().hex}"
+        for partition in partitions:
+            folder = f"{self.path}/{partition}"
+            if self.fs.exists(folder) and not self._own.remove_folder(folder):
+                self.fs.move_files({folder: f"{aside}/{partition}"})
 
     def replace_partitions(
         self, rows: DataFrame, change: str | None = None, *, arranged: bool = False
     ) -> None:
-        """Overwrite partitions so that an interruption loses nothing, at the cost of a copy.
+        """Make ``rows`` the content of their partitions, so that an interruption loses nothing.
 
         Of several calls with the same ``change``, only the first has an effect. ``arranged`` says
         that the rows already lie in the tasks that should write them.
@@ -217,11 +276,11 @@ class Table:
             return
         staged = self.fs.own_folder(self._staging, "rows")
         self._write(rows, staged.path, cluster, mode="errorifexists")
-        replaced = []
-        if replace:
-            old, new = (self.fs.names(root, self._folders) for root in (self.path, staged.path))
-            replaced = sorted({*old} & {*new})
-        self._commit(_Change(name or uuid.uuid4().hex, name_of(staged.path), replaced))
+        files = self._files_written(rows, staged.path)
+        if write_id := write_id_of(files[0]) if files else None:
+            self._own.claim(write_id)
+        replaced = self._existing(self.path, set(map(parent_of, files))) if replace else []
+        self._commit(_Change(name or uuid.uuid4().hex, name_of(staged.path), replaced, write_id))
         staged.remove()
 
     def _commit(self, change: _Change) -> None:
@@ -229,17 +288,48 @@ class Table:
         self._finish(change)
 
     def _finish(self, change: _Change) -> None:
-        """Overwrite the partitions that are replaced, and move in the files of all others."""
-        if change.replaced:
-            with overridden(self.spark, _TASK_PER_FILE):
-                self._overwrite(self._replacement_rows(change))
-        staged, replaced = f"{self._staging}/{change.staged}", set(change.replaced)
-        files = self.fs.names(staged, f"{self._folders}/part-*".lstrip("/"))
-        added = [file for file in files if parent_of(file) not in replaced]
-        self.fs.move_files({f"{staged}/{file}": f"{self.path}/{file}" for file in added})
+        """Clear the partitions that are replaced, and move the staged files in."""
+        if change.replaced and not self.fs.exists(self._cleared_note(change)):
+            self.fs.create_text(self._cleared_note(change), json.dumps(self._clear(change)))
+        self._move_in(self._folder_of(change), self._waiting_files(change))
         self.fs.make_folder(self._done)
         self.fs.rename(f"{self._pending}/{change.name}", f"{self._done}/{change.name}")
 
+    def _clear(self, change: _Change) -> list[str]:
+        """Rid the replaced partitions of their old rows; returns the staged files used up by that.
+
+        Files of this run are simply removed. A partition with older ones is overwritten by Spark
+        with the rows of its smallest staged file, so only that one is encoded a second time.
+        """
+        staged, copied = self._folder_of(change), []
+        for partition in change.replaced:
+            if not self._own.remove(f"{self.path}/{partition}", "[!._]*"):
+                files = self.fs.glob(f"{staged}/{partition}", "part-*")
+                copied.append(f"{partition}/{name_of(min(files, key=self.fs.file_size))}")
+        if copied:
+            markers = (f"{parent_of(file)}/{SUCCESS_MARKER}" for file in copied)
+            marked = list(map(parent_of, self._existing(self.path, markers)))
+            with overridden(self.spark, _TASK_PER_FILE):
+                self._save(self._scan(staged, copied), self.path, cluster=False, mode="overwrite")
+            self.mark(marked)
+        return copied
+
+    def _move_in(self, staged: str, files: Sequence[str]) -> None:
+        self.fs.move_files({f"{staged}/{file}": f"{self.path}/{file}" for file in files})
+
+    def _folder_of(self, change: _Change) -> str:
+        return f"{self._staging}/{change.staged}"
+
+    def _cleared_note(self, change: _Change) -> str:
+        return f"{self._folder_of(change)}/_cleared"
+
+    def _waiting_files(self, change: _Change) -> list[str]:
+        """The staged files whose rows are not in the table yet."""
+        files = self.fs.names(self._folder_of(change), self._data_files)
+        if change.replaced and self.fs.exists(self._cleared_note(change)):
+            return sorted({*files} - {*json.loads(self.fs.read_text(self._cleared_note(change)))})
+        return files
+
     def _recorded(self, name: str) -> _Change:
         return _Change(**json.loads(self.fs.read_text(f"{self._pending}/{name}")))
 
@@ -251,42 +341,60 @@ class Table:
                 changes.append(self._recorded(name))
         return changes
 
-    def _replacement_rows(self, change: _Change) -> DataFrame:
-        staged = f"{self._staging}/{change.staged}"
-        folders = [literal_glob(f"{staged}/{folder}") for folder in change.replaced]
-        reader = self.spark.read.schema(self.schema).option("basePath", staged)
-        return reader.parquet(*folders).to(self.schema)
+    def _existing(self, root: str, names: Iterable[str]) -> list[str]:
+        return [name for name in sorted(names) if self.fs.exists(f"{root}/{name}")]
 
-    def _overwrite(self, rows: DataFrame, cluster: bool = False) -> None:
-        marked = self.marked_folders()
-        self._write(rows, self.path, cluster, mode="overwrite")
-        for folder in marked:
-            self.fs.touch(f"{folder}/{SUCCESS_MARKER}")
+    def _scan(self, root: str, names: Iterable[str] | None) -> DataFrame:
+        """The rows below ``root``, or below these names in it, with their values as filed."""
+        existing = self._existing(root, [""] if names is None else names)
+        reader = self.spark.read.schema(self.schema)
+        if existing:
+            reader = reader.option("basePath", root)
+        return reader.parquet(*(literal_glob(f"{root}/{name}") for name in existing))
 
     def _write(self, rows: DataFrame, path: str, cluster: bool, mode: str) -> None:
         """Write the declared columns of ``rows``, in the declared order and types."""
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"the rows lack the columns {sorted(missing)}")
-        rows = rows.to(self.schema).withColumns(self._partition_values)
-        with overridden(rows.sparkSession, self._settings):
-            rows = clustered(rows, *self.partition_by) if cluster else rows
-            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        self._save(rows.to(self.schema).withColumns(self._folder_values), path, cluster, mode)
+
+    def _save(self, filed: DataFrame, path: str, cluster: bool, mode: str) -> None:
+        with overridden(filed.sparkSession, self._settings):
+            filed = clustered(filed, *self.partition_by) if cluster else filed
+            writer = filed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partition_by).parquet(path)
 
+    def _files_written(self, rows: DataFrame, root: str) -> list[str]:
+        """The data files below ``root``. If any lies under a digest, note what that stands for."""
+        files = self.fs.names(root, self._data_files)
+        for name in self._text_keys:
+            if any(f"{name}={DIGEST_PREFIX}" in file for file in files):
+                pairs = rows.select(self._folder_values[name], name).toDF(*_LONG_VALUES.names)
+                unfit = pairs.where(F.col("_digest") != F.col("_value")).distinct()
+                unfit.write.parquet(f"{self._long_values}/{uuid.uuid4().hex}")
+        return files
+
+    def _with_long_values(self, filed: DataFrame) -> DataFrame:
+        """Restore values from their digests. All other rows bypass the join and stay prunable."""
+        if not self._text_keys or not self.fs.exists(self._long_values):
+            return filed
+        reader = self.spark.read.schema(_LONG_VALUES).option("recursiveFileLookup", "true")
+        values = reader.parquet(literal_glob(self._long_values))
+        is_digest = (F.col(name).startswith(DIGEST_PREFIX) for name in self._text_keys)
+        has_digest = reduce(lambda one, other: one | other, is_digest).eqNullSafe(True)
+        restored = filed.where(has_digest)
+        for name in self._text_keys:
+            joined = restored.join(values.distinct(), F.col(name) == F.col("_digest"), "left")
+            restored = joined.withColumn(name, F.coalesce("_value", name)).select(filed.columns)
+        return filed.where(~has_digest).union(restored)
+
     @cached_property
-    def _partition_values(self) -> dict[str, Column]:
-        """The values as a folder name keeps them: empty text and null share a folder."""
+    def _folder_values(self) -> dict[str, Column]:
         return {
-            name: empty_as_null(name) if self.schema[name].dataType == TEXT else F.col(name)
+            name: folder_value(name) if name in self._text_keys else F.col(name)
             for name in self.partition_by
         }
 
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
-        """A filter with one entry per folder, which is less than Spark holds to plan any scan."""
-        key = F.to_json(F.array(*[v.cast("string") for v in self._partition_values.values()]))
-        partitions = rows.select(*self.partition_by).distinct().select(key)
-        return key.isin([found for (found,) in partitions.collect()])
-
     def _require_partitions(self) -> None:
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")

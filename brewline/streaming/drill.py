@@ -1,5 +1,6 @@
 """A deliberate crash, to rehearse recovery on the file system that a job will really use."""
 
+from collections.abc import Sequence
 from copy import copy
 
 from pyspark.errors import StreamingQueryException
@@ -10,11 +11,12 @@ from brewline.streaming.archive import OrderArchive
 
 
 class _CrashingTable(Table):
-    """Fails at the worst moment: its files are written, but the change is not yet recorded."""
+    """Fails at the worst moment: half of its files are in place, and the change is not yet done."""
 
     crashed = False
 
-    def _commit(self, *_) -> None:
+    def _move_in(self, staged: str, files: Sequence[str]) -> None:
+        super()._move_in(staged, files[: len(files) // 2])
         self.crashed = True
         raise RuntimeError("deliberate crash for a recovery drill")
 

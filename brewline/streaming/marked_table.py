@@ -5,7 +5,7 @@ Replaying a week of orders in minutes then leaves the same markers as the live j
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,7 +43,10 @@ class ArrivalMarkedTable:
             F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival")
         )
         self._arrivals.append(spans, change)
-        clock = self._arrivals.read().agg(F.max("last_arrival")).scalar()
+        self.mark_due(self._arrivals.read().agg(F.max("last_arrival")).scalar())
+
+    def mark_due(self, clock: Column) -> None:
+        """Mark the partitions whose first order arrived at least the delay before ``clock``."""
         mark_partitions(self.orders, self._schedule().where(F.col("due_at") <= clock))
 
     def report(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables survive repeated and interrupted writes, and stay readable as plain Parquet."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brewline.filesystem import FileSystem
+from brewline.filesystem import FileSystem, write_id_of
 from brewline.functions.clock import partition_date
 from brewline.schemas import DAY_PARTITIONS
 from brewline.session import overridden
@@ -85,11 +86,12 @@ def test_no_reader_sees_an_append_that_died_before_its_record(spark, table, monk
     assert ds.dataset(table.path).count_rows() == spark.read.parquet(table.path).count() == 2
 
 
-def test_an_append_that_died_between_two_files_is_completed(spark, table, monkeypatch):
+def test_an_append_that_died_between_two_files_is_hidden_until_done(spark, table, monkeypatch):
     new_rows = frame(spark, LAYOUT, [("1", 5), ("2", 6)])
     with monkeypatch.context() as patch, pytest.raises(Crash):
         crash_on_move_to(patch, "day=2")
         table.append(new_rows, "delivery")
+    assert len(data_files(table.path)) == 1 and rows(table.read()) == []
     table.append(new_rows, "delivery")
     assert rows(table.read()) == [("1", 5), ("2", 6)]
 
@@ -100,18 +102,68 @@ def test_a_reader_is_not_upset_by_a_change_that_finishes_meanwhile(spark, table,
     assert rows(table.read()) == [("1", 5)]
 
 
-@pytest.mark.parametrize("replace", [Table.overwrite, Table.replace_partitions])
-def test_replacing_leaves_the_files_of_other_partitions(spark, table, replace):
+def next_run(table: Table) -> Table:
+    return Table(table.spark, table.path, table.schema, table.partition_by)
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_replacing_keeps_markers_and_the_files_of_other_partitions(spark, table, same_run):
     table.append(frame(spark, LAYOUT, [("1", 5), ("2", 6), (None, 7)]))
+    table.mark(marked := table.partition_folders())
     untouched = data_files(f"{table.path}/day=1")
-    replace(table, frame(spark, LAYOUT, [("2", 8), ("", 9), ("3", 10)]))
+    writer = table if same_run else next_run(table)
+    writer.replace_partitions(frame(spark, LAYOUT, [("2", 8), ("", 9), ("3", 10)]))
     assert rows(table.read()) == [(None, 9), ("1", 5), ("2", 8), ("3", 10)]
-    assert data_files(f"{table.path}/day=1") == untouched
+    assert data_files(f"{table.path}/day=1") == untouched and table.marked_folders() == marked
+
+
+def test_a_merge_lists_no_partition_but_its_own(spark, table, monkeypatch):
+    table.append(frame(spark, LAYOUT, [("1", 5), ("2", 6)]))
+    # Made up for the test: Spark refuses to list a table that holds this folder.
+    Path(table.path, "other=1").mkdir()
+    Path(table.path, "other=1", "part").write_text("not parquet")
+    names, listed = FileSystem.names, []
+    monkeypatch.setattr(FileSystem, "names", lambda *args: listed.append(args[1]) or names(*args))
+    new_rows, writer = frame(spark, LAYOUT, [("2", 7)]), next_run(table)
+    writer.replace_partitions(writer.read_partitions_of(new_rows).union(new_rows))
+    assert rows(table.read(["day=2"])) == [("2", 6), ("2", 7)] and table.path not in listed
+
+
+def test_a_rewrite_encodes_at_most_one_file_of_a_partition_again(spark, table):
+    table.append(frame(spark, LAYOUT, [("1", 5)]))
+    in_six_files = spark.range(60, numPartitions=6).selectExpr("'1' AS day", "int(id) AS amount")
+    for writer, files_per_write in ((table, [6]), (next_run(table), [1, 5])):
+        writer.replace_partitions(in_six_files, arranged=True)
+        writes = Counter(write_id_of(path.name) for path in data_files(table.path))
+        assert sorted(writes.values()) == files_per_write
+        assert rows(table.read()) == rows(in_six_files)
+
+
+def test_overwriting_sets_aside_the_partitions_that_an_earlier_run_left(spark, table):
+    table.overwrite(frame(spark, LAYOUT, [("Latte", 5), ("latte", 5)]))
+    next_run(table).overwrite(frame(spark, LAYOUT, [("latte", 10)]))
+    assert rows(table.read()) == [("latte", 10)] and ds.dataset(table.path).count_rows() == 1
+    (aside,) = table.leftovers()
+    assert len(data_files(f"{aside}/day=Latte")) == 1
+    next_run(table).overwrite(frame(spark, LAYOUT, []))
+    assert rows(table.read()) == []
+
+
+def test_dropping_deletes_a_partition_only_if_this_run_made_all_of_it(spark, table):
+    table.append(frame(spark, LAYOUT, [("own", 1), ("shared", 2)]))
+    table.mark(table.partition_folders())
+    next_run(table).append(frame(spark, LAYOUT, [("shared", 3)]))
+    table.drop_partitions(table.partitions())
+    (aside,) = table.leftovers()
+    assert table.partitions() == []
+    assert [path.parent.name for path in data_files(aside)] == ["day=shared"] * 2
 
 
 def test_partitions_with_odd_names_can_be_replaced(spark, table):
     for amount in (1, 2):
-        table.replace_partitions(frame(spark, LAYOUT, [(day, amount) for day in ODD_PRODUCTS]))
+        new_rows = frame(spark, LAYOUT, [(day, amount) for day in ODD_PRODUCTS])
+        next_run(table).replace_partitions(new_rows)
+    assert rows(table.read_partitions_of(new_rows)) == rows(table.read())
     assert set(rows(table.read())) == {(day or None, 2) for day in ODD_PRODUCTS}
 
 
@@ -121,7 +173,8 @@ def test_a_replacement_that_also_adds_partitions_is_completed(spark, table, monk
     new_rows = [("1", 6), ("2", 7), ("3", 8)]
     with monkeypatch.context() as patch, pytest.raises(Crash):
         crash_on_move_to(patch, f"/{dies_at}/")
-        table.replace_partitions(frame(spark, LAYOUT, new_rows))
+        next_run(table).replace_partitions(frame(spark, LAYOUT, new_rows))
+    assert rows(table.read()) == new_rows
     table.recover()
     assert rows(table.read()) == new_rows
     assert ds.dataset(table.path).count_rows() == 3
@@ -146,7 +199,7 @@ def test_a_replacement_that_died_with_a_partition_gone_loses_nothing(spark, tabl
 
     doubled = table.read().where("day = '2'").withColumn("amount", F.col("amount") * 2)
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Table, "_overwrite", lose_old_files_and_crash)
+        patch.setattr(Table, "_clear", lose_old_files_and_crash)
         table.replace_partitions(doubled, "doubling")
     assert rows(table.read()) == [("1", 5), ("2", 12)]
     table.replace_partitions(doubled, "doubling")
@@ -156,7 +209,7 @@ def test_a_replacement_that_died_with_a_partition_gone_loses_nothing(spark, tabl
 def test_rows_appended_after_an_interrupted_replacement_survive_recovery(spark, table, monkeypatch):
     table.append(frame(spark, LAYOUT, [("1", 5)]))
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Table, "_overwrite", crash)
+        patch.setattr(Table, "_clear", crash)
         table.replace_partitions(frame(spark, LAYOUT, [("1", 6)]))
     table.append(frame(spark, LAYOUT, [("1", 7)]))
     table.recover()

@@ -6,9 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from brewline.operators.decode import decode_messages, reject_unfileable, with_cents
+from brewline.operators.decode import decode_messages, with_cents
 from brewline.operators.enrich import cap_event_time, enrich_web_orders
-from brewline.schemas import DAY_PARTITIONS, ENRICHED_WEB_ORDER, SHOP_ORDER, WEB_ORDER
+from brewline.schemas import ENRICHED_WEB_ORDER, SHOP_ORDER, WEB_ORDER
 
 
 @dataclass(frozen=True)
@@ -16,6 +16,7 @@ class Channel:
     wire_schema: StructType
     table_schema: StructType
     product: str
+    quantity: str
     enrich: Callable[[DataFrame], DataFrame] | None = None
     keep_cents: bool = False
     # Date no order later than its arrival; see ``cap_event_time``.
@@ -28,23 +29,14 @@ class Channel:
             decoded = cap_event_time(decoded)
         return self.enrich(decoded) if self.enrich else decoded
 
-    def decode_to_file(self, messages: DataFrame, **options) -> DataFrame:
-        """Decode for a job, which also has to set aside what its tables cannot take."""
-        return reject_unfileable(self.decode(messages, **options), *self.filed_by)
-
-    @property
-    def filed_by(self) -> tuple[str, ...]:
-        """The columns by which the order table or the statistics table is partitioned."""
-        return *DAY_PARTITIONS, self.product
-
 
 # Shop orders are stored as sent, under the received date that their producer put in them.
-SHOP = Channel(SHOP_ORDER, SHOP_ORDER, "product")
+SHOP = Channel(SHOP_ORDER, SHOP_ORDER, "product", "number")
 
 # The same, with total_amount as a double instead of cut to a whole number.
 SHOP_WITH_CENTS = replace(SHOP, table_schema=with_cents(SHOP_ORDER), keep_cents=True)
 
 # Web orders are priced on the way and stored under their event date.
-WEB = Channel(WEB_ORDER, ENRICHED_WEB_ORDER, "coffee", enrich_web_orders)
+WEB = Channel(WEB_ORDER, ENRICHED_WEB_ORDER, "coffee", "num_ordered", enrich_web_orders)
 
 CHANNELS = {"shop": SHOP, "shop-with-cents": SHOP_WITH_CENTS, "web": WEB}

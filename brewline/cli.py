@@ -10,14 +10,18 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewline.channels import CHANNELS, SHOP, SHOP_WITH_CENTS, WEB, Channel
-from brewline.operators.encode import shop_shard_messages, shop_topic_messages
+from brewline.filesystem import FileSystem
 from brewline.plans import named_queries
 from brewline.plans.tables.queries import mask_payment_data
-from brewline.session import build_session
+from brewline.session import build_session, is_single_machine
 from brewline.sinks import upkeep
+from brewline.sinks.outbox import OutboxPublisher
+from brewline.sinks.retention import Retention
+from brewline.sinks.sales_loader import SalesLoader
 from brewline.sources.logs import stream_log
 from brewline.sources.shards import ShardedStream
 from brewline.sources.tables import read_table
@@ -30,6 +34,12 @@ from brewline.streaming.order_job import (
     deployment_folder,
     stats_table,
 )
+from brewline.streaming.recount import recount_new_orders
+from brewline.streaming.runner import UNTIL_CAUGHT_UP, every
+from brewline.streaming.sql_file import add_statements
+from brewline.streaming.sql_job import SqlJob
+
+log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,31 +55,62 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _topic_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the shop's order and statistics tables current from a topic."""
-    topic = Topic(options.broker, options.topic)
-    if options.replay:
-        source = partial(stream_log, spark, options.replay, "topic_messages")
-    else:
-        source = partial(topic.stream, spark)
-    _run_job(source, _shop_channel(options), _job_folder(spark, options), options)
+    folder = _job_folder(spark, options)
+    _run_job(_topic_source(spark, options), _shop_channel(options), folder, options)
 
 
 def _shard_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the shop's order and statistics tables current from a sharded stream."""
-    _run_sharded_job(spark, "shard_records", _shop_channel(options), options)
+    channel, folder = _shop_channel(options), _job_folder(spark, options)
+    _run_job(_shard_source(spark, channel, folder, options), channel, folder, options)
 
 
 def _web_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the priced web order and statistics tables current from a sharded stream."""
-    _run_sharded_job(spark, "web_records", WEB, options)
+    folder = _job_folder(spark, options)
+    _run_job(_shard_source(spark, WEB, folder, options), WEB, folder, options)
+
+
+def _sql_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a file of SQL statements as one job on the orders of a topic or a sharded stream."""
+    channel, folder = CHANNELS[options.channel], _job_folder(spark, options)
+    if options.broker:
+        source = _topic_source(spark, options)
+    else:
+        source = _shard_source(spark, channel, folder, options)
+    job = SqlJob(spark, folder)
+    orders = job.orders_in(source(portioned=False), channel)
+    add_statements(job, options.statements.read_text(encoding="utf-8"), orders)
+    trigger = UNTIL_CAUGHT_UP if options.until_caught_up else every(options.checkpoint_seconds)
+    print(json.dumps({"job_folder": folder, "outputs": job.run(trigger)}))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Price the pending shop orders and send them to a topic or a sharded stream."""
-    pending = read_table(spark, options.data, "outbox_orders")
+    """Price the shop orders that no run has sent, and send them to a topic or sharded stream."""
     if options.broker:
-        Topic(options.broker, options.topic).publish(shop_topic_messages(pending))
+        target = Topic(options.broker, options.topic)
     else:
-        ShardedStream(options.stream, options.region).publish(shop_shard_messages(pending))
+        target = ShardedStream(options.stream, options.region)
+
+    def send(messages: DataFrame, lot_name: str) -> None:
+        log.info("sending %s to %s", lot_name, target.name)
+        target.publish(messages)
+
+    publisher = OutboxPublisher(spark, options.progress, send, sharded=not options.broker)
+    publisher.run(read_table(spark, options.data, "outbox_orders"))
+
+
+def _load_sales(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a job's marked order partitions that are new or have changed into its daily sales."""
+    archive = _existing_archive(spark, CHANNELS[options.channel], options.job_folder)
+    SalesLoader(archive.orders, archive.folder, archive.channel.product).load()
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take old days out of a stopped job's order table, keeping their sales figures."""
+    archive = _existing_archive(spark, CHANNELS[options.channel], options.job_folder)
+    retention = Retention(archive.orders, archive.folder, archive.channel)
+    retention.expire(before=F.date_sub(F.current_date(), options.keep_days))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,7 +125,7 @@ def _recount(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring late and repaired orders into the closed minutes of a stopped job's statistics."""
     archive = _existing_archive(spark, CHANNELS[options.channel], options.job_folder)
     stats = stats_table(spark, archive.folder, archive.channel.product)
-    upkeep.recount_stats(stats, archive.orders.read())
+    recount_new_orders(archive, stats)
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,16 +157,22 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _run_sharded_job(
-    spark: SparkSession, log: str, channel: Channel, options: argparse.Namespace
-) -> None:
-    stream, folder = ShardedStream(options.stream, options.region), _job_folder(spark, options)
+def _topic_source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    topic, starts = Topic(options.broker, options.topic), options.start_offsets
     if options.replay:
-        _run_job(partial(stream_log, spark, options.replay, log), channel, folder, options)
-    else:
-        # The service's retention bounds a backlog, so it needs no portions.
-        messages = stream.stream_from_latest(spark, folder)
-        _run_job(lambda portioned: messages, channel, folder, options)
+        return partial(stream_log, spark, options.replay, "topic_messages", starts=starts)
+    return partial(topic.stream, spark, starts)
+
+
+def _shard_source(
+    spark: SparkSession, channel: Channel, folder: str, options: argparse.Namespace
+) -> Source:
+    if options.replay:
+        stored = "web_records" if channel is WEB else "shard_records"
+        return partial(stream_log, spark, options.replay, stored)
+    # The service's retention bounds a backlog, so it needs no portions.
+    messages = ShardedStream(options.stream, options.region).stream_from_latest(spark, folder)
+    return lambda portioned: messages
 
 
 def _run_job(source: Source, channel: Channel, folder: str, options: argparse.Namespace) -> None:
@@ -146,6 +193,9 @@ def _run_job(source: Source, channel: Channel, folder: str, options: argparse.Na
 
 def _job_folder(spark: SparkSession, options: argparse.Namespace) -> str:
     output = options.output or f"{spark.conf.get('spark.sql.warehouse.dir')}/{options.command}"
+    is_local_default = not options.output and FileSystem(spark, output).scheme == "file"
+    if is_local_default and not is_single_machine(spark):
+        raise SystemExit(f"{output} is local to each machine; give a shared folder with --output")
     return deployment_folder(spark, output.rstrip("/"), options.fresh_start)
 
 
@@ -169,6 +219,17 @@ def _seconds(value: str) -> timedelta:
     return timedelta(seconds=float(value))
 
 
+def _days(value: str) -> int:
+    if int(value) < 0:
+        raise argparse.ArgumentTypeError("must not be negative")
+    return int(value)
+
+
+def _offsets(value: str) -> dict[int, int]:
+    pairs = (pair.split("=") for pair in value.split(","))
+    return {int(partition): int(offset) for partition, offset in pairs}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brewline")
     parser.add_argument("--web-ui", action="store_true", help="serve Spark's web pages meanwhile")
@@ -190,22 +251,34 @@ def _parser() -> argparse.ArgumentParser:
     for job in (topic_job, shard_job, web_job):
         _add_job_options(job, output_required=job is web_job)
 
+    sql_job = command("sql-job", _sql_job)
+    sql_job.add_argument("statements", type=Path, help="file that declares and fills the sinks")
+    _add_run_options(sql_job, output_required=True)
+
     publish = command("publish", _publish)
-    target = publish.add_mutually_exclusive_group(required=True)
-    target.add_argument("--broker", type=_text, help="host:port,...")
-    target.add_argument("--stream", type=_text, help="name of the sharded stream")
-    for uses_topic in (topic_job, publish):
+    publish.add_argument("--progress", required=True, type=_text, help="notes what has been sent")
+    for uses_either in (sql_job, publish):
+        target = uses_either.add_mutually_exclusive_group(required=True)
+        target.add_argument("--broker", type=_text, help="host:port,...")
+        target.add_argument("--stream", type=_text, help="name of the sharded stream")
+    for uses_topic in (topic_job, sql_job, publish):
         uses_topic.add_argument("--topic", default=Topic.name)
-    for uses_shards in (shard_job, web_job, publish):
+    for reads_topic in (topic_job, sql_job):
+        starts = "partition=offset,... for every partition; -2 is its earliest offset"
+        reads_topic.add_argument("--start-offsets", type=_offsets, help=starts)
+    for uses_shards in (shard_job, web_job, sql_job, publish):
         uses_shards.add_argument("--region", help="by default, that of the machine's credentials")
 
     compact = command("compact", _compact)
     repair = command("repair", _repair)
     recount = command("recount", _recount)
     erase = command("erase", _erase)
-    for task in (compact, repair, recount, erase):
+    load_sales = command("load-sales", _load_sales)
+    expire = command("expire", _expire)
+    expire.add_argument("--keep-days", required=True, type=_days, help="days before today to keep")
+    for task in (compact, repair, recount, erase, load_sales, expire):
         task.add_argument("job_folder", type=_text)
-    for task in (compact, repair, recount):
+    for task in (sql_job, compact, repair, recount, load_sales, expire):
         task.add_argument("--channel", required=True, choices=CHANNELS)
 
     mask = command("mask", _mask)
@@ -222,15 +295,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_job_options(job: argparse.ArgumentParser, output_required: bool) -> None:
-    usual = JobSettings()
+def _add_run_options(job: argparse.ArgumentParser, output_required: bool) -> None:
+    interval = JobSettings().checkpoint_interval
     job.add_argument("--output", required=output_required, type=_text, help="where the tables go")
     job.add_argument("--fresh-start", action="store_true", help="new checkpoint and new tables")
+    job.add_argument("--until-caught-up", action="store_true", help="stop when nothing is left")
+    job.add_argument("--replay", metavar="DATA", help="read the log stored in this folder instead")
+    job.add_argument("--checkpoint-seconds", type=_seconds, default=interval)
+
+
+def _add_job_options(job: argparse.ArgumentParser, output_required: bool) -> None:
+    usual = JobSettings()
+    _add_run_options(job, output_required)
     job.add_argument("--strict", action="store_true", help="stop at an unreadable message")
     job.add_argument("--cap-clock", action="store_true", help="date no order after its arrival")
     job.add_argument("--record-progress", action="store_true", help="keep counts per delivery")
-    job.add_argument("--until-caught-up", action="store_true", help="stop when nothing is left")
-    job.add_argument("--replay", metavar="DATA", help="read the log stored in this folder instead")
-    job.add_argument("--checkpoint-seconds", type=_seconds, default=usual.checkpoint_interval)
     job.add_argument("--watermark-seconds", type=_seconds, default=usual.watermark_delay)
     job.add_argument("--marker-seconds", type=_seconds, default=usual.marker_delay)

@@ -11,12 +11,17 @@ HOUR = timedelta(hours=1)
 # How far the watermark trails the greatest event time seen.
 WATERMARK_DELAY = timedelta(seconds=5)
 
+# Spark's watermark starts at 1970 and takes all that is older as late. Streams therefore keep time
+# on a clock that runs 2,000 years ahead. These are whole weeks, so windows keep their bounds.
+CLOCK = "stream_clock"
+CLOCK_LEAD = timedelta(weeks=104_355)
+
 _DATE_PARTS = {"r_year": F.year, "r_month": F.month, "r_day": F.dayofmonth, "r_hour": F.hour}
 
 
-def at(moment: datetime) -> Column:
+def at(moment: datetime | None) -> Column:
     """A timestamp literal. A time without a zone means UTC, whatever zone the machine is in."""
-    return F.lit(moment.isoformat()).cast("timestamp")
+    return F.lit(moment and moment.isoformat()).cast("timestamp")
 
 
 def interval_text(span: timedelta) -> str:
@@ -51,4 +56,4 @@ def partition_date() -> Column:
         for name in ("r_year", "r_month", "r_day")
     ]
     midnight = [F.lit(0)] * 3
-    return F.try_make_timestamp_ntz(*parts, *midnight).cast("date")
+    return F.when(parts[0] > 0, F.try_make_timestamp_ntz(*parts, *midnight).cast("date"))

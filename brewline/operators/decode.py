@@ -3,7 +3,7 @@
 A payload is *readable* if it is exactly one standard JSON object in which every order field is
 absent, null or fits its type:
 
-* text takes any value, and one that is not a string gives its JSON text;
+* text takes any value, and one that is not a string gives its JSON text, digit for digit;
 * a timestamp takes a string ``yyyy-MM-dd HH:mm:ss`` with up to six digits of fraction;
 * an int takes a number whose whole part fits 32 bits, and drops its fraction.
 
@@ -11,14 +11,15 @@ Names match exactly, other fields are ignored, and of a repeated name the last c
 payload is parsed once, in the JVM. The functions work on batches and streams alike.
 """
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from brewline.functions.paths import is_unfit_for_folder
 from brewline.schemas import DOUBLE, INT, TEXT, TIME, layout
 
-EMPTY, NOT_OBJECT, BAD_FIELD, UNFILEABLE = "empty", "not_object", "bad_field", "unfileable"
+EMPTY, NOT_OBJECT, BAD_FIELD = "empty", "not_object", "bad_field"
 
 _TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 _ISO_TIME_FORM = r"\A([0-9-]{10})[T ]([0-9:.]+)Z?\z"
@@ -28,22 +29,32 @@ _STANDARD_JSON = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '__damage')"""
 
+# Marks what is added to a payload before it is parsed. No producer knows it, so none can fake it.
+_MARK = secrets.token_hex(12)
+
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# The parser would rewrite these in its own way: 1.50 as 1.5, 1e3 as 1000.0 and -0 as 0.
+_FRAGILE_NUMBER = rf"(?=-?\d++[.eE]|-0){_JSON_NUMBER}(?=\s*+[,\]}}])"
+
 
-def parse_objects(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
+def parse_objects(
+    messages: DataFrame, shape: StructType | MapType, payload: str = "payload"
+) -> DataFrame:
     """Add ``fields``: the payload in the given shape, null unless it is exactly one JSON object.
 
     ``from_json`` stops after the first value and would accept ``{} and more``. The payload is
-    therefore parsed as the first element of an array that must go on with a known second one.
+    therefore parsed as the first element of an array that must go on with a marked second one.
     """
     if isinstance(shape, StructType):
         shape = layout(shape, __end=TEXT)
-    framed = """concat('{"__body":[', payload, ',{"__end":""}]}')"""
+    framed = f"""concat('{{"__body":[', {payload}, ',{{"__end":"{_MARK}"}}]}}')"""
     frame_type = layout(__body=ArrayType(shape), __damage=TEXT).simpleString()
     frame = f"from_json({framed}, '{frame_type}', {_STANDARD_JSON})"
-    fields = """
+    fields = f"""
         CASE WHEN frame.__damage IS NULL
               AND array_size(frame.__body) = 2
-              AND get(frame.__body, 1)['__end'] IS NOT NULL
+              AND string(get(frame.__body, 1)['__end']) = '{_MARK}'
         THEN get(frame.__body, 0) END AS fields"""
     parsed = messages.selectExpr("*", _computed_once({"frame": frame}))
     return parsed.selectExpr("* EXCEPT (frame)", fields)
@@ -72,7 +83,10 @@ def decode_messages(
     # A variant remembers whether a value came as a number or in quotes.
     wire = layout(**{name: VariantType() if kind == INT else TEXT for name, kind in wanted.items()})
     typed = {name: _typed(name, kind, repair) for name, kind in wanted.items() if kind != TEXT}
-    converted = parse_objects(messages, wire).selectExpr("*", _computed_once(typed))
+    texts = {name: _without_quoting(f"fields.{name}") for name in wanted if name not in typed}
+    numbers = [name for name in typed if wanted[name] == INT]
+    payload = _with_numbers_quoted(except_in=numbers) if texts else "payload"
+    converted = parse_objects(messages, wire, payload).selectExpr("*", _computed_once(typed))
 
     misfits = [
         f"WHEN {name} IS NULL AND {_sent(name, wanted[name])} THEN '{name}'" for name in typed
@@ -83,7 +97,7 @@ def decode_messages(
              WHEN btrim(payload, ' \t\r\n') <> '' THEN '{NOT_OBJECT}'
              ELSE '{EMPTY}' END"""
 
-    values = {name: name if name in typed else f"fields.{name}" for name in wanted}
+    values = {name: texts.get(name, name) for name in wanted}
     values["event_time"] = "date_trunc('millisecond', event_time)"
     if keep_cents and "total_amount" in values:
         values["total_amount"] = "try_variant_get(fields.total_amount, '$', 'double')"
@@ -94,17 +108,6 @@ def decode_messages(
     )
 
 
-def reject_unfileable(decoded: DataFrame, *partition_columns: str) -> DataFrame:
-    """Give a reason also to orders whose value in one of these columns cannot name a folder.
-
-    Writing such an order fails on every attempt, so a single one would stop its job for good.
-    """
-    misfits = [F.when(is_unfit_for_folder(name), name) for name in partition_columns]
-    blamed = decoded.withColumn("bad_field", F.coalesce("bad_field", *misfits))
-    reason = F.coalesce("reason", F.when(F.isnotnull("bad_field"), UNFILEABLE))
-    return blamed.withColumn("reason", reason)
-
-
 def readable(decoded: DataFrame, strict: bool = False) -> DataFrame:
     """The readable messages. With ``strict``, any other fails the query instead of being skipped.
 
@@ -127,6 +130,27 @@ def with_cents(schema: StructType) -> StructType:
     return layout(schema, total_amount=DOUBLE)
 
 
+def _with_numbers_quoted(except_in: Sequence[str]) -> str:
+    """SQL for the payload with its fragile numbers turned into marked strings.
+
+    A quick search spares nearly all payloads the walk from token to token that this takes.
+    """
+    spellings = ("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in except_in)
+    excepted = [rf'"{spelling}"\s*+:\s*+{_JSON_NUMBER}' for spelling in spellings]
+    passed = "|".join([*excepted, _JSON_STRING, r'[^"\d-]++', rf"(?!{_FRAGILE_NUMBER})[\w.+-]++"])
+    quoted = f'$1"{_MARK}$2{_MARK}"'
+    elsewhere = "".join(f'(?<!"{name}":)' for name in except_in)
+    return rf"""
+        CASE WHEN payload RLIKE r'[:,\[]{elsewhere}\s*+{_FRAGILE_NUMBER}'
+             THEN regexp_replace(payload, r'\G((?:{passed})*+)({_FRAGILE_NUMBER})', '{quoted}')
+             ELSE payload END"""
+
+
+def _without_quoting(text: str) -> str:
+    """SQL for a text field with the marked strings in it turned back into bare numbers."""
+    return f"""replace(replace(replace({text}, '"{_MARK}'), '{_MARK}"'), '{_MARK}')"""
+
+
 def _sent(name: str, kind: DataType) -> str:
     """SQL for whether the payload gives the field a value other than null."""
     is_present = f"fields.{name} IS NOT NULL"

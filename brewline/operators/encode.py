@@ -28,10 +28,13 @@ def complete_shop_orders(pending: DataFrame) -> DataFrame:
     )
 
 
-def shop_topic_messages(pending: DataFrame) -> DataFrame:
-    """``key`` and ``payload`` per order, the key counting from 0 by event time and then id."""
+def shop_topic_messages(pending: DataFrame, scratch: str) -> DataFrame:
+    """``key`` and ``payload`` per order, the key counting from 0 by event time and then id.
+
+    The result reads a sorted copy of the orders in ``scratch``, card data included.
+    """
     in_order = [F.col("event_time").asc_nulls_last(), F.col("uuid")]
-    numbered = with_row_number(pending, in_order, "counter")
+    numbered = with_row_number(pending, in_order, "counter", scratch)
     return complete_shop_orders(numbered).select(
         F.col("counter").cast("string").alias("key"),
         json_payload(SHOP_ORDER, WHOLE_SECONDS).alias("payload"),

@@ -17,11 +17,13 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, side: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, side: DataFrame, *keys: str, how: str = "left", within: str | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent or null, to a side with one row per key.
 
     The side is written first. Spark then broadcasts it if its real size is below the session's
     threshold, without shuffling ``rows`` at all. Beyond that size both sides are plain shuffles,
     the only shape in which adaptive execution splits the partition of a hot key.
     """
-    return join_null_safe(rows, materialize(side, "lookup"), keys, how)
+    return join_null_safe(rows, materialize(side, "lookup", within), keys, how)

@@ -20,23 +20,24 @@ def linked_accounts(orders: DataFrame) -> DataFrame:
     # A card has no '@' and an email has one, so the two cannot be mistaken for each other.
     tokens = F.array(card_number(), F.when(email.contains("@"), email))
     habits = orders.where(F.col("account").isNotNull()).select("account", "ccnum", "email")
-    uses = materialize(
-        habits.distinct().select("account", F.explode(tokens).alias("token")), "account-tokens"
-    )
-    shared = (
-        uses.dropna()
-        .groupBy("token")
-        .agg(F.min("account").alias("hub"), F.max("account").alias("other"))
-        .where(F.col("hub") != F.col("other"))
-    )
-    links = lookup(uses.dropna(), shared.drop("other"), "token")
-    members = connected_components(links.select("account", "hub"))
+    uses = habits.distinct().select("account", F.explode(tokens).alias("token"))
+    # Cards and emails are written only to a folder that goes as soon as the links are known.
+    with scratch_folder(orders.sparkSession, "linking") as scratch:
+        uses = materialize(uses, "uses", scratch)
+        shared = (
+            uses.dropna()
+            .groupBy("token")
+            .agg(F.min("account").alias("hub"), F.max("account").alias("other"))
+            .where(F.col("hub") != F.col("other"))
+        )
+        links = lookup(uses.dropna(), shared.drop("other"), "token", within=scratch)
+        members = connected_components(links.select("account", "hub"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_account"), F.count("*").alias("group_size")
     )
     grouped = lookup(members, groups, "component").withColumnRenamed("node", "account")
     return (
-        uses.select("account")
+        habits.select("account")
         .distinct()
         .join(grouped, "account", "left")
         .select(

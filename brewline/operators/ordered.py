@@ -83,15 +83,16 @@ def with_earlier_sum(
     return summed.withColumn(name, F.zeroifnull(name)).drop("_range")
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def with_row_number(rows: DataFrame, order: Sequence[Column], name: str, scratch: str) -> DataFrame:
     """Add ``name``: the row's place in a total order of all rows, counted from 0.
 
-    The rows are sorted once across the cluster and numbered per task. That result is written, so
-    that a lost executor cannot change it, and each task's numbers are then shifted by the row
-    count of the tasks before it.
+    The rows are sorted once across the cluster and numbered per task. That result is written to
+    ``scratch``, so that a lost executor cannot change it, and each task's numbers are then shifted
+    by the row count of the tasks before it.
     """
     local = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    blocked = materialize(local, "sorted").withColumn("_block", F.shiftright("_id", _ROW_BITS))
+    written = materialize(local, "sorted", scratch)
+    blocked = written.withColumn("_block", F.shiftright("_id", _ROW_BITS))
     sizes = blocked.groupBy("_block").agg(F.count("*").alias("_rows"))
     first_number = F.zeroifnull(F.sum("_rows").over(_rows_before("_block")))
     starts = sizes.select("_block", first_number.alias("_start"))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.clock import (
+    CLOCK,
+    CLOCK_LEAD,
     HOUR,
     MINUTE,
     WATERMARK_DELAY,
@@ -22,9 +24,18 @@ from brewline.functions.statistics import (
 )
 
 
-def watermarked(orders: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """Let a stream's windows close once event_time is ``delay`` past their end."""
-    return orders.withWatermark("event_time", interval_text(delay))
+def watermarked(
+    orders: DataFrame, delay: timedelta = WATERMARK_DELAY, time: str = "event_time"
+) -> DataFrame:
+    """Add ``CLOCK``, on which windows close once ``time`` is ``delay`` past their end."""
+    clocked = orders.withColumn(CLOCK, _shifted(F.col(time), CLOCK_LEAD))
+    return clocked.withWatermark(CLOCK, interval_text(delay))
+
+
+def window_bounds(window: str = "window", lead: timedelta = CLOCK_LEAD) -> list[Column]:
+    """``window_start`` and ``window_end`` in true time, for a window on a clock with this lead."""
+    edges = ("start", "end")
+    return [_shifted(F.col(window)[edge], -lead).alias(f"window_{edge}") for edge in edges]
 
 
 def per_window(
@@ -39,13 +50,10 @@ def per_window(
     Windows tumble unless ``slide`` is given. Rows without event_time enter none. Every task
     reduces its rows to one per window and key before the shuffle, so a hot product costs nothing.
     """
-    window = F.window("event_time", interval_text(size), interval_text(slide or size))
+    clock, lead = (CLOCK, CLOCK_LEAD) if CLOCK in orders.columns else ("event_time", timedelta(0))
+    window = F.window(clock, interval_text(size), interval_text(slide or size))
     grouped = orders.groupBy(window, key).agg(*aggregates)
-    return grouped.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *grouped.columns[1:],
-    )
+    return grouped.select(*window_bounds(lead=lead), *grouped.columns[1:])
 
 
 def minute_stats(orders: DataFrame, product: str) -> DataFrame:
@@ -88,3 +96,7 @@ def roll_up(minutes: DataFrame, product: str, all_flag: str) -> DataFrame:
         "active_minutes",
         *stats_from_summary(),
     )
+
+
+def _shifted(time: Column, span: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + span // timedelta(microseconds=1))

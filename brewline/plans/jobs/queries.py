@@ -2,21 +2,26 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.channels import SHOP, WEB, Channel
+from brewline.functions.clock import HOUR
+from brewline.operators.joins import join_null_safe
 from brewline.schemas import DAY_PARTITIONS, window_stats_layout
-from brewline.sinks import upkeep
+from brewline.sinks.markers import partitions_with_marker
+from brewline.sinks.table import Table
 from brewline.sources.logs import read_log, stream_log, with_topic_position
 from brewline.sources.replay import Replay
 from brewline.sources.tables import read_table, stream_table
 from brewline.streaming.archive import OrderArchive
 from brewline.streaming.drill import crash_during_next_write
-from brewline.streaming.order_job import OrderJob, Source, deployment_folder
-from brewline.streaming.progress import VERDICT, ProgressLog
+from brewline.streaming.order_job import JobSettings, OrderJob, Source, deployment_folder
+from brewline.streaming.recount import recount_minutes
 from brewline.streaming.runner import UNTIL_CAUGHT_UP
+from brewline.streaming.sql_file import add_statements
 from brewline.streaming.sql_job import SqlJob
 from brewline.streaming.takeover import Takeover, committed_positions
 from brewline.workspace import new_folder
@@ -25,13 +30,15 @@ JOINED_AT = datetime(2024, 12, 23, 8, 0, 30)
 STOPPED_AT = datetime(2025, 1, 1, 0, 0, 30)
 REDEPLOY_TIME = timedelta(minutes=2)
 
+SHOP_STATEMENTS = Path(__file__).with_name("shop_job_statements.sql")
+
 HOURLY_PRODUCT_STATS = """
     INSERT INTO hourly_stats
-    SELECT window.start, window.end, product,
+    SELECT window_start, window_end, named,
            min(total_amount), max(total_amount), sum(total_amount),
            if(min(total_amount) = max(total_amount), 0, stddev_pop(total_amount))
-    FROM (SELECT event_time, nullif(product, '') AS product, total_amount FROM shop_order_stream)
-    GROUP BY window(event_time, '1 hour'), product
+    FROM (SELECT *, nullif(product, '') AS named FROM shop_order_hours)
+    GROUP BY window_start, window_end, window_time, named
 """
 
 
@@ -123,12 +130,12 @@ def recount_job_stats(spark: SparkSession, data_dir: str, output: str | None = N
     """The shop job's statistics, recounted after repaired messages have joined its order table.
 
     A closed minute is never written again by the job, so without this the two tables would disagree
-    for good.
+    for good. Only the closed minutes in which a repaired order falls are counted again.
     """
     source = partial(stream_log, spark, data_dir, "topic_messages")
     job = _run_job(source, SHOP, output or new_folder(spark, "recounted-job"))
     job.archive.replay_repairable()
-    upkeep.recount_stats(job.stats, job.archive.orders.read())
+    recount_minutes(job.archive, job.stats, job.archive.repaired.read())
     return job.stats_with_stored_orders()
 
 
@@ -137,8 +144,8 @@ def web_archive_crash_recovery(
 ) -> DataFrame:
     """A recovery drill: hourly totals of a web order table whose job crashed during a write.
 
-    The log comes in three deliveries. The first attempt dies after writing its files and before
-    recording them; the restarted job must leave the same table as one that never failed.
+    The log comes in three deliveries. The first attempt dies when half of its files are in
+    place; the restarted job must leave the same table as one that never failed.
     """
     output = output or new_folder(spark, "crash-drill")
     replay = Replay.in_equal_spans(read_log(spark, data_dir, "web_records"), 3, f"{output}/replay")
@@ -189,8 +196,8 @@ def resume_from_group_offsets(
     """
     takeover = Takeover(spark, SHOP, output or new_folder(spark, "takeover"))
     starts = committed_positions(read_table(spark, data_dir, "group_offsets"), group)
-    messages = stream_log(spark, data_dir, "topic_messages", portioned=True)
-    takeover.output(messages, starts).catch_up()
+    source = partial(stream_log, spark, data_dir, "topic_messages", portioned=True)
+    takeover.output(source, starts).catch_up()
     return with_topic_position(takeover.archive.orders.read()).select(
         "topic_partition", "msg_offset", "uuid", "event_time", "product", "number", "total_amount"
     )
@@ -205,16 +212,50 @@ def sql_on_named_tables(
     """The sink ``hourly_stats``, filled by SQL from the source ``shop_order_stream``.
 
     ``statement`` is the user's own. Its columns fill the sink by position, and it is refused before
-    anything starts if they do not fit. By default it gives the closed hours per product.
+    anything starts if they do not fit. By default it gives the closed hours per product. The same
+    source is also declared as ``shop_order_hours``, in which each order has its hour's bounds.
     """
     job = SqlJob(spark, output or new_folder(spark, "sql-job"))
-    job.declare_source("shop_order_stream", stream_table(spark, data_dir, "shop_orders"))
-    sink = job.declare_sink("hourly_stats", window_stats_layout("product"), ["product"])
+    orders = stream_table(spark, data_dir, "shop_orders")
+    job.declare_source("shop_order_stream", orders)
+    job.declare_source("shop_order_hours", orders, window=HOUR)
+    layout = window_stats_layout("product")
+    sink = job.declare_sink("hourly_stats", layout, ["product"], marker_delay=HOUR)
     job.add_insert(statement)
-    job.start(UNTIL_CAUGHT_UP).wait()
+    job.run(UNTIL_CAUGHT_UP)
     return sink.read()
 
 
+def sql_file_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    statements: Path = SHOP_STATEMENTS,
+    stopped_at: datetime = STOPPED_AT,
+) -> DataFrame:
+    """The partitions and success markers of a shop job that is written as a file of SQL.
+
+    The file declares the sinks ``orders`` and ``stats`` and fills them from the topic. That comes
+    in two deliveries, each taken to be written at its last arrival, so the markers are those that a
+    live job would have left.
+    """
+    output = output or new_folder(spark, "sql-file-job")
+    messages = read_log(spark, data_dir, "topic_messages")
+    replay = Replay.split_at(messages, stopped_at, f"{output}/replay")
+    job = SqlJob(spark, output, replay=True)
+    script = statements.read_text(encoding="utf-8")
+    add_statements(job, script, job.orders_in(replay.stream(), SHOP))
+    for number, delivery in replay.batches().items():
+        (last_arrival,) = delivery.agg(F.max("arrived_at").cast("double")).first()
+        replay.deliver_through(number)
+        job.run(UNTIL_CAUGHT_UP, now=last_arrival)
+    orders = _partition_report("orders", job.sinks["orders"], "total_amount")
+    stats = _partition_report("stats", job.sinks["stats"], "sum_total_amount")
+    return orders.unionByName(stats, allowMissingColumns=True).select(
+        "sink_name", *DAY_PARTITIONS, "product", "stored_rows", "revenue", "has_marker"
+    )
+
+
 def stream_job_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The shop job's status after each day's delivery of the topic.
 
@@ -222,12 +263,19 @@ def stream_job_progress(spark: SparkSession, data_dir: str, output: str | None =
     explains any gap between what came in and what the statistics show.
     """
     output = output or new_folder(spark, "progress")
-    # Decoding before the cut into deliveries spares a copy of all payloads.
-    decoded = SHOP.decode(read_log(spark, data_dir, "topic_messages"), text_fields=())
-    replay = Replay.by_arrival_date(decoded.select(*VERDICT), f"{output}/replay")
-    progress = ProgressLog(spark, output)
-    replay.play(progress.output(replay.stream()).start)
-    return progress.table.read()
+    replay = Replay.by_arrival_date(read_log(spark, data_dir, "topic_messages"), f"{output}/replay")
+    job = OrderJob(replay.stream(), SHOP, output, JobSettings(record_progress=True))
+    replay.play(*(part.start for part in job.outputs().values()))
+    return job.progress.table.read()
+
+
+def _partition_report(name: str, sink: Table, amount: str) -> DataFrame:
+    partitions = sink.read().groupBy(F.lit(name).alias("sink_name"), *sink.partition_by)
+    sums = partitions.agg(
+        F.count("*").alias("stored_rows"), F.sum(amount).cast("double").alias("revenue")
+    )
+    marked = partitions_with_marker(sink).withColumn("has_marker", F.lit(True))
+    return join_null_safe(sums, marked, sink.partition_by, "left").fillna({"has_marker": False})
 
 
 def _run_job(source: Source, channel: Channel, folder: str) -> OrderJob:

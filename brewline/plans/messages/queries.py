@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from brewline.channels import SHOP
 from brewline.operators import log_health
 from brewline.operators.decode import decode_messages, unreadable
-from brewline.schemas import MESSAGE_KEY, QUARANTINED_MESSAGE
+from brewline.schemas import MESSAGE_KEY
 from brewline.sinks import upkeep
 from brewline.sinks.table import Table
 from brewline.sources.logs import LOGS, as_messages, read_log, stream_log, with_topic_position
 from brewline.sources.tables import read_table
-from brewline.streaming.archive import OrderArchive, quarantine_table
+from brewline.streaming.archive import OrderArchive, for_quarantine, quarantine_table
 from brewline.streaming.runner import to_table
 from brewline.workspace import new_folder
 
@@ -154,7 +154,7 @@ def _quarantine(
     for name in logs:
         messages = stream_log(spark, data_dir, name, portioned=True)
         decoded = decode_messages(messages, LOGS[name].order_schema, text_fields=())
-        rejected.append(unreadable(decoded).select(QUARANTINED_MESSAGE.names))
+        rejected.append(for_quarantine(decoded))
     table = quarantine_table(spark, output)
     to_table(_union(rejected), table, f"{output}/checkpoints/quarantine").catch_up()
     return table
@@ -162,7 +162,8 @@ def _quarantine(
 
 def _numbered(messages: DataFrame) -> DataFrame:
     """Unlike those of a live sharded stream, the positions of a stored log fit 64 bits."""
-    return messages.withColumn("log_position", F.col("log_position").cast("bigint"))
+    position = F.col("log_position").cast("bigint")
+    return messages.withColumn("log_position", position).drop("arrived_on")
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

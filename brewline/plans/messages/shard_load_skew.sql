@@ -13,7 +13,8 @@ WITH records AS (
     FROM records
 )
 SELECT source_table, hour_start, shard_id, count(*) AS records,
-       coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes, max(in_second) AS peak_per_second,
+       coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes,
+       max(in_second) AS peak_per_second,
        count(*) / max(in_hour) AS load_share,
        first(partition_key ORDER BY of_key DESC, partition_key) AS top_key,
        max(of_key) AS top_key_records

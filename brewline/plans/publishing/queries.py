@@ -1,17 +1,22 @@
 """Orders going out as messages. Each query returns what a reader finds in the published folder."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewline.functions.clock import at
 from brewline.operators.decode import decode_messages
 from brewline.operators.encode import shop_shard_messages, shop_topic_messages, web_messages
 from brewline.schemas import DOUBLE, INT, TEXT, WEB_ORDER, layout
 from brewline.sinks.messages import MessageFolder
+from brewline.sinks.outbox import OutboxPublisher
 from brewline.sources.tables import read_table, stream_table
 from brewline.streaming.runner import to_batches
-from brewline.workspace import new_folder
+from brewline.workspace import new_folder, scratch_folder
 
 SHARDS = 16
+FIRST_RUN_UNTIL = datetime(2024, 12, 29)
 
 
 def publish_orders_to_topic(
@@ -20,15 +25,40 @@ def publish_orders_to_topic(
     """Pending shop orders, priced, dated and published as JSON under a running counter.
 
     The counter follows event time and then id. Payloads have all fifteen fields, nulls included,
-    and keep the cents of the total.
+    and keep the cents of the total. A second run into the same folder adds nothing.
     """
     topic = MessageFolder(spark, f"{output or new_folder(spark, 'publish')}/topic")
-    topic.publish(shop_topic_messages(read_table(spark, data_dir, "outbox_orders")))
+    with scratch_folder(spark, "outbox") as scratch:
+        pending = read_table(spark, data_dir, "outbox_orders")
+        topic.publish(shop_topic_messages(pending, scratch), "outbox")
     return topic.read().select(
         F.col("key").alias("msg_key"), *_as_sent("uuid", "event_time"), "payload"
     )
 
 
+def resume_publishing(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_run_until: datetime = FIRST_RUN_UNTIL,
+) -> DataFrame:
+    """The topic after three runs of the publisher on a growing outbox: each order exactly once.
+
+    The first run finds the orders received before ``first_run_until``. The second finds them all
+    and sends the rest, and the third has nothing to send. Keys count from 0 in each run.
+    """
+    output = output or new_folder(spark, "publish")
+    topic = MessageFolder(spark, f"{output}/topic")
+    outbox = read_table(spark, data_dir, "outbox_orders")
+    for found in (outbox.where(F.col("datereceived") < at(first_run_until)), outbox, outbox):
+        OutboxPublisher(spark, f"{output}/progress", topic.publish).run(found)
+    return (
+        topic.read()
+        .select(F.col("key").alias("msg_key"), *_as_sent("uuid", "event_time"), "payload")
+        .selectExpr("uuid", "* EXCEPT (uuid)")
+    )
+
+
 def publish_orders_to_shards(
     spark: SparkSession, data_dir: str, output: str | None = None, shards: int = SHARDS
 ) -> DataFrame:
@@ -56,7 +86,7 @@ def replay_web_orders_as_messages(
     millisecond.
     """
     stream = MessageFolder(spark, f"{output or new_folder(spark, 'publish')}/web_replay")
-    stream.publish(web_messages(read_table(spark, data_dir, "web_orders", spread=True)))
+    stream.publish(web_messages(read_table(spark, data_dir, "web_orders", spread=True)), "history")
     return decode_messages(stream.read(), WEB_ORDER).select(
         F.col("key").alias("partition_key"),
         "payload",

@@ -39,7 +39,7 @@ def backfill_stats_by_product(
     """The shop's statistics table rebuilt in one batch, late orders and open minutes included.
 
     For seeding a new table or mending one. A row per product and minute; running it again replaces
-    the products' partitions instead of adding to them.
+    all earlier rows, also those of products that are gone.
     """
     return _backfill(read_table(spark, data_dir, "shop_orders"), "product", output)
 
@@ -49,8 +49,8 @@ def backfill_stats_by_coffee(
 ) -> DataFrame:
     """The web statistics table rebuilt in one batch, pricing each order on the way.
 
-    Arrival plays no part, so nothing is late. Running it again replaces the coffees' partitions
-    instead of adding to them.
+    Arrival plays no part, so nothing is late. Running it again replaces all earlier rows,
+    also those of coffees that are gone.
     """
     return _backfill(_priced(read_table(spark, data_dir, "web_orders")), "coffee", output)
 

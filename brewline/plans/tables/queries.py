@@ -2,16 +2,18 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.functions.clock import at, partition_date
+from brewline.functions.clock import HOUR, at, partition_date
 from brewline.functions.pricing import web_total
 from brewline.operators import file_listing
 from brewline.operators.enrich import enrich_web_orders, mask_channels, unify_channels
 from brewline.operators.joins import join_null_safe
 from brewline.schemas import DAY_PARTITIONS, ENRICHED_WEB_ORDER, SHOP_ORDER
 from brewline.sinks import upkeep
+from brewline.sinks.retention import Retention
+from brewline.sinks.sales_loader import SalesLoader
 from brewline.sinks.table import Table
 from brewline.sources.replay import Replay
 from brewline.sources.tables import read_table, stream_table
@@ -21,6 +23,7 @@ from brewline.workspace import materialize, new_folder, scratch_folder
 
 BACKLOG_FROM = datetime(2025, 1, 1, 0, 0, 30)
 TURN_OF_YEAR = (date(2024, 12, 28), date(2025, 1, 3))
+LOADER_RUNS = (datetime(2024, 12, 23, 8, 0, 30), BACKLOG_FROM, datetime(2025, 1, 6))
 # For trying the query out. A published copy needs a secret of its own.
 DEMO_SECRET = "demo-secret"
 
@@ -78,6 +81,45 @@ def stream_partition_markers(
     return table.report()
 
 
+def load_marked_partitions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What a loader that goes by success markers puts into a daily sales table, run after run.
+
+    The order table grows between the ``LOADER_RUNS``, and a last run comes an hour after all else.
+    Each loads the marked partitions that are new to it or have gained orders since.
+    """
+    output = output or new_folder(spark, "sales-loads")
+    orders = read_table(spark, data_dir, "shop_orders")
+    table = ArrivalMarkedTable(spark, orders.schema, output)
+    loader = SalesLoader(table.orders, output)
+    runs = [at(moment) for moment in LOADER_RUNS]
+    runs.append(F.greatest(runs[-1], _last_arrival(orders)) + HOUR)
+    for run_no, now in enumerate(runs, start=1):
+        table.store(orders.where(F.col("arrived_at") < now), f"before-run-{run_no}")
+        table.mark_due(now)
+        loader.load(run_no)
+        orders = orders.where(F.col("arrived_at") >= now)
+    return loader.loads.read().drop("content")
+
+
+def expire_order_partitions(
+    spark: SparkSession, data_dir: str, output: str | None = None, keep_days: int = 10
+) -> DataFrame:
+    """Sales per day and product after the order partitions past their keeping time have gone.
+
+    Today is the day of the last arrival. Expired days live on only as figures without personal or
+    card data; ``remaining_orders`` is what the order table still holds.
+    """
+    output = output or new_folder(spark, "retention")
+    orders = read_table(spark, data_dir, "shop_orders")
+    table = Table(spark, f"{output}/orders", SHOP_ORDER, DAY_PARTITIONS)
+    table.append(orders, "first-load")
+    retention = Retention(table, output)
+    retention.expire(before=F.date_sub(F.to_date(_last_arrival(orders)), keep_days))
+    return retention.report()
+
+
 def partition_markers_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sink folders are due a success marker, and which have changed since theirs.
 
@@ -237,6 +279,11 @@ def _stored(
     return table
 
 
+def _last_arrival(orders: DataFrame) -> Column:
+    (micros,) = orders.agg(F.unix_micros(F.max("arrived_at"))).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def _both_channels(spark: SparkSession, data_dir: str, spread: bool = False) -> list[DataFrame]:
     names = ("shop_orders", "web_orders")
     return [read_table(spark, data_dir, name, spread=spread) for name in names]

@@ -1,7 +1,9 @@
 """Declared layouts of orders, messages and output tables. Nothing is ever inferred."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -13,9 +15,11 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 TIME = TimestampType()
+DATE = DateType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 
 
 def layout(base: StructType | None = None, /, **columns: DataType) -> StructType:
@@ -86,7 +90,9 @@ MESSAGE = layout(
 )
 MESSAGE_KEY = ("source_table", "source_partition", "log_position")
 
-QUARANTINED_MESSAGE = layout(MESSAGE[:-1], reason=TEXT, bad_field=TEXT, payload=TEXT)
+QUARANTINED_MESSAGE = layout(
+    MESSAGE[:-1], reason=TEXT, bad_field=TEXT, payload=TEXT, arrived_on=DATE
+)
 
 
 def window_stats_layout(product: str) -> StructType:

@@ -1,4 +1,4 @@
-"""Rewriting parts of a stored table: compaction, late backlogs, recounts and erasure.
+"""Rewriting parts of a stored table: compaction, late backlogs and erasure.
 
 Each of these rewrites only the partitions that need it and can be run again without harm. Stop
 the job that appends to the table first.
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from brewline.functions.identity import emails_in, normal_email
 from brewline.operators.file_listing import TARGET_FILE_BYTES
 from brewline.operators.joins import join_null_safe
-from brewline.operators.windows import minute_stats
 from brewline.schemas import MESSAGE_KEY
 from brewline.sinks.table import Table
 from brewline.workspace import materialize, scratch_folder
@@ -71,7 +70,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
         plan = materialize(plan, "plan", scratch)
         (tasks,) = plan.agg(F.max("end_task")).first()
         if tasks:
-            rows = table.read_partitions_of(plan).withColumn("origin", origin)
+            rows = table.read_partitions_of(plan, origin=origin)
             dealt = join_null_safe(rows, plan, keys).repartitionById(tasks, task)
             table.replace_partitions(dealt, arranged=True)
 
@@ -87,17 +86,6 @@ def absorb_backlog(table: Table, backlog: DataFrame, name: str) -> None:
         table.replace_partitions(table.read_partitions_of(new_rows).unionByName(new_rows), name)
 
 
-def recount_stats(stats: Table, orders: DataFrame) -> None:
-    """Recount a job's statistics from its order table, which also has the late and repaired orders.
-
-    Minutes after the last one in ``stats`` may still be open, so they are left to the job.
-    """
-    (product,) = stats.partition_by
-    stats.recover()
-    is_closed = F.col("window_end") <= stats.read().agg(F.max("window_end")).scalar()
-    stats.replace_partitions(minute_stats(orders, product).where(is_closed))
-
-
 def erase_customers(
     table: Table, requests: DataFrame, broadcast_bytes: int = BROADCAST_EMAIL_BYTES
 ) -> None:
@@ -120,7 +108,7 @@ def erase_customers(
         affected = table.read_partitions_of(table.read().join(emails, matches, "left_semi"))
         erased = affected.join(emails, matches, "left").withColumns(changes)
         table.replace_partitions(erased, arranged=is_small)
-    _warn_of_leftovers(table)
+    warn_of_leftovers(table)
 
 
 def erase_quarantined(quarantine: Table, requests: DataFrame) -> None:
@@ -136,10 +124,11 @@ def erase_quarantined(quarantine: Table, requests: DataFrame) -> None:
         mentions = quarantine.read().select(*key, F.explode(emails_in()).alias("email"))
         hits = mentions.join(emails, normal_email() == F.col("requested"), "left_semi")
         hits = materialize(hits.selectExpr(*key, "true AS is_hit").distinct(), "hits", scratch)
-        affected = quarantine.read_partitions_of(hits).join(hits, key, "left")
+        affected = quarantine.read_partitions_of(hits)
         kept = F.expr("if(is_hit, NULL, payload)")
-        quarantine.replace_partitions(affected.withColumn("payload", kept))
-    _warn_of_leftovers(quarantine)
+        erased = join_null_safe(affected, hits, key, "left").withColumn("payload", kept)
+        quarantine.replace_partitions(erased)
+    warn_of_leftovers(quarantine)
 
 
 def _requested_emails(requests: DataFrame, scratch: str) -> DataFrame:
@@ -149,6 +138,6 @@ def _requested_emails(requests: DataFrame, scratch: str) -> DataFrame:
     return materialize(emails, "emails", scratch)
 
 
-def _warn_of_leftovers(table: Table) -> None:
+def warn_of_leftovers(table: Table) -> None:
     for folder in table.leftovers():
-        log.warning("%s is left from a crashed run and may hold erased data; delete it", folder)
+        log.warning("%s is no part of the table but may hold personal data; delete it", folder)

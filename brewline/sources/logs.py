@@ -1,9 +1,10 @@
 """Stored message logs, in the layout that the live sources yield too (``schemas.MESSAGE``)."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,9 @@ LOGS = {
     "web_records": Log("shard_id", "seq_no", WEB_ORDER),
 }
 
+# The most conditions on start offsets that a scan is given.
+_OFFSET_BANDS = 64
+
 
 def as_messages(records: DataFrame, name: str) -> DataFrame:
     log = LOGS[name]
@@ -59,16 +63,36 @@ def stream_log(
     joined_at: datetime | None = None,
     stopped_at: datetime | None = None,
     *,
+    starts: Mapping[int, int] | None = None,
     portioned: bool = False,
 ) -> DataFrame:
     """A log as a stream, from its beginning or from what was its latest position at ``joined_at``.
 
     It ends before ``stopped_at``, if that is given. Tasks follow file splits and not shards, so a
     hot shard is spread over the cluster as it is. ``portioned`` is as for ``stream_table``.
+    ``starts`` gives the first offset to read for some partitions of a topic.
     """
     records = stream_table(spark, data_dir, name, spread=True, portioned=portioned)
     if joined_at is not None:
         records = records.where(F.col("arrived_at") >= at(joined_at))
     if stopped_at is not None:
         records = records.where(F.col("arrived_at") < at(stopped_at))
+    if starts:
+        records = records.where(_from_offsets(LOGS[name], starts))
     return as_messages(records, name)
+
+
+def _from_offsets(log: Log, starts: Mapping[int, int]) -> Column:
+    """A filter from which the scan can tell which row groups and pages lie before the starts.
+
+    Partitions with similar starts share one plain condition, and a lookup makes the result exact.
+    """
+    partition, offset = F.col(log.partition), F.col(log.position)
+    ordered = sorted(starts, key=starts.get)
+    width = -(-len(ordered) // _OFFSET_BANDS)
+    pushed = ~partition.isin(ordered)
+    for first in range(0, len(ordered), width):
+        band = ordered[first : first + width]
+        pushed |= partition.isin(band) & (offset >= starts[band[0]])
+    keys, values = (F.lit(list(part)).cast("array<bigint>") for part in (starts, starts.values()))
+    return pushed & (offset >= F.coalesce(F.map_from_arrays(keys, values)[partition], offset))

@@ -6,7 +6,8 @@ any number of files, is then handed to the stream by moving its folder into a wa
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -74,26 +75,32 @@ class Replay:
         while self._waiting and _number(self._waiting[0]) <= number:
             self._deliver_next()
 
-    def play(self, start: Callable[[Trigger], StreamingQuery]) -> None:
-        """Feed all waiting deliveries, one at a time, to the query that ``start`` starts.
+    def play(self, *starts: Callable[[Trigger], StreamingQuery]) -> None:
+        """Feed all waiting deliveries, one at a time, to the queries that ``starts`` start.
 
-        On an object store a folder arrives file by file, so there the query is kept from seeing
+        On an object store a folder arrives file by file, so there a query is kept from seeing
         half a delivery by running only between the moves.
         """
         if not self._files.renames_atomically:
-            start(UNTIL_CAUGHT_UP).awaitTermination()
-            while self._waiting:
-                self._deliver_next()
-                start(UNTIL_CAUGHT_UP).awaitTermination()
+            for _ in self._one_by_one():
+                for start in starts:
+                    start(UNTIL_CAUGHT_UP).awaitTermination()
             return
-        query = start(AS_SOON_AS_POSSIBLE)
-        try:
-            query.processAllAvailable()
-            while self._waiting:
-                self._deliver_next()
-                query.processAllAvailable()
-        finally:
-            query.stop()
+        with ExitStack() as running:
+            queries = []
+            for start in starts:
+                queries.append(start(AS_SOON_AS_POSSIBLE))
+                running.callback(queries[-1].stop)
+            for _ in self._one_by_one():
+                for query in queries:
+                    query.processAllAvailable()
+
+    def _one_by_one(self) -> Iterator[None]:
+        """Pause for what has been handed over already, and again after each further delivery."""
+        yield
+        while self._waiting:
+            self._deliver_next()
+            yield
 
     def _deliver_next(self) -> None:
         folder = self._waiting.popleft()

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.clock import HOUR
+from brewline.functions.clock import CLOCK, HOUR
 from brewline.functions.identity import card_number
 from brewline.functions.statistics import total_stats
-from brewline.operators.windows import per_window, watermarked
+from brewline.operators.windows import per_window, watermarked, window_bounds
 
 TOTAL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -19,9 +19,9 @@ QUANTILE_ACCURACY = 1_000
 def where_after_watermark(stream: DataFrame, condition: Column) -> DataFrame:
     """Filter a watermarked stream so that the dropped rows still move its watermark.
 
-    Spark pushes a filter below the watermark unless the filter depends on the event time.
+    Spark pushes a filter below the watermark unless the filter depends on the clock.
     """
-    return stream.where(F.when(condition, F.col("event_time")).isNotNull())
+    return stream.where(F.when(condition, F.col(CLOCK)).isNotNull())
 
 
 def without_retries(orders: DataFrame, order_id: str, *content: str) -> DataFrame:
@@ -30,16 +30,16 @@ def without_retries(orders: DataFrame, order_id: str, *content: str) -> DataFram
     Rows without an id cannot be recognised as retries and all stay. An order is remembered until
     its minute closes. Were it tied to its own time instead, every order just behind the watermark
     would be dropped although its minute is still open. The result is for windows of whole minutes:
-    its event_time is the last instant of the order's minute.
+    its clock is the last instant of the order's minute.
     """
     has_id = F.col(order_id).isNotNull()
-    times = {"window": F.window("event_time", "1 minute"), "placed": F.unix_micros("event_time")}
+    minute = F.window(CLOCK, "1 minute")
     identified, anonymous = (
-        where_after_watermark(orders, condition).withColumns(times).drop("event_time")
+        where_after_watermark(orders, condition).withColumn("window", minute).drop(CLOCK)
         for condition in (has_id, ~has_id)
     )
-    once = identified.dropDuplicates([*times, order_id, *content]).unionByName(anonymous)
-    return once.withColumn("event_time", F.window_time("window")).drop(*times)
+    once = identified.dropDuplicates(["window", "event_time", order_id, *content])
+    return once.unionByName(anonymous).withColumn(CLOCK, F.window_time("window")).drop("window")
 
 
 def stats_across_channels(channels: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,7 +85,7 @@ def card_velocity(orders: DataFrame, min_orders: int = 5) -> DataFrame:
     cards = orders.select("event_time", "myuuid", "account", card_number().alias("card"))
     usable = where_after_watermark(watermarked(cards), F.isnotnull("card") & F.isnotnull("myuuid"))
     sightings = usable.select(
-        F.window("event_time", "1 minute").alias("window"),
+        F.window(CLOCK, "1 minute").alias("window"),
         "card",
         F.posexplode(F.array("myuuid", "account")).alias("kind", "value"),
     )
@@ -97,10 +97,5 @@ def card_velocity(orders: DataFrame, min_orders: int = 5) -> DataFrame:
             F.count(F.when(F.col("kind") == 1, F.col("value"))).alias("accounts"),
         )
     )
-    return counts.where(F.col("orders") >= min_orders).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "card",
-        "orders",
-        "accounts",
-    )
+    alerts = counts.where(F.col("orders") >= min_orders)
+    return alerts.select(*window_bounds(), "card", "orders", "accounts")

@@ -45,7 +45,7 @@ class OrderArchive:
     def output(self, messages: DataFrame, then: BatchHandler | None = None) -> Output:
         """File a stream of messages. ``then`` gets each decoded micro-batch once it is stored."""
         payload_if_needed = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        decoded = self.channel.decode_to_file(messages).withColumn("payload", payload_if_needed)
+        decoded = self.channel.decode(messages).withColumn("payload", payload_if_needed)
         store = partial(self._store, then=then)
         return to_batches(decoded, store, f"{self.folder}/checkpoints/orders")
 
@@ -62,7 +62,7 @@ class OrderArchive:
             self._add_repaired(last)
         lot = (last or 0) + 1
         candidates = self.still_quarantined().where(F.col("reason") == BAD_FIELD)
-        mended = self.channel.decode_to_file(candidates.select(MESSAGE.names), repair=True)
+        mended = self.channel.decode(candidates.select(MESSAGE.names), repair=True)
         self.repaired.append(readable(mended).withColumn("repair_no", F.lit(lot)))
         if self.repaired.fs.exists(f"{self.repaired.path}/repair_no={lot}"):
             self._add_repaired(lot)
@@ -84,7 +84,7 @@ class OrderArchive:
         decoded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not self.strict:
-                self.quarantine.append(unreadable(decoded), change)
+                self.quarantine.append(for_quarantine(decoded), change)
             self.orders.append(readable(decoded, self.strict), change)
             if then:
                 then(decoded, change)
@@ -96,8 +96,14 @@ class OrderArchive:
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
-    """Partitioned by reason, so that a repair opens only the messages that it might mend."""
-    return Table(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE, ["reason"])
+    """Partitioned so that a repair opens only one reason and an erasure rewrites only some days."""
+    return Table(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE, ["reason", "arrived_on"])
+
+
+def for_quarantine(decoded: DataFrame) -> DataFrame:
+    """The unreadable messages in the layout of the quarantine table."""
+    dated = unreadable(decoded).withColumn("arrived_on", F.to_date("arrived_at"))
+    return dated.select(QUARANTINED_MESSAGE.names)
 
 
 def _extended(channel: Channel, columns: Sequence[str]) -> StructType:

@@ -83,15 +83,13 @@ class OrderJob:
         """A job on a source that can open its stream both whole and in portions."""
         return cls(source(portioned=False), channel, folder, settings, source(portioned=True))
 
+    def outputs(self) -> dict[str, Output]:
+        return {"orders": self.archive.output(self.portioned), "order_stats": self._stats_output()}
+
     def start(self, until_caught_up: bool = False) -> QueryGroup:
         """Start all outputs and return at once. Success markers are then up to the caller."""
-        record = self.progress.record if self.settings.record_progress else None
-        outputs = {
-            "orders": self.archive.output(self.portioned, then=record),
-            "order_stats": self._stats_output(),
-        }
         trigger = UNTIL_CAUGHT_UP if until_caught_up else every(self.settings.checkpoint_interval)
-        return QueryGroup(outputs, trigger)
+        return QueryGroup(self.outputs(), trigger)
 
     def run(self, until_caught_up: bool = False) -> dict[str, dict]:
         """Run until stopped, failed or caught up, placing markers and logging status on the way."""
@@ -122,11 +120,13 @@ class OrderJob:
 
     def _stats_output(self) -> Output:
         product = self.channel.product
-        decoded = self.channel.decode_to_file(self.messages, text_fields=self.channel.filed_by)
+        decoded = self.channel.decode(self.messages, text_fields=(product,))
         orders = readable(decoded, self.settings.strict)
         totals = orders.select("event_time", product, "total_amount")
         closed = minute_stats(watermarked(totals, self.settings.watermark_delay), product)
-        checkpoint = f"{self.folder}/checkpoints/order_stats"
+        checkpoint = stats_checkpoint(self.folder)
+        if self.settings.record_progress:
+            return self.progress.output(closed, self.stats, checkpoint, decoded)
         return to_table(closed, self.stats, checkpoint, State.PER_WINDOW)
 
 
@@ -135,6 +135,10 @@ def stats_table(spark: SparkSession, folder: str, product: str) -> Table:
     return Table(spark, f"{folder}/order_stats", window_stats_layout(product), [product])
 
 
+def stats_checkpoint(folder: str) -> str:
+    return f"{folder}/checkpoints/order_stats"
+
+
 def deployment_folder(spark: SparkSession, output: str, fresh_start: bool = False) -> str:
     """The job folder below ``output``: that of the latest run, or with ``fresh_start`` a new one.
 

@@ -1,26 +1,22 @@
 """A status row per delivery: what was read, what could not be used, where the watermark stands.
 
 Spark's own progress report counts late rows after they were grouped and does not see orders
-without an event time at all. These counts are of single messages. ``late_orders`` is the most that
-the statistics can have lost: Spark admits late orders until it has written their minute.
+without an event time at all. These counts are of single messages, in the very micro-batches that
+the statistics see, so ``late_orders`` is exactly what the statistics lost.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from brewline.functions.clock import WATERMARK_DELAY, minute_end
-from brewline.schemas import BIGINT, TIME, layout
+from brewline.functions.clock import at, minute_end
+from brewline.schemas import BIGINT, DATE, TIME, layout
 from brewline.sinks.table import Table
-from brewline.streaming.runner import Output, to_batches
-
-# All that the counts need of a decoded message.
-VERDICT = ("arrived_at", "event_time", "reason")
+from brewline.streaming.runner import Output, State, recorded_watermark, to_batches
 
 PROGRESS = layout(
-    delivery_date=DateType(),
+    delivery_date=DATE,
     messages=BIGINT,
     unreadable=BIGINT,
     no_event_time=BIGINT,
@@ -33,46 +29,45 @@ PROGRESS = layout(
 class ProgressLog:
     """The table ``progress`` in ``folder``. A delivery is dated by its last arrival."""
 
-    def __init__(self, spark: SparkSession, folder: str, delay: timedelta = WATERMARK_DELAY):
+    def __init__(self, spark: SparkSession, folder: str, delay: timedelta):
         self.table = Table(spark, f"{folder}/progress", PROGRESS, cluster_writes=False)
-        self._checkpoint = f"{folder}/checkpoints/progress"
         self._delay = delay
-        self._watermark: Column | None = None
 
-    def output(self, decoded: DataFrame) -> Output:
-        """Follow a stream on its own. A job that handles its deliveries anyway calls ``record``."""
-        return to_batches(decoded.select(*VERDICT), self.record, self._checkpoint)
+    def output(
+        self, closed: DataFrame, stats: Table, checkpoint: str, decoded: DataFrame
+    ) -> Output:
+        """Append the ``closed`` minutes to ``stats``, and count the messages that they come from.
+
+        Both travel in one stream, so they share their micro-batches and their watermark.
+        """
+        verdicts = decoded.selectExpr(
+            "arrived_at", "reason", "if(reason IS NULL, event_time, NULL) AS event_time"
+        )
 
-    def record(self, decoded: DataFrame, change: str) -> None:
-        """Add the status row for one decoded delivery."""
-        # After a failure, the watermark is read from the table instead of from memory.
-        remembered, self._watermark = self._watermark, None
-        if self.table.has_applied(change):
-            return
-        before = self._stored_watermark() if remembered is None else remembered
-        late = F.count_if(minute_end() <= before)
-        timed = decoded.withColumn("event_time", F.expr("if(reason IS NULL, event_time, NULL)"))
-        status = timed.agg(
+        def store(rows: DataFrame, change: str) -> None:
+            try:
+                # This also runs a micro-batch whose rows are stored already, to commit its state.
+                has_messages = rows.persist().agg(F.bool_or(F.isnull("window_end"))).first()[0]
+                stats.append(rows.where("window_end IS NOT NULL"), change)
+                if has_messages:
+                    status = self._status(rows.where("window_end IS NULL"), checkpoint)
+                    self.table.append(status, change)
+            finally:
+                rows.unpersist()
+
+        both = closed.unionByName(verdicts, allowMissingColumns=True)
+        return to_batches(both, store, checkpoint, State.PER_WINDOW)
+
+    def _status(self, verdicts: DataFrame, checkpoint: str) -> DataFrame:
+        written_until = recorded_watermark(self.table.spark, checkpoint)
+        before = recorded_watermark(self.table.spark, checkpoint, committed=False)
+        late = F.count_if(minute_end() <= at(written_until))
+        return verdicts.agg(
             F.expr("to_date(max(arrived_at)) AS delivery_date"),
             F.expr("count(*) AS messages"),
             F.expr("count(reason) AS unreadable"),
             F.expr("count(*) - count(reason) - count(event_time) AS no_event_time"),
             late.alias("late_orders"),
             (F.count("event_time") - late).alias("counted_orders"),
-            F.greatest(before, F.max("event_time") - self._delay).alias("watermark_time"),
+            F.greatest(at(before), F.max("event_time") - self._delay).alias("watermark_time"),
         )
-        written = Observation()
-        self.table.append(status.observe(written, _latest_watermark()), change)
-        self._watermark = _as_time(written.get["micros"])
-
-    def _stored_watermark(self) -> Column:
-        return _as_time(self.table.read().agg(_latest_watermark()).first().micros)
-
-
-def _latest_watermark() -> Column:
-    """In microseconds, which reach Python without passing through the machine's time zone."""
-    return F.unix_micros(F.max("watermark_time")).alias("micros")
-
-
-def _as_time(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))

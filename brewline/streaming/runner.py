@@ -1,17 +1,18 @@
 """Starting streaming queries, alone or as a group that lives and dies together."""
 
+import json
 import threading
 import time
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brewline.filesystem import FileSystem
-from brewline.functions.clock import interval_text
+from brewline.functions.clock import CLOCK_LEAD, interval_text
 from brewline.session import (
     WRITE_SETTINGS,
     core_count,
@@ -84,6 +85,8 @@ class Output:
     writer: Callable[[], DataStreamWriter]
     checkpoint: str
     state: State
+    # How far ahead of true time the stream's clock runs, which its status must not show.
+    clock_lead: timedelta = CLOCK_LEAD
 
     def start(self, trigger: Trigger) -> StreamingQuery:
         writer = self.writer().option("checkpointLocation", self.checkpoint).trigger(**trigger)
@@ -100,6 +103,23 @@ class Output:
             query.stop()
 
 
+def recorded_watermark(
+    spark: SparkSession, checkpoint: str, *, committed: bool = True, lead: timedelta = CLOCK_LEAD
+) -> datetime | None:
+    """The watermark of a stream's last micro-batch, in UTC, or None if that had none.
+
+    That of the last ``committed`` one divides the windows that are written from the open ones.
+    """
+    files = FileSystem(spark, checkpoint)
+    names = files.names(f"{checkpoint}/{'commits' if committed else 'offsets'}", "[0-9]*")
+    if not (batches := [int(name) for name in names if name.isdecimal()]):
+        return None
+    metadata = files.read_text(f"{checkpoint}/offsets/{max(batches)}").splitlines()[1]
+    since_1970 = timedelta(milliseconds=json.loads(metadata)["batchWatermarkMs"])
+    epoch = datetime(1970, 1, 1)
+    return epoch + max(since_1970 - lead, datetime.min - epoch) if since_1970 else None
+
+
 def to_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, state: State = State.NONE
 ) -> Output:
@@ -169,6 +189,7 @@ class QueryGroup:
 
     def __init__(self, outputs: Mapping[str, Output], trigger: Trigger):
         self._endless = trigger != UNTIL_CAUGHT_UP
+        self._outputs = outputs
         self.queries: dict[str, StreamingQuery] = {}
         try:
             for name, output in outputs.items():
@@ -197,7 +218,7 @@ class QueryGroup:
 
     def status(self) -> dict[str, dict]:
         """For each output: its state and, once it has run, its last micro-batch and watermark."""
-        return {name: _status(query) for name, query in self.queries.items()}
+        return {name: _status(self._outputs[name], query) for name, query in self.queries.items()}
 
     def _running(self) -> list[StreamingQuery]:
         """The queries still to wait for. An endless job is over once any of them has stopped."""
@@ -208,14 +229,15 @@ class QueryGroup:
         return [] if self._endless and len(active) < len(self.queries) else active
 
 
-def _status(query: StreamingQuery) -> dict:
+def _status(output: Output, query: StreamingQuery) -> dict:
     state = "running" if query.isActive else "failed" if query.exception() else "stopped"
     progress = query.lastProgress
     if progress is None:
         return {"state": state}
+    watermark = recorded_watermark(output.spark, output.checkpoint, lead=output.clock_lead)
     return {
         "state": state,
         "batch": progress.batchId,
         "input_rows": progress.numInputRows,
-        "watermark": progress.eventTime.get("watermark"),
+        "watermark": watermark and watermark.isoformat(timespec="milliseconds") + "Z",
     }

@@ -1,10 +1,13 @@
 """A job written as SQL over named source and sink tables."""
 
+import logging
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -18,23 +21,46 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from brewline.functions.clock import WATERMARK_DELAY, interval_text
+from brewline.channels import Channel
+from brewline.functions.clock import CLOCK, WATERMARK_DELAY, interval_text
+from brewline.operators.decode import readable
+from brewline.operators.windows import watermarked, window_bounds
+from brewline.sinks.markers import MarkerKeeper, ReplayMarkerKeeper
 from brewline.sinks.table import Table
+from brewline.streaming.archive import for_quarantine, quarantine_table
 from brewline.streaming.runner import Output, QueryGroup, State, Trigger, every, to_table
 
+log = logging.getLogger(__name__)
+
+EVERY_MINUTE = every(timedelta(seconds=60))
+WINDOW_TIME = "window_time"
+
 _INSERT = re.compile(r"\s*INSERT\s+INTO\s+(\w+)\s+(.+)", re.IGNORECASE | re.DOTALL)
 _WHOLE_NUMBERS = [ByteType(), ShortType(), IntegerType(), LongType()]
 
 
 class SqlJob:
     """Declare sources and sinks by name, fill the sinks with ``INSERT INTO`` statements in Spark
-    SQL, and run all statements as one job. Checkpoints are kept in ``folder``."""
+    SQL, and run all statements as one job. Checkpoints are kept in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    In a ``replay``, success markers go by the times that ``mark_partitions`` is given.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, replay: bool = False):
         self._spark = spark
         self._folder = folder
-        self._sinks: dict[str, Table] = {}
+        self.sinks: dict[str, Table] = {}
         self._outputs: dict[str, Output] = {}
+        self._keeper_type = ReplayMarkerKeeper if replay else MarkerKeeper
+        self._marker_keepers: list[MarkerKeeper] = []
+
+    def orders_in(self, messages: DataFrame, channel: Channel) -> DataFrame:
+        """The readable orders, to declare as a source. The job quarantines the other messages."""
+        rejected = for_quarantine(channel.decode(messages, text_fields=()))
+        quarantine = quarantine_table(self._spark, self._folder)
+        self._add_sink("quarantine", quarantine)
+        self._outputs["quarantine"] = to_table(rejected, quarantine, self._checkpoint("quarantine"))
+        return readable(channel.decode(messages)).select(channel.wire_schema.names)
 
     def declare_source(
         self,
@@ -42,9 +68,20 @@ class SqlJob:
         stream: DataFrame,
         clock: str = "event_time",
         delay: timedelta = WATERMARK_DELAY,
+        window: timedelta | None = None,
     ) -> None:
-        """Name a stream for use in statements. Its windows close ``delay`` behind ``clock``."""
-        stream.withWatermark(clock, interval_text(delay)).createOrReplaceTempView(name)
+        """Name a stream for use in statements. Its windows close ``delay`` behind ``clock``.
+
+        With ``window``, each row has its tumbling window of that size, and a statement groups by
+        ``window_start, window_end, window_time``. Without, it can use Spark's ``window`` function,
+        for which all times before 1970 are late.
+        """
+        if window is None:
+            stream.withWatermark(clock, interval_text(delay)).createOrReplaceTempView(name)
+            return
+        tumbling = F.window(CLOCK, interval_text(window))
+        windowed = watermarked(stream, delay, clock).withColumn(WINDOW_TIME, tumbling).drop(CLOCK)
+        windowed.select("*", *window_bounds(WINDOW_TIME)).createOrReplaceTempView(name)
 
     def declare_sink(
         self,
@@ -52,13 +89,21 @@ class SqlJob:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         path: str | None = None,
+        marker_delay: timedelta | None = None,
     ) -> Table:
-        """Name a Parquet table to insert into. ``schema`` may be a column list in SQL."""
+        """Name a Parquet table to insert into. ``schema`` may be a column list in SQL.
+
+        With ``marker_delay``, each partition gets a success marker that long after its creation.
+        """
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if name.lower() in self._sinks:
-            raise ValueError(f"sink {name} is declared already")
+        if unknown := sorted({*partition_by} - {*schema.names}):
+            raise ValueError(f"sink {name} is partitioned by {unknown}, which it does not have")
+        if marker_delay is not None and not partition_by:
+            raise ValueError(f"sink {name} has no partitions to mark")
         table = Table(self._spark, path or f"{self._folder}/{name}", schema, partition_by)
-        self._sinks[name.lower()] = table
+        self._add_sink(name, table)
+        if marker_delay is not None:
+            self._marker_keepers.append(self._keeper_type(table, marker_delay))
         return table
 
     def add_insert(self, statement: str, state: State = State.PER_WINDOW) -> None:
@@ -70,20 +115,45 @@ class SqlJob:
         if not parts:
             raise ValueError("a statement must have the form INSERT INTO <sink> <query>")
         name = parts[1].lower()
-        if name not in self._sinks:
+        if name not in self.sinks:
             raise ValueError(f"no sink is declared as {name}")
         if name in self._outputs:
             raise ValueError(f"sink {name} has a statement already; combine them with UNION ALL")
-        sink = self._sinks[name]
+        sink = self.sinks[name]
         rows = fit_by_position(self._spark.sql(parts[2]), sink.schema)
         if not rows.isStreaming:
             raise ValueError(f"the statement for {name} reads no declared source")
-        checkpoint = f"{self._folder}/checkpoints/{name}"
-        self._outputs[name] = to_table(rows, sink, checkpoint, state)
+        output = to_table(rows, sink, self._checkpoint(name), state)
+        is_windowed = CLOCK in rows._jdf.queryExecution().analyzed().toString()
+        self._outputs[name] = output if is_windowed else replace(output, clock_lead=timedelta(0))
 
-    def start(self, trigger: Trigger = every(timedelta(seconds=60))) -> QueryGroup:
+    def start(self, trigger: Trigger = EVERY_MINUTE) -> QueryGroup:
+        """Start all statements and return at once. Success markers are then up to the caller."""
         return QueryGroup(self._outputs, trigger)
 
+    def run(self, trigger: Trigger = EVERY_MINUTE, now: float | None = None) -> dict[str, dict]:
+        """Run until stopped, failed or caught up, placing markers and logging status on the way."""
+        running = self.start(trigger)
+
+        def upkeep() -> None:
+            self.mark_partitions(now)
+            log.info("job in %s: %s", self._folder, running.status())
+
+        running.wait(upkeep)
+        upkeep()
+        return running.status()
+
+    def mark_partitions(self, now: float | None = None) -> int:
+        """Put a success marker into the due partitions of all sinks; returns how many."""
+        return sum(keeper.mark_due(now) for keeper in self._marker_keepers)
+
+    def _add_sink(self, name: str, table: Table) -> None:
+        if self.sinks.setdefault(name.lower(), table) is not table:
+            raise ValueError(f"sink {name} is declared already")
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self._folder}/checkpoints/{name}"
+
 
 def fit_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` the names and types of ``schema``. Types may widen but nothing else."""

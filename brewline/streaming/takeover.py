@@ -1,5 +1,7 @@
 """Continue a topic from where a stopped consumer group left it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +34,14 @@ class Takeover:
         self._starts = Table(spark, f"{folder}/start_offsets", _POSITIONS)
         self._reached = Table(spark, f"{folder}/next_offsets", _POSITIONS)
 
-    def output(self, messages: DataFrame, starts: DataFrame) -> Output:
-        """A partition that ``starts`` does not name is read from its earliest message."""
+    def output(self, source: Callable[..., DataFrame], starts: DataFrame) -> Output:
+        """Open ``source(starts=...)`` at an offset per topic partition, so that it reads no more.
+
+        A partition that ``starts`` does not name is read from its earliest message.
+        """
         self._starts.append(starts, "takeover")
-        # Spark broadcasts the stored starts if their files are small enough and shuffles if not.
-        placed = with_topic_position(messages).join(self._starts.read(), "topic_partition", "left")
-        is_unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-        return self.archive.output(placed.where(is_unread), then=self._record_offsets)
+        messages = source(starts=dict(self._starts.read().collect()))
+        return self.archive.output(with_topic_position(messages), then=self._record_offsets)
 
     def next_offsets(self) -> DataFrame:
         """Per partition, the first offset that has not been stored."""

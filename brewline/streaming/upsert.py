@@ -4,14 +4,18 @@ A delivery rewrites only the day partitions that it touches, under the delivery'
 delivery that is repeated after a failure changes nothing.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType
+from pyspark.sql.types import DecimalType
 
 from brewline.functions.clock import MINUTE
 from brewline.functions.statistics import merge_summaries, stats_from_summary
 from brewline.operators.windows import minute_summaries
-from brewline.schemas import BIGINT, TEXT, TIME, WEB_ORDER, layout
+from brewline.schemas import BIGINT, DATE, INT, TEXT, TIME, WEB_ORDER, layout
+from brewline.session import shuffle_width
+from brewline.sinks import upkeep
 from brewline.sinks.table import Table
 from brewline.streaming.runner import Output, to_batches
 from brewline.workspace import materialize, scratch_folder
@@ -30,7 +34,7 @@ class RevisedStats:
         amount_sum=DecimalType(34, 2),
         square_sum=DecimalType(38, 4),
         revisions=BIGINT,
-        window_date=DateType(),
+        window_date=DATE,
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,16 +51,13 @@ class RevisedStats:
             {"revisions": F.lit(1), "window_date": F.to_date("window_start")}
         )
         days = orders.select(F.to_date("event_time").alias("window_date"))
-        # A day has at most 1,440 summaries per product, so one shuffle by day serves both the merge
-        # and the write.
         merged = (
             self.table.read_partitions_of(days)
             .unionByName(delivered)
-            .repartition("window_date")
             .groupBy("window_date", "window_start", "product")
             .agg(*merge_summaries(), F.sum("revisions").alias("revisions"))
         )
-        self.table.replace_partitions(merged, change, arranged=True)
+        self.table.replace_partitions(merged, change)
 
     def read(self) -> DataFrame:
         """``revisions`` counts the deliveries that brought one of a row's orders."""
@@ -72,6 +73,9 @@ class CurrentOrders:
     An id stays in the partition of the day on which it was first filed. Retries and amendments
     follow their original closely, so a delivery rewrites a few recent days, whereas buckets by id
     would have every delivery rewrite the whole table. Rows without an id go to ``without_id``.
+
+    Which day that is stands in ``index``, which only grows, in buckets by a hash of the id. A
+    delivery opens the buckets of its own ids, and of the order table just their days.
     """
 
     # The greatest version by these columns is current; the other fields settle what ties remain.
@@ -81,11 +85,15 @@ class CurrentOrders:
         first_arrived_at=TIME,
         last_arrived_at=TIME,
         times_received=BIGINT,
-        filed_on=DateType(),
+        filed_on=DATE,
     )
+    _INDEX = layout(myuuid=TEXT, filed_on=DATE, id_bucket=INT)
+    _MERGES_PER_COMPACTION = 32
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, f"{folder}/current_orders", self._LAYOUT, ["filed_on"])
+        self.index = Table(spark, f"{folder}/order_index", self._INDEX, ["id_bucket"])
+        self._merges = 0
         self.without_id = Table(spark, f"{folder}/without_id", layout(WEB_ORDER, arrived_at=TIME))
         self._checkpoint = f"{folder}/checkpoints/current_orders"
 
@@ -102,19 +110,38 @@ class CurrentOrders:
             "arrived_at AS last_arrived_at",
             "1L AS times_received",
         )
-        touched = self._touched_rows(versions).unionByName(versions, allowMissingColumns=True)
-        self.table.replace_partitions(self._collapse(touched), change)
-
-    def _touched_rows(self, versions: DataFrame) -> DataFrame:
-        """The stored rows of the days on which the ids of ``versions`` are filed, or will be.
-
-        Only ids take part in the search, and a small delivery's are broadcast.
-        """
         with scratch_folder(self.table.spark, "upsert") as scratch:
-            first_day = F.to_date(F.min("first_arrived_at")).alias("filed_on")
-            ids = materialize(versions.groupBy("myuuid").agg(first_day), "ids", scratch)
-            known = self.table.read().select(ids.columns).join(ids, "myuuid", "left_semi")
-            return self.table.read_partitions_of(known.unionByName(ids))
+            ids = materialize(self._located(versions), "ids", scratch)
+            self.index.append(ids.where("is_new"), change)
+            stored, delivered = self.table.read_partitions_of(ids), ids.select("myuuid")
+            earlier = stored.join(delivered, "myuuid", "left_semi")
+            merged = self._collapse(earlier.unionByName(versions, allowMissingColumns=True))
+            untouched = stored.join(delivered, "myuuid", "left_anti")
+            self.table.replace_partitions(untouched.unionByName(merged), change)
+        self._merges += 1
+        if self._merges % self._MERGES_PER_COMPACTION == 0:
+            upkeep.compact(self.index)
+
+    def _located(self, versions: DataFrame) -> DataFrame:
+        """Each id of ``versions`` with its bucket and the day on which it is filed, or will be."""
+        bucket = F.pmod(F.xxhash64("myuuid"), F.lit(self._n_buckets)).cast("int").alias("id_bucket")
+        known = self.index.read_partitions_of(versions.select(bucket)).drop("id_bucket")
+        first_day = F.to_date(F.min("first_arrived_at")).alias("first_day")
+        ids = versions.groupBy("myuuid").agg(first_day)
+        return ids.join(known, "myuuid", "left").select(
+            "myuuid",
+            bucket,
+            F.coalesce("filed_on", "first_day").alias("filed_on"),
+            F.isnull("filed_on").alias("is_new"),
+        )
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        """Sized to the cluster when the index is created, and fixed from then on."""
+        files, note = self.index.fs, f"{self.index.path}/_buckets"
+        if not files.exists(note):
+            files.create_text(note, str(shuffle_width(self.index.spark)))
+        return int(files.read_text(note))
 
     def _collapse(self, versions: DataFrame) -> DataFrame:
         """Tasks collapse their own rows first, so an id sent a million times is shuffled as few."""
@@ -125,4 +152,4 @@ class CurrentOrders:
             F.min("first_arrived_at").alias("first_arrived_at"),
             F.sum("times_received").alias("times_received"),
         )
-        return collapsed.select("*", "current.*")
+        return collapsed.select("*", "current.*").drop("current")

@@ -20,6 +20,8 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 
 ODD_PRODUCTS = [None, "", " ", "latte ", "Latte", "a/b=c%20d", "café ☕", "{x}*?", "..", "007"]
+# These cannot be folder names as they are.
+ODD_PRODUCTS += ["x" * 1000, "漢" * 84, "/" * 84, "a\0b", "__HIVE_DEFAULT_PARTITION__", "__SHA256_0"]
 
 # Deliberately damaged or unusual, made up for the tests.
 ODD_PAYLOADS = [
@@ -72,6 +74,7 @@ ODD_TIMES = [
     "2025-01-01 24:00:00",
     "2025-01-01 23:59:60",
     "0000-01-01 00:00:00",
+    "1969-07-20 20:17:40",
     "1970-01-01 00:00:00",
     "2024-02-29 23:59:59",
     "2025-01-01",
@@ -108,6 +111,7 @@ EDGE_TIMES = [
     ("2024-12-31 23:59:51", "2025-01-01 00:02:29.999999"),
     ("2024-12-31 23:59:52", "2025-01-01 00:02:30"),
     ("2000-01-01 00:00:00", "2024-12-22 10:00:00"),
+    ("1969-12-31 22:58:59", "2024-12-22 10:00:00"),
     ("2025-01-06 09:59:59", "2025-01-06 10:00:00"),
     ("2025-01-06 10:00:05", "2025-01-06 10:00:06"),
 ]

@@ -1,13 +1,17 @@
 """The command line. Broker and stream names are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from brewline.cli import main
 from brewline.plans import named_queries
 from brewline.plans.expected import expected_sql
-from tests.support import assert_same, duck
+from brewline.plans.jobs.queries import SHOP_STATEMENTS
+from brewline.sources.shards import ShardedStream
+from brewline.sources.topic import Topic
+from tests.support import assert_same, duck, rows
 
 
 @pytest.mark.parametrize(
@@ -85,3 +89,51 @@ def test_a_job_resumes_after_all_kinds_of_upkeep(spark, awkward_dir, folder, cap
     assert count("orders") == stored + count("repaired") > stored
     with pytest.raises(ValueError, match="declared layout"):
         main(["compact", job_folder, "--channel", "shop"])
+
+
+def test_a_cluster_refuses_a_local_default_folder(spark, monkeypatch):
+    monkeypatch.setattr("brewline.cli.is_single_machine", lambda _: False)
+    with pytest.raises(SystemExit, match="--output"):
+        main(["topic-job", "--broker", "a.test:9098"])
+
+
+def test_a_file_of_statements_runs_as_one_job_or_not_at_all(spark, small_dir, tmp_path, capsys):
+    job = ["--broker", "a.test:9098", "--channel", "shop", "--output", f"{tmp_path}/job"]
+    job += ["--replay", small_dir, "--until-caught-up"]
+    misfit = tmp_path / "misfit.sql"
+    misfit.write_text(SHOP_STATEMENTS.read_text().replace("named, min(total_amount),", "named,"))
+    with pytest.raises(ValueError, match="7 columns"):
+        main(["sql-job", str(misfit), *job])
+    assert not Path(tmp_path, "job").exists()
+
+    main(["sql-job", str(SHOP_STATEMENTS), *job])
+    report = json.loads(capsys.readouterr().out)
+    assert set(report["outputs"]) == {"orders", "stats", "quarantine"}
+    expected = duck(small_dir, expected_sql("topic_order_job")).drop_columns("stored_orders")
+    folder = report["job_folder"]
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in report["outputs"]}
+    assert_same(tables["stats"].select(expected.column_names), expected)
+    n_messages = len(duck(small_dir, "FROM topic_messages"))
+    assert tables["orders"].count() + tables["quarantine"].count() == n_messages
+
+
+@pytest.mark.parametrize("option, target", [("--broker", Topic), ("--stream", ShardedStream)])
+def test_publishing_again_sends_nothing(spark, small_dir, folder, monkeypatch, option, target):
+    sent = []
+    monkeypatch.setattr(target, "publish", lambda _, messages: sent.append(messages.count()))
+    for _ in range(2):
+        main(["publish", "--data", small_dir, option, "a.test", "--progress", folder])
+    assert sent == [len(duck(small_dir, "FROM outbox_orders"))]
+
+
+def test_sales_are_loaded_from_a_job_and_outlive_its_orders(spark, small_dir, folder):
+    job = ["web-job", "--stream", "web", "--output", folder, "--marker-seconds", "0"]
+    main([*job, "--replay", small_dir, "--until-caught-up"])
+    dated = spark.read.parquet(f"{folder}/run-1/orders").where("r_year IS NOT NULL")
+    totals = rows(dated.selectExpr("count(*)", "sum(total_amount)"))
+    main(["load-sales", f"{folder}/run-1", "--channel", "web"])
+    main(["expire", f"{folder}/run-1", "--channel", "web", "--keep-days", "30"])
+    for name in ("daily_sales", "expired_sales"):
+        figures = spark.read.parquet(f"{folder}/run-1/{name}").where("r_year IS NOT NULL")
+        assert rows(figures.selectExpr("sum(orders)", "sum(revenue)")) == totals
+    assert not list(Path(folder).glob("run-1/orders/r_year=2*/*/*"))

@@ -30,6 +30,14 @@ def test_numbers_in_text_fields_give_their_unpadded_text(spark):
     assert (row["r_year"], row["r_month"], row["r_day"]) == ("2025", "1", "02")
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    values = ["1.50", "12345678901234567890.5", "1e3", "-0", "-0.0E+07"]
+    values += ['[1.10,{"a":"2.50, ","b":2.0}]']
+    payloads = [f'{{"name":"a\\": 1.50,", "tel": {own} ,"numb\\u0065r":2.50}}' for own in values]
+    found = [(row["name"], row["tel"], row["number"]) for row in decoded(spark, payloads)]
+    assert found == [('a": 1.50,', value, 2) for value in values]
+
+
 def test_only_event_time_is_cut_to_milliseconds(spark):
     moment = "2025-01-01 10:00:00.123999"
     (row,) = decoded(spark, [{"event_time": moment, "datereceived": moment}])
@@ -42,6 +50,10 @@ def test_each_fault_gets_its_reason_and_the_first_bad_field_is_named(spark):
         (" \t\n", "empty", None),
         ("ping", "not_object", None),
         ("{} and more", "not_object", None),
+        ('{"uuid":"forged"},{"__end":""}]} not json at all', "not_object", None),
+        ('{"tel": 1.5, 2.5: 1}', "not_object", None),
+        ('{"tel": 1.5, "aba": 01.5}', "not_object", None),
+        ({"event_time": 1.5}, "bad_field", "event_time"),
         ({"total_amount": "5", "event_time": 5}, "bad_field", "event_time"),
         ({"number": 2**31}, "bad_field", "number"),
         ({"number": None, "unknown": [1]}, None, None),
@@ -108,7 +120,7 @@ def test_strict_reading_fails_with_the_position_but_not_the_payload(spark):
 
 @pytest.mark.parametrize("channel", [SHOP, WEB])
 def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, capsys, channel):
-    channel.decode_to_file(messages(spark, [{}])).explain("codegen")
+    channel.decode(messages(spark, [{}])).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8_000
 

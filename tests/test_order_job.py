@@ -3,6 +3,7 @@
 import time as clock
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.dataset as ds
@@ -12,10 +13,13 @@ from pyspark.errors import StreamingQueryException
 
 from brewline.channels import SHOP, SHOP_WITH_CENTS, WEB
 from brewline.operators.log_health import filing_audit
-from brewline.sinks.upkeep import recount_stats
+from brewline.sources.logs import stream_log
+from brewline.sources.tables import TABLE_SCHEMAS
 from brewline.streaming.archive import OrderArchive
 from brewline.streaming.drill import crash_during_next_write
 from brewline.streaming.order_job import JobSettings, OrderJob, deployment_folder
+from brewline.streaming.recount import recount_minutes, recount_new_orders
+from brewline.streaming.runner import UNTIL_CAUGHT_UP
 from brewline.streaming.takeover import Takeover
 from tests.support import (
     Inbox,
@@ -99,12 +103,58 @@ def test_a_recount_adds_late_orders_and_leaves_open_minutes_to_the_job(inbox, fo
         inbox.send(*delivery)
         job.run(until_caught_up=True)
     assert sums(job) == [(time("10:00:00"), 1)]
-    recount_stats(job.stats, job.archive.orders.read())
+    recount_new_orders(job.archive, job.stats)
     inbox.send(order("10:02:05", 8))
     job.run(until_caught_up=True)
     assert sums(job) == [(time("10:00:00"), 5), (time("10:01:00"), 2)]
 
 
+def test_a_recount_reaches_closed_minutes_without_a_row_and_those_that_close_later(inbox, folder):
+    job = OrderJob(inbox.stream, SHOP, folder)
+    inbox.send(order("10:00:10", 1), order("10:02:00", "2"), order("10:05:00"))
+    inbox.send(order("10:05:01", "8"))
+    job.run(until_caught_up=True)
+    job.archive.replay_repairable()
+    recount_new_orders(job.archive, job.stats)
+    assert sums(job) == [(time("10:00:00"), 1), (time("10:02:00"), 2)]
+    inbox.send(order("10:06:05"))
+    job.run(until_caught_up=True)
+    recount_new_orders(job.archive, job.stats)
+    assert sums(job)[2:] == [(time("10:05:00"), 9)]
+    before = data_files(job.stats.path)
+    recount_new_orders(job.archive, job.stats)
+    assert data_files(job.stats.path) == before
+
+
+def test_a_recount_computes_only_the_minutes_that_it_is_given(spark, inbox, folder):
+    job = OrderJob(inbox.stream, SHOP, folder)
+    for _ in range(2):
+        inbox.send(order("10:00:10"), order("10:01:10"), order("10:05:00"))
+        job.run(until_caught_up=True)
+    gained = frame(spark, "event_time timestamp", [(time("10:01:59"),)])
+    recount_minutes(job.archive, job.stats, gained)
+    assert sums(job) == [(time("10:00:00"), 1), (time("10:01:00"), 2)]
+
+
+def test_progress_counts_what_the_statistics_see_whatever_the_portions(spark, inbox, folder):
+    inbox.send(order("10:05:00"))
+    inbox.send(order("10:00:10", 4))
+    reader = spark.readStream.schema(inbox.stream.schema).option("maxFilesPerTrigger", 1)
+    settings = JobSettings(record_progress=True)
+    job = OrderJob(inbox.stream, SHOP, folder, settings, reader.parquet(f"{folder}/inbox"))
+    job.run(until_caught_up=True)
+    assert sums(job) == [(time("10:00:00"), 4)]
+    assert rows(job.progress.table.read().select("late_orders", "counted_orders")) == [(0, 2)]
+
+
+def test_minutes_before_1970_are_counted(inbox, folder):
+    moments = ["1600-03-01 00:00:59", "1969-07-20 20:17:40", "1969-07-20 20:18:05"]
+    inbox.send(*(order("") | {"event_time": moment} for moment in moments))
+    job = OrderJob(inbox.stream, SHOP, folder)
+    assert job.run(until_caught_up=True)["order_stats"]["watermark"] == "1969-07-20T20:18:00.000Z"
+    assert sums(job) == [(time("1600-03-01 00:00:00"), 1), (time("1969-07-20 20:17:00"), 1)]
+
+
 def test_a_live_job_reports_its_status_marks_both_tables_and_stops_as_one(spark, inbox, folder):
     job = OrderJob(inbox.stream, SHOP_WITH_CENTS, folder, JobSettings(checkpoint_interval=QUICKLY))
     running = job.start()
@@ -129,20 +179,17 @@ def test_a_delivery_that_closes_many_minutes_leaves_one_file_per_product(inbox,
     assert (len(sums(job)), len(data_files(job.stats.path))) == (29, 1)
 
 
-def test_an_order_that_no_folder_can_be_named_after_is_set_aside(inbox, folder):
+def test_an_order_that_no_folder_can_be_named_after_is_stored_and_counted(inbox, folder):
     # The oversized and damaged values are made up for the test.
-    fitting = ["x" * 247, "/" * 82, "é" * 123]
-    products = [*fitting, "x" * 248, "/" * 83, "é" * 124, "a\0b"]
-    orders = [order("10:00:10") | {"product": product} for product in products]
-    inbox.send(*orders, order("10:00:10") | {"r_day": "1" * 999}, order("10:01:05"))
+    values = ["x" * 247, "x" * 248, "x" * 1000, "/" * 82, "/" * 83, "é" * 123, "é" * 124, "a\0b"]
+    orders = [order("10:00:10") | {"product": value, "r_day": value} for value in values]
+    inbox.send(*orders, order("10:01:05"))
     job = OrderJob(inbox.stream, SHOP, folder)
     job.run(until_caught_up=True)
-    assert rows(job.stats.read().select("product")) == sorted(zip(fitting))
-    assert rows(job.archive.quarantine.read().groupBy("reason", "bad_field").count()) == [
-        ("unfileable", "product", 4),
-        ("unfileable", "r_day", 1),
-    ]
-    assert job.archive.orders.read().count() == 4
+    assert rows(job.stats.read().select("product")) == sorted(zip(values))
+    stored = job.archive.orders.read().select("product", "r_day")
+    assert rows(stored) == sorted([*zip(values, values), ("pour", "1")])
+    assert job.archive.quarantine.read().isEmpty()
 
 
 def test_jobs_checkpoint_every_minute_by_default():
@@ -172,13 +219,14 @@ def test_a_crash_during_a_write_is_invisible_and_repeats_nothing(spark, inbox, f
     inbox.send(order("10:00:00", 1))
     archive.output(inbox.stream).catch_up()
 
-    inbox.send(order("10:00:00", 2), "ping")
+    inbox.send(order("10:00:00", 2), "ping", order("10:00:00", 3) | {"r_day": 2})
     assert crash_during_next_write(archive, inbox.stream)
     assert archive.orders.leftovers()
-    assert ds.dataset(archive.orders.path).count_rows() == 1
+    assert (len(data_files(archive.orders.path)), archive.orders.read().count()) == (2, 1)
 
     archive.output(inbox.stream).catch_up()
-    assert rows(archive.orders.read().select("total_amount")) == [(1,), (2,)]
+    assert rows(archive.orders.read().select("total_amount")) == [(1,), (2,), (3,)]
+    assert ds.dataset(archive.orders.path).count_rows() == 3
     assert rows(archive.quarantine.read().select("log_position", "payload")) == [("2", "ping")]
 
 
@@ -221,15 +269,27 @@ def test_an_audit_finds_a_lost_and_a_repeated_message_although_the_totals_agree(
     assert rows(filing_audit(stored, logged, logged.limit(0))) == [("0", 3, 4, 0, 0, 0, 1)]
 
 
-def test_a_takeover_starts_at_the_commit_and_records_how_far_it_came(spark, inbox, folder):
+def test_a_takeover_scans_from_the_commit_and_records_how_far_it_came(spark, folder):
+    def log(partition: int, first_offset: int, *payloads: str) -> None:
+        numbered = enumerate(payloads, first_offset)
+        sent = [(offset, partition, None, time("12:00"), text) for offset, text in numbered]
+        added = frame(spark, TABLE_SCHEMAS["topic_messages"], sent)
+        added.write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+
     positions = "topic_partition bigint, next_offset bigint"
     takeover = Takeover(spark, SHOP, folder)
-    inbox.send("ping", {}, {}, "ping")
-    takeover.output(inbox.stream, frame(spark, positions, [(0, 2), (1, 40)])).catch_up()
+    source = partial(stream_log, spark, folder, "topic_messages")
+    log(0, 0, "ping", "{}", "{}", "ping")
+    committed = frame(spark, positions, [(0, 2), (1, 40)])
+    query = takeover.output(source, committed).start(UNTIL_CAUGHT_UP)
+    query.awaitTermination()
     assert rows(takeover.next_offsets()) == [(0, 4), (1, 40)]
+    scan = query._jsq.streamingQuery().lastExecution().sparkPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(msg_offset,40)" in scan.metadata().apply("PushedFilters")
 
-    inbox.send({})
-    takeover.output(inbox.stream, frame(spark, positions, [(0, 99)])).catch_up()
-    assert rows(takeover.archive.orders.read().select("log_position")) == [("2",), ("4",)]
+    log(0, 4, "{}")
+    log(7, 1, "{}")
+    takeover.output(source, frame(spark, positions, [(0, 99)])).catch_up()
+    assert rows(takeover.archive.orders.read().select("log_position")) == [("1",), ("2",), ("4",)]
     assert rows(takeover.archive.quarantine.read().select("log_position")) == [("3",)]
-    assert rows(takeover.next_offsets()) == [(0, 5), (1, 40)]
+    assert rows(takeover.next_offsets()) == [(0, 5), (1, 40), (7, 2)]

@@ -2,12 +2,20 @@
 
 import hashlib
 import json
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from brewline.channels import SHOP
 from brewline.operators.decode import decode_messages, unreadable
+from brewline.plans.customers.queries import linked_accounts
 from brewline.plans.publishing import queries
 from brewline.schemas import SHOP_ORDER, WEB_ORDER
-from tests.support import assert_same, duck, records
+from brewline.sinks.messages import MessageFolder
+from brewline.sinks.outbox import OutboxPublisher
+from brewline.sources.tables import TABLE_SCHEMAS
+from tests.support import assert_same, duck, frame, records, rows
 
 PRICES = {"pour": 2.5, "latte": 4.5, "mocha": 5.0}
 MADE_BY_PRODUCER = ("r_year", "r_month", "r_day", "total_amount")
@@ -25,9 +33,10 @@ def shop_payload(order: dict) -> list[tuple]:
     return [(name, fields[name]) for name in SHOP_ORDER.names]
 
 
-def test_topic_messages_are_counted_in_order_and_readable(spark, data_dir):
+def test_topic_messages_are_counted_in_order_readable_and_sent_once(spark, data_dir, folder):
     orders = records(duck(data_dir, "FROM outbox_orders ORDER BY event_time NULLS LAST, uuid"))
-    result = queries.publish_orders_to_topic(spark, data_dir)
+    queries.publish_orders_to_topic(spark, data_dir, folder)
+    result = queries.publish_orders_to_topic(spark, data_dir, folder)
     published = sorted(records(result), key=lambda message: int(message["msg_key"]))
     assert [message["msg_key"] for message in published] == [str(n) for n in range(len(orders))]
     for message, order in zip(published, orders):
@@ -66,3 +75,47 @@ def test_replayed_web_orders_decode_to_what_was_stored(spark, data_dir):
         sent, moment = json.loads(message["payload"]), message["event_time"]
         assert list(sent) == WEB_ORDER.names
         assert sent["event_time"] == (moment and moment.isoformat(" ", "milliseconds"))
+
+
+def test_each_run_of_the_publisher_sends_the_rest_under_keys_from_zero(spark, data_dir):
+    expected = duck(
+        data_dir,
+        """SELECT *, (row_number() OVER run - 1)::VARCHAR AS msg_key FROM outbox_orders
+           WINDOW run AS (PARTITION BY coalesce(datereceived < '2024-12-29', false)
+                          ORDER BY event_time NULLS LAST, uuid)
+           ORDER BY uuid""",
+    )
+    published = records(queries.resume_publishing(spark, data_dir).orderBy("uuid"))
+    for message, order in zip(published, records(expected), strict=True):
+        assert message["msg_key"] == order["msg_key"]
+        assert list(json.loads(message["payload"]).items()) == shop_payload(order)
+
+
+@pytest.mark.parametrize("got_through", [False, True])
+def test_an_interrupted_run_loses_no_order_although_the_outbox_grows(spark, folder, got_through):
+    topic = MessageFolder(spark, f"{folder}/topic")
+
+    def outbox(ids: str):
+        return frame(spark, TABLE_SCHEMAS["outbox_orders"], zip(ids))
+
+    def send_and_fail(messages, lot_name):
+        if got_through:
+            topic.publish(messages, lot_name)
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        OutboxPublisher(spark, folder, send_and_fail).run(outbox("bc"))
+    OutboxPublisher(spark, folder, topic.publish).run(outbox("abc"))
+    sent = topic.read().selectExpr("get_json_object(payload, '$.uuid')", "key")
+    assert rows(sent) == [("a", "0"), ("b", "0"), ("c", "1")]
+
+
+@pytest.mark.parametrize(
+    "query", [queries.publish_orders_to_topic, queries.resume_publishing, linked_accounts]
+)
+def test_no_card_or_email_stays_in_the_workspace(spark, small_dir, folder, monkeypatch, query):
+    monkeypatch.setattr("brewline.workspace.shared_root", lambda _: f"{folder}/workspace")
+    output = [] if query is linked_accounts else [f"{folder}/output"]
+    assert query(spark, small_dir, *output).count()
+    for path in Path(folder, "workspace").rglob("*.parquet"):
+        assert not {"creditcardinfo", "ccnum", "email", "token"} & {*pq.read_schema(path).names}

@@ -20,7 +20,7 @@ from brewline.session import overridden
 from brewline.sinks import upkeep
 from brewline.sources.tables import read_table
 from brewline.workspace import new_folder
-from tests.support import assert_same, duck, frame, plan_of, rows
+from tests.support import assert_same, duck, frame, plan_of, rows, time
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCAST_AND_EARLY_SKEW = {
@@ -63,10 +63,10 @@ def test_a_running_sum_over_ranges_equals_a_plain_window(spark, lopsided):
     assert_same(ranged, lopsided.withColumn("sum", F.zeroifnull(plain)))
 
 
-def test_row_numbers_across_tasks_equal_a_plain_window(spark, lopsided):
+def test_row_numbers_across_tasks_equal_a_plain_window(spark, lopsided, folder):
     order = [F.col("moment").asc_nulls_last(), F.col("id")]
     with overridden(spark, MANY_TASKS):
-        numbered = with_row_number(lopsided, order, "n")
+        numbered = with_row_number(lopsided, order, "n", folder)
     assert len(numbered.inputFiles()) == 8
     plain = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
     assert_same(numbered, lopsided.withColumn("n", plain))
@@ -83,11 +83,11 @@ def test_anomalies_are_the_same_when_minutes_are_cut_into_short_stretches(spark,
     assert_same(monitoring.revenue_anomalies(minutes, stretch=61), expected)
 
 
-def test_groups_too_long_to_clip_in_place_give_the_same_baselines(spark, awkward_dir):
-    minutes = monitoring.minute_revenue(read_table(spark, awkward_dir, "shop_orders"))
-    clipped = baselines.clipped_baselines(minutes, in_place=5)
-    assert_same(clipped, duck(awkward_dir, expected_sql("clipped_revenue_baselines")))
-    assert "collect_list" not in plan_of(clipped)
+def test_clipping_goes_on_until_a_round_drops_nothing(spark):
+    revenues = [10] * 20 + [12] * 20 + [100, 10_000, 1_000_000]
+    minutes = [("pour", time(f"10:{minute:02d}"), value) for minute, value in enumerate(revenues)]
+    minutes = frame(spark, "product string, window_start timestamp, revenue bigint", minutes)
+    assert rows(baselines.clipped_baselines(minutes)) == [("pour", 10, 43, 40, 3, 11.0, 1.0)]
 
 
 @pytest.mark.parametrize("name", ["late_orders", "marker_delay_sweep", "resume_from_group_offsets"])

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from brewline.channels import WEB
 from brewline.filesystem import FileSystem
+from brewline.functions.clock import MINUTE
 from brewline.functions.statistics import total_stats
 from brewline.operators.decode import decode_messages, readable
 from brewline.operators.reconciliation import reconcile
@@ -17,7 +18,7 @@ from brewline.plans.jobs.queries import JOINED_AT, web_order_job
 from brewline.schemas import DAY_PARTITIONS, ENRICHED_WEB_ORDER, WEB_ORDER, window_stats_layout
 from brewline.sources.logs import stream_log
 from brewline.sources.replay import Replay
-from brewline.sources.tables import read_table
+from brewline.sources.tables import TABLE_SCHEMAS, read_table
 from brewline.streaming.aggregations import card_velocity, stats_across_channels, without_retries
 from brewline.streaming.archive import OrderArchive
 from brewline.streaming.runner import (
@@ -29,6 +30,7 @@ from brewline.streaming.runner import (
     to_batches,
     to_files,
 )
+from brewline.streaming.sql_file import add_statements
 from brewline.streaming.sql_job import SqlJob
 from brewline.streaming.upsert import CurrentOrders, RevisedStats
 from tests.support import (
@@ -158,6 +160,25 @@ def test_current_orders_do_not_depend_on_cuts_order_or_repeats(spark, awkward_di
     assert_same(current.without_id.read(), orders.where("myuuid IS NULL"))
 
 
+def test_an_upsert_opens_only_the_index_bucket_and_the_day_of_its_ids(spark, folder):
+    def orders(day: int, *ids: str):
+        arrived = {"arrived_at": time(f"2025-01-0{day} 10:00"), "num_ordered": day}
+        return frame(spark, TABLE_SCHEMAS["web_orders"], [arrived | {"myuuid": own} for own in ids])
+
+    current = CurrentOrders(spark, folder)
+    current.merge(orders(1, "a", "b"), "first")
+    current.merge(orders(2, *"cdefghijklmn"), "second")
+    (bucket,) = current.index.partitions_of(current.index.read().where("myuuid = 'a'"))
+    for path in [*data_files(current.table.path), *data_files(current.index.path)]:
+        if path.parent.name not in (bucket, "filed_on=2025-01-01"):
+            # Deliberately corrupted for the test: opening this file would fail the merge.
+            path.write_text("not parquet")
+    current.merge(orders(3, "a"), "third")
+    first_day = current.table.read(["filed_on=2025-01-01"])
+    merged = first_day.select("myuuid", "num_ordered", "times_received")
+    assert rows(merged) == [("a", 3, 2), ("b", 1, 1)]
+
+
 @pytest.fixture
 def sql_job(spark, folder):
     inbox = Inbox(spark, folder, StructType.fromDDL(ORDERS))
@@ -191,6 +212,7 @@ def test_the_whole_web_job_can_be_written_in_sql(spark, awkward_dir, folder):
     job = SqlJob(spark, folder)
     decoded = decode_messages(stream_log(spark, awkward_dir, "web_records", JOINED_AT), WEB_ORDER)
     job.declare_source("web", readable(decoded))
+    job.declare_source("minutes", readable(decoded), window=MINUTE)
     orders = job.declare_sink("orders", ENRICHED_WEB_ORDER, DAY_PARTITIONS)
     stats = job.declare_sink("stats", window_stats_layout("coffee"), ["coffee"])
     price = "CASE coffee WHEN 'pour' THEN 2.5 WHEN 'latte' THEN 4.5 WHEN 'mocha' THEN 5 END"
@@ -200,9 +222,9 @@ def test_the_whole_web_job_can_be_written_in_sql(spark, awkward_dir, folder):
     job.add_insert(f"INSERT INTO orders SELECT {', '.join(columns)} FROM web")
     job.add_insert(
         f"""INSERT INTO stats
-            SELECT window.start, window.end, coffee, min(due), max(due), sum(due), stddev_pop(due)
-            FROM (SELECT event_time, nullif(coffee, '') AS coffee, {total} AS due FROM web)
-            GROUP BY window(event_time, '1 minute'), coffee"""
+            SELECT window_start, window_end, sort, min(due), max(due), sum(due), stddev_pop(due)
+            FROM (SELECT *, nullif(coffee, '') AS sort, {total} AS due FROM minutes)
+            GROUP BY window_start, window_end, window_time, sort"""
     )
     job.start(UNTIL_CAUGHT_UP).wait()
 
@@ -227,3 +249,31 @@ def test_a_statement_that_does_not_fit_is_refused(sql_job, statement, complaint)
     sql_job.declare_sink("totals", "product string, total int")
     with pytest.raises(ValueError, match=complaint):
         sql_job.add_insert(statement)
+
+
+def test_a_file_of_statements_may_hold_comments_views_and_semicolons(spark, sql_job):
+    script = """
+        -- Totals; by product
+        create table marked (note string, total decimal(9,2)) using parquet
+        partitioned by (note) options (marker_delay '0 seconds');
+        CREATE TEMP VIEW noted AS SELECT 'a; -- b' AS note, 1.5 /* it's ; fixed */ FROM sales;
+        INSERT INTO marked SELECT * FROM noted;;
+    """
+    add_statements(sql_job, script, spark.table("sales"))
+    assert sql_job.run(UNTIL_CAUGHT_UP)["marked"]["state"] == "stopped"
+    sink = sql_job.sinks["marked"]
+    assert rows(sink.read()) == [("a; -- b", 1.5)] * 3 and len(sink.marked_folders()) == 1
+
+
+@pytest.mark.parametrize(
+    "statement, complaint",
+    [
+        ("CREATE TABLE t (a int) USING parquet PARTITIONED BY (b)", "does not have"),
+        ("CREATE TABLE t (a int) USING parquet OPTIONS (marker_delay '1 hour')", "no partitions"),
+        ("CREATE TABLE t (a int) USING parquet OPTIONS (path '/other')", "expected an interval"),
+        ("DROP VIEW sales", "INSERT INTO"),
+    ],
+)
+def test_a_file_with_an_unknown_declaration_is_refused(spark, sql_job, statement, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        add_statements(sql_job, statement, spark.table("sales"))

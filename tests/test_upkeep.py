@@ -5,15 +5,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brewline.plans import named_queries
 from brewline.plans.statistics.queries import backfill_stats_by_product
 from brewline.plans.tables.queries import compact_order_table, rebuild_late_partitions
-from brewline.schemas import DAY_PARTITIONS, ENRICHED_WEB_ORDER
+from brewline.schemas import DAY_PARTITIONS, ENRICHED_WEB_ORDER, SHOP_ORDER
 from brewline.sinks import upkeep
 from brewline.sinks.markers import MarkerKeeper
+from brewline.sinks.retention import Retention
+from brewline.sinks.sales_loader import SalesLoader
 from brewline.sinks.table import Table
 from brewline.sources.tables import TABLE_SCHEMAS
+from brewline.streaming.archive import quarantine_table
 from brewline.streaming.marked_table import ArrivalMarkedTable
 from tests.support import Inbox, as_arrow, assert_same, data_files, duck, frame, rows, time
 
@@ -121,3 +126,100 @@ def test_markers_on_the_arrival_clock_appear_as_deliveries_move_it(spark, folder
     assert marked == [0, 0, 1, 1]
     report = table.report().select("r_day", "has_marker", "orders_after_due")
     assert rows(report) == [("1", True, 1), ("2", False, 0)]
+
+
+def tables_with(spark, folder: str, day: int, product: str) -> str:
+    """Both order tables with one order each."""
+    moment = time(f"2025-01-0{day} 10:00")
+    order = {"event_time": moment, "arrived_at": moment, "account": "a", "total_amount": 5}
+    order |= {"product": product, "coffee": product}
+    order |= {"r_year": "2025", "r_month": "1", "r_day": f"{day}"}
+    for name in ("shop_orders", "web_orders"):
+        frame(spark, TABLE_SCHEMAS[name], [order]).write.parquet(f"{folder}/{day}/{name}.parquet")
+    return f"{folder}/{day}"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_stats_by_coffee",
+        "backfill_enriched_orders",
+        "read_orders_by_date",
+        "unify_order_tables",
+    ],
+)
+def test_a_rerun_on_mended_input_equals_a_fresh_run(spark, folder, name):
+    query, mended = named_queries()[name], tables_with(spark, folder, 2, "latte")
+    query(spark, tables_with(spark, folder, 1, "Latte"), f"{folder}/output")
+    assert_same(query(spark, mended, f"{folder}/output"), query(spark, mended))
+
+
+def test_sketches_of_earlier_days_survive_the_next_load(spark, folder):
+    query = named_queries()["approx_accounts_per_hour"]
+    for day in (1, 2):
+        estimates = query(spark, tables_with(spark, folder, day, "pour"), f"{folder}/output")
+    days = estimates.where("grain = 'day'").selectExpr("day(window_start)", "approx_accounts")
+    assert rows(days) == [(1, 1), (2, 1)]
+
+
+def test_erasure_rewrites_only_the_affected_days_of_the_quarantine(spark, folder):
+    quarantine = quarantine_table(spark, folder)
+    messages = [
+        {"log_position": f"{day}", "reason": "not_object", "payload": f'{{"email": "{day}@x.test"'}
+        | {"arrived_on": time(f"2025-01-0{day}").date()}
+        for day in (1, 2)
+    ]
+    quarantine.append(frame(spark, quarantine.schema, messages))
+    first_day = data_files(f"{quarantine.path}/reason=not_object/arrived_on=2025-01-01")
+    upkeep.erase_quarantined(quarantine, frame(spark, "email string", [("2@x.test",)]))
+    assert rows(quarantine.read().where("payload IS NULL").select("log_position")) == [("2",)]
+    assert first_day and first_day.items() <= data_files(quarantine.path).items()
+
+
+def sales_on(spark, *days: tuple[str, int]):
+    month = {"r_year": "2025", "r_month": "1", "product": "pour", "number": 1, "name": "Private"}
+    return frame(spark, SHOP_ORDER, [month | {"r_day": day, "total_amount": n} for day, n in days])
+
+
+def test_the_loader_reads_only_marked_partitions_that_have_changed(spark, folder):
+    orders = Table(spark, f"{folder}/orders", SHOP_ORDER, DAY_PARTITIONS)
+    orders.append(sales_on(spark, ("1", 1), ("2", 2), ("3", 4)))
+    first, second, unmarked = orders.partition_folders()
+    orders.mark([first, second])
+    SalesLoader(orders, folder).load()
+    for path in [*data_files(first), *data_files(unmarked)]:
+        # Deliberately corrupted for the test: opening this file would fail the load.
+        path.write_text("not parquet")
+    orders.append(sales_on(spark, ("2", 8)))
+    loader = SalesLoader(orders, folder)
+    loader.load()
+    assert rows(loader.sales.read().select("r_day", "revenue")) == [("1", 1), ("2", 10)]
+    loads = loader.loads.read().select("run_no", "r_day", "reloaded")
+    assert rows(loads) == [(1, "1", False), (1, "2", False), (2, "2", True)]
+    before = data_files(folder)
+    loader.load()
+    assert data_files(folder) == before
+
+
+def test_retention_counts_once_despite_a_crash_and_late_orders(spark, folder, monkeypatch):
+    orders = Table(spark, f"{folder}/orders", SHOP_ORDER, DAY_PARTITIONS)
+    orders.append(sales_on(spark, ("1", 1), ("02", 2), ("3", 4), ("x", 8)))
+    orders.mark(orders.partition_folders())
+    retention, limit = Retention(orders, folder), F.lit("2025-01-03").cast("date")
+    kept = data_files(f"{orders.path}/r_year=2025/r_month=1/r_day=3")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        drop = orders.drop_partitions
+        patch.setattr(orders, "drop_partitions", lambda names: drop([min(names)]) or 1 / 0)
+        retention.expire(limit)
+    orders.append(sales_on(spark, ("1", 16), ("02", 32)))
+    for _ in range(2):
+        retention.expire(limit)
+        report = retention.report().select("r_day", "status", "revenue", "remaining_orders")
+        assert rows(report) == [
+            ("02", "expired", 34, 0),
+            ("1", "expired", 17, 0),
+            ("3", "kept", 4, 1),
+            ("x", "undated", 8, 1),
+        ]
+    assert len(list(Path(orders.path).rglob("*.parquet"))) == len(orders.marked_folders()) == 2
+    assert kept.items() <= data_files(orders.path).items() and not orders.leftovers()

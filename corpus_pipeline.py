@@ -36,9 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mix(docs).documents()
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the token files, and return each document's position, length and checksum in them."""
-    return token_report(docs)
+    return token_report(docs, output)
 
 
 STAGES = [
@@ -50,11 +52,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written as Parquet and read by the next.
+
+    The token files go to ``output``, or else to a new folder in the shared workspace.
+    """
     docs = read_documents(spark, sf_dir)
     *earlier, (last_name, last_stage) = STAGES
     with scratch_folder(spark, "corpus-pipeline") as scratch:
         for name, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir), name, scratch)
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return materialize(last_stage(spark, docs, sf_dir, output), last_name)

@@ -145,7 +145,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
 
 
 def _with_block_ranges(targets: DataFrame, block_words: int) -> DataFrame:
-    """Add ``quota``, the words to take, and the cumulative weights ``low`` to ``high`` in blocks."""
+    """Add ``quota``, the words to take, and cumulative weights in blocks, ``low`` to ``high``."""
     n_blocks = F.expr(f"(quota + {block_words - 1}) div {block_words}")
     return (
         targets.withColumn("quota", F.round("target").cast("bigint"))

@@ -30,11 +30,13 @@ def tree_of(vectors, threshold=0.9):
 
 
 def test_query_equals_brute_force(spark, corpus_dir):
-    vectors = np.array([vector for _, vector in stored(corpus_dir, "embeddings", "vec_id", "embedding")])
+    vectors = np.array([row[1] for row in stored(corpus_dir, "embeddings", "vec_id", "embedding")])
     assert rows(embedding_duplicates(spark, corpus_dir)) == brute_force(vectors, 0.9)
 
 
-@pytest.mark.parametrize("dims, cell_size, threshold", [(3, 2, 0.98), (24, 50, 0.9), (24, 2048, 0.9)])
+@pytest.mark.parametrize(
+    "dims, cell_size, threshold", [(3, 2, 0.98), (24, 50, 0.9), (24, 2048, 0.9)]
+)
 def test_clusters_give_exact_counts_and_groups(spark, dims, cell_size, threshold):
     vectors = clustered(dims, 900, dims)
     given = frame(spark, SCHEMA, enumerate(vectors.tolist()))

@@ -10,7 +10,12 @@ from tests.llm.corpus import ODD_TEXTS, prose, stored, texts_frame, write_tables
 from tests.support import frame, rows
 
 # The first two have the same letters and differ only in their order.
-SYLLABLES = {"forward": "kal mon rit", "backward": "lak nom tir", "greek": "λο γος κα", "han": "漢 字 文"}
+SYLLABLES = {
+    "forward": "kal mon rit",
+    "backward": "lak nom tir",
+    "greek": "λο γος κα",
+    "han": "漢 字 文",
+}
 SCHEMA = "doc_id bigint, text string, lang string"
 
 
@@ -40,7 +45,8 @@ def test_held_out_accuracy(spark, corpus_dir):
 
 def test_held_out_labels_are_never_learned(spark, folder):
     documents = [
-        (n, text, "leak" if zlib.crc32(b"%d" % n) % 4 == 2 else lang) for n, text, lang in labelled(20)
+        (n, text, "leak" if zlib.crc32(b"%d" % n) % 4 == 2 else lang)
+        for n, text, lang in labelled(20)
     ]
     found = rows(document_languages(spark, write_tables(folder, documents=documents)))
     assert [lang for _, _, lang, _ in found] == [lang for *_, lang in labelled(20)]
@@ -64,4 +70,5 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 def test_the_filter_rejects_unknown_scripts_but_keeps_short_texts(spark, model):
     unknown = prose(0, 200, "да нет мир как что это он мы")
     texts = [prose(99, 200, SYLLABLES["forward"]), "Zq.", unknown, "404", None]
-    assert rows(keep_known_languages(texts_frame(spark, texts), model)) == list(enumerate(texts[:2]))
+    kept = keep_known_languages(texts_frame(spark, texts), model)
+    assert rows(kept) == list(enumerate(texts[:2]))

@@ -16,6 +16,7 @@ NAMES = {
     "mit license": "mit",
 }
 SEARCH = NoticeSearch(NOTICES)
+EDITS = st.tuples(st.integers(0, 26), st.integers(0, 1), st.text("ae xé", max_size=1))
 
 
 def words_of(text):
@@ -24,7 +25,8 @@ def words_of(text):
 
 def assert_base_is_exact(spark, folder):
     found = rows(license_notices(spark, folder))
-    for (doc_id, text), row in zip(stored(folder, "documents", "doc_id", "text"), found, strict=True):
+    documents = stored(folder, "documents", "doc_id", "text")
+    for (doc_id, text), row in zip(documents, found, strict=True):
         words = words_of(text)
         places = [
             (at, label)
@@ -85,7 +87,7 @@ def test_damaged_notices_are_reported_with_edits_and_spans(text, expected):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 26), st.integers(0, 1), st.text("ae xé", max_size=1)), max_size=4))
+@given(st.lists(EDITS, max_size=4))
 def test_seeds_miss_nothing_that_edit_distance_finds(edits):
     text = "ape an apache license sense"
     for at, removed, inserted in edits:

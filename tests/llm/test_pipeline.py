@@ -21,8 +21,9 @@ QUERIES = [
     queries.document_quality,
     queries.token_files,
 ]
-CLASHING = """_key _copy _record _hits _more _owner _found _takes _words whole key row node leader mark
-origin size count weight vector score n_words spans kept removed held_out statistics quality""".split()
+CLASHING = """_key _copy _record _hits _more _owner _found _takes _words whole key row node
+leader mark origin size count weight vector score n_words spans kept removed held_out
+statistics quality""".split()
 QUESTION = prose(1000, 30)
 
 

@@ -33,7 +33,8 @@ fragments = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
 def plain_rules(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
@@ -72,7 +73,8 @@ def test_report_keeps_all_rule_matches(spark, findings):
     key = "0123456789abcdef" * 2
     texts = [*ODD_TEXTS, f'🙂 TOKEN = "{key}" AKIA{"Z" * 12} AKIA{"Z" * 11} secret=short {key[1:]}']
     texts.append(f"{prose(1, 100_000)} passwd:'{'x' * 100_000}'")
-    for text, row in zip(texts, rows(secret_report(texts_frame(spark, texts), findings)), strict=True):
+    report = rows(secret_report(texts_frame(spark, texts), findings))
+    for text, row in zip(texts, report, strict=True):
         base = plain_rules(text or "")
         listed = [":".join(map(str, span)) for span in base]
         counts = [sum(span[0] == kind for span in base) for kind in ("assign", "access", "hex")]

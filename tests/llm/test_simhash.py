@@ -57,6 +57,7 @@ def test_splitting_crowded_buckets_loses_no_connection(spark, max_bucket):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c = (prose(seed, 50) for seed in range(3))
-    given = [(5, a), (5, a), (None, a), (7, a.upper()), (5, b), (None, c), (None, c), (9, ""), (8, None)]
+    given = [(5, a), (5, a), (None, a), (7, a.upper()), (5, b), (None, c), (None, c)]
+    given += [(9, ""), (8, None)]
     kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", given))
     assert sorted(rows(kept), key=str) == sorted([(5, a), (5, b), (None, c), (8, None)], key=str)

@@ -1,3 +1,3 @@
 """Streaming ingestion, statistics and table upkeep for coffee orders, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -72,7 +72,7 @@ def text_statistics(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ClassDensity:
-    """A Gaussian, kept as the inverse of its covariance's Cholesky factor, and the class's prior."""
+    """A class's prior and Gaussian, whose covariance is kept as its inverted Cholesky factor."""
 
     mean: np.ndarray
     inverse_factor: np.ndarray

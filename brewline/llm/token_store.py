@@ -44,7 +44,7 @@ SHORT_TEXT_BYTES = 8192
 
 _HEADER_BYTES = len(MAGIC) + hashlib.sha256().digest_size
 _TOKENS_AT_A_TIME = 2**21
-_INDEX_COLUMNS = "shard int, file string, offset bigint, length bigint, start bigint, n_tokens bigint"
+_ENTRY = "shard int, file string, offset bigint, length bigint, start bigint, n_tokens bigint"
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,8 @@ def write_tokens(
         encoded = encoder_for(definition.value).encode(texts)
         return (np.append(ids, end_id).astype(id_type) for ids in encoded)
 
-    texts = docs.select("doc_id", text_bytes().alias("text"))
+    valid_text = F.make_valid_utf8(text_bytes().cast("string")).cast("binary")
+    texts = docs.select("doc_id", valid_text.alias("text"))
     short = texts.select("text").where(F.length("text") <= SHORT_TEXT_BYTES)
     sample = bounded_sample(short, training_docs).toArrow()["text"].combine_chunks()
     dictionary = _train_dictionary([ids.tobytes() for ids in serialised(sample)], dictionary_bytes)
@@ -151,7 +152,7 @@ def write_tokens(
     order = ["doc_id", "mark"]
     marked = texts.withColumn("mark", F.xxhash64("text"))
     ordered = marked.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_INDEX_COLUMNS}"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_ENTRY}"
     ordered.mapInArrow(write_shard, schema).write.parquet(f"{folder}/index")
     files.create_text(f"{folder}/manifest.json", json.dumps(asdict(manifest), indent=2))
     return TokenStore(spark, folder)
@@ -202,7 +203,8 @@ def _train_dictionary(samples: list[bytes], size: int) -> bytes:
 def _adjacent_entries(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The index rows in bounded runs whose frames follow each other in one file."""
     offsets, names = batch["offset"].to_numpy(), batch["file"].to_numpy(zero_copy_only=False)
-    follows = (offsets[1:] == (offsets + batch["length"].to_numpy())[:-1]) & (names[1:] == names[:-1])
+    ends = offsets + batch["length"].to_numpy()
+    follows = (offsets[1:] == ends[:-1]) & (names[1:] == names[:-1])
     breaks = (np.flatnonzero(~follows) + 1).tolist()
     for start, end in zip([0, *breaks], [*breaks, len(batch)]):
         run = batch[start:end]

@@ -2,20 +2,21 @@
 
 import json
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from brewline.llm.tasks import portions
 
-_BYTES_AT_A_TIME = 2**22
-_MAX_REMEMBERED_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD_BYTES = 130
+_BYTES_AT_A_TIME = 4 * 2**20
+_BYTES_PER_CALL = 2**12
+_MAX_KNOWN_BYTES = 6 * 2**20
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_VISIBLE = np.array([0x21 <= byte <= 0x7E for byte in range(256)])
@@ -24,12 +25,7 @@ _STARTS_VISIBLE = _IS_VISIBLE | [0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte i
 
 
 class Encoder:
-    """Encodes texts exactly as the library does without adding special tokens.
-
-    A byte-level BPE never merges across the start of a word, a line break or a full stop. Texts
-    are therefore cut there, and the library sees a piece only if it has not been met recently,
-    which is several times faster. Any other kind of tokenizer is given the whole texts.
-    """
+    """Encodes whole texts, without adding special tokens."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -37,50 +33,91 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_words = _cuts_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.BinaryArray) -> Iterator[np.ndarray]:
-        """The ids of each text. None may be null."""
+        """The ids of each text. All must be valid UTF-8, and none null."""
+        return self._by_library(text.as_py() for text in texts)
+
+    def _by_library(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+        for text in texts:
+            (result,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+            yield np.array(result.ids, np.uint32)
+
+
+class PiecewiseEncoder(Encoder):
+    """Gives the same ids several times faster, for a plain byte-level BPE.
+
+    That never merges across the start of a word, a line break or a full stop. Texts are therefore
+    cut there, and the library sees a piece only if it has not been met recently.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._token_bytes[number] = len(token)
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
+        self._known = self._known_ids = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
+
+    def encode(self, texts: pa.BinaryArray) -> Iterator[np.ndarray]:
         for portion in portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_A_TIME):
-            pieces = _pieces(texts[portion].to_pylist(), self._cuts_at_words)
-            coded = pieces.values.dictionary_encode()
-            ids = self._ids_of(coded.dictionary.to_pylist()).take(coded.indices)
-            for joined in pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b""):
+            pieces = _pieces(texts[portion].to_pylist())
+            ids = pa.ListArray.from_arrays(pieces.offsets, self._ids_of(pieces.values))
+            for joined in pc.binary_join(ids, b""):
                 yield np.frombuffer(joined.as_py(), np.uint32)
 
-    def _ids_of(self, pieces: list[bytes]) -> pa.BinaryArray:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), 4096):
-            places = unknown[first : first + 4096]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                self._known[pieces[place]] = found[place] = array("I", encoding.ids).tobytes()
-                self._known_bytes += len(pieces[place]) + len(found[place]) + _ENTRY_OVERHEAD_BYTES
-        return pa.array(found, pa.binary())
+    def _ids_of(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        # Values are numbered in the order in which they first occur, so known ones keep theirs.
+        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
+        n_known = len(self._known)
+        ids = self._known_ids
+        if len(coded.dictionary) > n_known:
+            ids = pa.concat_arrays([ids, self._encode_pieces(coded.dictionary[n_known:])])
+        self._remember(coded.dictionary, ids, coded.indices[n_known:].to_numpy())
+        return ids.take(coded.indices[n_known:])
+
+    def _remember(self, pieces: pa.BinaryArray, ids: pa.BinaryArray, used: np.ndarray) -> None:
+        """Keep the pieces. While they take too much room, halve their counts and drop the zeros."""
+        uses = np.bincount(used, minlength=len(pieces))
+        uses[: len(self._uses)] += self._uses
+        while pieces.nbytes + ids.nbytes > _MAX_KNOWN_BYTES:
+            stays = uses > 1
+            pieces, ids, uses = pieces.filter(stays), ids.filter(stays), uses[stays] // 2
+        self._known, self._known_ids, self._uses = pieces, ids, uses
+
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """Pieces that start a word share a call, and the tokens' lengths tell them apart again."""
+        content = b"".join(pieces.to_pylist())
+        data = np.frombuffer(content + b"\0\0", np.uint8)
+        bounds = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy()))
+        starts_word = (data[bounds] == ord(" ")) & _STARTS_VISIBLE[data[bounds + 1]]
+        calls = bounds[~starts_word | (np.diff(bounds // _BYTES_PER_CALL, prepend=-1) > 0)].tolist()
+        texts = (content[start:end] for start, end in pairwise(calls))
+        ids = np.concatenate(list(self._by_library(texts)))
+        first_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return _cut(ids.tobytes(), first_ids * ids.itemsize)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The encoder of this process, which keeps the pieces it knows from one task to the next."""
-    return Encoder(definition)
+    return (PiecewiseEncoder if _is_plain_byte_bpe(json.loads(definition)) else Encoder)(definition)
 
 
-def _cuts_at_words(settings: dict) -> bool:
-    """Whether this is a plain byte-level BPE whose added tokens cannot span a cut."""
-    splitter = settings["pre_tokenizer"] or {}
+def _is_plain_byte_bpe(settings: dict) -> bool:
+    """Whether tokens spell out the text byte for byte, and no added token can span a cut."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
-        and not settings["model"].get("dropout")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model.get("type") == "BPE"
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in settings["added_tokens"]
@@ -89,21 +126,24 @@ def _cuts_at_words(settings: dict) -> bool:
     )
 
 
-def _pieces(texts: list[bytes], at_words: bool) -> pa.ListArray:
+def _pieces(texts: list[bytes]) -> pa.ListArray:
     """Each text as a list of pieces that can be encoded on their own."""
     content = b"".join(texts)
     bounds = np.cumsum([0, *map(len, texts)])
-    is_cut = np.zeros(len(content) + 1, bool)
-    if at_words and len(content) > 2:
-        data = np.frombuffer(content, np.uint8)
-        starts_visible = _STARTS_VISIBLE[data]
-        breaks_line = (data[1:] == ord("\n")) & _IS_VISIBLE[data[:-1]]
-        is_cut[:-2] = (data[:-1] == ord(" ")) & starts_visible[1:]
-        is_cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & _IS_LETTER[data[:-1]]
-        is_cut[1:-1] |= breaks_line
-        is_cut[2:-1] |= breaks_line[:-1] & starts_visible[2:]
+    data = np.frombuffer(content + b"\0\0", np.uint8)
+    starts_visible = _STARTS_VISIBLE[data]
+    breaks_line = (data[1:] == ord("\n")) & _IS_VISIBLE[data[:-1]]
+    is_cut = np.zeros(len(data), bool)
+    is_cut[:-1] = (data[:-1] == ord(" ")) & starts_visible[1:]
+    is_cut[1:] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & _IS_LETTER[data[:-1]]
+    is_cut[1:] |= breaks_line
+    is_cut[2:] |= breaks_line[:-1] & starts_visible[2:]
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), pieces)
+    cuts = np.flatnonzero(is_cut)
+    first_pieces = np.searchsorted(cuts, bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(first_pieces, _cut(content, cuts))
+
+
+def _cut(content: bytes, bounds: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -28,7 +28,7 @@ from brewline.llm.cover_tree import (
 )
 from brewline.llm.groups import group_leaders, local_components
 from brewline.llm.rows import bounded_sample
-from brewline.llm.tasks import supply_library
+from brewline.llm.tasks import prepare_tasks
 from brewline.operators.joins import lookup
 from brewline.operators.ordered import with_earlier_sum
 from brewline.workspace import materialize, scratch_folder
@@ -56,7 +56,7 @@ def embedding_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    supply_library(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     rows = vectors.select("vec_id", _usable(F.col("embedding")).alias("vector"))
     copies = rows.where("vector IS NOT NULL").groupBy("vector")
     points = copies.agg(F.count("*").alias("weight"), F.min("vec_id").alias("leader"))

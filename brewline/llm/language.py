@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.rows import random_fraction, with_fields
-from brewline.llm.tasks import per_text, supply_library, text_bytes
+from brewline.llm.tasks import per_text, prepare_tasks, text_bytes
 from brewline.operators.joins import lookup
 
 UNDETERMINED = "und"
@@ -57,7 +57,7 @@ def fit_languages(docs: DataFrame, texts_per_language: int = 10_000) -> Language
     Rows without a language or without a letter teach nothing. Profiles are whole numbers, summed
     in each task and then by Spark, so the model does not depend on how the rows are partitioned.
     """
-    supply_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     labelled = docs.where("lang IS NOT NULL").select(
         F.col("lang").cast("string"),
         text_bytes().alias("text"),

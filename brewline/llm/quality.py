@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.llm.tasks import per_text, supply_library
+from brewline.llm.tasks import per_text, prepare_tasks
 
 # How far a class's covariance is moved toward the pooled one, and then toward the identity.
 POOLING = 0.2
@@ -156,7 +156,7 @@ def with_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     Only the statistics of the text are looked at. A null text scores like an empty one, and
     repeated rows agree.
     """
-    supply_library(measured.sparkSession)
+    prepare_tasks(measured.sparkSession)
 
     @F.arrow_udf("double")
     def score(statistics: pa.Array) -> pa.Array:

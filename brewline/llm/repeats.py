@@ -18,7 +18,7 @@ from brewline.llm.rows import random_fraction, spare_name
 from brewline.llm.spans import merged_spans, no_spans, without_spans
 from brewline.llm.suffix_runs import Run, adjacent_prefixes, merge_runs, read_run, write_run
 from brewline.llm.suffix_sample import PART_BYTES, Suffix, SuffixSample, core_lengths
-from brewline.llm.tasks import supply_library, text_bytes
+from brewline.llm.tasks import prepare_tasks, text_bytes
 from brewline.session import shuffle_width
 from brewline.workspace import materialize, scratch_folder
 
@@ -45,7 +45,7 @@ def remove_repeats(
     """
     if length < 1:
         raise ValueError("length must be positive")
-    supply_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     key = F.struct(F.xxhash64("doc_id").alias("doc"), F.xxhash64(text_bytes()).alias("mark"))
     texts = docs.select(key.alias("key"), text_bytes().alias("text")).select("key.*", "text")
     spans = _repeated_spans(texts.where(F.length("text") >= length), length, run_suffixes, crowd)

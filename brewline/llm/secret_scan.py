@@ -22,7 +22,7 @@ from pyspark.sql.types import DataType
 from brewline.llm.char_cnn import CONTEXT_CHARS, CharCnn, encode_windows, sigmoid
 from brewline.llm.rows import bounded_sample
 from brewline.llm.spans import without_spans
-from brewline.llm.tasks import per_text, supply_library, text_bytes
+from brewline.llm.tasks import per_text, prepare_tasks, text_bytes
 
 # A match is a secret, whatever the network says, if its group has at least so many characters.
 RULES = {
@@ -155,7 +155,7 @@ def with_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     The kinds are those of ``RULES``, with probability 1, and ``learned``. A null or empty text has
     no secrets. Only the text is looked at, so repeated rows agree.
     """
-    supply_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     result_type = to_arrow_type(DataType.fromDDL(_SECRETS))
 
     @F.arrow_udf(_SECRETS)

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from brewline.llm.groups import group_leaders, local_components
 from brewline.llm.rows import row_key, spare_name
-from brewline.llm.tasks import per_text, portions, supply_library
+from brewline.llm.tasks import per_text, portions, prepare_tasks
 from brewline.operators.joins import lookup
 from brewline.workspace import materialize, scratch_folder
 
@@ -79,7 +79,7 @@ def close_links(
     if max_bucket < 2**max_distance:
         raise ValueError("max_bucket must be at least 2 ** max_distance")
     spark = fingerprints.sparkSession
-    supply_library(spark)
+    prepare_tasks(spark)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,11 +17,15 @@ from pyspark.sql.types import DataType
 from brewline.filesystem import FileSystem
 from brewline.workspace import new_folder
 
+# Spark's default lets a batch of texts grow to 64 MB, of which a task holds several copies.
+BATCH_BYTES = 4 * 2**20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once, so that it need not be installed on them."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, and send the library to its executors once."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package = Path(__file__).parents[1]
@@ -42,7 +46,7 @@ def text_bytes() -> Column:
 
 def per_text(docs: DataFrame, function: Callable[[bytes], object], result_type: str) -> Column:
     """``function`` of the UTF-8 bytes of each text, which reach Python in Arrow batches."""
-    supply_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from brewline.filesystem import FileSystem, literal_glob
 from brewline.llm.rows import bounded_sample
-from brewline.llm.tasks import portions, supply_library, text_bytes
+from brewline.llm.tasks import portions, prepare_tasks, text_bytes
 from brewline.llm.tokenizing import encoder_for
 
 MAGIC = b"BRWTOK01"
@@ -86,7 +86,7 @@ class TokenStore:
         With ``wanted``, a condition on the index such as a list of ids, only the frames of those
         documents are fetched. A damaged frame or a shard of another dictionary is an error.
         """
-        supply_library(self._spark)
+        prepare_tasks(self._spark)
         folder, manifest, dictionary = self._folder, self.manifest, self._dictionary
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +120,7 @@ def write_tokens(
     few to train on. ``tokenizer_file`` is read where the job is submitted.
     """
     spark = docs.sparkSession
-    supply_library(spark)
+    prepare_tasks(spark)
     files = FileSystem(spark, folder)
     if files.names(folder, "*"):
         raise FileExistsError(f"{folder} is not empty")

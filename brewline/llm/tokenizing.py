@@ -12,9 +12,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from brewline.llm.tasks import portions
+from brewline.llm.tasks import BATCH_BYTES, portions
 
-_BYTES_AT_A_TIME = 4 * 2**20
 _BYTES_PER_CALL = 2**12
 _MAX_KNOWN_BYTES = 6 * 2**20
 
@@ -63,7 +62,7 @@ class PiecewiseEncoder(Encoder):
         self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.BinaryArray) -> Iterator[np.ndarray]:
-        for portion in portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_A_TIME):
+        for portion in portions(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
             pieces = _pieces(texts[portion].to_pylist())
             ids = pa.ListArray.from_arrays(pieces.offsets, self._ids_of(pieces.values))
             for joined in pc.binary_join(ids, b""):

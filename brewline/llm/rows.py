@@ -9,7 +9,9 @@ _HASH_RANGE = 2**62
 def row_key(*content: str) -> Column:
     """A join key that also works for null and repeated ids: the id and a hash of ``content``."""
     hashed = [part for name in content for part in (F.isnull(name), F.col(name))]
-    return F.struct("doc_id", F.xxhash64(*hashed).alias("mark"))
+    # A nullable hash has the type that it is read back with. A join would else cast the key, and
+    # a later step by the same key would shuffle the rows again.
+    return F.struct("doc_id", F.try_add(F.xxhash64(*hashed), F.lit(0)).alias("mark"))
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

@@ -49,7 +49,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     if they differ in at most ``max_distance`` bits, and ``component_id`` is the smallest id that
     links lead to, or null if all those ids are null. Repeated rows get equal results.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
+    prints = _fingerprints(docs, shingle_words)
+    grouped = lookup(prints, _leaders(prints, max_distance), "node")
     component_id = F.col("leader.row.doc_id").alias("component_id")
     return grouped.select("row.doc_id", F.col("node").alias("fingerprint"), component_id)
 
@@ -59,8 +60,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``simhash_groups``: that of the smallest id, nulls last."""
     key, copy = spare_name(docs, "_key"), spare_name(docs, "_copy")
-    grouped = _with_leaders(docs, shingle_words, max_distance)
-    leaders = grouped.where("row = leader.row").select(F.col("row").alias(key))
+    grouped = _leaders(_fingerprints(docs, shingle_words), max_distance)
+    leaders = grouped.select(F.col("leader.row").alias(key)).distinct()
     kept = docs.withColumn(key, row_key("text")).join(leaders, key, "left_semi")
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
@@ -108,13 +109,17 @@ def close_links(
         return materialize(links.distinct(), "links")
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each ``row`` key with its fingerprint as ``node`` and the ``leader`` of its group."""
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``row`` key with its fingerprint as ``node``."""
     node = per_text(docs, lambda text: fingerprint(text, shingle_words), "bigint")
-    prints = materialize(docs.select(row_key("text").alias("row"), node.alias("node")), "simhash")
+    return materialize(docs.select(row_key("text").alias("row"), node.alias("node")), "simhash")
+
+
+def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``node`` with the ``leader`` of its group. Exact copies enter the search only once."""
     precedence = F.struct(F.isnull("row.doc_id").alias("nameless"), "row")
     nodes = materialize(prints.groupBy("node").agg(F.min(precedence).alias("leader")), "nodes")
-    return lookup(prints, group_leaders(nodes, close_links(nodes, max_distance)), "node")
+    return group_leaders(nodes, close_links(nodes, max_distance))
 
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from brewline.llm.rows import random_fraction, spare_name
 from brewline.llm.spans import merged_spans, no_spans, without_spans
 from brewline.llm.suffix_runs import Run, adjacent_prefixes, merge_runs, read_run, write_run
-from brewline.llm.suffix_sample import PART_BYTES, Suffix, SuffixSample, core_lengths
+from brewline.llm.suffix_sample import PART_BYTES, Span, Suffix, SuffixSample, core_lengths
 from brewline.llm.tasks import prepare_tasks, text_bytes
 from brewline.session import shuffle_width
 from brewline.workspace import materialize, scratch_folder
@@ -26,8 +26,7 @@ from brewline.workspace import materialize, scratch_folder
 _SIGHTINGS = 32
 _MAX_CROWDED_CORES = 2**18
 
-_SPAN_COLUMNS = ("doc", "mark", "start", "end")
-_RUN_SCHEMA = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "repeats": pa.binary()})
+_RUN_SCHEMA = pa.schema({"bucket": pa.int32(), "run": pa.binary(), "repeats": pa.binary()})
 
 
 def remove_repeats(
@@ -78,15 +77,18 @@ def _repeated_spans(texts: DataFrame, length: int, run_suffixes: int, crowd: int
         spans = [np.frombuffer(known.as_py(), "<i8").reshape(-1, 4) for known in rows["repeats"]]
         if runs := [read_run(run.as_py()) for run in rows["run"].drop_null()]:
             spans.append(_matched_spans(*_with_neighbours(merge_runs(runs), core), length))
-        return pa.table(dict(zip(_SPAN_COLUMNS, np.concatenate(spans).T)))
+        return pa.table(dict(zip(Span._fields, np.concatenate(spans).T)))
 
-    runs = texts.mapInArrow(sort_into_runs, "bucket bigint, run binary, repeats binary")
-    span_schema = ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
+    runs = texts.mapInArrow(sort_into_runs, "bucket int, run binary, repeats binary")
+    span_schema = ", ".join(f"{name} bigint" for name in Span._fields)
     return runs.groupBy("bucket").applyInArrow(merge_bucket, span_schema)
 
 
 def _crowded_cores(texts: DataFrame, length: int, run_suffixes: int, crowd: int) -> list[set[int]]:
-    """For each level, the cores that would overload a bucket, estimated from a share of texts."""
+    """For each level, the cores that would overload a bucket, estimated from a share of texts.
+
+    This only balances the work. A core that is missed here is still sorted and matched exactly.
+    """
     crowded: list[set[int]] = []
 
     def count_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -76,18 +76,19 @@ class SecretModel:
         """For each (before, value, after), the probability that the value is a secret."""
         return sigmoid(self.slope * _logits(self.network, examples) + self.intercept)
 
-    def scan(self, text: str) -> list[Secret]:
-        """What the rules find, and the likely candidates that no rule's match covers."""
-        secrets = list(rule_matches(text))
+
+def find_secrets(text: str, model: SecretModel | None) -> list[Secret]:
+    """What the rules find, and the model's likely candidates that no rule's match covers."""
+    secrets = list(rule_matches(text))
+    if model and (candidates := find_candidates(text)):
         covered = np.zeros(len(text), bool)
         for secret in secrets:
             covered[secret.start : secret.end] = True
-        candidates = find_candidates(text)
-        chances = self.probabilities([candidate[2:] for candidate in candidates])
+        chances = model.probabilities([candidate[2:] for candidate in candidates])
         for (start, end, *_), chance in zip(candidates, chances.tolist()):
-            if chance >= self.threshold and not covered[start:end].all():
+            if chance >= model.threshold and not covered[start:end].all():
                 secrets.append(Secret(LEARNED, start, end, chance))
-        return sorted(secrets, key=lambda secret: (secret.start, _KINDS.index(secret.kind)))
+    return sorted(secrets, key=lambda secret: (secret.start, _KINDS.index(secret.kind)))
 
 
 def rule_matches(text: str) -> Iterator[Secret]:
@@ -149,11 +150,11 @@ def fit_secret_model(
     return SecretModel(network, slope, intercept, recall_threshold(of_secrets, min_recall))
 
 
-def with_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def with_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame:
     """Add ``secrets``: the kind, span in code points and probability of each, by start and kind.
 
-    The kinds are those of ``RULES``, with probability 1, and ``learned``. A null or empty text has
-    no secrets. Only the text is looked at, so repeated rows agree.
+    The kinds are those of ``RULES``, with probability 1, and given a model ``learned``. A null or
+    empty text has no secrets. Only the text is looked at, so repeated rows agree.
     """
     prepare_tasks(docs.sparkSession)
     result_type = to_arrow_type(DataType.fromDDL(_SECRETS))
@@ -162,7 +163,7 @@ def with_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         suspicious = pc.match_substring_regex(texts, TRACE).to_pylist()
         pairs = zip(texts, suspicious)
-        found = [model.scan(_decoded(text.as_py())) if look else () for text, look in pairs]
+        found = [find_secrets(_decoded(own.as_py()), model) if look else () for own, look in pairs]
         return pa.array(found, result_type)
 
     return docs.withColumn("secrets", scan(text_bytes()))

@@ -20,6 +20,13 @@ _RANDOM = np.random.PCG64(1).random_raw(256 + 32)
 _BYTE_VALUES, _MULTIPLIERS = _RANDOM[:256], _RANDOM[256:] | np.uint64(1)
 
 
+class Span(NamedTuple):
+    doc: int
+    mark: int
+    start: int
+    end: int
+
+
 class Suffix(NamedTuple):
     """The bytes from and before ``position`` in the text that ``doc`` and ``mark`` identify."""
 
@@ -29,8 +36,8 @@ class Suffix(NamedTuple):
     mark: int
     position: int
 
-    def span(self, back: int, forward: int) -> tuple[int, int, int, int]:
-        return self.doc, self.mark, self.position - back, self.position + forward
+    def span(self, back: int, forward: int) -> Span:
+        return Span(self.doc, self.mark, self.position - back, self.position + forward)
 
 
 def core_lengths(length: int) -> list[int]:
@@ -55,8 +62,9 @@ class SuffixSample:
         self._cores = core_lengths(length)
         self._crowded = crowded
         self._seen: dict[tuple[int, bytes, bytes], Suffix] = {}
+        self._seen_twice: set[Suffix] = set()
         self.levels: list[list[tuple[int, Suffix]]] = [[] for _ in self._cores]
-        self.repeats: set[tuple[int, int, int, int]] = set()
+        self.repeats: list[Span] = []
 
     def __len__(self) -> int:
         return len(self._seen) + len(self.repeats)
@@ -68,13 +76,24 @@ class SuffixSample:
             suffix = Suffix(part[anchor:end], part[start:anchor], doc, mark, offset + anchor)
             first = self._seen.setdefault((level, suffix.ahead, suffix.behind), suffix)
             if first is not suffix:
-                self.repeats.add(first.span(anchor - start, end - anchor))
-                self.repeats.add(suffix.span(anchor - start, end - anchor))
+                if first not in self._seen_twice:
+                    self._seen_twice.add(first)
+                    self._add_repeat(first)
+                self._add_repeat(suffix)
             elif core in crowded:
                 self.add(doc, mark, part[start:end], offset + start, level + 1)
             else:
                 self.levels[level].append((core, suffix))
 
+    def _add_repeat(self, suffix: Suffix) -> None:
+        """A span that continues the last one extends it, so a long repeat stays a single span."""
+        span = suffix.span(len(suffix.behind), len(suffix.ahead))
+        last = self.repeats[-1] if self.repeats else None
+        if last and last[:2] == span[:2] and last.start <= span.start <= last.end:
+            self.repeats[-1] = Span(*last[:3], max(last.end, span.end))
+        else:
+            self.repeats.append(span)
+
 
 def _anchors(part: bytes, length: int, core: int) -> Iterator[tuple[int, int, int, int]]:
     """Start, anchor, end and core fingerprint of each run of windows that share their anchor."""

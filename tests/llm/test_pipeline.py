@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from brewline.llm import queries
 from brewline.llm.tables import read_documents
+from brewline.session import overridden
 from brewline.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, write_tables
 from tests.support import records, rows
@@ -91,3 +93,10 @@ def test_stages_take_odd_rows_and_pass_extra_columns_on(spark, odd_dirs, name, s
     assert rows(extended.select(*plain.columns)) == rows(plain) != []
     if name != "token_output":
         assert extended.dtypes == read_documents(spark, odd_dirs[1]).dtypes
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix_sources])
+def test_a_stage_shuffles_its_texts_only_once(spark, odd_dirs, capsys, stage):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stage(spark, read_documents(spark, odd_dirs[0]), odd_dirs[0]).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1

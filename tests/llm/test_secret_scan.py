@@ -98,6 +98,7 @@ def test_the_network_adds_what_the_rules_miss_and_redaction_removes_both(spark,
     assert rows(secret_candidates(docs).select("value")) == [("f" * 32,), (key,), (key,)]
     redacted = [f"é kalo auth = [SECRET] mine commit = {key} suta [SECRET]", "plain", None]
     assert rows(redact_secrets(with_secrets(docs, model))) == list(enumerate(redacted))
+    assert rows(with_secrets(docs).select("secrets.kind")) == [([],), ([],), (["assign", "hex"],)]
 
 
 def test_training_refuses_findings_of_one_kind(findings):

@@ -2,8 +2,11 @@
 
 Tasks sort the sampled suffixes of their texts into front-coded runs, one for each bucket of
 leading bytes. Spark exchanges the runs, and a loser tree merges those of a bucket into its part of
-a sparse suffix array with LCP values. Repeats are read off that array. Fingerprints only choose
-and route suffixes; what counts as repeated is decided on the bytes, so the result is exact.
+a sparse suffix array with LCP values. Repeats are read off that array.
+
+A suffix whose leading bytes occur nowhere else cannot be part of a repeat, so these are counted
+first and such suffixes never travel. Fingerprints only choose and route suffixes; what is removed
+is decided on the bytes, so the result is exact.
 """
 
 from collections import Counter, defaultdict
@@ -11,13 +14,20 @@ from collections.abc import Iterator, Sequence, Set
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.rows import random_fraction, spare_name
-from brewline.llm.spans import merged_spans, no_spans, without_spans
+from brewline.llm.spans import SPANS, merged_spans, no_spans, without_spans
 from brewline.llm.suffix_runs import Run, adjacent_prefixes, merge_runs, read_run, write_run
-from brewline.llm.suffix_sample import PART_BYTES, Span, Suffix, SuffixSample, core_lengths
+from brewline.llm.suffix_sample import (
+    PART_BYTES,
+    Span,
+    Suffix,
+    SuffixSample,
+    core_lengths,
+    stretches,
+)
 from brewline.llm.tasks import prepare_tasks, text_bytes
 from brewline.session import shuffle_width
 from brewline.workspace import materialize, scratch_folder
@@ -26,6 +36,7 @@ from brewline.workspace import materialize, scratch_folder
 _SIGHTINGS = 32
 _MAX_CROWDED_CORES = 2**18
 
+_SPAN_SCHEMA = "doc bigint, mark bigint, start bigint, end bigint"
 _RUN_SCHEMA = pa.schema({"bucket": pa.int32(), "run": pa.binary(), "repeats": pa.binary()})
 
 
@@ -45,29 +56,43 @@ def remove_repeats(
     if length < 1:
         raise ValueError("length must be positive")
     prepare_tasks(docs.sparkSession)
-    key = F.struct(F.xxhash64("doc_id").alias("doc"), F.xxhash64(text_bytes()).alias("mark"))
-    texts = docs.select(key.alias("key"), text_bytes().alias("text")).select("key.*", "text")
-    spans = _repeated_spans(texts.where(F.length("text") >= length), length, run_suffixes, crowd)
-    owner, found = spare_name(docs, "_owner"), spare_name(docs, "_found")
-    by_text = spans.groupBy(F.struct("doc", "mark").alias(owner)).agg(
-        merged_spans(F.collect_set(F.struct("start", "end"))).alias(found)
-    )
+    found = spare_name(docs, "_found")
+    spans = _merged_by_text(_repeated_spans(docs, length, run_suffixes, crowd))
     return (
-        docs.join(by_text, key == F.col(owner), "left")
+        _with_spans(docs, spans, found, "left")
         .withColumn("removed", F.coalesce(found, no_spans()))
         .withColumn("kept", without_spans(text_bytes(), F.col("removed"), "binary", b""))
-        .drop(owner, found)
+        .drop(found)
     )
 
 
-def _repeated_spans(texts: DataFrame, length: int, run_suffixes: int, crowd: int) -> DataFrame:
+def _text_key() -> list[Column]:
+    """Two numbers that identify a text, also under a null or repeated id."""
+    return [F.xxhash64("doc_id").alias("doc"), F.xxhash64("text").alias("mark")]
+
+
+def _merged_by_text(spans: DataFrame) -> DataFrame:
+    merged = merged_spans(F.collect_set(F.struct("start", "end")))
+    return spans.groupBy("doc", "mark").agg(merged.alias("spans"))
+
+
+def _with_spans(docs: DataFrame, by_text: DataFrame, name: str, how: str) -> DataFrame:
+    """Add each text's spans as ``name``. Two such joins share their shuffle of the texts."""
+    doc, mark = spare_name(docs, "_doc"), spare_name(docs, "_mark")
+    same_text = [own == F.col(other) for own, other in zip(_text_key(), (doc, mark))]
+    return docs.join(by_text.toDF(doc, mark, name), same_text, how).drop(doc, mark)
+
+
+def _repeated_spans(docs: DataFrame, length: int, run_suffixes: int, crowd: int) -> DataFrame:
     """Overlapping spans that together cover exactly the repeats."""
-    spark = texts.sparkSession
-    core = core_lengths(length)[0]
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    expected_suffixes = 2 * n_bytes // (length - core + 2)
-    n_buckets = max(shuffle_width(spark), expected_suffixes // run_suffixes + 1)
-    crowded = spark.sparkContext.broadcast(_crowded_cores(texts, length, run_suffixes, crowd))
+    spark, columns = docs.sparkSession, [*_text_key(), text_bytes().alias("text")]
+    everything = F.array(F.struct(F.lit(0), F.length(text_bytes()))).cast(SPANS)
+    whole_texts = docs.select(*columns, everything.alias("regions"))
+    shared, n_suffixes = _regions_of_shared_cores(whole_texts, length)
+    with_regions = _with_spans(docs.select("doc_id", "text"), shared, "regions", "inner")
+    core, n_tasks = core_lengths(length)[0], shuffle_width(spark)
+    n_buckets = n_tasks * (n_suffixes // (n_tasks * run_suffixes) + 1)
+    crowded = spark.sparkContext.broadcast(_crowded_cores(whole_texts, length, run_suffixes, crowd))
 
     def sort_into_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sample in _samples(batches, length, crowded.value, run_suffixes):
@@ -79,9 +104,36 @@ def _repeated_spans(texts: DataFrame, length: int, run_suffixes: int, crowd: int
             spans.append(_matched_spans(*_with_neighbours(merge_runs(runs), core), length))
         return pa.table(dict(zip(Span._fields, np.concatenate(spans).T)))
 
-    runs = texts.mapInArrow(sort_into_runs, "bucket int, run binary, repeats binary")
-    span_schema = ", ".join(f"{name} bigint" for name in Span._fields)
-    return runs.groupBy("bucket").applyInArrow(merge_bucket, span_schema)
+    # Texts come in a fixed order, so that a repeated task writes the very runs that were lost.
+    return (
+        with_regions.select(*columns, "regions")
+        .sortWithinPartitions("doc", "mark")
+        .mapInArrow(sort_into_runs, "bucket int, run binary, repeats binary")
+        .withColumn("task", F.col("bucket") % n_tasks)
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "bucket")
+        .applyInArrow(merge_bucket, _SPAN_SCHEMA)
+    )
+
+
+def _regions_of_shared_cores(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """Per text, the spans of the windows whose core is not unique; and their number of anchors."""
+    core = core_lengths(length)[0]
+
+    def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = [np.empty((5, 0), np.int64)]
+            for doc, mark, part, offset in _parts(batch, length):
+                cores, starts, _, ends = stretches(part, length, core)
+                listed.append(np.broadcast_arrays(doc, mark, offset + starts, offset + ends, cores))
+            yield pa.record_batch(list(np.hstack(listed)), [*Span._fields, "core"])
+
+    with scratch_folder(texts.sparkSession, "cores") as scratch:
+        listed = texts.mapInArrow(list_stretches, f"{_SPAN_SCHEMA}, core bigint")
+        listed = materialize(listed, "stretches", scratch)
+        shared = materialize(listed.groupBy("core").count().where("count > 1"), "shared", scratch)
+        regions = _merged_by_text(listed.join(shared, "core", "left_semi"))
+        return materialize(regions, "regions"), shared.agg(F.sum("count")).first()[0] or 0
 
 
 def _crowded_cores(texts: DataFrame, length: int, run_suffixes: int, crowd: int) -> list[set[int]]:
@@ -117,16 +169,23 @@ def _samples(
     """The suffixes of a task's texts, in samples of about ``size``."""
     sample = SuffixSample(length, crowded)
     for batch in batches:
-        for row in zip(*batch.columns):
-            doc, mark, text = (value.as_py() for value in row)
-            for offset in range(0, len(text) - length + 1, PART_BYTES):
-                sample.add(doc, mark, text[offset : offset + PART_BYTES + length - 1], offset)
-                if len(sample) >= size:
-                    yield sample
-                    sample = SuffixSample(length, crowded)
+        for part in _parts(batch, length):
+            sample.add(*part)
+            if len(sample) >= size:
+                yield sample
+                sample = SuffixSample(length, crowded)
     yield sample
 
 
+def _parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, bytes, int]]:
+    """Doc, mark, bytes and offset of bounded parts that hold each window of the regions once."""
+    for row in zip(*batch.columns):
+        doc, mark, text, regions = (value.as_py() for value in row)
+        for start, end in map(dict.values, regions):
+            for offset in range(start, end - length + 1, PART_BYTES):
+                yield doc, mark, text[offset : min(offset + PART_BYTES + length - 1, end)], offset
+
+
 def _runs_of(sample: SuffixSample, n_buckets: int) -> pa.RecordBatch:
     """One row per bucket. The repeats that the sample has found already travel along."""
     buckets = defaultdict(lambda: ([], []))

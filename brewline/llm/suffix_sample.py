@@ -72,7 +72,8 @@ class SuffixSample:
     def add(self, doc: int, mark: int, part: bytes, offset: int, level: int = 0) -> None:
         """Sample ``part``, which holds at least one window and starts at ``offset`` of its text."""
         crowded = self._crowded[level] if level < len(self._crowded) else ()
-        for start, anchor, end, core in _anchors(part, self._length, self._cores[level]):
+        found = stretches(part, self._length, self._cores[level])
+        for core, start, anchor, end in found.T.tolist():
             suffix = Suffix(part[anchor:end], part[start:anchor], doc, mark, offset + anchor)
             first = self._seen.setdefault((level, suffix.ahead, suffix.behind), suffix)
             if first is not suffix:
@@ -95,18 +96,18 @@ class SuffixSample:
             self.repeats.append(span)
 
 
-def _anchors(part: bytes, length: int, core: int) -> Iterator[tuple[int, int, int, int]]:
-    """Start, anchor, end and core fingerprint of each run of windows that share their anchor."""
+def stretches(part: bytes, length: int, core: int) -> np.ndarray:
+    """Core fingerprints, starts, anchors and ends of the runs of windows that share an anchor."""
     prints = _BYTE_VALUES.take(np.frombuffer(part, np.uint8))
     for step, multiplier in zip(_doubling_steps(core), _MULTIPLIERS):
         prints = prints[:-step] * multiplier + prints[step:]
     least = prints & ~_POSITION_BITS | np.arange(len(prints), dtype=np.uint64)
     for step in _doubling_steps(length - core + 1):
         least = np.minimum(least[:-step], least[step:])
-    starts = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist()]
-    ends = [start + length - 1 for start in starts[1:]] + [len(part)]
-    anchors = least[starts] & _POSITION_BITS
-    return zip(starts, anchors.tolist(), ends, prints[anchors].view(np.int64).tolist())
+    starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+    ends = np.append(starts[1:] + length - 1, len(part))
+    anchors = (least[starts] & _POSITION_BITS).view(np.int64)
+    return np.array([prints[anchors].view(np.int64), starts, anchors, ends])
 
 
 def _doubling_steps(width: int) -> Iterator[int]:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,8 +14,9 @@ from brewline.llm.queries import repeated_strings
 from brewline.llm.repeats import remove_repeats
 from brewline.llm.suffix_runs import merge_runs, read_run, write_run
 from brewline.llm.suffix_sample import PART_BYTES, Suffix, SuffixSample, core_lengths
+from brewline.session import overridden
 from tests.llm.corpus import ODD_TEXTS, prose, stored, texts_frame
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
 
 
 def brute_force(texts, length):
@@ -85,12 +87,25 @@ def test_a_passage_in_every_document_is_exact_and_leaves_no_large_group(spark):
     assert crowded[0] and not crowded[-1]
 
 
+def test_a_long_run_of_one_letter_leaves_one_suffix_and_one_span():
+    sample = SuffixSample(400, [])
+    sample.add(7, 0, b"a" * 50_000, 0)
+    assert (len(sample.levels[0]), sample.repeats) == (1, [(7, 0, 0, 50_000)])
+
+
 def test_repeated_rows_are_copies_and_null_ids_stay_apart(spark):
     twice, once = prose(6, 100), prose(7, 100)
     docs = frame(spark, "doc_id bigint, text string", [(None, twice), (None, twice), (None, once)])
     assert rows(remove_repeats(docs).select("kept")) == [(b"",), (b"",), (once.encode(),)]
 
 
+def test_finding_and_removing_share_one_shuffle_of_the_texts(spark, corpus_dir):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = repeated_strings(spark, corpus_dir)
+        result.collect()
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#\w+\], Exchange hash", plan_of(result))
+
+
 def merged(runs):
     packed = [write_run([Suffix(text, text[::-1], 0, 0, 0) for text in run]) for run in runs]
     return merge_runs([read_run(run) for run in packed])

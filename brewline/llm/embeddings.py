@@ -100,7 +100,8 @@ def _in_cells(points: DataFrame, threshold: float, cell_size: int, n_landmarks:
             if matrix.shape[1] in landmarks:
                 cosines = directions(rescaled(matrix)) @ landmarks[matrix.shape[1]].T
                 places[rows] = cosines.argmax(axis=1) + (1 - cosines.max(axis=1)) / 2
-        return pa.array(places)
+        # Rounding hides the last bits, in which two machines may differ.
+        return pa.array(places.round(4))
 
     located = points.select(
         "node", "weight", "vector", F.size("vector").alias("dims"), place("vector").alias("place")

@@ -106,7 +106,8 @@ def close_links(
         buckets = entries.repartition(*_BUCKET).groupBy(*_BUCKET)
         members = buckets.agg(F.collect_list("node").alias("members")).where("size(members) > 1")
         links = members.select("members").mapInArrow(verify, "node bigint, neighbour bigint")
-        return materialize(links.distinct(), "links")
+        # A repeated task may choose other links, so they are written before any shuffle.
+        return materialize(links, "links")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

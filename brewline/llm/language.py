@@ -99,12 +99,13 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, without those that are in none of the model's languages.
 
-    A text is rejected if it is ``und``, or if it scores below ``min_score`` although it has
-    ``min_grams`` different trigrams. Shorter texts score low in any language, and stay.
+    A text is rejected if it has no letter, or if it scores below ``min_score`` although it has
+    ``min_grams`` different trigrams. Shorter texts score low in any language, and stay. A model
+    without any language cannot judge, so it rejects only the texts without a letter.
     """
     found = _prediction(docs, model)
-    plausible = (found["score"] >= min_score) | (found["n_grams"] < min_grams)
-    return docs.where((found["lang_pred"] != UNDETERMINED) & plausible)
+    is_similar = found["score"] >= (min_score if model.languages else 0)
+    return docs.where((found["n_grams"] > 0) & (is_similar | (found["n_grams"] < min_grams)))
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:

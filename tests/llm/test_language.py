@@ -72,3 +72,8 @@ def test_the_filter_rejects_unknown_scripts_but_keeps_short_texts(spark, model):
     texts = [prose(99, 200, SYLLABLES["forward"]), "Zq.", unknown, "404", None]
     kept = keep_known_languages(texts_frame(spark, texts), model)
     assert rows(kept) == list(enumerate(texts[:2]))
+
+
+def test_a_corpus_without_any_label_keeps_its_texts(spark):
+    docs = frame(spark, SCHEMA, [(1, prose(1, 200), None), (2, "404", None)])
+    assert rows(keep_known_languages(docs, fit_languages(docs)).select("doc_id")) == [(1,)]

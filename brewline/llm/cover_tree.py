@@ -16,6 +16,8 @@ import numpy as np
 # Bounds on distances are trusted only beyond this margin, which exceeds their rounding errors.
 MARGIN = 1e-6
 
+_NODES_AT_A_TIME = 512
+
 
 def reach_of(threshold: float) -> float:
     return math.sqrt(2 - 2 * threshold)
@@ -80,11 +82,16 @@ class CoverTree:
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "CoverTree":
-        return cls(**np.load(io.BytesIO(content)))
+        arrays = dict(np.load(io.BytesIO(content)))
+        return cls(**arrays | {"vectors": arrays["vectors"].astype(np.float64)})
 
     def to_bytes(self) -> bytes:
+        """The vectors are stored in single precision if that changes none of them."""
+        arrays = {name: getattr(self, name) for name in self.__dataclass_fields__}
+        if np.array_equal(narrow := self.vectors.astype(np.float32), self.vectors):
+            arrays["vectors"] = narrow
         content = io.BytesIO()
-        np.savez(content, **{name: getattr(self, name) for name in self.__dataclass_fields__})
+        np.savez(content, **arrays)
         return content.getvalue()
 
     @cached_property
@@ -131,7 +138,9 @@ def linked_nodes(
         undecided = ~linked & ~are_points
         nodes, firsts = np.unique(left[undecided], return_index=True)
         for node, partners in zip(nodes[:, None], np.split(right[undecided], firsts[1:])):
-            pending.append((one.children(node), other.children(partners)))
+            children, facing = one.children(node), other.children(partners)
+            for first in range(0, len(children), _NODES_AT_A_TIME):
+                pending.append((children[first : first + _NODES_AT_A_TIME], facing))
 
 
 def _within_reach(
@@ -153,8 +162,8 @@ def _within_reach(
 def _cosines(one: CoverTree, left: np.ndarray, other: CoverTree, right: np.ndarray) -> np.ndarray:
     """The cosines of single-point nodes, straight from the vectors as they were given."""
     cosines = np.empty(len(left))
-    for first in range(0, len(left), 4096):
-        some = slice(first, first + 4096)
+    for first in range(0, len(left), _NODES_AT_A_TIME):
+        some = slice(first, first + _NODES_AT_A_TIME)
         x, y = one.vectors[one.start[left[some]]], other.vectors[other.start[right[some]]]
         cosines[some] = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
     return cosines

@@ -141,7 +141,7 @@ def _with_numbers_quoted(except_in: Sequence[str]) -> str:
     quoted = f'$1"{_MARK}$2{_MARK}"'
     elsewhere = "".join(f'(?<!"{name}":)' for name in except_in)
     return rf"""
-        CASE WHEN payload RLIKE r'[:,\[]{elsewhere}\s*+{_FRAGILE_NUMBER}'
+        CASE WHEN contains(payload, '[') OR payload RLIKE r':(?! ?"){elsewhere}\s*{_FRAGILE_NUMBER}'
              THEN regexp_replace(payload, r'\G((?:{passed})*+)({_FRAGILE_NUMBER})', '{quoted}')
              ELSE payload END"""
 

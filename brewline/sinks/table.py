@@ -20,10 +20,10 @@ a hidden list, from which ``read`` restores it.
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -51,7 +51,7 @@ _LEAST_BUCKETS = 64
 _REBALANCING = {"spark.sql.adaptive.enabled": "true"}
 
 # Creating a file takes a while whatever its size, so even small partitions are worth a task each.
-_TASK_PER_PARTITION = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+_TASK_PER_PARTITION = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
 # Staged files have their final size, so copying must neither split nor merge them.
 _TASK_PER_FILE = {
@@ -59,6 +59,7 @@ _TASK_PER_FILE = {
     "spark.sql.files.openCostInBytes": "1g",
 }
 
+_DATA_FILE = "[!._]*"
 _LONG_VALUES = layout(_digest=TEXT, _value=TEXT)
 
 
@@ -96,7 +97,7 @@ class Table:
         if partition_by:
             self._settings |= _TASK_PER_PARTITION
         self._folders = "/".join(f"{name}=*" for name in partition_by)
-        self._data_files = f"{self._folders}/part-*".lstrip("/")
+        self._data_files = f"{self._folders}/{_DATA_FILE}".lstrip("/")
         self._text_keys = [name for name in partition_by if self.schema[name].dataType == TEXT]
         self._staging = f"{self.path}/_staging"
         self._dropped = f"{self.path}/_dropped"
@@ -244,13 +245,8 @@ class Table:
     def append_all(self, loads: Mapping[str, DataFrame]) -> None:
         """Run several appends side by side, each as a change of the name it is listed under."""
         self._finish_replacements()
-        with overridden(self.spark, self._settings), ThreadPoolExecutor(PARALLEL_APPENDS) as pool:
-            appends = [
-                pool.submit(inheritable_thread_target(self.spark)(self.append), rows, change)
-                for change, rows in loads.items()
-            ]
-        for append in appends:
-            append.result()
+        appends = [partial(self.append, rows, change) for change, rows in loads.items()]
+        side_by_side(self.spark, appends)
 
     def has_applied(self, change: str) -> bool:
         """Whether the table holds this change. One that was decided but cut short is finished."""
@@ -303,8 +299,8 @@ class Table:
         """
         staged, copied = self._folder_of(change), []
         for partition in change.replaced:
-            if not self._own.remove(f"{self.path}/{partition}", "[!._]*"):
-                files = self.fs.glob(f"{staged}/{partition}", "part-*")
+            if not self._own.remove(f"{self.path}/{partition}", _DATA_FILE):
+                files = self.fs.glob(f"{staged}/{partition}", _DATA_FILE)
                 copied.append(f"{partition}/{name_of(min(files, key=self.fs.file_size))}")
         if copied:
             markers = (f"{parent_of(file)}/{SUCCESS_MARKER}" for file in copied)
@@ -400,6 +396,15 @@ class Table:
             raise ValueError(f"{self.path} has no partitions to replace")
 
 
+def side_by_side(spark: SparkSession, appends: Iterable[Callable[[], None]]) -> None:
+    """Run appends of this session's rows at once, so that one computes while another commits."""
+    settings = WRITE_SETTINGS | _REBALANCING | _TASK_PER_PARTITION
+    with overridden(spark, settings), ThreadPoolExecutor(PARALLEL_APPENDS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(append)) for append in appends]
+    for append in running:
+        append.result()
+
+
 def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Bring each partition's rows together, so that writing gives it few files of a good size.
 

@@ -12,7 +12,7 @@ from brewline.channels import Channel
 from brewline.operators.decode import BAD_FIELD, readable, unreadable
 from brewline.schemas import DAY_PARTITIONS, INT, MESSAGE, MESSAGE_KEY, QUARANTINED_MESSAGE, layout
 from brewline.sinks import upkeep
-from brewline.sinks.table import Table
+from brewline.sinks.table import Table, side_by_side
 from brewline.streaming.runner import BatchHandler, Output, to_batches
 
 
@@ -83,9 +83,10 @@ class OrderArchive:
         """Keeping the micro-batch lets all tables share one read and one parse of it."""
         decoded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            appends = [partial(self.orders.append, readable(decoded, self.strict), change)]
             if not self.strict:
-                self.quarantine.append(for_quarantine(decoded), change)
-            self.orders.append(readable(decoded, self.strict), change)
+                appends.append(partial(self.quarantine.append, for_quarantine(decoded), change))
+            side_by_side(decoded.sparkSession, appends)
             if then:
                 then(decoded, change)
         finally:

@@ -27,7 +27,7 @@ from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
@@ -186,11 +186,8 @@ class Table:
         if folders is None:
             has_files = self.partition_folders() if self.partition_by else self.fs.exists(self.path)
             folders = [self.path] if has_files else []
-        if folders:
-            reader = self.spark.read.format("binaryFile").schema(listing)
-            found = reader.load([literal_glob(folder) for folder in folders], basePath=self.path)
-        else:
-            found = _no_rows(self.spark, listing)
+        reader = self.spark.read.format("binaryFile").schema(listing)
+        found = _load(reader, self.path, folders)
         described = found.select(
             *self.partition_by,
             folder_name().alias("folder"),
@@ -343,10 +340,8 @@ class Table:
     def _scan(self, root: str, names: Iterable[str] | None) -> DataFrame:
         """The rows below ``root``, or below these names in it, with their values as filed."""
         existing = self._existing(root, [""] if names is None else names)
-        reader = self.spark.read.schema(self.schema)
-        if existing:
-            reader = reader.option("basePath", root)
-        return reader.parquet(*(literal_glob(f"{root}/{name}") for name in existing))
+        reader = self.spark.read.format("parquet").schema(self.schema)
+        return _load(reader, root, [f"{root}/{name}" for name in existing])
 
     def _write(self, rows: DataFrame, path: str, cluster: bool, mode: str) -> None:
         """Write the declared columns of ``rows``, in the declared order and types."""
@@ -414,5 +409,7 @@ def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", buckets, *partition_by)
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).drop("id").to(schema)
+def _load(reader: DataFrameReader, root: str, paths: Sequence[str]) -> DataFrame:
+    """The files at ``paths``, which may be none, with their partition values below ``root``."""
+    options = {"basePath": root} if paths else {}
+    return reader.load([literal_glob(path) for path in paths], **options)

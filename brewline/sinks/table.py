@@ -186,7 +186,8 @@ class Table:
         if folders is None:
             has_files = self.partition_folders() if self.partition_by else self.fs.exists(self.path)
             folders = [self.path] if has_files else []
-        reader = self.spark.read.format("binaryFile").schema(listing)
+        # Without a folder, the binary reader would take the partition columns for its own.
+        reader = self.spark.read.format("binaryFile" if folders else "parquet").schema(listing)
         found = _load(reader, self.path, folders)
         described = found.select(
             *self.partition_by,

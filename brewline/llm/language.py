@@ -66,9 +66,8 @@ def fit_languages(docs: DataFrame, texts_per_language: int = 10_000) -> Language
     counts = labelled.groupBy("lang").count()
     if counts.count() > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    sample = lookup(labelled, F.broadcast(counts), "lang").where(
-        F.col("lot") * F.col("count") < texts_per_language
-    )
+    is_drawn = F.col("lot") * F.col("count") < texts_per_language
+    sample = lookup(labelled, counts, "lang").where(is_drawn)
     sums = (
         sample.select("lang", "text")
         .mapInArrow(_sum_profiles, "lang string, profile array<bigint>")

@@ -98,7 +98,7 @@ class CharCnn:
             is_max = active[:, part] == pooled[:, number, None, 0]
             by_active[:, part] = is_max * (by_max / is_max.sum(1, active.dtype, keepdims=True))
             by_active[:, part] += by_mean / is_max.shape[1]
-        by_sum = (by_active * (active > 0)).reshape(-1, _FILTERS)
+        by_sum = by_active * (active > 0)
         by_patch = (by_sum @ self.filters.T).reshape(*windows.shape, _KERNEL, _EMBEDDING)
         padded = _padded(windows)
         by_place = np.zeros((*padded.shape, _EMBEDDING), active.dtype)
@@ -107,17 +107,17 @@ class CharCnn:
         columns = by_place.reshape(-1, _EMBEDDING).T
         return CharCnn(
             embedding=np.stack([np.bincount(padded.ravel(), c, _SYMBOLS) for c in columns], axis=1),
-            filters=patches.T @ by_sum,
-            filter_bias=by_sum.sum(axis=0),
+            filters=(patches.mT @ by_sum).sum(axis=0),
+            filter_bias=by_sum.sum(axis=(0, 1)),
             output=np.tensordot(by_logit, pooled, 1),
             output_bias=by_logit.sum(keepdims=True),
         )
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         taps = sliding_window_view(_padded(windows), _KERNEL, axis=1)
-        patches = self.embedding.take(taps, axis=0).reshape(-1, _KERNEL * _EMBEDDING)
-        sums = patches @ self.filters + self.filter_bias
-        active = np.maximum(sums, 0).reshape(*windows.shape, _FILTERS)
+        # One small product per window keeps the linear algebra library from starting threads.
+        patches = self.embedding.take(taps, axis=0).reshape(*windows.shape, _KERNEL * _EMBEDDING)
+        active = np.maximum(patches @ self.filters + self.filter_bias, 0)
         parts = [active[:, part] for part in _PARTS]
         pooled = np.array([[part.max(1), part.mean(1)] for part in parts]).transpose(2, 0, 1, 3)
         return patches, active, pooled, np.tensordot(pooled, self.output, 3) + self.output_bias

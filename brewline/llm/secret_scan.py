@@ -1,8 +1,8 @@
 """Finding credentials in texts: fixed rules, and a character network for what they miss.
 
 Loose patterns propose every string that could be a secret. The network scores each with its
-context, the score is calibrated to a probability, and the threshold is the highest that still
-keeps a stated recall.
+context, the score is calibrated to a probability, and the threshold is lowered as far as a stated
+recall requires.
 """
 
 import math
@@ -120,6 +120,7 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
 def fit_secret_model(
     findings: DataFrame,
     min_recall: float = 0.95,
+    max_threshold: float = 0.9,
     max_findings: int = 16_000,
     steps: int = 700,
     seed: int = 0,
@@ -127,8 +128,8 @@ def fit_secret_model(
     """Train on at most ``max_findings`` different rows of (before, value, after, is_secret).
 
     Of every five rows, three train the network, one fits Platt's calibration, and one sets the
-    threshold: the highest at which, with 95% confidence, the recall on such findings is at least
-    ``min_recall``. If there are too few secrets to be that sure, every one of them passes.
+    threshold: the highest up to ``max_threshold`` at which, with 95% confidence, the recall on such
+    findings is at least ``min_recall``. With too few secrets to be that sure, all of them pass.
 
     Rows without a value or a label are left out, and null context is empty. It is an error if fewer
     than five secrets or five harmless rows remain.
@@ -147,7 +148,8 @@ def fit_secret_model(
     logits = _logits(network, examples)
     slope, intercept = platt_scaling(logits[fold == 3], labels[fold == 3])
     of_secrets = sigmoid(slope * logits[(fold == 4) & labels] + intercept)
-    return SecretModel(network, slope, intercept, recall_threshold(of_secrets, min_recall))
+    threshold = min(recall_threshold(of_secrets, min_recall), max_threshold)
+    return SecretModel(network, slope, intercept, threshold)
 
 
 def with_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame:

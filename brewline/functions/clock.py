@@ -12,9 +12,9 @@ HOUR = timedelta(hours=1)
 WATERMARK_DELAY = timedelta(seconds=5)
 
 # Spark's watermark starts at 1970 and takes all that is older as late. Streams therefore keep time
-# on a clock that runs 2,000 years ahead. These are whole weeks, so windows keep their bounds.
+# on a clock that runs 2,000 years ahead.
 CLOCK = "stream_clock"
-CLOCK_LEAD = timedelta(weeks=104_355)
+CLOCK_LEAD = timedelta(days=730_485)
 
 _DATE_PARTS = {"r_year": F.year, "r_month": F.month, "r_day": F.dayofmonth, "r_hour": F.hour}
 

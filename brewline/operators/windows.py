@@ -32,6 +32,12 @@ def watermarked(
     return clocked.withWatermark(CLOCK, interval_text(delay))
 
 
+def clock_window(size: timedelta = MINUTE, slide: timedelta | None = None) -> Column:
+    """Windows on ``CLOCK`` that begin where they would in true time."""
+    slide = slide or size
+    return F.window(CLOCK, *map(interval_text, (size, slide, CLOCK_LEAD % slide)))
+
+
 def window_bounds(window: str = "window", lead: timedelta = CLOCK_LEAD) -> list[Column]:
     """``window_start`` and ``window_end`` in true time, for a window on a clock with this lead."""
     edges = ("start", "end")
@@ -50,8 +56,11 @@ def per_window(
     Windows tumble unless ``slide`` is given. Rows without event_time enter none. Every task
     reduces its rows to one per window and key before the shuffle, so a hot product costs nothing.
     """
-    clock, lead = (CLOCK, CLOCK_LEAD) if CLOCK in orders.columns else ("event_time", timedelta(0))
-    window = F.window(clock, interval_text(size), interval_text(slide or size))
+    if CLOCK in orders.columns:
+        window, lead = clock_window(size, slide), CLOCK_LEAD
+    else:
+        spans = map(interval_text, (size, slide or size))
+        window, lead = F.window("event_time", *spans), timedelta(0)
     grouped = orders.groupBy(window, key).agg(*aggregates)
     return grouped.select(*window_bounds(lead=lead), *grouped.columns[1:])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brewline.functions.clock import CLOCK, HOUR
 from brewline.functions.identity import card_number
 from brewline.functions.statistics import total_stats
-from brewline.operators.windows import per_window, watermarked, window_bounds
+from brewline.operators.windows import clock_window, per_window, watermarked, window_bounds
 
 TOTAL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -33,7 +33,7 @@ def without_retries(orders: DataFrame, order_id: str, *content: str) -> DataFram
     its clock is the last instant of the order's minute.
     """
     has_id = F.col(order_id).isNotNull()
-    minute = F.window(CLOCK, "1 minute")
+    minute = clock_window()
     identified, anonymous = (
         where_after_watermark(orders, condition).withColumn("window", minute).drop(CLOCK)
         for condition in (has_id, ~has_id)
@@ -85,7 +85,7 @@ def card_velocity(orders: DataFrame, min_orders: int = 5) -> DataFrame:
     cards = orders.select("event_time", "myuuid", "account", card_number().alias("card"))
     usable = where_after_watermark(watermarked(cards), F.isnotnull("card") & F.isnotnull("myuuid"))
     sightings = usable.select(
-        F.window(CLOCK, "1 minute").alias("window"),
+        clock_window().alias("window"),
         "card",
         F.posexplode(F.array("myuuid", "account")).alias("kind", "value"),
     )

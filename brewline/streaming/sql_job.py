@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from brewline.channels import Channel
 from brewline.functions.clock import CLOCK, WATERMARK_DELAY, interval_text
 from brewline.operators.decode import readable
-from brewline.operators.windows import watermarked, window_bounds
+from brewline.operators.windows import clock_window, watermarked, window_bounds
 from brewline.sinks.markers import MarkerKeeper, ReplayMarkerKeeper
 from brewline.sinks.table import Table
 from brewline.streaming.archive import for_quarantine, quarantine_table
@@ -79,7 +79,7 @@ class SqlJob:
         if window is None:
             stream.withWatermark(clock, interval_text(delay)).createOrReplaceTempView(name)
             return
-        tumbling = F.window(CLOCK, interval_text(window))
+        tumbling = clock_window(window)
         windowed = watermarked(stream, delay, clock).withColumn(WINDOW_TIME, tumbling).drop(CLOCK)
         windowed.select("*", *window_bounds(WINDOW_TIME)).createOrReplaceTempView(name)
 

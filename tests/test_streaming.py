@@ -78,6 +78,17 @@ def test_reconciling_a_really_streamed_table_finds_the_same_minutes(spark, awkwa
     assert_same(reconcile(read_files(stats, folder), orders, "product"), expected)
 
 
+def test_streamed_windows_of_an_odd_size_are_those_of_a_batch(spark, folder):
+    orders = [(time(at), "pour", 1) for at in ("1969-07-20 20:17", "10:00", "10:10", "12:00")]
+    inbox = Inbox(spark, folder, StructType.fromDDL(ORDERS))
+    inbox.send_rows([dict(zip(inbox.stream.columns, order)) for order in orders])
+    streamed, batch = (
+        per_window(given, "product", *total_stats(), size=11 * MINUTE)
+        for given in (watermarked(inbox.stream), frame(spark, ORDERS, orders[:-1]))
+    )
+    assert_same(drain(streamed, folder, State.PER_WINDOW), batch)
+
+
 def test_retries_are_recognised_across_a_crash_and_a_restart(spark, tmp_path):
     inbox = Inbox(spark, str(tmp_path), StructType.fromDDL(f"uuid string, {ORDERS}"))
     once = without_retries(watermarked(inbox.stream), "uuid")

@@ -1,22 +1,19 @@
 """Finding and removing benchmark text in a corpus with a broadcast hash set of its n-grams."""
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.rows import row_key, spare_name, with_fields
-from brewline.llm.spans import SPANS, merged_spans, total_length, without_spans
+from brewline.llm.spans import SPANS, no_spans, total_length, without_spans
 from brewline.llm.tasks import per_text, text_bytes
-from brewline.llm.words import Words
-from brewline.workspace import materialize
+from brewline.llm.window_join import joined_hits
+from brewline.llm.words import Words, word_count
 
 _LISTS = ("item_ids", "word_spans", "spans")
 _HITS = f"struct<n_words: bigint, item_ids: array<string>, word_spans: {SPANS}, spans: {SPANS}>"
-_LEADING_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # What an item costs beyond its text, so that many tiny items cannot outgrow the bound.
 _ITEM_OVERHEAD_BYTES = 64
 
@@ -30,8 +27,7 @@ class WindowSet:
         for item_id, text in items:
             words = Words(text)
             if size := min(window_words, len(words)):
-                sums = _hash_sums(words)
-                hashes.append(sums[size:] - sums[:-size])
+                hashes.append(words.window_hashes(size))
                 item = np.full(len(hashes[-1]), len(self._texts))
                 place = [item, words.bounds[:-size], words.bounds[size:]]
                 places.append(np.stack(place, axis=1, dtype=np.int32))
@@ -53,7 +49,7 @@ class WindowSet:
         covered = np.zeros(len(words) + 2, bool)
         owners: dict[bytes, set[int]] = {}
         for first, size, entry in self._candidates(words):
-            window = words.joined[words.bounds[first] : words.bounds[first + size]]
+            window = words.window(first, size)
             if window not in owners:
                 owners[window] = self._items_with(window, entry)
             if owners[window]:
@@ -61,7 +57,7 @@ class WindowSet:
         if not any(owners.values()):
             return {"n_words": len(words)} | dict.fromkeys(_LISTS, ())
         runs = np.flatnonzero(covered[1:] != covered[:-1]).reshape(-1, 2)
-        characters = words.in_characters(np.append(words.starts, len(text))[runs])
+        characters = words.character_starts(runs)
         item_ids = {self._item_ids[item] for items in owners.values() for item in items}
         return {
             "n_words": len(words),
@@ -72,9 +68,8 @@ class WindowSet:
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """First word, size and first entry in the set, for each window with a known hash."""
-        sums = _hash_sums(words)
         for size in self._sizes:
-            hashes = sums[size:] - sums[:-size]
+            hashes = words.window_hashes(size)
             firsts = np.flatnonzero(self._occupied[hashes >> self._shift])
             entries = np.searchsorted(self._hashes, hashes[firsts])
             known = self._hashes.take(entries, mode="clip") == hashes[firsts]
@@ -106,8 +101,9 @@ def with_contamination(
     without an id hits words but is not listed; a repeated one is listed once. Repeated documents
     get equal results.
 
-    A hash set covers at most ``max_broadcast_bytes`` of item text, plus one item, and takes about
-    seven times that in memory. A larger benchmark is split, with one scan of the corpus per part.
+    The hash set covers at most ``max_broadcast_bytes`` of item text, and takes about seven times
+    that in memory. Of a larger benchmark only a filter of the hashes is broadcast, of four times
+    that size, and its hits are verified by a join. The result is the same.
     """
     name = spare_name(docs, "_hits")
     found = _with_hits(docs, benchmark, name, window_words, max_broadcast_bytes)
@@ -140,56 +136,20 @@ def _is_contaminated(hits: Column, min_percent: int) -> Column:
 def _with_hits(
     docs: DataFrame, benchmark: DataFrame, name: str, window_words: int, max_bytes: int
 ) -> DataFrame:
-    """Add the hits as the struct ``name``. Those of further parts are written and joined in."""
-
-    def hits_of(items: DataFrame) -> Column:
+    """Add the hits as the struct ``name``."""
+    item_id = F.col("item_id").cast("string")
+    items = benchmark.select(item_id, text_bytes().alias("text")).distinct()
+    size = F.zeroifnull(F.sum(F.length("text") + _ITEM_OVERHEAD_BYTES))
+    if items.agg(size).first()[0] <= max_bytes:
         rows = ((item.item_id, bytes(item.text)) for item in items.collect())
         windows = docs.sparkSession.sparkContext.broadcast(WindowSet(rows, window_words))
-        return per_text(docs, lambda text: windows.value.scan(text), _HITS)
-
-    first, *further = _parts(benchmark, max_bytes)
-    found = docs.withColumn(name, hits_of(first))
-    if not further:
-        return found
-    key, more = spare_name(found, "_key"), spare_name(found, "_more")
-    scans = (docs.select(row_key("text").alias(key), hits_of(part).alias(more)) for part in further)
-    written = [materialize(scan.where(f"size({more}.spans) > 0"), "hits") for scan in scans]
-    others = reduce(DataFrame.union, written).groupBy(key).agg(F.collect_set(more).alias(more))
-    every = F.array_append(F.coalesce(more, F.array()), F.col(name))
-    combined = F.struct(
-        F.col(name)["n_words"].alias("n_words"),
-        F.sort_array(F.array_distinct(F.flatten(every["item_ids"]))).alias("item_ids"),
-        merged_spans(F.flatten(every["word_spans"])).alias("word_spans"),
-        merged_spans(F.flatten(every["spans"])).alias("spans"),
+        return docs.withColumn(name, per_text(docs, lambda text: windows.value.scan(text), _HITS))
+    key, n_words = spare_name(docs, "_key"), spare_name(docs, "_words")
+    found = joined_hits(docs, items, window_words, 4 * max_bytes).toDF(key, name)
+    hits = F.struct(
+        F.col(n_words).alias("n_words"),
+        F.coalesce(F.col(name)["item_ids"], F.array()).alias("item_ids"),
+        *(F.coalesce(F.col(name)[part], no_spans()).alias(part) for part in _LISTS[1:]),
     )
-    joined = found.join(others, row_key("text") == F.col(key), "left")
-    return joined.withColumn(name, combined).drop(key, more)
-
-
-def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The items in parts, each measured to hold at most ``max_bytes`` beside its largest item."""
-    item_id = F.col("item_id").cast("string")
-    items = benchmark.select(item_id, text_bytes().alias("text")).distinct()
-    size = F.length("text") + _ITEM_OVERHEAD_BYTES
-    count = 1
-    while True:
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        loads = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("load"))
-        largest = loads.agg(F.max("load")).first()[0] or 0
-        if largest <= max_bytes:
-            return [items.where(part == number) for number in range(count)]
-        count = count * largest // max_bytes + 1
-
-
-def _hash_sums(words: Words) -> np.ndarray:
-    """Running sums of word hashes, from 0. A window's hash is the difference of two of them.
-
-    A word is hashed by its length and first eight bytes, which is enough since hits are verified.
-    """
-    lengths = words.ends - words.starts
-    eight_bytes = np.ndarray(len(words.folded), "<u8", words.folded + bytes(8), strides=1)
-    leading = eight_bytes[words.starts] & _LEADING_BYTES.take(lengths, mode="clip")
-    hashes = (leading + lengths.astype(np.uint64)) * _MIXER
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum((hashes ^ hashes >> np.uint64(32)) * _MIXER, out=sums[1:])
-    return sums
+    keyed = docs.withColumns({key: row_key("text"), n_words: word_count()})
+    return keyed.join(found, key, "left").withColumn(name, hits).drop(key, n_words)

@@ -3,11 +3,21 @@
 from functools import cached_property
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SPACE = ord(" ")
 _FOLDED = bytes(
     byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)
 ).lower()
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+_LEADING_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def word_count() -> Column:
+    """The number of ``Words`` in the column ``text``, 0 for null."""
+    return F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint")
 
 
 class Words:
@@ -36,6 +46,18 @@ class Words:
         """Where each word starts in ``joined``, and last of all its length."""
         return np.concatenate([[0], np.cumsum(self.ends - self.starts + 1)])
 
+    def window(self, first: int, size: int) -> bytes:
+        """The part of ``joined`` that holds ``size`` words from the word ``first`` on."""
+        return self.joined[self.bounds[first] : self.bounds[first + size]]
+
+    def window_hashes(self, size: int) -> np.ndarray:
+        """A hash of each window of ``size`` words. Unequal windows may share one, so verify."""
+        return self._hash_sums[size:] - self._hash_sums[:-size]
+
+    def character_starts(self, numbers: np.ndarray) -> np.ndarray:
+        """The code points at which these words start; the text's end for one past the last."""
+        return self.in_characters(np.append(self.starts, len(self.folded))[numbers])
+
     def in_characters(self, positions: np.ndarray) -> np.ndarray:
         """Byte positions in the text, counted in code points instead."""
         return positions - np.searchsorted(self._continuation_bytes, positions)
@@ -43,3 +65,14 @@ class Words:
     @cached_property
     def _continuation_bytes(self) -> np.ndarray:
         return np.flatnonzero(self._padded[1:] >> 6 == 0b10)
+
+    @cached_property
+    def _hash_sums(self) -> np.ndarray:
+        """Running sums, from 0, of a hash of each word's length and first eight bytes."""
+        lengths = self.ends - self.starts
+        eight_bytes = np.ndarray(len(self.folded), "<u8", self.folded + bytes(8), strides=1)
+        leading = eight_bytes[self.starts] & _LEADING_BYTES.take(lengths, mode="clip")
+        hashes = (leading + lengths.astype(np.uint64)) * _MIXER
+        sums = np.zeros(len(self) + 1, np.uint64)
+        np.cumsum((hashes ^ hashes >> np.uint64(32)) * _MIXER, out=sums[1:])
+        return sums

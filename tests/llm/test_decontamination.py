@@ -2,10 +2,14 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from brewline.llm.decontamination import cut_contamination, drop_contaminated, with_contamination
 from brewline.llm.queries import benchmark_contamination
+from brewline.llm.tables import read_corpus_table
+from brewline.llm.window_join import WindowFilter
+from brewline.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, prose, stored, texts_frame, write_tables
 from tests.support import frame, records, rows
 
@@ -77,6 +81,24 @@ def test_a_benchmark_beyond_the_broadcast_bound_gives_the_same(spark):
     assert records(split) == records(whole)
 
 
+@pytest.mark.parametrize("bound", [1, 1000])
+def test_the_join_gives_the_same_on_a_corpus_however_full_its_filter_is(spark, small_dir, bound):
+    tables = [read_corpus_table(spark, small_dir, name) for name in ("documents", "benchmark")]
+    whole = records(with_contamination(*tables).orderBy("doc_id"))
+    joined = with_contamination(*tables, max_broadcast_bytes=bound).orderBy("doc_id")
+    assert "Join" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert records(joined) == whole and any(row["n_hit"] for row in whole)
+
+
+def test_the_filter_keeps_its_size_and_passes_its_own_windows_but_few_others(spark):
+    known, other = (prose(seed, 5012).encode() for seed in (4, 5))
+    hashes = Words(known).window_hashes(13).view(np.int64).tolist()
+    windows = frame(spark, "size int, hash bigint", [(13, own) for own in hashes])
+    sieve = WindowFilter.of(windows, max_bytes=20_000)
+    assert sieve.slots.nbytes <= 20_000
+    assert len(sieve.candidates(known)) == 5000 and len(sieve.candidates(other)) < 10
+
+
 def test_removing_spans_or_documents(spark):
     texts = [f"Ünï 🙂 {PASSAGE}. Rest", "clean", None, "one"]
     docs, benchmark = texts_frame(spark, texts), frame(spark, SCHEMAS["benchmark"], ITEMS)

@@ -5,11 +5,13 @@ with a cover tree of its own. Above the cells stand levels of covering balls. Sp
 by joins from the top, tasks traverse the trees of the cell pairs that remain, and both follow one
 rule: balls that cannot reach each other are dropped, and balls that lie wholly within reach are
 counted by their weights without listing their pairs. A large group of copies thus costs little.
+The cell pairs go to the tasks in square tiles, so a tree travels once per tile and not per pair.
 
 How much is dropped depends on the data. Vectors spread evenly over many dimensions have no small
 covering balls, and then the work grows with the square of their number, as for any exact method.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -31,6 +33,7 @@ from brewline.llm.rows import bounded_sample
 from brewline.llm.tasks import prepare_tasks
 from brewline.operators.joins import lookup
 from brewline.operators.ordered import with_earlier_sum
+from brewline.session import core_count
 from brewline.workspace import materialize, scratch_folder
 
 # Each ball above the cells covers 2 ** _FAN_BITS consecutive balls of the level below.
@@ -39,6 +42,11 @@ _BALL = ["dims", "level", "ball"]
 _CELL_SCHEMA = """dims int, ball bigint, node bigint, weight bigint, radius double,
     centre array<double>, members array<bigint>, tree binary"""
 
+# Either side of a tile holds at most so many cells, and beyond one cell so many bytes of vectors.
+_TILE_CELLS = 32
+_TILE_BYTES = 32 * 2**20
+_TILE = ["dims", "row", "column"]
+
 
 def embedding_groups(
     vectors: DataFrame, threshold: float = 0.9, cell_size: int = 2048, n_landmarks: int = 1024
@@ -63,7 +71,7 @@ def embedding_groups(
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()), "points")
     with scratch_folder(vectors.sparkSession, "cover-trees") as scratch:
         placed = _in_cells(points, threshold, cell_size, n_landmarks)
-        links = materialize(_links(placed, threshold, scratch), "links")
+        links = materialize(_links(placed, threshold, cell_size, scratch), "links")
     counts = links.groupBy("node").agg((F.sum("reached") - 1).alias("n_links"))
     leaders = group_leaders(points, links.select("node", "neighbour"))
     results = points.select("node", "vector").join(counts, "node").join(leaders, "node")
@@ -110,7 +118,7 @@ def _in_cells(points: DataFrame, threshold: float, cell_size: int, n_landmarks:
     return ranked.withColumn("cell", F.expr(f"rank div {cell_size}"))
 
 
-def _links(placed: DataFrame, threshold: float, scratch: str) -> DataFrame:
+def _links(placed: DataFrame, threshold: float, cell_size: int, scratch: str) -> DataFrame:
     """Rows of a ``node``, a weight that it has ``reached``, and a ``neighbour`` in its group."""
     reach = reach_of(threshold)
 
@@ -118,24 +126,44 @@ def _links(placed: DataFrame, threshold: float, scratch: str) -> DataFrame:
         return _cell_row(cell.sort_by("rank"), reach)
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, partners = {}, {}
         for batch in batches:
-            for pair in zip(*batch.columns):
-                one, other = (CoverTree.from_bytes(tree.as_py()) for tree in pair)
-                yield _links_between(one, other, threshold)
+            for cell in batch.to_pylist():
+                trees[cell["ball"]] = CoverTree.from_bytes(cell["tree"])
+                partners[cell["ball"]] = cell["partners"]
+        for ball, tree in trees.items():
+            for partner in partners[ball]:
+                yield _links_between(tree, trees[partner], threshold)
 
     built = placed.groupBy("dims", "cell").applyInArrow(build_tree, _CELL_SCHEMA)
     cells = materialize(built.withColumn("level", F.lit(0)), "cells", scratch)
-    whole, undecided = _descend(_levels_above(cells, scratch), reach, scratch)
-    trees = cells.select("dims", "ball", "tree")
+    last_cell = cells.agg(F.max("ball")).first()[0] or 0
+    whole, undecided = _descend(_levels_above(cells, last_cell, scratch), reach, scratch)
+    side = _tile_side(last_cell + 1, cell_size, core_count(placed.sparkSession))
     traversed = (
-        undecided.join(trees.toDF("dims", "left", "one"), ["dims", "left"])
-        .join(trees.toDF("dims", "right", "other"), ["dims", "right"])
-        .select("one", "other")
-        .mapInArrow(traverse, "node bigint, reached bigint, neighbour bigint")
+        _cells_of_tiles(undecided, side)
+        .join(cells.select("dims", "ball", "tree"), ["dims", "ball"])
+        .groupBy(*_TILE)
+        .applyInArrow(traverse, "node bigint, reached bigint, neighbour bigint")
     )
     return traversed.unionByName(_links_of_whole_pairs(whole, cells))
 
 
+def _tile_side(n_cells: int, cell_size: int, n_cores: int) -> Column:
+    """The most cells that a task may hold and that leave about two tiles for every core."""
+    shared_out = min(math.ceil(n_cells / math.sqrt(4 * n_cores)), _TILE_CELLS)
+    return F.expr(f"greatest(least({_TILE_BYTES // (8 * cell_size)} div dims, {shared_out}), 1)")
+
+
+def _cells_of_tiles(pairs: DataFrame, side: Column) -> DataFrame:
+    """One row for each tile and cell that it needs, with the cell's right-hand ``partners``."""
+    ends = pairs.withColumn("side", side).selectExpr(
+        *("dims", "left div side AS row", "right div side AS column"),
+        "stack(2, left, right, right, NULL) AS (ball, partner)",
+    )
+    return ends.groupBy(*_TILE, "ball").agg(F.collect_list("partner").alias("partners"))
+
+
 def _cell_row(cell: pa.Table, reach: float) -> pa.Table:
     ((_, matrix),) = _matrices(cell["vector"].combine_chunks())
     tree = CoverTree.build(matrix, cell["node"].to_numpy(), cell["weight"].to_numpy(), reach)
@@ -153,10 +181,9 @@ def _cell_row(cell: pa.Table, reach: float) -> pa.Table:
     )
 
 
-def _levels_above(cells: DataFrame, scratch: str) -> list[DataFrame]:
+def _levels_above(cells: DataFrame, last_cell: int, scratch: str) -> list[DataFrame]:
     """The balls of each level from the cells up, until those of a level have a single parent."""
     levels = [cells.drop("members", "tree")]
-    last_cell = cells.agg(F.max("ball")).first()[0] or 0
     while last_cell >> _FAN_BITS * len(levels):
         children = F.sort_array(F.collect_list(F.struct("ball", "node", "radius", "centre")))
         parents = levels[-1].groupBy("dims", F.shiftright("ball", _FAN_BITS).alias("ball"))

@@ -44,6 +44,15 @@ def test_clusters_give_exact_counts_and_groups(spark, dims, cell_size, threshold
     assert rows(found) == brute_force(vectors, threshold)
 
 
+def test_vectors_without_clusters_meet_their_copies_in_any_tile(spark):
+    rng = np.random.default_rng(7)
+    originals = rng.normal(size=(400, 32))
+    vectors = np.vstack([originals, originals + 0.45 * rng.normal(size=originals.shape)])
+    given = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    found = embedding_groups(given, cell_size=23, n_landmarks=1)
+    assert rows(found) == brute_force(vectors, 0.9)
+
+
 def test_odd_vectors_null_ids_and_repeated_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]]

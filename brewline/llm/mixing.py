@@ -31,6 +31,7 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     pieces: DataFrame
+    crowd: int
 
     def schedule(self) -> DataFrame:
         """What to read in order of ``slot`` and ``position``: which words of which document."""
@@ -54,30 +55,32 @@ class Mix:
         The one text at which a source reaches its target is cut after the last word taken, and its
         ``n_chars``, if there is such a column, follows.
         """
-        key, copy, takes, words = (
-            spare_name(self.docs, stem) for stem in ("_key", "_copy", "_takes", "_words")
-        )
-        passes = self.pieces.groupBy("row", "copy", "epoch").agg(
-            F.nullif(F.sum("n_words"), F.max("size")).cast("int").alias("cut_at")
-        )
-        by_row = passes.groupBy(F.col("row").alias(key)).agg(
-            F.collect_list(F.struct("copy", "cut_at")).alias(takes)
-        )
-        own_takes = F.filter(takes, lambda take: take["copy"] == F.col(copy))
+        words = spare_name(self.docs, "_words")
         is_cut = F.col(words).isNotNull()
         word_list = F.split("text", f"(?<={_NOT_BLANK})(?={_BLANK})")
         shortened = F.array_join(F.slice(word_list, 1, F.col(words)), "")
-        mixed = (
-            self.docs.withColumn(key, row_key("source", "text"))
-            .withColumn(copy, _copy_number(key))
-            .join(by_row, key)
-            .withColumn(words, F.explode(own_takes["cut_at"]))
-            .withColumn("text", F.when(is_cut, shortened).otherwise(F.col("text")))
-        )
+        text = F.when(is_cut, shortened).otherwise(F.col("text"))
+        mixed = self._row_per_pass(words).withColumn("text", text)
         if "n_chars" in mixed.columns:
             n_chars = F.length("text").cast(mixed.schema["n_chars"].dataType)
             mixed = mixed.withColumn("n_chars", F.when(is_cut, n_chars).otherwise(F.col("n_chars")))
-        return mixed.drop(key, copy, takes, words)
+        return mixed.drop(words)
+
+    def _row_per_pass(self, words: str) -> DataFrame:
+        """The rows that are taken, with the ``words`` to cut them at, or null for all."""
+        key = spare_name(self.docs, "_key")
+        keyed = self.docs.withColumn(key, row_key("source", "text"))
+        passes = self.pieces.groupBy(F.col("row").alias(key), "copy", "epoch").agg(
+            F.nullif(F.sum("n_words"), F.max("size")).cast("int").alias(words)
+        )
+        crowded = self.sizes.where(F.col("copy") == self.crowd + 1).select(F.col("row").alias(key))
+        if crowded.isEmpty():
+            return _matched_by_copy(keyed, passes, key, words).drop(key)
+        crowded = materialize(crowded, "crowded")
+        rare = (rows.join(crowded, key, "left_anti") for rows in (keyed, passes))
+        one_of_each = keyed.join(crowded, key, "left_semi").dropDuplicates([key])
+        multiplied = lookup(passes.select(key, words), one_of_each, key, how="inner")
+        return _matched_by_copy(*rare, key, words).unionByName(multiplied).drop(key)
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -94,6 +97,7 @@ def plan_mix(
     max_epochs: int = 3,
     block_words: int = 1024,
     seed: int = 0,
+    crowd: int = 2**14,
 ) -> Mix:
     """Plan a mix of ``share`` times the words of ``docs``, by ``weights`` (source, weight).
 
@@ -103,20 +107,41 @@ def plan_mix(
 
     A null source is a source like any other, and one without a positive weight is left out. Null
     and blank texts have size 0 and are never taken. Repeated rows are separate documents.
+    A task numbers at most ``crowd`` rows that agree in id, source and text. Where there are more,
+    one of them is multiplied in their place, so it supplies their other columns.
     """
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
     size = F.zeroifnull(F.regexp_count("text", F.lit(f"{_NOT_BLANK}+"))).cast("bigint")
     sizes = docs.select(row_key("source", "text").alias("row"), origin, size.alias("size"))
-    sizes = materialize(sizes.withColumn("copy", _copy_number("row")), "sizes")
+    sizes = materialize(_numbered_copies(sizes, crowd), "sizes")
     weighed = weights.where("weight > 0").groupBy(origin).agg(F.sum("weight").alias("weight"))
     targets = _targets(sizes, weighed, share, max_epochs)
     sources = materialize(_with_block_ranges(targets, block_words), "sources")
     blocks = _blocks(lookup(sizes, sources, "origin"), block_words, seed)
-    return Mix(docs, sizes, sources, blocks.join(_slots(sources), ["origin", "block"]))
+    return Mix(docs, sizes, sources, blocks.join(_slots(sources), ["origin", "block"]), crowd)
 
 
-def _copy_number(key: str) -> Column:
-    return F.row_number().over(Window.partitionBy(key).orderBy(key))
+def _numbered_copies(sizes: DataFrame, crowd: int) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 1. They are counted, then dealt out in chunks."""
+    counted = sizes.groupBy(*sizes.columns).count()
+    chunks = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(crowd))))
+    numbers = F.sequence("first", F.least(F.col("first") + crowd - 1, "count"))
+    copy = F.explode(numbers).alias("copy")
+    width = shuffle_width(sizes.sparkSession)
+    return chunks.repartition(width, "row", "first").select(*sizes.columns, copy)
+
+
+def _matched_by_copy(keyed: DataFrame, passes: DataFrame, key: str, words: str) -> DataFrame:
+    """Each row once for every pass over its own copy number. The texts are shuffled once."""
+    copy, takes = spare_name(keyed, "_copy"), spare_name(keyed, "_takes")
+    by_row = passes.groupBy(key).agg(F.collect_list(F.struct("copy", words)).alias(takes))
+    own_takes = F.filter(takes, lambda take: take["copy"] == F.col(copy))
+    return (
+        keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        .join(by_row, key)
+        .withColumn(words, F.explode(own_takes[words]))
+        .drop(copy, takes)
+    )
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

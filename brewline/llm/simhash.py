@@ -12,7 +12,7 @@ from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -59,12 +59,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Exactly one row of each of the ``simhash_groups``: that of the smallest id, nulls last."""
-    key, copy = spare_name(docs, "_key"), spare_name(docs, "_copy")
+    key = spare_name(docs, "_key")
     grouped = _leaders(_fingerprints(docs, shingle_words), max_distance)
-    leaders = grouped.select(F.col("leader.row").alias(key)).distinct()
+    leaders = materialize(grouped.select(F.col("leader.row").alias(key)).distinct(), "leaders")
+    # Spark can split this join for a row that is repeated very often, and reduce it in each part.
     kept = docs.withColumn(key, row_key("text")).join(leaders, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    return kept.dropDuplicates([key]).drop(key)
 
 
 def close_links(

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from brewline.llm.mixing import plan_mix
+from brewline.llm.mixing import cycled_weights, plan_mix
 from brewline.llm.queries import source_mix, standard_mix
 from tests.llm.corpus import SCHEMAS, prose, stored
 from tests.support import frame, plan_of, records, rows
@@ -109,3 +109,16 @@ def test_blocks_are_equal_and_every_prefix_keeps_the_proportions(spark):
         assert all(abs(seen[name] - count * weight / 10) < 4 for name, weight in weights.items())
     assert set(seen) == {"a", "b", "c"} and max(short.values()) <= 1
     assert len({slot for slot, _ in slots}) == len(slots) > 1000
+
+
+def test_splitting_a_row_that_is_repeated_very_often_changes_nothing(spark):
+    given = [(n, prose(n, 5 + n), "ab"[n % 2], "extra") for n in range(30)]
+    given += [(None, prose(50, 7), "a", "hot")] * 41 + [(3, prose(51, 4), "b", "few")] * 4
+    given += [(None, None, None, None)] * 9
+    docs = frame(spark, "doc_id bigint, text string, source string, _key string", given)
+    weights = cycled_weights(docs, [3, 1])
+    whole, split = (plan_mix(docs, weights, share=1.7, crowd=crowd) for crowd in (100, 4))
+    assert rows(split.usage()) == rows(whole.usage()) and split.usage().count() == len(given)
+    mixed = split.documents()
+    assert mixed.dtypes == docs.dtypes and rows(mixed) == rows(whole.documents())
+    assert mixed.where("_key = 'hot'").count() > 41

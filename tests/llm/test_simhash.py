@@ -7,6 +7,7 @@ import xxhash
 
 from brewline.llm.queries import simhash_duplicates
 from brewline.llm.simhash import close_links, drop_near_duplicates
+from brewline.session import overridden
 from tests.llm.corpus import ODD_TEXTS, components, prose, stored, write_tables
 from tests.support import frame, rows
 
@@ -61,3 +62,20 @@ def test_exactly_one_row_of_each_group_stays(spark):
     given += [(9, ""), (8, None)]
     kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", given))
     assert sorted(rows(kept), key=str) == sorted([(5, a), (5, b), (None, c), (8, None)], key=str)
+
+
+def test_a_row_that_is_repeated_very_often_is_reduced_in_several_tasks(spark):
+    docs = spark.range(60_000, numPartitions=6).selectExpr(
+        "if(id < 100, id, NULL) AS doc_id",
+        "if(id < 100, md5(string(id)), 'the same text') AS text",
+        "sha2(string(id), 256) AS extra",
+    )
+    small_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with overridden(spark, small_partitions):
+        kept = drop_near_duplicates(docs)
+        assert len(kept.collect()) == 101
+    assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()

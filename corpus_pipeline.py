@@ -6,13 +6,21 @@ last return the columns that they were given. Nulls, repeated rows and empty tab
 every stage, with the results that its operator states.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from contextlib import nullcontext
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brewline.llm.decontamination import drop_contaminated
 from brewline.llm.language import fit_languages, keep_known_languages
 from brewline.llm.queries import standard_mix, token_report
 from brewline.llm.simhash import drop_near_duplicates
+from brewline.llm.stages import StageResults
 from brewline.llm.tables import read_corpus_table, read_documents
+from brewline.session import build_session
 from brewline.workspace import materialize, scratch_folder
 
 
@@ -52,14 +60,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None
+) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet and read by the next.
 
-    The token files go to ``output``, or else to a new folder in the shared workspace.
+    The token files go to ``output``, which must be empty, or else to a new folder in the shared
+    workspace. Given a ``work`` folder, the results of the earlier stages stay there, and a later
+    run on the same tables skips the stages that are finished.
     """
     docs = read_documents(spark, sf_dir)
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")]
     *earlier, (last_name, last_stage) = STAGES
-    with scratch_folder(spark, "corpus-pipeline") as scratch:
+    with nullcontext(work) if work else scratch_folder(spark, "corpus-pipeline") as folder:
+        results = StageResults(spark, folder, tables)
         for name, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir), name, scratch)
+            docs = results.get(name, partial(stage, spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir, output), last_name)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="empty folder for the token files")
+    parser.add_argument("--work", help="folder that keeps finished stages for a rerun")
+    given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("brewline").setLevel(logging.INFO)
+    stored = run(build_session("corpus-pipeline"), given.data, given.output, given.work)
+    n_documents, n_tokens = stored.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"{n_documents} documents with {n_tokens} tokens are in {given.output}")
+
+
+if __name__ == "__main__":
+    main()

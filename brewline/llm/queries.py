@@ -24,18 +24,25 @@ from brewline.llm.tasks import text_bytes
 from brewline.llm.token_store import write_tokens
 from brewline.workspace import materialize, new_folder
 
+PASSAGE_WORDS = 50
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
-    return remove_repeats(read_documents(spark, data_dir)).select(
+    """How much of each document lies in 400-byte strings that occur twice, and what is left.
+
+    ``n_passage_words`` counts the words in 50-word passages that occur twice, also in those with
+    too few bytes to be removed. ``has_repeats`` says whether there is a repeat of either kind.
+    """
+    return remove_repeats(read_documents(spark, data_dir), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
         total_length(F.col("removed")).alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        total_length(F.col("passages")).alias("n_passage_words"),
+        (_count("removed") + _count("passages") > 0).alias("has_repeats"),
     )
 
 

@@ -7,6 +7,8 @@ a sparse suffix array with LCP values. Repeats are read off that array.
 A suffix whose leading bytes occur nowhere else cannot be part of a repeat, so these are counted
 first and such suffixes never travel. Fingerprints only choose and route suffixes; what is removed
 is decided on the bytes, so the result is exact.
+
+Repeated passages of words are read off a second such array, whose symbols are codes of words.
 """
 
 from collections import Counter, defaultdict
@@ -22,11 +24,13 @@ from brewline.llm.spans import SPANS, merged_spans, no_spans, without_spans
 from brewline.llm.suffix_runs import Run, adjacent_prefixes, merge_runs, read_run, write_run
 from brewline.llm.suffix_sample import (
     PART_BYTES,
+    WORD_BYTES,
     Span,
     Suffix,
     SuffixSample,
     core_lengths,
     stretches,
+    symbols,
 )
 from brewline.llm.tasks import prepare_tasks, text_bytes
 from brewline.session import shuffle_width
@@ -41,7 +45,11 @@ _RUN_SCHEMA = pa.schema({"bucket": pa.int32(), "run": pa.binary(), "repeats": pa
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, run_suffixes: int = 2**16, crowd: int = 2**12
+    docs: DataFrame,
+    length: int = 400,
+    run_suffixes: int = 2**16,
+    crowd: int = 2**12,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed``, the maximal byte spans that repeats cover, and ``kept``, the other bytes.
 
@@ -50,20 +58,30 @@ def remove_repeats(
     unless it is shorter than ``length``. A null text keeps no bytes; null ids are like any other.
     ``kept`` is binary, because a span may end inside a character.
 
+    A passage of many short words may have fewer bytes than ``length``, and then stays. Given
+    ``passage_words``, the column ``passages`` reports the maximal spans of words, counted from 0,
+    that lie in a sequence of so many words that also starts at any other place. Words are parted
+    by ASCII whitespace and compared by their 64-bit hashes. This does not change what is removed.
+
     A task sorts or merges about ``run_suffixes`` suffixes at a time, and groups of more than about
     ``crowd`` suffixes with the same leading bytes are split. Neither changes the result.
     """
     if length < 1:
         raise ValueError("length must be positive")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     prepare_tasks(docs.sparkSession)
     found = spare_name(docs, "_found")
-    spans = _merged_by_text(_repeated_spans(docs, length, run_suffixes, crowd))
-    return (
-        _with_spans(docs, spans, found, "left")
-        .withColumn("removed", F.coalesce(found, no_spans()))
-        .withColumn("kept", without_spans(text_bytes(), F.col("removed"), "binary", b""))
-        .drop(found)
-    )
+
+    def with_repeats(rows: DataFrame, name: str, n_symbols: int, width: int) -> DataFrame:
+        spans = _repeated_spans(docs, n_symbols * width, width, run_suffixes, crowd)
+        joined = _with_spans(rows, _merged_by_text(spans), found, "left")
+        return joined.withColumn(name, F.coalesce(found, no_spans())).drop(found)
+
+    marked = with_repeats(docs, "removed", length, 1)
+    if passage_words:
+        marked = with_repeats(marked, "passages", passage_words, WORD_BYTES)
+    return marked.withColumn("kept", without_spans(text_bytes(), F.col("removed"), "binary", b""))
 
 
 def _text_key() -> list[Column]:
@@ -77,32 +95,38 @@ def _merged_by_text(spans: DataFrame) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, by_text: DataFrame, name: str, how: str) -> DataFrame:
-    """Add each text's spans as ``name``. Two such joins share their shuffle of the texts."""
+    """Add each text's spans as ``name``. All such joins share their shuffle of the texts."""
     doc, mark = spare_name(docs, "_doc"), spare_name(docs, "_mark")
     same_text = [own == F.col(other) for own, other in zip(_text_key(), (doc, mark))]
     return docs.join(by_text.toDF(doc, mark, name), same_text, how).drop(doc, mark)
 
 
-def _repeated_spans(docs: DataFrame, length: int, run_suffixes: int, crowd: int) -> DataFrame:
-    """Overlapping spans that together cover exactly the repeats."""
+def _repeated_spans(
+    docs: DataFrame, length: int, width: int, run_suffixes: int, crowd: int
+) -> DataFrame:
+    """Overlapping spans, counted in symbols, that together cover exactly the repeats."""
     spark, columns = docs.sparkSession, [*_text_key(), text_bytes().alias("text")]
-    everything = F.array(F.struct(F.lit(0), F.length(text_bytes()))).cast(SPANS)
+    longest = F.length(text_bytes()).cast("bigint") * width
+    everything = F.array(F.struct(F.lit(0), longest)).cast(SPANS)
     whole_texts = docs.select(*columns, everything.alias("regions"))
-    shared, n_suffixes = _regions_of_shared_cores(whole_texts, length)
+    shared, n_suffixes = _regions_of_shared_cores(whole_texts, length, width)
     with_regions = _with_spans(docs.select("doc_id", "text"), shared, "regions", "inner")
-    core, n_tasks = core_lengths(length)[0], shuffle_width(spark)
+    core, n_tasks = core_lengths(length, width)[0], shuffle_width(spark)
     n_buckets = n_tasks * (n_suffixes // (n_tasks * run_suffixes) + 1)
-    crowded = spark.sparkContext.broadcast(_crowded_cores(whole_texts, length, run_suffixes, crowd))
+    crowded = spark.sparkContext.broadcast(
+        _crowded_cores(whole_texts, length, width, run_suffixes, crowd)
+    )
 
     def sort_into_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sample in _samples(batches, length, crowded.value, run_suffixes):
+        for sample in _samples(batches, length, width, crowded.value, run_suffixes):
             yield _runs_of(sample, n_buckets)
 
     def merge_bucket(rows: pa.Table) -> pa.Table:
         spans = [np.frombuffer(known.as_py(), "<i8").reshape(-1, 4) for known in rows["repeats"]]
         if runs := [read_run(run.as_py()) for run in rows["run"].drop_null()]:
-            spans.append(_matched_spans(*_with_neighbours(merge_runs(runs), core), length))
-        return pa.table(dict(zip(Span._fields, np.concatenate(spans).T)))
+            spans.append(_matched_spans(*_with_neighbours(merge_runs(runs), core), length, width))
+        doc, mark, start, end = np.concatenate(spans).T
+        return pa.table([doc, mark, start // width, end // width], Span._fields)
 
     # Texts come in a fixed order, so that a repeated task writes the very runs that were lost.
     return (
@@ -116,15 +140,15 @@ def _repeated_spans(docs: DataFrame, length: int, run_suffixes: int, crowd: int)
     )
 
 
-def _regions_of_shared_cores(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
+def _regions_of_shared_cores(texts: DataFrame, length: int, width: int) -> tuple[DataFrame, int]:
     """Per text, the spans of the windows whose core is not unique; and their number of anchors."""
-    core = core_lengths(length)[0]
+    core = core_lengths(length, width)[0]
 
     def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             listed = [np.empty((5, 0), np.int64)]
-            for doc, mark, part, offset in _parts(batch, length):
-                cores, starts, _, ends = stretches(part, length, core)
+            for doc, mark, part, offset in _parts(batch, length, width):
+                cores, starts, _, ends = stretches(part, length, core, width)
                 listed.append(np.broadcast_arrays(doc, mark, offset + starts, offset + ends, cores))
             yield pa.record_batch(list(np.hstack(listed)), [*Span._fields, "core"])
 
@@ -136,7 +160,9 @@ def _regions_of_shared_cores(texts: DataFrame, length: int) -> tuple[DataFrame,
         return materialize(regions, "regions"), shared.agg(F.sum("count")).first()[0] or 0
 
 
-def _crowded_cores(texts: DataFrame, length: int, run_suffixes: int, crowd: int) -> list[set[int]]:
+def _crowded_cores(
+    texts: DataFrame, length: int, width: int, run_suffixes: int, crowd: int
+) -> list[set[int]]:
     """For each level, the cores that would overload a bucket, estimated from a share of texts.
 
     This only balances the work. A core that is missed here is still sorted and matched exactly.
@@ -144,7 +170,7 @@ def _crowded_cores(texts: DataFrame, length: int, run_suffixes: int, crowd: int)
     crowded: list[set[int]] = []
 
     def count_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sample in _samples(batches, length, crowded, run_suffixes):
+        for sample in _samples(batches, length, width, crowded, run_suffixes):
             counts = Counter(core for core, _ in sample.levels[len(crowded)])
             columns = [pa.array(list(part), pa.int64()) for part in (counts, counts.values())]
             yield pa.record_batch(columns, ["core", "seen"])
@@ -152,7 +178,7 @@ def _crowded_cores(texts: DataFrame, length: int, run_suffixes: int, crowd: int)
     with scratch_folder(texts.sparkSession, "crowded-cores") as scratch:
         share = texts.where(random_fraction("doc", "mark") < _SIGHTINGS / crowd)
         share = materialize(share, "texts", scratch)
-        for _ in core_lengths(length)[:-1]:
+        for _ in core_lengths(length, width)[:-1]:
             counts = share.mapInArrow(count_cores, "core bigint, seen bigint")
             totals = counts.groupBy("core").agg(F.sum("seen").alias("seen"))
             frequent = totals.where(F.col("seen") >= min(crowd, _SIGHTINGS))
@@ -164,26 +190,32 @@ def _crowded_cores(texts: DataFrame, length: int, run_suffixes: int, crowd: int)
 
 
 def _samples(
-    batches: Iterator[pa.RecordBatch], length: int, crowded: Sequence[Set[int]], size: int
+    batches: Iterator[pa.RecordBatch],
+    length: int,
+    width: int,
+    crowded: Sequence[Set[int]],
+    size: int,
 ) -> Iterator[SuffixSample]:
     """The suffixes of a task's texts, in samples of about ``size``."""
-    sample = SuffixSample(length, crowded)
+    sample = SuffixSample(length, crowded, width)
     for batch in batches:
-        for part in _parts(batch, length):
+        for part in _parts(batch, length, width):
             sample.add(*part)
             if len(sample) >= size:
                 yield sample
-                sample = SuffixSample(length, crowded)
+                sample = SuffixSample(length, crowded, width)
     yield sample
 
 
-def _parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, bytes, int]]:
+def _parts(batch: pa.RecordBatch, length: int, width: int) -> Iterator[tuple[int, int, bytes, int]]:
     """Doc, mark, bytes and offset of bounded parts that hold each window of the regions once."""
     for row in zip(*batch.columns):
         doc, mark, text, regions = (value.as_py() for value in row)
+        content = symbols(text, width)
         for start, end in map(dict.values, regions):
-            for offset in range(start, end - length + 1, PART_BYTES):
-                yield doc, mark, text[offset : min(offset + PART_BYTES + length - 1, end)], offset
+            for offset in range(start, min(end, len(content)) - length + 1, PART_BYTES):
+                stop = min(offset + PART_BYTES + length - width, end)
+                yield doc, mark, content[offset:stop], offset
 
 
 def _runs_of(sample: SuffixSample, n_buckets: int) -> pa.RecordBatch:
@@ -220,7 +252,7 @@ def _with_neighbours(merged: Run, core: int) -> tuple[np.ndarray, list[Suffix]]:
     return np.array(lcps), suffixes
 
 
-def _matched_spans(lcps: np.ndarray, suffixes: list[Suffix], length: int) -> np.ndarray:
+def _matched_spans(lcps: np.ndarray, suffixes: list[Suffix], length: int, width: int) -> np.ndarray:
     """For sorted suffixes with their LCPs, the span that the repeated windows of each cover.
 
     The window that starts ``back`` bytes before a suffix is repeated if another suffix agrees with
@@ -233,7 +265,7 @@ def _matched_spans(lcps: np.ndarray, suffixes: list[Suffix], length: int) -> np.
     lcps_behind = np.array(adjacent_prefixes([behind[place] for place in order]))
     ranks = np.argsort(order)
     nearest, farthest = np.full(count, length), np.full(count, -1)
-    for back in range(lcps_behind.max() + 1 if count else 0):
+    for back in range(0, lcps_behind.max() + 1 if count else 0, width):
         classes = np.cumsum(lcps < length - back) * (count + 1)
         classes += np.cumsum(lcps_behind < back)[ranks]
         by_class = np.argsort(classes, kind="stable")

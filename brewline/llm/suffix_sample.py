@@ -5,12 +5,18 @@ inside it, its core, that has the least fingerprint. This depends on the window'
 equal windows have their anchors at the same offset, and neighbouring windows mostly share one.
 Only the suffixes at anchors are sorted. Each reaches to the end of the last window assigned to it
 and carries the bytes back to the start of the first.
+
+A text is a string of symbols of one ``width``: its own bytes, or the codes of its words. Windows
+and cores hold whole symbols, but all lengths and positions are counted in bytes.
 """
 
 from collections.abc import Iterator, Sequence, Set
 from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh3_64_digest
+
+WORD_BYTES = 8
 
 # Long texts are sampled in overlapping parts, so that positions fit the low bits of a fingerprint.
 PART_BYTES = 2**18
@@ -40,12 +46,17 @@ class Suffix(NamedTuple):
         return Span(self.doc, self.mark, self.position - back, self.position + forward)
 
 
-def core_lengths(length: int) -> list[int]:
+def symbols(text: bytes, width: int) -> bytes:
+    """The text itself or, at a width of ``WORD_BYTES``, a 64-bit hash of each of its words."""
+    return b"".join(map(xxh3_64_digest, text.split())) if width == WORD_BYTES else text
+
+
+def core_lengths(length: int, width: int = 1) -> list[int]:
     """The core's length at each level, from short to the whole window."""
-    slacks = [length * 21 // 25]
+    slacks = [length // width * 21 // 25]
     while slacks[-1]:
         slacks.append(slacks[-1] // 8)
-    return [length - slack for slack in slacks]
+    return [length - slack * width for slack in slacks]
 
 
 class SuffixSample:
@@ -57,9 +68,10 @@ class SuffixSample:
     so even a passage that is in every document leaves one suffix per core.
     """
 
-    def __init__(self, length: int, crowded: Sequence[Set[int]]):
+    def __init__(self, length: int, crowded: Sequence[Set[int]], width: int = 1):
         self._length = length
-        self._cores = core_lengths(length)
+        self._width = width
+        self._cores = core_lengths(length, width)
         self._crowded = crowded
         self._seen: dict[tuple[int, bytes, bytes], Suffix] = {}
         self._seen_twice: set[Suffix] = set()
@@ -72,7 +84,7 @@ class SuffixSample:
     def add(self, doc: int, mark: int, part: bytes, offset: int, level: int = 0) -> None:
         """Sample ``part``, which holds at least one window and starts at ``offset`` of its text."""
         crowded = self._crowded[level] if level < len(self._crowded) else ()
-        found = stretches(part, self._length, self._cores[level])
+        found = stretches(part, self._length, self._cores[level], self._width)
         for core, start, anchor, end in found.T.tolist():
             suffix = Suffix(part[anchor:end], part[start:anchor], doc, mark, offset + anchor)
             first = self._seen.setdefault((level, suffix.ahead, suffix.behind), suffix)
@@ -96,18 +108,19 @@ class SuffixSample:
             self.repeats.append(span)
 
 
-def stretches(part: bytes, length: int, core: int) -> np.ndarray:
+def stretches(part: bytes, length: int, core: int, width: int = 1) -> np.ndarray:
     """Core fingerprints, starts, anchors and ends of the runs of windows that share an anchor."""
-    prints = _BYTE_VALUES.take(np.frombuffer(part, np.uint8))
-    for step, multiplier in zip(_doubling_steps(core), _MULTIPLIERS):
+    codes = np.frombuffer(part, f"<u{width}")
+    prints = codes if width == WORD_BYTES else _BYTE_VALUES.take(codes)
+    for step, multiplier in zip(_doubling_steps(core // width), _MULTIPLIERS):
         prints = prints[:-step] * multiplier + prints[step:]
     least = prints & ~_POSITION_BITS | np.arange(len(prints), dtype=np.uint64)
-    for step in _doubling_steps(length - core + 1):
+    for step in _doubling_steps((length - core) // width + 1):
         least = np.minimum(least[:-step], least[step:])
     starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-    ends = np.append(starts[1:] + length - 1, len(part))
+    ends = np.append(starts[1:] * width + (length - width), len(part))
     anchors = (least[starts] & _POSITION_BITS).view(np.int64)
-    return np.array([prints[anchors].view(np.int64), starts, anchors, ends])
+    return np.array([prints[anchors].view(np.int64), starts * width, anchors * width, ends])
 
 
 def _doubling_steps(width: int) -> Iterator[int]:

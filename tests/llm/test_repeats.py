@@ -15,7 +15,7 @@ from brewline.llm.repeats import remove_repeats
 from brewline.llm.suffix_runs import merge_runs, read_run, write_run
 from brewline.llm.suffix_sample import PART_BYTES, Suffix, SuffixSample, core_lengths
 from brewline.session import overridden
-from tests.llm.corpus import ODD_TEXTS, prose, stored, texts_frame
+from tests.llm.corpus import ODD_TEXTS, prose, stored, texts_frame, write_tables
 from tests.support import frame, plan_of, rows
 
 
@@ -40,15 +40,66 @@ def assert_exact(spark, texts, length, **options):
     assert [(row["removed"], row["kept"]) for row in found] == list(brute_force(texts, length))
 
 
+def brute_force_passages(texts, n_words):
+    """Per text: the spans of its words that lie in a repeated sequence."""
+    split = [tuple(re.findall(r"[^ \t-\r]+", text or "")) for text in texts]
+    windows = [[w[at : at + n_words] for at in range(len(w) - n_words + 1)] for w in split]
+    counts = Counter(window for own in windows for window in own)
+    for words, own in zip(split, windows):
+        covered = np.zeros(len(words), bool)
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                covered[at : at + n_words] = True
+        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        yield [{"start": start, "end": end} for start, end in edges.tolist()]
+
+
+def assert_exact_passages(spark, texts, n_words, **options):
+    result = remove_repeats(texts_frame(spark, texts), passage_words=n_words, **options)
+    found = result.select("doc_id", "passages").toArrow().sort_by("doc_id")["passages"]
+    assert found.to_pylist() == list(brute_force_passages(texts, n_words))
+
+
 def test_query_equals_brute_force(spark, corpus_dir):
     ids, texts = zip(*stored(corpus_dir, "documents", "doc_id", "text"))
     sizes = [len(text.encode()) for text in texts]
+    covered = [sum(s["end"] - s["start"] for s in own) for own in brute_force_passages(texts, 50)]
     assert rows(repeated_strings(spark, corpus_dir)) == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, (spans, kept) in zip(ids, sizes, brute_force(texts, 400))
+        + (words, bool(spans or words))
+        for doc_id, size, (spans, kept), words in zip(ids, sizes, brute_force(texts, 400), covered)
     ]
 
 
+def test_query_reports_a_passage_of_many_words_that_is_too_short_to_remove(spark, folder):
+    passage = prose(8, 55)
+    assert len(passage) < 390
+    texts = [f"{prose(n, 80)} {n} {passage} {n} {prose(n + 100, 80)}" for n in (20, 21)]
+    write_tables(folder, documents=list(enumerate([*texts, prose(22, 200)])))
+    result = repeated_strings(spark, folder)
+    found = result.select("doc_id", "n_removed", "n_passage_words", "has_repeats")
+    assert rows(found) == [(0, 0, 55, True), (1, 0, 55, True), (2, 0, 0, False)]
+
+
+def test_passages_around_the_word_limit_and_across_the_parts_of_a_long_text(spark):
+    long_text, border = prose(9, 70_000), PART_BYTES // 8
+    texts = [*ODD_TEXTS, long_text, " ".join(long_text.split()[border - 1 : border + 50])]
+    for size in (49, 50, 51, 93):
+        passage = prose(size, size)
+        texts += [f"{prose(size + 100, 60)} < {passage} >", passage.replace(" ", "\t\n")]
+    texts += [f"{prose(1, 30)} {'é' * 9}{letter} {prose(2, 30)}" for letter in "ab"]
+    assert_exact_passages(spark, texts, 50)
+
+
+@pytest.mark.parametrize("n_words, crowd", [(1, 4096), (12, 2), (50, 4)])
+def test_densely_overlapping_passages_with_tiny_runs(spark, n_words, crowd):
+    rng = random.Random(n_words)
+    stock = rng.choices(["a", "bb"], k=900)
+    cuts = [[rng.randrange(len(stock)) for _ in range(3)] for _ in range(60)]
+    texts = [" ".join(w for at in own for w in stock[at : at + rng.randrange(90)]) for own in cuts]
+    assert_exact_passages(spark, texts, n_words, run_suffixes=50, crowd=crowd)
+
+
 def test_odd_texts_and_passages_around_the_limit(spark):
     texts = list(ODD_TEXTS)
     for size in (399, 400, 401, 735, 737):
